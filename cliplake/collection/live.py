@@ -1,0 +1,187 @@
+"""Collect from the platform itself, from keywords to enriched hits, within the daily quota.
+
+Everything fetched is first written to raw tables, and all later steps read only those. A run
+therefore never asks for what an earlier run got, and takes up what that had to leave open.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cliplake.collection import search
+from cliplake.collection.hits import decode
+from cliplake.collection.ingest import RESUMED_ENDINGS, PageLog, daily_requests, with_daily_request
+from cliplake.collection.responses import is_quota_error
+from cliplake.concurrency import together
+from cliplake.functions.times import DAY_SECONDS, QUOTA_RESET_SECONDS, utc_date
+from cliplake.operators.combine import lookup, stack
+from cliplake.ranking.digest import DigestTables
+from cliplake.settings import DEFAULTS, Settings
+from cliplake.sinks.image_store import ImageStore
+from cliplake.sinks.tables import AppendTable, new_tag
+from cliplake.sinks.topics import Outbox
+from cliplake.sources.platform import Platform
+from cliplake.sources.schemas import TABLES
+from cliplake.storage import materialize
+from cliplake.streaming.enrichment import CommentJob, MetadataJob, ThumbnailJob
+from cliplake.streaming.hit_job import HitJob
+from cliplake.streaming.intake import LandingJob
+
+_DOWNLOAD_KEY = ["image_url", "run_date"]
+
+
+@dataclass(frozen=True)
+class Quota:
+    """The units that the platform grants per day, and what a page of each endpoint costs.
+
+    Searches stop at ``search_share`` of the units, so that their hits can still be enriched.
+    """
+
+    units: int = 10_000
+    search: int = 100
+    detail: int = 1
+    comments: int = 1
+    search_share: float = 0.5
+
+
+class Collector:
+    """Keeps the raw responses, topics and lake tables of all its runs in one ``folder``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        platform: Platform,
+        quota: Quota | None = None,
+        sizes: Sequence[str] = (),
+        settings: Settings = DEFAULTS,
+    ) -> None:
+        """Without a ``quota``, only a refusal by the platform ends the requests."""
+        self._spark = spark
+        self._folder = folder
+        self._platform = platform
+        self._quota = quota
+        self._settings = settings
+        self.logs = {
+            endpoint: PageLog(spark, f"{folder}/raw/{endpoint}")
+            for endpoint in ("search", "detail", "comments")
+        }
+        download = TABLES["image_fetches"] | {"run_date": "date"}
+        del download["hit_id"], download["video_id"]
+        self._downloads = AppendTable(spark, f"{folder}/raw/images", download)
+        self.store = ImageStore(spark, f"{folder}/images", settings=settings)
+        self.landing = LandingJob(spark, f"{folder}/landing")
+        self.metadata = MetadataJob(
+            spark, f"{folder}/metadata", partial(self._logged_pages, "detail"), settings=settings
+        )
+        self.comments = CommentJob(
+            spark, f"{folder}/comments", partial(self._logged_pages, "comments"), settings
+        )
+        self.thumbnails = ThumbnailJob(
+            spark, f"{folder}/thumbnails", self._download, self.store, sizes, settings
+        )
+
+    def run(
+        self, keywords: DataFrame, now: datetime | None = None, keyword_id: int | None = None
+    ) -> None:
+        """Do this quota day's searches, then enrich all waiting hits as far as the quota goes."""
+        day_start = _quota_day_start(now or datetime.now(UTC))
+        events = _hit_events(self._search(keywords, day_start, keyword_id))
+
+        def spend_quota() -> None:
+            for endpoint, job in (("detail", self.metadata), ("comments", self.comments)):
+                self._feed(job, events, partial(self._fetch_for, endpoint, day_start))
+
+        together(
+            self._spark,
+            spend_quota,
+            partial(self._feed, self.landing, events),
+            partial(self._feed, self.thumbnails, events),
+        )
+
+    def digest_tables(self, ignored: DataFrame) -> DigestTables:
+        """What was collected so far, ready for ranking."""
+        parts = [self.metadata.table(part) for part in ("statistics", "topicDetails")]
+        return DigestTables(self.landing.landed(), *parts, ignored)
+
+    def _search(self, keywords: DataFrame, day_start: datetime, keyword_id: int | None) -> Outbox:
+        everything = search.requests(keywords, day_start, settings=self._settings)
+        requests = search.for_keyword(everything, keyword_id).withColumnRenamed("id", "request_id")
+        self._collect("search", requests, day_start)
+        pages = lookup(self.logs["search"].pages(), requests.select("request_id", "keyword_id"), "request_id")
+        pages = pages.withColumnRenamed("request_id", "search_id").select(*TABLES["search_pages"])
+        return search.publish_searches(keywords, pages, f"{self._folder}/search", settings=self._settings)
+
+    def _feed(
+        self, job: HitJob, events: DataFrame, ready: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Give the job the ``ready`` events that it has not had, by way of a queue that survives."""
+        queue = AppendTable(self._spark, f"{job.folder}/queue", TABLES["hit_events"])
+        for possibly_unfinished in queue.tags()[-1:]:
+            job.process(queue.read([possibly_unfinished]), possibly_unfinished)
+        waiting = events.join(queue.read(), "msg_key", "anti")
+        tag = new_tag()
+        job.process(queue.append(ready(waiting) if ready else waiting, tag), tag)
+
+    def _fetch_for(self, endpoint: str, day_start: datetime, events: DataFrame) -> DataFrame:
+        """Request each waiting video once, and return the events whose request is settled."""
+        hits = materialize(with_daily_request(decode(events), "received_at"), "waiting")
+        requests = daily_requests(hits)
+        self._collect(endpoint, requests, day_start)
+        settled = self.logs[endpoint].progress(requests).where(~F.col("ending").isin(*RESUMED_ENDINGS))
+        return lookup(hits, settled, "request_id", "semi")
+
+    def _collect(self, endpoint: str, requests: DataFrame, day_start: datetime) -> None:
+        budget = self._calls_left(endpoint, day_start)
+        self.logs[endpoint].collect(requests, partial(self._platform.pages, endpoint, budget=budget))
+
+    def _calls_left(self, endpoint: str, day_start: datetime) -> int | None:
+        if self._quota is None:
+            return None
+        calls = stack(
+            log.attempts().withColumn("units", F.lit(getattr(self._quota, name)))
+            for name, log in self.logs.items()
+        )
+        spent, refused = (
+            calls.where(F.col("fetched_at") >= day_start)
+            .agg(F.sum("units"), F.bool_or(is_quota_error(F.col("error"))))
+            .first()
+        )
+        limit = int(self._quota.units * (self._quota.search_share if endpoint == "search" else 1))
+        return 0 if refused else max(limit - (spent or 0), 0) // getattr(self._quota, endpoint)
+
+    def _logged_pages(self, endpoint: str, hits: DataFrame) -> DataFrame:
+        """The logged pages of each hit's shared request, under the hit's id."""
+        requested = with_daily_request(hits, "received_at").selectExpr("id AS hit_id", "request_id")
+        return lookup(requested, self.logs[endpoint].pages(), "request_id")
+
+    def _download(self, wanted: DataFrame) -> DataFrame:
+        """Download each URL once per day, and return the outcome under each hit that wants it."""
+        dated = wanted.select("hit_id", "image_url", utc_date("received_at").alias("run_date"))
+        new = dated.select(*_DOWNLOAD_KEY).distinct().join(self._downloads.read(), _DOWNLOAD_KEY, "anti")
+        self._downloads.append(self._platform.images(new), new_tag())
+        return lookup(dated, self._downloads.read(), _DOWNLOAD_KEY)
+
+
+def _quota_day_start(now: datetime) -> datetime:
+    elapsed = (int(now.timestamp()) - QUOTA_RESET_SECONDS) % DAY_SECONDS
+    return now.astimezone(UTC).replace(microsecond=0) - timedelta(seconds=elapsed)
+
+
+def _hit_events(outbox: Outbox) -> DataFrame:
+    return (
+        outbox.messages()
+        .where("topic = 'videos'")
+        .selectExpr(
+            "xxhash64(key, value) AS msg_no",
+            "key AS msg_key",
+            "value AS payload",
+            "timestamp_millis(timestamp) AS received_at",
+        )
+    )

@@ -48,7 +48,7 @@ def wanted_images(
         first = first.otherwise(sized("fallback", FALLBACK_SIZE))
     images = F.array(first, *[sized("size", size) for size in dict.fromkeys(sizes)])
     listed = hits.select(
-        F.col("id").alias("hit_id"), "search_id", "video_id", "msg_no", F.inline(images)
+        F.col("id").alias("hit_id"), "search_id", "video_id", "msg_no", "received_at", F.inline(images)
     )
     return listed.where("origin IS NOT NULL")
 

@@ -14,7 +14,7 @@ from cliplake.streaming.enrichment import CommentJob
 def stream_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Expand the hit stream into threads and comments, and read the comments back."""
     catalog = Catalog(spark, data_dir)
-    job = CommentJob(spark, output_folder(spark, out, "comments"), catalog["comment_pages"])
+    job = CommentJob(spark, output_folder(spark, out, "comments"), catalog.recorded("comment_pages"))
     job.run(catalog.stream("hit_events"))
     return job.comments().select(
         "content_id",

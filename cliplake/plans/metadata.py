@@ -30,7 +30,7 @@ SLIMMING_RULES = {
 def stream_metadata(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fan the hit stream out to six metadata tables; one row per hit and table written."""
     catalog = Catalog(spark, data_dir)
-    job = MetadataJob(spark, output_folder(spark, out, "metadata"), catalog["detail_pages"])
+    job = MetadataJob(spark, output_folder(spark, out, "metadata"), catalog.recorded("detail_pages"))
     job.run(catalog.stream("hit_events"))
     written = stack(
         job.table(part).withColumn("table_name", F.lit(metadata.table_name(part))) for part in PARTS

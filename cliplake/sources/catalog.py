@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,10 @@ class Catalog:
         """The four snapshot tables by name."""
         return {name: self[name] for name in LAKE_TABLES}
 
+    def recorded(self, name: str) -> Callable[[DataFrame], DataFrame]:
+        """A response table for a streaming job. Each batch sees the files that are there by then."""
+        return lambda _: self[name]
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files or records."""
         source = self._source(name)

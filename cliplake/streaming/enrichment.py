@@ -1,12 +1,12 @@
 """The three jobs that add metadata, comments and thumbnails to each streamed hit.
 
-Each takes the raw responses as a table keyed by ``hit_id``. A hit's responses must be there by the
-time the hit is processed; :mod:`cliplake.collection.live` sees to that when it fetches them.
+Each gets its raw responses from a function, which is called once per batch with the rows that need
+them. It may return a whole recorded table keyed by ``hit_id``, or fetch what is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ from cliplake.sources.schemas import strings
 from cliplake.streaming.hit_job import HitJob
 from cliplake.streaming.job import cached
 
+Responses = Callable[[DataFrame], DataFrame]
+
 _BY_DAY = ("ingest_date",)
 
 
@@ -33,7 +35,7 @@ class MetadataJob(HitJob):
         self,
         spark: SparkSession,
         folder: str,
-        detail_pages: DataFrame,
+        detail_pages: Responses,
         rules: Mapping[str, PartRule] = DEFAULT_RULES,
         settings: Settings = DEFAULTS,
     ) -> None:
@@ -51,7 +53,7 @@ class MetadataJob(HitJob):
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Parse each response once and write all tables from that."""
-        with cached(metadata.first_items(hits, self._pages, self._settings)) as items:
+        with cached(metadata.first_items(hits, self._pages(hits), self._settings)) as items:
 
             def write(part: str) -> None:
                 self._tables[part].append(metadata.part_rows(items, part, self._rules[part]), tag)
@@ -71,7 +73,7 @@ class CommentJob(HitJob):
     """Expands each hit into its threads and comments."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, comment_pages: DataFrame, settings: Settings = DEFAULTS
+        self, spark: SparkSession, folder: str, comment_pages: Responses, settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(spark, folder)
         self._pages = comment_pages
@@ -86,7 +88,7 @@ class CommentJob(HitJob):
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Parse each page once and write threads, comments and rejects from that."""
-        pages = comments.pages_of_hits(hits, self._pages, self._settings)
+        pages = comments.pages_of_hits(hits, self._pages(hits), self._settings)
         with cached(comments.thread_items(pages)) as items:
             together(
                 self.spark,
@@ -113,7 +115,7 @@ class ThumbnailJob(HitJob):
         self,
         spark: SparkSession,
         folder: str,
-        image_fetches: DataFrame,
+        image_fetches: Responses,
         store: ImageStore,
         sizes: Sequence[str] = (),
         settings: Settings = DEFAULTS,
@@ -132,7 +134,7 @@ class ThumbnailJob(HitJob):
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Store the images first, so that an index row never points at nothing."""
         wanted = thumbnails.wanted_images(hits, self._sizes, self._settings)
-        attempts = thumbnails.attempts(wanted, self._fetches).withColumn("digest", sha256("content"))
+        attempts = thumbnails.attempts(wanted, self._fetches(wanted)).withColumn("digest", sha256("content"))
         reason = F.expr(
             """CASE WHEN fetched_at IS NULL THEN 'no_response'
                     WHEN status = 200 THEN 'no_content'

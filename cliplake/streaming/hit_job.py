@@ -74,13 +74,14 @@ class HitJob(StreamJob):
         """Write the job's output for hits that it has not seen; each row keeps its ``msg_no``."""
 
     def _ledger(self) -> HitLedger:
-        return HitLedger(self.spark, f"{self.folder}/hits", strings(*self.fields))
+        columns = {**strings(*self.fields), "received_at": "timestamp"}
+        return HitLedger(self.spark, f"{self.folder}/hits", columns)
 
     def _decode(self, batch: DataFrame) -> DataFrame:
         return without_sound_payloads(decode(batch, self.fields))
 
     def _hits(self, decoded: DataFrame) -> DataFrame:
-        return first_deliveries(decoded, self.fields)
+        return first_deliveries(decoded, [*self.fields, "received_at"])
 
 
 def without_sound_payloads(decoded: DataFrame) -> DataFrame:
