@@ -60,9 +60,13 @@ class Collector:
         platform: Platform,
         quota: Quota | None = None,
         sizes: Sequence[str] = (),
+        outbox: Outbox | None = None,
         settings: Settings = DEFAULTS,
     ) -> None:
-        """Without a ``quota``, only a refusal by the platform ends the requests."""
+        """Without a ``quota``, only a refusal by the platform ends the requests.
+
+        Searches and hits always go to ``<folder>/outbox``; enriched rows only to a given ``outbox``.
+        """
         self._spark = spark
         self._folder = folder
         self._platform = platform
@@ -77,14 +81,12 @@ class Collector:
         self._downloads = AppendTable(spark, f"{folder}/raw/images", download)
         self.store = ImageStore(spark, f"{folder}/images", settings=settings)
         self.landing = LandingJob(spark, f"{folder}/landing")
-        self.metadata = MetadataJob(
-            spark, f"{folder}/metadata", partial(self._logged_pages, "detail"), settings=settings
-        )
-        self.comments = CommentJob(
-            spark, f"{folder}/comments", partial(self._logged_pages, "comments"), settings
-        )
+        shared = {"outbox": outbox, "settings": settings}
+        details, threads = (partial(self._logged_pages, name) for name in ("detail", "comments"))
+        self.metadata = MetadataJob(spark, f"{folder}/metadata", details, **shared)
+        self.comments = CommentJob(spark, f"{folder}/comments", threads, **shared)
         self.thumbnails = ThumbnailJob(
-            spark, f"{folder}/thumbnails", self._download, self.store, sizes, settings
+            spark, f"{folder}/thumbnails", self._download, self.store, sizes, **shared
         )
 
     def run(
@@ -107,7 +109,7 @@ class Collector:
 
     def digest_tables(self, ignored: DataFrame) -> DigestTables:
         """What was collected so far, ready for ranking."""
-        parts = [self.metadata.table(part) for part in ("statistics", "topicDetails")]
+        parts = [self.metadata.table(name) for name in ("video_statistics", "video_topic_details")]
         return DigestTables(self.landing.landed(), *parts, ignored)
 
     def _search(self, keywords: DataFrame, day_start: datetime, keyword_id: int | None) -> Outbox:
@@ -116,7 +118,7 @@ class Collector:
         self._collect("search", requests, day_start)
         pages = lookup(self.logs["search"].pages(), requests.select("request_id", "keyword_id"), "request_id")
         pages = pages.withColumnRenamed("request_id", "search_id").select(*TABLES["search_pages"])
-        return search.publish_searches(keywords, pages, f"{self._folder}/search", settings=self._settings)
+        return search.publish_searches(keywords, pages, self._folder, settings=self._settings)
 
     def _feed(
         self, job: HitJob, events: DataFrame, ready: Callable[[DataFrame], DataFrame] | None = None

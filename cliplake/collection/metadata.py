@@ -18,7 +18,6 @@ from cliplake.functions.identifiers import message_key
 from cliplake.functions.text import snake_case, snake_name
 from cliplake.functions.times import duration_seconds, format_stamp, is_duration, landing_day
 from cliplake.settings import DEFAULTS, Settings
-from cliplake.sinks.topics import as_messages, json_document
 from cliplake.sources.schemas import LINEAGE_FIELDS, strings
 
 _COUNT_KEYS = ("viewCount", "likeCount", "commentCount", "favoriteCount")
@@ -216,12 +215,6 @@ def part_rows(items: DataFrame, part: str, rule: PartRule | None = None) -> Data
     )
 
 
-def part_messages(rows: DataFrame, part: str, rule: PartRule | None = None) -> DataFrame:
-    """The rows of a part's table as messages to the topic of the same name."""
-    value = json_document(list(part_fields(part, rule or DEFAULT_RULES[part])), "extra")
-    return as_messages(rows, table_name(part), F.col("message_key"), value, F.col("_timestamp"))
-
-
 def rejects(items: DataFrame, rules: Mapping[str, PartRule] = DEFAULT_RULES) -> DataFrame:
     """The parts that give no row, with ``reason`` and ``raw`` text; ``all`` for a lost response."""
     whole = F.expr("array(named_struct('part_name', 'all', 'part', CAST(NULL AS variant)))")

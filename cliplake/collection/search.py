@@ -17,6 +17,7 @@ from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sinks.topics import Outbox, as_messages, json_document
 from cliplake.sources.schemas import HIT_FIELDS, strings
+from cliplake.storage import cached
 
 SORT_ORDER = "viewCount"
 RESULT_TYPE = "video"
@@ -193,7 +194,7 @@ def publish_searches(
     pages = for_keyword(pages, keyword_id)
     starts = start_times(pages)
     opened = open_pages(pages.dropDuplicates(["search_id", "page_no"]), keywords)
-    opened = opened.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body"))).persist()
+    opened = opened.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))
 
     def publish() -> None:
         started = F.unix_millis("started_at")
@@ -217,8 +218,6 @@ def publish_searches(
         new = rejects(opened).join(quarantine.read(), [*POSITION_COLUMNS, "reason"], "anti")
         quarantine.append(new, new_tag())
 
-    try:
+    with cached(opened):
         together(spark, publish, set_aside)
-    finally:
-        opened.unpersist()
     return outbox

@@ -27,6 +27,11 @@ INDEX_COLUMNS = {
     "_timestamp": "bigint",
     "ingest_date": "date",
 }
+REJECT_COLUMNS = {
+    **strings("hit_id", "video_id", "image_type", "image_url", "reason"),
+    "status": "int",
+    "msg_no": "bigint",
+}
 
 
 def wanted_images(
@@ -69,6 +74,16 @@ def attempts(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     return wanted.join(outcomes, keys, "left").fillna({"fetched": False})
 
 
+def rejects(attempted: DataFrame) -> DataFrame:
+    """The :func:`attempts` that gave no image, with the ``reason``."""
+    reason = F.expr(
+        """CASE WHEN fetched_at IS NULL THEN 'no_response'
+                WHEN status = 200 THEN 'no_content'
+                ELSE 'bad_status' END"""
+    )
+    return attempted.where("NOT fetched").withColumn("reason", reason).select(*REJECT_COLUMNS)
+
+
 def index_rows(fetched: DataFrame, stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One index row per fetched attempt; ``stored_before`` if its bytes are among ``stored``."""
     keyed = fetched.withColumns(

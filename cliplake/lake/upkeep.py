@@ -17,7 +17,7 @@ from cliplake.lake.days import ALL_DAYS, DayRange
 from cliplake.operators.combine import lookup, stack
 from cliplake.operators.snapshots import RECENCY, newest
 from cliplake.sinks.tables import DailyTable
-from cliplake.sinks.topics import Outbox, as_messages, json_document
+from cliplake.sinks.topics import Outbox, table_messages
 from cliplake.storage import write_table
 
 _TABLE_DAY = ["table_name", "ingest_date"]
@@ -107,10 +107,6 @@ def purge(tables: Mapping[str, DataFrame], gone: DataFrame, folder: str) -> Data
 
 def replay(tables: Mapping[str, DataFrame], outbox: Outbox) -> None:
     """Publish each distinct row to the topic named after its table, keyed ``search_id|id``."""
-
-    def messages(name: str, rows: DataFrame) -> DataFrame:
-        fields = [column for column in rows.columns if column not in ("_timestamp", "ingest_date")]
-        key = message_key("search_id", "id")
-        return as_messages(rows.distinct(), name, key, json_document(fields), F.col("_timestamp"))
-
-    outbox.publish(stack(messages(name, rows) for name, rows in tables.items()))
+    key = message_key("search_id", "id")
+    keyed = {name: rows.distinct().withColumn("message_key", key) for name, rows in tables.items()}
+    outbox.publish(stack(table_messages(rows, name) for name, rows in keyed.items()))

@@ -16,7 +16,7 @@ def stream_comments(spark: SparkSession, data_dir: str, out: str | None = None)
     catalog = Catalog(spark, data_dir)
     job = CommentJob(spark, output_folder(spark, out, "comments"), catalog.recorded("comment_pages"))
     job.run(catalog.stream("hit_events"))
-    return job.comments().select(
+    return job.table("video_comments").select(
         "content_id",
         "page_no",
         "item_no",

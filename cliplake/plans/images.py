@@ -34,9 +34,9 @@ def stream_thumbnails(
     folder = output_folder(spark, out, "thumbnails")
     settings = replace(DEFAULTS, store_root=store_root)
     store = ImageStore(spark, f"{folder}/images", catalog["stored_images"], settings)
-    job = ThumbnailJob(spark, folder, catalog.recorded("image_fetches"), store, sizes, settings)
+    job = ThumbnailJob(spark, folder, catalog.recorded("image_fetches"), store, sizes, settings=settings)
     job.run(catalog.stream("hit_events"))
-    return job.index().select(
+    return job.table("video_thumbnails").select(
         "content_id",
         "id",
         "search_id",

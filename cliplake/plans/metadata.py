@@ -12,9 +12,10 @@ from cliplake.collection.metadata import DEFAULT_RULES, PARTS, Derived, PartRule
 from cliplake.functions import documents
 from cliplake.operators.combine import stack
 from cliplake.plans.context import hits_in, output_folder
+from cliplake.sinks.topics import Outbox, table_messages
 from cliplake.sources.catalog import Catalog
 from cliplake.sources.schemas import LINEAGE_FIELDS
-from cliplake.storage import write_table
+from cliplake.storage import cached, write_table
 from cliplake.streaming.enrichment import MetadataJob
 
 # Rules that keep the length of two long lists in place of the lists.
@@ -33,7 +34,7 @@ def stream_metadata(spark: SparkSession, data_dir: str, out: str | None = None)
     job = MetadataJob(spark, output_folder(spark, out, "metadata"), catalog.recorded("detail_pages"))
     job.run(catalog.stream("hit_events"))
     written = stack(
-        job.table(part).withColumn("table_name", F.lit(metadata.table_name(part))) for part in PARTS
+        job.table(name).withColumn("table_name", F.lit(name)) for name in map(metadata.table_name, PARTS)
     )
     return written.select(
         "table_name",
@@ -47,6 +48,18 @@ def stream_metadata(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
 
+def metadata_topic_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish each hit's metadata parts as keyed JSON to the topics named after them."""
+    outbox = Outbox(spark, f"{output_folder(spark, out, 'metadata')}/outbox")
+    with cached(_items(spark, data_dir)) as items:
+        outbox.publish(
+            stack(table_messages(metadata.part_rows(items, p), metadata.table_name(p)) for p in PARTS)
+        )
+    return outbox.messages().selectExpr(
+        "topic AS topic_name", "key AS message_key", "timestamp AS _timestamp", "value AS message_value"
+    )
+
+
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     return metadata.first_items(hits_in(catalog), catalog["detail_pages"])

@@ -12,6 +12,8 @@ from cliplake.sources.schemas import ddl, strings
 
 MESSAGE_COLUMNS = {**strings("topic", "key", "value"), "timestamp": "bigint"}
 
+_BOOKKEEPING = ("message_key", "extra", "msg_no", "_timestamp", "ingest_date")
+
 
 def json_document(columns: Sequence[Column | str], extra: str | None = None) -> Column:
     """The columns as a JSON object with nulls written out.
@@ -37,6 +39,13 @@ def as_messages(
     )
 
 
+def table_messages(rows: DataFrame, topic: str) -> DataFrame:
+    """The rows of a collected table as messages, with their undeclared fields merged back in."""
+    fields = [name for name in rows.columns if name not in _BOOKKEEPING]
+    value = json_document(fields, "extra" if "extra" in rows.columns else None)
+    return as_messages(rows, topic, F.col("message_key"), value, F.col("_timestamp"))
+
+
 class Outbox:
     """All messages published so far, divided by topic."""
 
@@ -45,11 +54,16 @@ class Outbox:
         self._messages = AppendTable(spark, f"{path}/messages", columns, ["topic"])
         self._relayed = AppendTable(spark, f"{path}/relayed", strings("topic") | {"count": "bigint"})
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add the messages that are not there yet, so that a rerun publishes nothing twice."""
-        identity = ["topic", "key", "timestamp", "fingerprint"]
+    def publish(self, messages: DataFrame, tag: str | None = None) -> None:
+        """Add the messages that are not there yet, so that a rerun publishes nothing twice.
+
+        A caller whose reruns repeat a ``tag`` spares the comparison with earlier messages.
+        """
         marked = messages.withColumn("fingerprint", F.xxhash64("value"))
-        self._messages.append(marked.join(self._messages.read(), identity, "anti"), new_tag())
+        if tag is None:
+            identity = ["topic", "key", "timestamp", "fingerprint"]
+            marked = marked.join(self._messages.read(), identity, "anti")
+        self._messages.append(marked, tag or new_tag())
 
     def messages(self) -> DataFrame:
         """The published messages."""

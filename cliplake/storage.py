@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -81,3 +83,12 @@ def materialize_and_measure(
     named = [metric.alias(name) for name, metric in metrics.items()]
     stored = materialize(rows.observe(observation, *named), label)
     return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several writes share. Spark recomputes any part that is lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

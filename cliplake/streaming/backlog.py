@@ -37,7 +37,7 @@ def digest_after_backlog(
     spark, lake = catalog.spark, DigestTables.of(catalog)
     rules = {part: DEFAULT_RULES[part] for part in ("statistics", "topicDetails")}
     landing = LandingJob(spark, f"{folder}/landing", lake.videos)
-    details = MetadataJob(spark, f"{folder}/metadata", catalog.recorded("detail_pages"), rules, settings)
+    details = MetadataJob(spark, f"{folder}/metadata", catalog.recorded("detail_pages"), rules, settings=settings)
     together(
         spark,
         lambda: landing.run(catalog.stream("hit_events")),
@@ -53,8 +53,8 @@ def digest_after_backlog(
     ]
     grown = DigestTables(
         stack(videos),
-        stack([lake.statistics, details.table("statistics")]),
-        stack([lake.topics, details.table("topicDetails")]),
+        stack([lake.statistics, details.table("video_statistics")]),
+        stack([lake.topics, details.table("video_topic_details")]),
         lake.ignored,
     )
     return publish_digest(

@@ -1,8 +1,4 @@
-"""The three jobs that add metadata, comments and thumbnails to each streamed hit.
-
-Each gets its raw responses from a function, which is called once per batch with the rows that need
-them. It may return a whole recorded table keyed by ``hit_id``, or fetch what is asked for.
-"""
+"""The three jobs that add metadata, comments and thumbnails to each streamed hit."""
 
 from __future__ import annotations
 
@@ -10,26 +6,56 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cliplake.collection import comments, metadata, thumbnails
-from cliplake.collection.metadata import DEFAULT_RULES, PartRule
+from cliplake.collection.metadata import DEFAULT_RULES, PartRule, table_name
 from cliplake.concurrency import together
 from cliplake.functions.identifiers import sha256
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import AppendTable
-from cliplake.sources.schemas import strings
+from cliplake.sinks.topics import Outbox, table_messages
+from cliplake.storage import cached
 from cliplake.streaming.hit_job import HitJob
-from cliplake.streaming.job import cached
 
 Responses = Callable[[DataFrame], DataFrame]
+"""Gets the rows of a batch that need responses, and returns a response table keyed by ``hit_id``.
+
+It may fetch what is asked for, or simply return everything that was recorded.
+"""
+
+
+class EnrichmentJob(HitJob):
+    """Writes lake tables and a table of ``rejects``; with an ``outbox``, also a topic per table."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Mapping[str, dict[str, str]],
+        reject_columns: dict[str, str],
+        outbox: Outbox | None,
+    ) -> None:
+        super().__init__(spark, folder)
+        self._outbox = outbox
+        self._tables = {
+            name: AppendTable(spark, f"{folder}/{name}", columns, ["ingest_date"])
+            for name, columns in tables.items()
+        }
+        self.rejects = AppendTable(spark, f"{folder}/quarantine/responses", reject_columns)
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of one of the job's tables so far."""
+        return self.ledger.standing(self._tables[name].read())
 
-_BY_DAY = ("ingest_date",)
+    def _write(self, name: str, rows: DataFrame, tag: str) -> None:
+        stored = self._tables[name].append(rows, tag)
+        if self._outbox:
+            self._outbox.publish(table_messages(stored, name), f"{tag}.{name}")
 
 
-class MetadataJob(HitJob):
-    """Fans each hit out to one table per metadata part named in ``rules``."""
+class MetadataJob(EnrichmentJob):
+    """Fans each hit out to one table, such as ``video_statistics``, per part named in ``rules``."""
 
     def __init__(
         self,
@@ -37,54 +63,50 @@ class MetadataJob(HitJob):
         folder: str,
         detail_pages: Responses,
         rules: Mapping[str, PartRule] = DEFAULT_RULES,
+        *,
+        outbox: Outbox | None = None,
         settings: Settings = DEFAULTS,
     ) -> None:
-        super().__init__(spark, folder)
+        tables = {table_name(part): metadata.part_columns(part, rules[part]) for part in rules}
+        super().__init__(spark, folder, tables, metadata.REJECT_COLUMNS, outbox)
         self._pages = detail_pages
         self._rules = rules
         self._settings = settings
-        self._tables = {
-            part: AppendTable(
-                spark, f"{folder}/{metadata.table_name(part)}", metadata.part_columns(part, rule), _BY_DAY
-            )
-            for part, rule in rules.items()
-        }
-        self.rejects = AppendTable(spark, f"{folder}/quarantine/parts", metadata.REJECT_COLUMNS)
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Parse each response once and write all tables from that."""
         with cached(metadata.first_items(hits, self._pages(hits), self._settings)) as items:
 
-            def write(part: str) -> None:
-                self._tables[part].append(metadata.part_rows(items, part, self._rules[part]), tag)
+            def write(part: str, rule: PartRule) -> None:
+                self._write(table_name(part), metadata.part_rows(items, part, rule), tag)
 
             together(
                 self.spark,
-                *[partial(write, part) for part in self._rules],
+                *[partial(write, part, rule) for part, rule in self._rules.items()],
                 lambda: self.rejects.append(metadata.rejects(items, self._rules), tag),
             )
 
-    def table(self, part: str) -> DataFrame:
-        """The rows of one part so far."""
-        return self.ledger.standing(self._tables[part].read())
 
-
-class CommentJob(HitJob):
-    """Expands each hit into its threads and comments."""
+class CommentJob(EnrichmentJob):
+    """Expands each hit into ``video_comment_threads`` and ``video_comments``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, comment_pages: Responses, settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        folder: str,
+        comment_pages: Responses,
+        *,
+        outbox: Outbox | None = None,
+        settings: Settings = DEFAULTS,
     ) -> None:
-        super().__init__(spark, folder)
+        tables = {
+            "video_comment_threads": comments.THREAD_COLUMNS,
+            "video_comments": comments.COMMENT_COLUMNS,
+        }
+        rejects = comments.REJECT_COLUMNS | {"msg_no": "bigint"}
+        super().__init__(spark, folder, tables, rejects, outbox)
         self._pages = comment_pages
         self._settings = settings
-        self._threads = AppendTable(
-            spark, f"{folder}/video_comment_threads", comments.THREAD_COLUMNS, _BY_DAY
-        )
-        self._comments = AppendTable(spark, f"{folder}/video_comments", comments.COMMENT_COLUMNS, _BY_DAY)
-        self.rejects = AppendTable(
-            spark, f"{folder}/quarantine/comments", comments.REJECT_COLUMNS | {"msg_no": "bigint"}
-        )
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Parse each page once and write threads, comments and rejects from that."""
@@ -92,22 +114,14 @@ class CommentJob(HitJob):
         with cached(comments.thread_items(pages)) as items:
             together(
                 self.spark,
-                lambda: self._threads.append(comments.threads(items), tag),
-                lambda: self._comments.append(comments.comments(items), tag),
+                lambda: self._write("video_comment_threads", comments.threads(items), tag),
+                lambda: self._write("video_comments", comments.comments(items), tag),
                 lambda: self.rejects.append(comments.rejects(items), tag),
             )
 
-    def threads(self) -> DataFrame:
-        """The threads so far."""
-        return self.ledger.standing(self._threads.read())
-
-    def comments(self) -> DataFrame:
-        """The comments so far."""
-        return self.ledger.standing(self._comments.read())
 
-
-class ThumbnailJob(HitJob):
-    """Stores each hit's images once under their content hash, and indexes them."""
+class ThumbnailJob(EnrichmentJob):
+    """Keeps each hit's images once in ``store``, and indexes them in ``video_thumbnails``."""
 
     fields = thumbnails.IMAGE_FIELDS
 
@@ -118,38 +132,27 @@ class ThumbnailJob(HitJob):
         image_fetches: Responses,
         store: ImageStore,
         sizes: Sequence[str] = (),
+        *,
+        outbox: Outbox | None = None,
         settings: Settings = DEFAULTS,
     ) -> None:
-        super().__init__(spark, folder)
+        tables = {"video_thumbnails": thumbnails.INDEX_COLUMNS}
+        super().__init__(spark, folder, tables, thumbnails.REJECT_COLUMNS, outbox)
         self._fetches = image_fetches
         self._store = store
         self._sizes = sizes
         self._settings = settings
-        self._index = AppendTable(spark, f"{folder}/video_thumbnails", thumbnails.INDEX_COLUMNS, _BY_DAY)
-        failure = strings("hit_id", "video_id", "image_type", "image_url", "reason")
-        self.rejects = AppendTable(
-            spark, f"{folder}/quarantine/downloads", failure | {"status": "int", "msg_no": "bigint"}
-        )
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Store the images first, so that an index row never points at nothing."""
         wanted = thumbnails.wanted_images(hits, self._sizes, self._settings)
-        attempts = thumbnails.attempts(wanted, self._fetches(wanted)).withColumn("digest", sha256("content"))
-        reason = F.expr(
-            """CASE WHEN fetched_at IS NULL THEN 'no_response'
-                    WHEN status = 200 THEN 'no_content'
-                    ELSE 'bad_status' END"""
-        )
-        with cached(attempts):
-            fetched = attempts.where("fetched")
-            failed = attempts.where("NOT fetched").withColumn("reason", reason)
+        attempts = thumbnails.attempts(wanted, self._fetches(wanted))
+        with cached(attempts.withColumn("digest", sha256("content"))) as hashed:
+            fetched = hashed.where("fetched")
             together(
                 self.spark,
                 lambda: self._store.add(fetched, tag),
-                lambda: self.rejects.append(failed, tag),
+                lambda: self.rejects.append(thumbnails.rejects(hashed), tag),
             )
-            self._index.append(thumbnails.index_rows(fetched, self._store.initial, self._settings), tag)
-
-    def index(self) -> DataFrame:
-        """The index so far."""
-        return self.ledger.standing(self._index.read())
+            index = thumbnails.index_rows(fetched, self._store.initial, self._settings)
+            self._write("video_thumbnails", index, tag)

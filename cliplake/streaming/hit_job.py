@@ -11,7 +11,8 @@ from cliplake.collection.hits import HIT_IDS, decode, first_deliveries
 from cliplake.concurrency import together
 from cliplake.sinks.tables import AppendTable
 from cliplake.sources.schemas import TABLES, strings
-from cliplake.streaming.job import StreamJob, cached
+from cliplake.storage import cached
+from cliplake.streaming.job import StreamJob
 
 BAD_MESSAGE_COLUMNS = {**TABLES["hit_events"], **strings("fault", *HIT_IDS)}
 

@@ -19,8 +19,9 @@ from cliplake.sinks.delivery import RECEIPT_COLUMNS, Sender, deliver
 from cliplake.sinks.tables import AppendTable
 from cliplake.sinks.topics import json_document
 from cliplake.sources.schemas import HIT_FIELDS, TABLES, ddl, strings
+from cliplake.storage import cached
 from cliplake.streaming.hit_job import BAD_MESSAGE_COLUMNS, HitJob, HitLedger, without_sound_payloads
-from cliplake.streaming.job import StreamJob, cached
+from cliplake.streaming.job import StreamJob
 
 
 class ValidationJob(StreamJob):

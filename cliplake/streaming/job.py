@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +40,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share. Spark recomputes any part that is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
