@@ -17,6 +17,7 @@ from cliplake.operators.sequences import top_per_group
 from cliplake.operators.snapshots import newest
 from cliplake.storage import materialize
 
+THEMES_PER_TOPIC = 6
 UNASSIGNED = 0
 
 _MIN_VIDEOS_PER_TERM = 3
@@ -26,7 +27,7 @@ _VIDEO = ["topic", "video_id"]
 
 
 def discover_themes(
-    videos: DataFrame, comments: DataFrame, themes: int = 6, iterations: int = 4, terms: int = 8
+    videos: DataFrame, comments: DataFrame, themes: int = THEMES_PER_TOPIC, iterations: int = 4, terms: int = 8
 ) -> DataFrame:
     """Up to ``themes`` themes per topic, each described by its size, languages and top ``terms``.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliplake.models import classifiers, forecast, themes
+from cliplake.models import classifiers, forecast
+from cliplake.models.themes import THEMES_PER_TOPIC, discover_themes
 from cliplake.ranking.relevance import current_relevance
 from cliplake.sources.catalog import Catalog
 
@@ -27,7 +28,9 @@ def view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_last_readings(catalog["video_statistics"], catalog["videos"])
 
 
-def video_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_theme_discovery(
+    spark: SparkSession, data_dir: str, themes: int = THEMES_PER_TOPIC
+) -> DataFrame:
     """The narratives within each topic, with their words, size, languages and an example."""
     catalog = Catalog(spark, data_dir)
-    return themes.discover_themes(catalog["videos"], catalog["video_comments"])
+    return discover_themes(catalog["videos"], catalog["video_comments"], themes)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
+import io
 import json
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,9 +18,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cliplake.plans.registry import QUERIES
 from cliplake.sources.schemas import TABLES
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
+NOON = datetime(2024, 1, 30, 12, tzinfo=UTC)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -60,6 +65,26 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def message(msg_no: int, hit_id: str | None, **fields) -> dict:
+    """A ``hit_events`` row."""
+    payload = json.dumps({"id": hit_id, "search_id": "s", "video_id": "v", **fields})
+    return {"msg_no": msg_no, "payload": payload, "received_at": NOON}
+
+
+def stored_text(folder: Path) -> str:
+    """Every value in every Parquet file below ``folder``, for checking that something is absent."""
+    files = [path for path in folder.rglob("*.parquet") if path.is_file()]
+    return "".join(str(pq.ParquetFile(path).read().to_pylist()) for path in files)
+
+
+def statement_of(query: str) -> str | None:
+    """The DuckDB statement that lies beside a query, if there is one."""
+    module = f"{QUERIES[query].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.upper(), None)
+
+
 def sql_rows(statement: str, folder: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -115,6 +140,13 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
     assert not problem, problem
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The frame's plan in Spark's formatted layout."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

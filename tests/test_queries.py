@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -12,14 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cliplake.plans.registry import QUERIES
-from tests.support import DATA, differences, sql_rows, write_tables
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+from tests.support import DATA, differences, sql_rows, statement_of, write_tables
 
 
 @pytest.fixture(scope="module")
