@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.collection.live import Collector, Quota
 from cliplake.collection.search import publish_searches
 from cliplake.lake import upkeep
+from cliplake.lake.collected import GrownCatalog
 from cliplake.lake.days import DayRange
 from cliplake.plans.registry import QUERIES
 from cliplake.ranking.digest import DIGEST_SIZE, DigestTables
@@ -25,7 +26,7 @@ from cliplake.settings import Settings, Weights
 from cliplake.sinks.delivery import HttpSender
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.topics import Outbox
-from cliplake.sources.catalog import Catalog, Source
+from cliplake.sources.catalog import Source
 from cliplake.sources.platform import HttpPlatform
 from cliplake.storage import clear_scratch
 from cliplake.streaming.backlog import digest_after_backlog
@@ -38,6 +39,7 @@ _OPTIONS: dict[str, dict] = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"required": True, "help": "the job's own folder; use the same one for every run"},
     "--config": {"type": Path, "help": "JSON file with `settings` and `sources`"},
+    "--collected": {"nargs": "+", "default": (), "help": "job folders whose rows join the lake"},
     "--every": {"help": "keep running, with a batch per interval such as '1 minute'"},
     "--publish": {"action": "store_true", "help": "also publish the rows to OUT/outbox"},
     "--keyword-id": {"type": int, "help": "only this keyword; zero or less means all"},
@@ -63,6 +65,7 @@ _OPTIONS: dict[str, dict] = {
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 _JOB = ("--data", "--out", "--config")
+_LAKE_JOB = (*_JOB, "--collected")
 _RECEIVER = ("--receiver", "--receiver-key-env")
 _DIGEST = ("--date", "--time-zone", "--full-day", "--as-of", "--top-n", *_RECEIVER)
 
@@ -79,13 +82,13 @@ class Commands:
     """Each marked method is a command, and its docstring is the command's help."""
 
     def __init__(self, spark: SparkSession, args: Namespace) -> None:
-        config = json.loads(args.config.read_text()) if getattr(args, "config", None) else {}
+        config = json.loads(args.config.read_text()) if args.config else {}
         values = config.get("settings", {})
         sources = {name: Source(**source) for name, source in config.get("sources", {}).items()}
         self.spark = spark
         self.args = args
         self.settings = Settings(**{**values, "weights": Weights(**values.get("weights", {}))})
-        self.catalog = Catalog(spark, getattr(args, "data", ""), sources)
+        self.catalog = GrownCatalog(spark, args.data, sources, args.collected)
 
     @_command(
         *_JOB,
@@ -112,7 +115,7 @@ class Commands:
     @_command(*_JOB, "--every")
     def land(self) -> None:
         """Append the streamed hits that the videos table lacks."""
-        self._stream(LandingJob(self.spark, self.args.out, self.catalog["videos"]))
+        self._stream(LandingJob(self.spark, self.args.out, self._optional("videos")))
 
     @_command(*_JOB, "--every", "--publish")
     def metadata(self) -> None:
@@ -130,7 +133,7 @@ class Commands:
     def thumbnails(self) -> None:
         """Store and index the images of the streamed hits."""
         out, fetches = self.args.out, self.catalog.recorded("image_fetches")
-        store = ImageStore(self.spark, f"{out}/images", self.catalog["stored_images"], self.settings)
+        store = ImageStore(self.spark, f"{out}/images", self._optional("stored_images"), self.settings)
         self._stream(ThumbnailJob(self.spark, out, fetches, store, self.args.sizes, **self._output()))
 
     @_command(*_JOB, "--every", "--only-keyword", *_RECEIVER)
@@ -141,7 +144,7 @@ class Commands:
         options = {"keyword_id": self.args.only_keyword, **self._delivery()}
         self._stream(ForwardingJob(self.spark, self.args.out, **options))
 
-    @_command(*_JOB, *_DIGEST)
+    @_command(*_LAKE_JOB, *_DIGEST)
     def digest(self) -> None:
         """Publish and deliver the previous day's most engaging relevant videos."""
         run = publish_digest(DigestTables.of(self.catalog), self.args.out, **self._digest())
@@ -152,25 +155,25 @@ class Commands:
         """Land and enrich the waiting hits, then publish the digest."""
         print(json.dumps(digest_after_backlog(self.catalog, self.args.out, **self._digest()).counts))
 
-    @_command(*_JOB, "--first", "--last", "--top-n")
+    @_command(*_LAKE_JOB, "--first", "--last", "--top-n")
     def backfill(self) -> None:
         """Rebuild the digests of past run dates."""
         tables, dates = DigestTables.of(self.catalog), DayRange(self.args.first, self.args.last)
         backfill_digests(tables, f"{self.args.out}/digests", dates, self.args.top_n, self.settings)
 
-    @_command(*_JOB, "--first", "--last")
+    @_command(*_LAKE_JOB, "--first", "--last")
     def compact(self) -> None:
         """Write the lake to OUT by landing day, without redelivered copies."""
         upkeep.compact(self.catalog.lake(), self.args.out, DayRange(self.args.first, self.args.last))
 
-    @_command(*_JOB, "--before")
+    @_command(*_LAKE_JOB, "--before")
     def thin(self) -> None:
         """Write the statistics to OUT with one row per video and day before a date."""
         cutoff = datetime.combine(self.args.before, time(), UTC)
         path = f"{self.args.out}/video_statistics.parquet"
         upkeep.thin_out(self.catalog["video_statistics"], cutoff, path)
 
-    @_command(*_JOB)
+    @_command(*_LAKE_JOB)
     def purge(self) -> None:
         """Write the lake to OUT without the videos taken off the platform."""
         gone = upkeep.gone_videos(self.catalog["detail_pages"])
@@ -191,6 +194,9 @@ class Commands:
         else:
             result.show(truncate=40)
 
+    def _optional(self, name: str) -> DataFrame | None:
+        return self.catalog[name] if self.catalog.has(name) else None
+
     def _stream(self, job: StreamJob) -> None:
         job.run(self.catalog.stream("hit_events"), self.args.every)
 
@@ -211,6 +217,7 @@ class Commands:
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The command and its options."""
     parser = ArgumentParser(prog="cliplake", description="Collect, enrich and rank online videos.")
+    parser.set_defaults(data="", config=None, collected=())
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, method in vars(Commands).items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.collection.responses import with_item_count, with_items
+from cliplake.collection.responses import parse_pages, with_item_count
 from cliplake.functions import documents
 from cliplake.functions.identifiers import message_key, row_id
 from cliplake.functions.redaction import count_members, without_member
@@ -82,8 +82,9 @@ def _fault(value: str) -> Column:
 
 def thread_items(pages: DataFrame) -> DataFrame:
     """One row per item of the good pages, as the VARIANT ``thread`` with its ``thread_fault``."""
-    items = with_items(pages).select("*", F.posexplode("items").alias("item_no", "thread"))
-    return items.drop("body", "error", "items", "next_token").withColumns(
+    each = F.posexplode(documents.elements("page", "items")).alias("item_no", "thread")
+    items = parse_pages(pages).select(*pages.drop("body", "error").columns, each)
+    return items.withColumns(
         {"thread_id": documents.text("thread", "id"), "thread_fault": _fault("thread")}
     )
 
@@ -97,15 +98,14 @@ def _comments_of_thread() -> Column:
 
 def _flattened(rows: DataFrame, value: str, declared: dict[str, str]) -> DataFrame:
     """Add the ``etag`` and snippet fields of a thread or comment. Its own ``videoId`` wins."""
-    rows = documents.evaluated_once(rows, "snippet", documents.child(value, "snippet"))
-    own_video = documents.has_key("snippet", "videoId")
-    video_id = F.when(own_video, documents.text("snippet", "videoId")).otherwise(F.col("video_id"))
+    own = documents.child(value, "snippet.videoId")
+    video_id = F.when(own.isNull(), F.col("video_id")).otherwise(documents.text(own))
     taken = [*declared, "videoId", "topLevelComment", PRIVATE_KEY, "comment_id", *_SHARED_COLUMNS]
-    extra = documents.other_members(documents.members("snippet"), taken)
+    extra = documents.other_members(value, taken, ["snippet"])
     return rows.withColumn("video_id", video_id).select(
         "*",
         documents.text(value, "etag").alias("etag"),
-        *documents.fields("snippet", declared),
+        *documents.fields(value, declared, "snippet"),
         without_member(extra, PRIVATE_KEY).alias("extra"),
     )
 

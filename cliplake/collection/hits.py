@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cliplake.functions import documents
 from cliplake.functions.identifiers import message_key
 from cliplake.operators.snapshots import oldest
+from cliplake.sources.schemas import strings
 
 HIT_IDS = ("id", "search_id", "video_id")
 FORWARDED_FIELDS = (
@@ -33,9 +34,9 @@ def decode(messages: DataFrame, fields: Sequence[str] = (), extra: bool = False)
     name keeps all other members of the payload as a JSON object.
     """
     names = list(dict.fromkeys([*HIT_IDS, *fields]))
-    columns = [documents.text("hit", name).alias(name) for name in names]
+    columns = documents.fields("hit", strings(*names))
     if extra:
-        columns.append(documents.other_members(documents.members("hit"), names).alias("extra"))
+        columns.append(documents.other_members("hit", names).alias("extra"))
     decoded = documents.parse_object(messages, "payload", "hit").select(
         *messages.columns, F.col("hit").isNotNull().alias("_readable"), *columns
     )

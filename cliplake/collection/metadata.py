@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.collection.responses import with_items
+from cliplake.collection.responses import parse_pages
 from cliplake.functions import documents
 from cliplake.functions.counts import strict_count
 from cliplake.functions.identifiers import message_key
-from cliplake.functions.text import snake_case, snake_name
+from cliplake.functions.text import snake_case, snake_name, string_array
 from cliplake.functions.times import duration_seconds, format_stamp, is_duration, landing_day
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sources.schemas import LINEAGE_FIELDS, strings
@@ -114,10 +114,10 @@ def table_name(part: str) -> str:
 
 
 def first_items(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each hit with the first ``item`` of its ``detail_pages`` row, or the ``fault`` why not."""
+    """Each hit with its parsed ``detail_pages`` row, or the ``fault`` why that has no first item."""
     answers = pages.selectExpr("hit_id AS id", "fetched_at", "body", "error").dropDuplicates(["id"])
     answered = hits.select("msg_no", "id", "search_id", "video_id").join(answers, "id", "left")
-    return with_items(answered).select(
+    return parse_pages(answered).select(
         "msg_no",
         "id",
         "search_id",
@@ -126,19 +126,19 @@ def first_items(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS
         format_stamp("fetched_at").alias("created_at"),
         F.unix_millis("fetched_at").alias("_timestamp"),
         F.coalesce("error", "body").alias("response"),
-        F.get("items", 0).alias("item"),
+        "page",
         F.expr(
             """CASE WHEN fetched_at IS NULL THEN 'no_response'
                     WHEN error IS NOT NULL THEN 'fetch_error'
-                    WHEN items IS NULL THEN 'bad_body'
-                    WHEN size(items) = 0 THEN 'no_item' END AS fault"""
+                    WHEN item_count IS NULL THEN 'bad_body'
+                    WHEN item_count = 0 THEN 'no_item' END AS fault"""
         ),
     )
 
 
 def _named_parts(names: Iterable[str]) -> Column:
     named = [
-        F.struct(F.lit(name).alias("part_name"), documents.child("item", name).alias("part"))
+        F.struct(F.lit(name).alias("part_name"), documents.child("page", f"items[0].{name}").alias("part"))
         for name in names
     ]
     return F.array(*named)
@@ -195,10 +195,10 @@ def part_rows(items: DataFrame, part: str, rule: PartRule | None = None) -> Data
     rule = rule or DEFAULT_RULES[part]
     if part in FIELD_PARTS:
         taken = [*PARTS[part], *LINEAGE_FIELDS, *rule.skip, *rule.derive]
-        extra = documents.other_members(documents.members("part"), taken, _key_order())
+        extra = documents.other_members("part", taken, key_order=_key_order())
     else:
         kept = F.map_filter(documents.members("part"), lambda tag, _: ~tag.isin(*rule.skip))
-        extra = F.nullif(documents.to_text(kept), F.lit("{}"))
+        extra = F.get(F.array_remove(F.array(documents.to_text(kept)), "{}"), 0)
     accepted = _parts(items, [part]).where(_part_fault({part: rule}).isNull())
     return accepted.select(
         *LINEAGE_FIELDS,
@@ -229,7 +229,7 @@ def localizations(items: DataFrame) -> DataFrame:
     """One row per hit and language tag, with the translated title and description."""
     tagged = items.select(
         *LINEAGE_FIELDS,
-        F.explode(documents.members("item", "localizations")).alias("language_tag", "texts"),
+        F.explode(documents.members("page", "items[0].localizations")).alias("language_tag", "texts"),
     )
     texts = documents.fields("texts", strings("title", "description"))
     return tagged.select("id", "language_tag", *LINEAGE_FIELDS[1:], *texts)
@@ -250,9 +250,7 @@ def _per_part(values: Mapping[str, Column]) -> Column:
 
 
 def _skipped(rules: Mapping[str, PartRule]) -> Column:
-    return _per_part(
-        {part: F.lit(list(rule.skip)).cast("array<string>") for part, rule in rules.items()}
-    )
+    return _per_part({part: string_array(rule.skip) for part, rule in rules.items()})
 
 
 def open_fields(items: DataFrame) -> DataFrame:
@@ -263,7 +261,7 @@ def open_fields(items: DataFrame) -> DataFrame:
     )
     name = F.col("field_name")
     hidden = name.isin(*LINEAGE_FIELDS) | F.array_contains(_skipped(DEFAULT_RULES), name)
-    nested = documents.is_object("value") | documents.elements("value").isNotNull()
+    nested = documents.is_object("value") | documents.size("value").isNotNull()
     return listed.where(~hidden).select(
         "id",
         _per_part({part: F.lit(snake_name(part)) for part in FIELD_PARTS}).alias("part_name"),
@@ -290,7 +288,7 @@ def rule_preview(items: DataFrame, rules: Mapping[str, PartRule]) -> DataFrame:
     }
     if not derived:
         raise ValueError("At least one rule must derive a field")
-    names = F.transform(F.map_keys(documents.members("part")), lambda key: snake_case(key))
+    names = F.transform(documents.keys("part"), lambda key: snake_case(key))
     kept = F.array_join(F.sort_array(F.array_except(names, _skipped(rules))), ",")
     accepted = _parts(items, list(rules)).where(_part_fault(rules).isNull())
     return accepted.withColumn("kept_fields", kept).select(

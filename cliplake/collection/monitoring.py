@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.collection.metadata import FIELD_PARTS
-from cliplake.collection.responses import is_quota_error, with_item_count, with_items
+from cliplake.collection.responses import is_quota_error, parse_pages, with_item_count
 from cliplake.functions import documents
 from cliplake.functions.times import next_quota_reset, quota_day
 from cliplake.operators.combine import stack
@@ -71,10 +71,11 @@ def field_profile(requests: DataFrame) -> DataFrame:
 
     is_search = F.col("endpoint") == "search"
     pages = requests.where("endpoint IN ('search', 'detail') AND error IS NULL")
-    inspected = F.when(is_search, F.col("items")).otherwise(F.slice("items", 1, 1))
+    how_many = F.when(is_search, F.col("item_count")).otherwise(1)
+    inspected = F.slice(documents.elements("page", "items"), 1, how_many)
     named = F.when(is_search, objects("id", "snippet")).otherwise(objects(*FIELD_PARTS))
     return (
-        with_items(pages.dropDuplicates(list(_REQUEST)), keep_spelling=False)
+        parse_pages(pages.dropDuplicates(list(_REQUEST)), keep_spelling=False)
         .select("endpoint", "fetched_at", F.explode(inspected).alias("item"))
         .select("endpoint", "fetched_at", F.inline(named))
         .select("*", F.explode("members").alias("field_name", "value"))

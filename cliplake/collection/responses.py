@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from cliplake.functions import documents
 
 
-def with_items(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
-    """Add the body's ``items`` as VARIANTs and its ``next_token``; both null unless good."""
-    items = F.when(F.col("error").isNull(), documents.elements("_page", "items"))
-    parsed = documents.parse_object(pages, "body", "_page", keep_spelling)
-    token = F.when(F.col("items").isNotNull(), documents.text("_page", "nextPageToken"))
-    opened = documents.evaluated_once(parsed, "items", items)
-    return opened.withColumn("next_token", token).drop("_page")
+def parse_pages(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
+    """Add the body as the VARIANT ``page``, its ``item_count`` and its ``next_token``.
+
+    All three are null unless the page is good.
+    """
+    parsed = documents.parse_object(pages, "body", "page", keep_spelling)
+    item_count = F.when(F.col("error").isNull(), documents.size("page", "items"))
+    return (
+        documents.evaluated_once(parsed, "item_count", item_count)
+        .withColumn("page", F.expr("if(item_count IS NULL, NULL, page)"))
+        .withColumn("next_token", documents.text("page", "nextPageToken"))
+    )
 
 
 def with_item_count(pages: DataFrame) -> DataFrame:
-    """Add ``item_count`` and ``next_token``; both null unless the page is good."""
-    opened = with_items(pages, keep_spelling=False)
-    return opened.withColumn("item_count", F.array_size("items")).drop("items")
+    """Add only ``item_count`` and ``next_token``, which is faster."""
+    return parse_pages(pages, keep_spelling=False).drop("page")
 
 
 def is_quota_error(error: Column) -> Column:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.collection.responses import with_items
+from cliplake.collection.responses import parse_pages
 from cliplake.concurrency import together
 from cliplake.functions import documents
 from cliplake.functions.identifiers import message_key, row_id, watch_url
+from cliplake.functions.text import string_array
 from cliplake.functions.times import format_stamp
 from cliplake.operators.combine import lookup, stack
 from cliplake.settings import DEFAULTS, Settings
@@ -88,14 +90,14 @@ def requests(
 
 
 def open_pages(pages: DataFrame, keywords: DataFrame, keep_spelling: bool = True) -> DataFrame:
-    """``search_pages`` with their setting and ``items``, and a ``fault`` if they give no hits."""
+    """``search_pages`` parsed, with their setting and a ``fault`` if they give no hits."""
     known = lookup(pages, keywords.withColumn("_known", F.lit(True)), "keyword_id", "left")
     fault = F.expr(
         """CASE WHEN _known IS NULL THEN 'unknown_keyword'
                 WHEN error IS NOT NULL THEN 'fetch_error'
-                WHEN items IS NULL THEN 'bad_body' END"""
+                WHEN item_count IS NULL THEN 'bad_body' END"""
     )
-    return with_items(known, keep_spelling).withColumn("fault", fault).drop("_known")
+    return parse_pages(known, keep_spelling).withColumn("fault", fault).drop("_known")
 
 
 def start_times(pages: DataFrame) -> DataFrame:
@@ -106,14 +108,13 @@ def start_times(pages: DataFrame) -> DataFrame:
 def _results(opened: DataFrame) -> DataFrame:
     """One row per item or rejected page, with the ``reason`` why it gives no hit, if any."""
     whole_page = F.array(F.lit(None).cast("variant"))
-    items = F.when(F.col("fault").isNull(), F.col("items")).otherwise(whole_page)
+    items = F.when(F.col("fault").isNull(), documents.elements("page", "items")).otherwise(whole_page)
     raw_page = F.when(F.col("fault").isNotNull(), F.coalesce("error", "body"))
-    results = opened.select("*", F.posexplode(items).alias("item_no", "item"))
+    results = opened.select("*", raw_page.alias("raw_page"), F.posexplode(items).alias("item_no", "item"))
     return results.withColumns(
         {
             "item_no": F.expr("if(fault IS NULL, item_no, -1)"),
             "video_id": documents.text("item", "id.videoId"),
-            "raw_page": raw_page,
             "reason": F.when(F.col("fault").isNotNull(), F.col("fault"))
             .when(documents.lacks("item", "id.videoId"), "no_video_id")
             .when(documents.lacks("item", "snippet"), "no_snippet")
@@ -132,22 +133,23 @@ def rejects(opened: DataFrame) -> DataFrame:
 def hits(opened: DataFrame, starts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One flat hit per usable item of distinct pages. ``extra`` keeps its undeclared keys."""
     usable = _results(opened).where("reason IS NULL")
-    usable = documents.evaluated_once(usable, "snippet", documents.child("item", "snippet"))
+    spellings = string_array(chain(*_OVERRIDES.values()))
+    overrides = F.arrays_overlap(documents.keys("item", "snippet"), spellings)
 
-    def overridden(name: str):
-        own = F.coalesce(*[documents.child("snippet", key) for key in _OVERRIDES[name]])
-        return F.when(own.isNull(), F.col(name)).otherwise(documents.text(own)).alias(name)
+    def overridden(name: str) -> Column:
+        own = F.coalesce(*[documents.child("item", f"snippet.{key}") for key in _OVERRIDES[name]])
+        chosen = F.when(overrides & own.isNotNull(), documents.text(own)).otherwise(F.col(name))
+        return chosen.alias(name)
 
-    open_members = documents.merged(documents.members("item", "id"), documents.members("snippet"))
     taken = [*HIT_COLUMNS, *_SNIPPET, *_NOT_PASSED_ON]
     flat = usable.select(
         *POSITION_COLUMNS,
         "video_id",
         "keyword_id",
         *[overridden(name) for name in _OVERRIDES],
-        *documents.fields("snippet", _SNIPPET),
-        documents.text("snippet", "thumbnails.high.url").alias("image_url"),
-        documents.other_members(open_members, taken).alias("extra"),
+        *documents.fields("item", _SNIPPET, "snippet"),
+        documents.text("item", "snippet.thumbnails.high.url").alias("image_url"),
+        documents.other_members("item", taken, ["id", "snippet"]).alias("extra"),
     )
     stamped = _described(lookup(flat, starts, "search_id"), settings).withColumns(
         {"id": row_id("hit", *POSITION_COLUMNS), "video_url": watch_url("video_id", settings)}
@@ -161,7 +163,7 @@ def summaries(opened: DataFrame, starts: DataFrame, settings: Settings = DEFAULT
     search = ["search_id", "keyword_id", *setting]
     totals = (
         opened.where("fault IS NULL")
-        .select(*search, "page_no", F.array_size("items").alias("item_count"))
+        .select(*search, "page_no", "item_count")
         .distinct()
         .groupBy(*search)
         .agg(F.count("*").alias("pages"), F.sum("item_count").alias("responses"))

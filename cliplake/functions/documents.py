@@ -3,11 +3,16 @@
 A VARIANT keeps what a struct would lose: undeclared keys, value types, and the difference between
 an absent key and a null. Paths are dotted keys such as ``snippet.title``; the empty path is the
 value itself.
+
+Taking a part out as a VARIANT (:func:`child`, :func:`elements`, :func:`members`) rebuilds it, which
+costs almost as much as parsing. All other functions here read in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +21,15 @@ from cliplake.functions.text import snake_case, snake_name
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
-# A VARIANT reads 1.0, 1.00 and 1e0 all as 1. To keep their spelling, numbers other than plain
-# integers are parsed as strings between two marks made of Unicode noncharacters.
+# Two Unicode noncharacters, which real text does not hold.
 _MARK = "\ufdd0\ufdef"
+
+# The parser ignores whatever follows the first value. So this member is slipped in before the
+# text's last brace, and only a complete object turns out to have it.
+_END_KEY = "__end_of_document__"
+
+# A VARIANT reads 1.0, 1.00 and 1e0 all as 1. To keep their spelling, numbers other than plain
+# integers are parsed as strings between two marks.
 _END_OF_VALUE = r"(?=\s*+[,\]}])"
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![.eE\d])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
@@ -31,20 +42,20 @@ _MAY_HOLD_SPELLED_NUMBER = rf"\d(?:[.eE][-+]?\d++|(?<=-0)|\d{{38,}}+){_END_OF_VA
 def parse_object(rows: DataFrame, source: str, name: str, keep_spelling: bool = True) -> DataFrame:
     """Add the VARIANT ``name``: null unless the text ``source`` is one complete JSON object.
 
+    Of repeated keys the last counts, which Spark allows only through a session setting.
     ``keep_spelling=False`` is about twice as fast, for callers that read no number as text.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(source)
+    separator = F.when(raw.rlike(r"\A\s*+\{\s*+\}"), "").otherwise(",")
+    raw = F.when(raw.endswith("}"), raw).otherwise(F.rtrim(raw, F.lit(" \t\n\r")))
     if keep_spelling:
         marked = F.regexp_replace(raw, _NEXT_SPELLED_NUMBER, f'$1"{_MARK}$2{_MARK}"')
         raw = F.when(raw.rlike(_MAY_HOLD_SPELLED_NUMBER), marked).otherwise(raw)
-    # The parser ignores whatever follows the first value. Inside an array, the closing mark is
-    # the second element only if nothing does.
-    pair = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_MARK}"]')))
-    complete = F.try_variant_get("_pair", "$[1]", "string") == _MARK
-    an_object = F.try_variant_get("_pair", "$[0]", "struct<>").isNotNull()
-    document = F.when(complete & an_object, F.try_variant_get("_pair", "$[0]", "variant"))
-    return evaluated_once(evaluated_once(rows, "_pair", pair), name, document).drop("_pair")
+    ending = F.concat(separator, F.lit(f'"{_END_KEY}":true}}'))
+    sealed = F.replace(F.concat(raw, F.lit(_MARK)), F.lit("}" + _MARK), ending)
+    parsed = evaluated_once(rows, name, F.try_parse_json(sealed))
+    return parsed.withColumn(name, F.when(_get(name, _END_KEY, "boolean"), F.col(name)))
 
 
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -61,15 +72,29 @@ def child(document: Column | str, path: str) -> Column:
     return _get(document, path, "variant")
 
 
-def has_key(document: Column | str, path: str) -> Column:
-    """Whether the key is there, even with a null value."""
-    return child(document, path).isNotNull()
+def elements(document: Column | str, path: str = "") -> Column:
+    """An array's elements as VARIANTs; null for anything but an array."""
+    return _get(document, path, "array<variant>")
 
 
-def lacks(document: Column | str, path: str = "") -> Column:
-    """Whether the value is absent or null."""
-    value = child(document, path)
-    return value.isNull() | F.is_variant_null(value)
+def members(document: Column | str, path: str = "") -> Column:
+    """An object's members as a map to VARIANTs; null for anything but an object."""
+    return _get(document, path, "map<string,variant>")
+
+
+def keys(document: Column | str, path: str = "") -> Column:
+    """An object's keys; null for anything but an object."""
+    return F.map_keys(_get(document, path, "map<string,struct<>>"))
+
+
+def size(document: Column | str, path: str = "") -> Column:
+    """An array's length; null for anything but an array."""
+    return F.array_size(_get(document, path, "array<struct<>>"))
+
+
+def length(document: Column | str, path: str = "") -> Column:
+    """An array's length; 0 for anything but an array."""
+    return F.coalesce(size(document, path), F.lit(0))
 
 
 def is_object(document: Column | str, path: str = "") -> Column:
@@ -77,47 +102,42 @@ def is_object(document: Column | str, path: str = "") -> Column:
     return _get(document, path, "struct<>").isNotNull()
 
 
-def text(document: Column | str, path: str = "") -> Column:
-    """A string's content, or the spelling of a number or boolean."""
-    return F.replace(_get(document, path, "string"), F.lit(_MARK))
-
+def has_key(document: Column | str, path: str) -> Column:
+    """Whether the key is there, even with a null value."""
+    return child(document, path).isNotNull()
 
-def elements(document: Column | str, path: str = "") -> Column:
-    """An array's elements as VARIANTs; null for anything but an array."""
-    return _get(document, path, "array<variant>")
 
+def lacks(document: Column | str, path: str = "") -> Column:
+    """Whether the value is absent or null."""
+    return F.when(is_object(document, path), False).otherwise(_get(document, path, "string").isNull())
 
-def length(document: Column | str, path: str = "") -> Column:
-    """An array's length; 0 for anything but an array."""
-    return F.coalesce(F.array_size(elements(document, path)), F.lit(0))
 
+def text(document: Column | str, path: str = "") -> Column:
+    """A string's content, or the spelling of a number or boolean."""
+    return _unmarked(_get(document, path, "string"))
 
-def members(document: Column | str, path: str = "") -> Column:
-    """An object's members as a map to VARIANTs; null for anything but an object."""
-    return _get(document, path, "map<string,variant>")
 
+def _unmarked(value: Column) -> Column:
+    return F.replace(value, F.lit(_MARK))
 
-def merged(first: Column, second: Column) -> Column:
-    """The members of two maps, either of which may be null; the second wins, even with a null."""
-    nothing = F.expr("CAST(map() AS map<string,variant>)")
-    return F.map_zip_with(
-        F.coalesce(first, nothing), F.coalesce(second, nothing), lambda _, a, b: F.coalesce(b, a)
-    )
 
+def fields(document: Column | str, declared: Mapping[str, str], path: str = "") -> list[Column]:
+    """One snake-cased column for each declared key of an object, all read in one go.
 
-def field(document: Column | str, path: str, data_type: str) -> Column:
-    """The value as ``string``, ``array<string>``, ``bigint`` or ``boolean``; null on a misfit."""
-    if data_type == "string":
-        return text(document, path)
-    if data_type == "array<string>":
-        return F.transform(elements(document, path), lambda element: text(element))
-    fits = F.schema_of_variant(child(document, path)) == data_type.upper()
-    return F.when(fits, _get(document, path, data_type))
+    Types are ``string``, ``array<string>``, ``bigint`` and ``boolean``. Anything can be read as
+    text; for the other types, a value of another kind gives null.
+    """
+    loose = {key: kind if "string" in kind else "variant" for key, kind in declared.items()}
+    values = _get(document, path, f"struct<{', '.join(f'`{k}` {t}' for k, t in loose.items())}>")
 
+    def typed(value: Column, kind: str) -> Column:
+        if kind == "string":
+            return _unmarked(value)
+        if kind == "array<string>":
+            return F.transform(value, _unmarked)
+        return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
 
-def fields(document: Column | str, declared: Mapping[str, str]) -> list[Column]:
-    """One snake-cased column for each declared key and type."""
-    return [field(document, key, kind).alias(snake_name(key)) for key, kind in declared.items()]
+    return [typed(values[key], kind).alias(snake_name(key)) for key, kind in declared.items()]
 
 
 def json_type(value: Column | str) -> Column:
@@ -125,7 +145,7 @@ def json_type(value: Column | str) -> Column:
     schema = F.schema_of_variant(value)
     return (
         F.when(is_object(value), "object")
-        .when(elements(value).isNotNull(), "array")
+        .when(size(value).isNotNull(), "array")
         .when((schema == "STRING") & ~_get(value, "", "string").startswith(_MARK), "string")
         .when(schema == "BOOLEAN", "boolean")
         .when(lacks(value), "null")
@@ -147,55 +167,50 @@ def snake_cased(entries: Column, key_order: Column | None = None) -> Column:
     """
 
     def last_of_each_name(pairs: Column) -> Column:
-        return F.filter(
-            pairs,
-            lambda pair, place: ~F.array_contains(
-                F.slice(pairs["name"], place + 2, F.size(pairs)), pair["name"]
-            ),
-        )
-
-    def as_written(pairs: Column) -> Column:
-        if key_order is None:
-            return pairs
-        from_end = F.reverse(key_order)
-        return F.array_sort(
-            pairs,
-            lambda a, b: (
-                F.array_position(from_end, b["key"]) - F.array_position(from_end, a["key"])
-            ).cast("int"),
-        )
+        from_end = F.reverse(pairs["key"] if key_order is None else key_order)
+
+        def replaces(other: Column, pair: Column) -> Column:
+            later = F.array_position(from_end, other["key"]) < F.array_position(from_end, pair["key"])
+            return (other["name"] == pair["name"]) & later
+
+        return F.filter(pairs, lambda pair: ~F.exists(pairs, lambda other: replaces(other, pair)))
 
     def as_map(pairs: Column) -> Column:
         unique = F.size(F.array_distinct(pairs["name"])) == F.size(pairs)
-        kept = F.when(unique, pairs).otherwise(_let(as_written(pairs), last_of_each_name))
+        kept = F.when(unique, pairs).otherwise(last_of_each_name(pairs))
         return F.map_from_entries(F.transform(kept, lambda p: F.struct(p["name"], p["value"])))
 
     named = F.transform(F.map_entries(entries), lambda e: e.withField("name", snake_case(e["key"])))
     return _let(named, as_map)
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def other_members(
-    entries: Column, taken: Collection[str], key_order: Column | None = None
+    document: Column | str,
+    taken: Collection[str],
+    paths: Sequence[str] = ("",),
+    key_order: Column | None = None,
 ) -> Column:
-    """The members whose snake-cased name is not in ``taken``, as a JSON object; null if none.
+    """The members whose name is not ``taken``, snake-cased, as a JSON object; null if none is left.
 
-    ``taken`` may spell a name in camel case, which drops that key before any renaming.
+    Of several objects at ``paths``, later ones win. ``taken`` should spell the usual keys as the
+    documents do: an object with no other keys is then passed over without being taken apart.
     """
+    spelled = sorted({*taken, _END_KEY})
     names = sorted({snake_name(key) for key in taken})
-    undeclared = F.map_filter(entries, lambda key, _: ~F.array_contains(_names(taken), key))
-
-    def encoded(rest: Column) -> Column:
-        renamed = snake_cased(rest, key_order)
-        kept = F.map_filter(renamed, lambda name, _: ~F.array_contains(_names(names), name))
-        return F.when(F.size(rest) > 0, F.nullif(to_text(kept), F.lit("{}")))
-
-    return _let(undeclared, encoded)
-
-
-def _names(names: Collection[str]) -> Column:
-    return F.split(F.lit(",".join(names)), ",")
+    nothing = F.expr("CAST(map() AS map<string,variant>)")
+    merged = reduce(
+        lambda first, second: F.map_zip_with(first, second, lambda _, a, b: F.coalesce(b, a)),
+        [F.coalesce(members(document, path), nothing) for path in paths],
+    )
+    unusual = F.map_filter(merged, lambda key, _: ~key.isin(spelled))
+    kept = F.map_filter(snake_cased(unusual, key_order), lambda name, _: ~name.isin(names))
+    any_unusual = [
+        F.exists(keys(document, path), lambda key: ~key.isin(spelled)) for path in paths
+    ]
+    encoded = _let(kept, lambda rest: F.when(F.size(rest) > 0, to_text(rest)))
+    return F.when(reduce(or_, any_unusual), encoded)

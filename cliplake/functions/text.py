@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ _INNER_CAPITAL = r"(?<!\A)(?=[A-Z])"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array of strings. It may be empty, and takes one call to build however long."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def snake_name(name: str) -> str:
     """``viewCount`` as ``view_count``: ASCII capitals are lowered and, unless first, set off."""
     return re.sub(_INNER_CAPITAL, "_", name).translate(_TO_LOWER)

@@ -1,13 +1,16 @@
 """Discover the narratives within each topic from titles, descriptions and comments.
 
-Each video is a bag of weighted words, and spherical k-means groups the videos of all topics at
-once. Videos and centroids are both tables of words, so an iteration is a join and two sums, and
-neither the vocabulary nor a viral video's comments ever sit in one place.
+Every word of every text is counted and weighted. A video is then represented by its most telling
+words, and spherical k-means groups the videos of all topics at once. Short vectors cluster as well
+as full ones (Schütze and Silverstein, "Projections for Efficient Document Clustering", 1997), and
+they make a viral video as cheap as any other in each iteration.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cliplake.functions.text import ascii_lower, or_none, words
@@ -20,53 +23,66 @@ from cliplake.storage import materialize
 THEMES_PER_TOPIC = 6
 UNASSIGNED = 0
 
+_VIDEO_TERMS = 24
+_THEME_TERMS = 200
+_LABEL_TERMS = 8
+_MIN_WORD_LENGTH = 4
 _MIN_VIDEOS_PER_TERM = 3
 _COMMENT_WEIGHT = 0.25
+
 _THEME = ["topic", "theme_no"]
 _VIDEO = ["topic", "video_id"]
 
 
 def discover_themes(
-    videos: DataFrame, comments: DataFrame, themes: int = THEMES_PER_TOPIC, iterations: int = 4, terms: int = 8
+    videos: DataFrame, comments: DataFrame, themes: int = THEMES_PER_TOPIC, iterations: int = 3
 ) -> DataFrame:
-    """Up to ``themes`` themes per topic, each described by its size, languages and top ``terms``.
+    """Up to ``themes`` themes per topic, each described by its top terms, size and languages.
 
     ``cohesion`` is the mean cosine between a theme and its videos, and the example is the video
     closest to it. Videos that share no word with any theme are counted under ``theme_no`` 0.
     """
-    described = newest(videos, ["video_id"], ["topic", "relevance_language", "title", "description"])
-    language = or_none(ascii_lower(F.substring_index("relevance_language", "-", 1)))
-    described = materialize(
-        described.select(
-            or_none("topic").alias("topic"), "video_id", language.alias("language"), "title", "description"
-        ),
-        "videos",
-    )
-    vectors = materialize(_vectors(described, comments), "vectors")
+    language = ascii_lower(F.substring_index("relevance_language", "-", 1))
+    current = newest(videos, ["video_id"], ["topic", "relevance_language", "title", "description"])
+    described = current.withColumns({"topic": or_none("topic"), "language": or_none(language)})
+    described = materialize(described.select(*_VIDEO, "language", "title", "description"), "videos")
+
+    vectors = materialize(_video_vectors(described, comments), "vectors")
     members = _seeds(vectors, themes)
     for _ in range(max(iterations, 1)):
-        centroids = materialize(_centroids(vectors, members), "centroids")
+        sums = vectors.join(members, _VIDEO).groupBy(*_THEME, "term").agg(_total("weight"))
+        centroids = materialize(_unit_vectors(sums, _THEME, _THEME_TERMS), "centroids")
         members = _nearest(vectors, centroids, themes)
-    return _describe(described.join(members, _VIDEO, "left"), centroids, terms)
+    return _describe(described.join(members, _VIDEO, "left"), centroids)
+
 
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
 
-def _vectors(described: DataFrame, comments: DataFrame) -> DataFrame:
-    """Unit vectors as ``topic, video_id, term, weight``, with each term's ``prominence``."""
-    own = described.selectExpr("video_id", "concat_ws(' ', title, description) AS text", "1D AS uses")
+
+def _unit_vectors(weights: DataFrame, keys: Sequence[str], terms: int) -> DataFrame:
+    """Each key's heaviest terms, scaled to length 1. Rounding keeps summation order out of ties."""
+    heaviest = top_per_group(weights, keys, [F.round("weight", 9).desc(), "term"], terms)
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
+    return heaviest.withColumn("weight", F.col("weight") / length)
+
+
+def _video_vectors(described: DataFrame, comments: DataFrame) -> DataFrame:
+    """``topic, video_id, term, weight``, with each term's ``prominence`` in the topic."""
+    own = described.selectExpr("video_id", "concat_ws(' ', title, description) text", "1D uses")
     said = current_comments(comments, ["video_id", "text_display"]).selectExpr(
-        "video_id", "text_display AS text", f"{_COMMENT_WEIGHT}D AS uses"
+        "video_id", "text_display text", f"{_COMMENT_WEIGHT}D uses"
     )
     uses = (
         stack([own, said])
-        .select("video_id", F.explode(words("text", 4)).alias("term"), "uses")
+        .select("video_id", F.explode(words("text", _MIN_WORD_LENGTH)).alias("term"), "uses")
         .groupBy("video_id", "term")
-        .agg(F.sum("uses").alias("uses"))
+        .agg(_total("uses"))
     )
     uses = materialize(lookup(uses, described.select(*_VIDEO, "language"), "video_id"), "terms")
-    weighted = lookup(uses, _salience(uses, described), ["topic", "term"]).selectExpr(
-        *_VIDEO, "term", "prominence", "log1p(uses) * salience AS weight"
-    )
-    return _normalized(weighted, _VIDEO)
+    weighted = lookup(uses, materialize(_salience(uses, described), "salience"), ["topic", "term"])
+    weighted = weighted.selectExpr(*_VIDEO, "term", "prominence", "log1p(uses) * salience weight")
+    return _unit_vectors(weighted, _VIDEO, _VIDEO_TERMS).drop("place")
 
 
 def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
@@ -80,8 +96,7 @@ def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
     using = uses.groupBy("language", "topic", "term").agg(F.count("*").alias("videos"))
     in_language = using.groupBy("language", "term").agg(F.sum("videos").alias("all_topics"))
     return (
-        lookup(in_language, sizes, "language")
-        .join(using, ["language", "topic", "term"], "left")
+        lookup(lookup(in_language, sizes, "language"), using, ["language", "topic", "term"], "left")
         .groupBy("topic", "term")
         .agg(
             F.sum("videos").alias("observed"),
@@ -92,17 +107,13 @@ def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
         .selectExpr(
             "topic",
             "term",
-            "round(rarity * (1 + greatest(observed - expected, 0) / sqrt(expected)), 9) AS salience",
-            "observed * salience AS prominence",
+            "round(rarity * (1 + greatest(observed - expected, 0) / sqrt(expected)), 9) salience",
+            "observed * salience prominence",
         )
+        .where("salience > 0")
     )
 
 
-def _normalized(weights: DataFrame, keys: list[str]) -> DataFrame:
-    lengths = weights.groupBy(*keys).agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    return lookup(weights, lengths, keys).withColumn("weight", F.expr("weight / length")).drop("length")
-
-
 def _seeds(vectors: DataFrame, themes: int) -> DataFrame:
     """Start from the largest groups of videos that share their most prominent term.
 
@@ -114,34 +125,21 @@ def _seeds(vectors: DataFrame, themes: int) -> DataFrame:
     return lookup(anchored, largest, ["topic", "term"]).selectExpr(*_VIDEO, "place AS theme_no")
 
 
-def _centroids(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    return lookup(vectors, members, _VIDEO).groupBy(*_THEME, "term").agg(F.sum("weight").alias("weight"))
-
-
 def _nearest(vectors: DataFrame, centroids: DataFrame, themes: int) -> DataFrame:
-    """Each video's closest theme. Rounding keeps the order of summation from deciding ties."""
-    numbers = range(1, themes + 1)
-    per_term = (
-        _normalized(centroids, _THEME)
-        .groupBy("topic", "term")
-        .agg(*[F.expr(f"sum(if(theme_no = {n}, weight, 0)) AS theme_{n}") for n in numbers])
-    )
+    """Each video's closest ``theme_no`` and its ``cosine`` to it."""
+    shared = lookup(vectors, centroids.selectExpr(*_THEME, "term", "weight own"), ["topic", "term"])
     cosines = [
-        F.expr(f"struct(round(sum(weight * theme_{n}), 9) AS cosine, {n} AS theme_no)") for n in numbers
+        F.expr(f"struct(round(sum(if(theme_no = {n}, weight * own, 0)), 9) cosine, {n} theme_no)")
+        for n in range(1, themes + 1)
     ]
-    return (
-        lookup(vectors, per_term, ["topic", "term"])
-        .groupBy(*_VIDEO)
-        .agg(F.array_max(F.array(*cosines)).alias("closest"))
-        .select(*_VIDEO, "closest.*")
-    )
+    closest = shared.groupBy(*_VIDEO).agg(F.array_max(F.array(*cosines)).alias("closest"))
+    return closest.select(*_VIDEO, "closest.*")
 
 
-def _describe(members: DataFrame, centroids: DataFrame, terms: int) -> DataFrame:
-    heaviest = top_per_group(centroids, _THEME, [F.round("weight", 9).desc(), "term"], terms)
-    labels = heaviest.groupBy(*_THEME).agg(
-        F.expr("array_join(sort_array(collect_list(struct(place, term))).term, ', ') AS top_terms")
-    )
+def _describe(members: DataFrame, centroids: DataFrame) -> DataFrame:
+    in_order = F.expr("array_join(sort_array(collect_list(struct(place, term))).term, ', ')")
+    labels = centroids.where(F.col("place") <= _LABEL_TERMS)
+    labels = labels.groupBy(*_THEME).agg(in_order.alias("top_terms"))
     summaries = (
         members.fillna({"theme_no": UNASSIGNED})
         .groupBy(*_THEME)

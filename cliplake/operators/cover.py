@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.functions.text import string_array
+
 _LOOKAHEAD = 64
 
 
@@ -49,13 +50,9 @@ def _elements_taken(
     groups: DataFrame, picked: Sequence[str], guess: Sequence[str]
 ) -> dict[str | None, Counter]:
     """For each guessed pick, how many uncovered elements it would take from each set."""
-
-    def names(values: Sequence[str]):
-        return F.from_json(F.lit(json.dumps(values)), "array<string>")
-
     totals = (
-        groups.where(~F.arrays_overlap("sets", names(picked)))
-        .withColumn("taker", F.get(F.array_intersect(names(guess), "sets"), 0))
+        groups.where(~F.arrays_overlap("sets", string_array(picked)))
+        .withColumn("taker", F.get(F.array_intersect(string_array(guess), "sets"), 0))
         .select("taker", F.explode("sets").alias("name"), "weight")
         .groupBy("taker", "name")
         .sum("weight")

@@ -43,7 +43,7 @@ def daily_digest(
         sender=sender or DryRun(),
         api_key=api_key,
     )
-    return run.ranking.orderBy("place").select(*DIGEST_FIELDS)
+    return run.ranking.sortWithinPartitions("place").select(*DIGEST_FIELDS)
 
 
 def digest_delivery(

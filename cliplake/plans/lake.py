@@ -5,16 +5,16 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cliplake.functions.documents import evaluated_once
 from cliplake.lake import current, health, upkeep
 from cliplake.lake.days import DayRange
+from cliplake.operators.combine import stack
 from cliplake.plans.context import REPORT_DATE, output_folder
 from cliplake.ranking.digest import RANKED_TABLES
 from cliplake.ranking.window import PreviousDay
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.catalog import Catalog
+from cliplake.sources.schemas import TABLES
 from cliplake.streaming.lake_views import CurrentCommentJob, EnrichmentWatchJob, combined
 
 _A_WEEK_BEFORE = datetime.combine(REPORT_DATE - timedelta(days=7), time(), UTC)
@@ -88,19 +88,25 @@ def lake_topic_replay(spark: SparkSession, data_dir: str, out: str | None = None
     """Republish hits and statistics as keyed JSON messages, and read them as a consumer would."""
     catalog = Catalog(spark, data_dir)
     outbox = Outbox(spark, f"{output_folder(spark, out, 'replay')}/outbox")
-    upkeep.replay({name: catalog[name] for name in ("videos", "video_statistics")}, outbox)
-    decoded = evaluated_once(outbox.messages(), "fields", F.from_json("value", "map<string,string>"))
-    return decoded.selectExpr(
-        "topic AS topic_name",
-        "fields.id",
-        "fields.created_at",
-        "timestamp AS _timestamp",
-        "key AS message_key",
-        "fields.video_id",
-        "size(fields) AS field_count",
-        "size(fields) - size(array_compact(map_values(fields))) AS null_fields",
-        "value AS message_value",
-    )
+    topics = ("videos", "video_statistics")
+    upkeep.replay({name: catalog[name] for name in topics}, outbox)
+
+    def consumed(topic: str) -> DataFrame:
+        columns = {name: kind for name, kind in TABLES[topic].items() if name != "_timestamp"}
+        filled = " + ".join(f"int(fields.{name} IS NOT NULL)" for name in columns)
+        return outbox.decoded(topic, columns).selectExpr(
+            "topic AS topic_name",
+            "fields.id",
+            "fields.created_at",
+            "timestamp AS _timestamp",
+            "key AS message_key",
+            "fields.video_id",
+            "size(json_object_keys(value)) AS field_count",
+            f"field_count - ({filled}) AS null_fields",
+            "value AS message_value",
+        )
+
+    return stack(map(consumed, topics))
 
 
 def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

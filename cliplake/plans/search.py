@@ -12,7 +12,7 @@ from cliplake.collection import monitoring, search
 from cliplake.collection.ingest import PageLog, RecordedDetails, fetch_details
 from cliplake.operators.combine import stack
 from cliplake.plans.context import REPORT_DATE, hits_in, output_folder
-from cliplake.sources.catalog import Catalog
+from cliplake.sources.catalog import Catalog, Source
 from cliplake.sources.pages import PageSource, RecordedPages
 from cliplake.storage import write_table
 
@@ -24,9 +24,14 @@ def search_requests(
     data_dir: str,
     keyword_ids: Sequence[int | None] = (None, 0, -1, 3),
     run_time: datetime = _MORNING_RUN,
+    source: Source | None = None,
 ) -> DataFrame:
-    """The searches that the search job would start, for each value of its ``keyword_id``."""
-    keywords = Catalog(spark, data_dir)["search_keywords"]
+    """The searches that the search job would start, for each value of its ``keyword_id``.
+
+    ``source`` names another place for the keyword settings, such as a database.
+    """
+    catalog = Catalog(spark, data_dir, {"search_keywords": source} if source else {})
+    keywords = catalog["search_keywords"]
     return stack(
         search.requests(keywords, run_time, keyword_id).select(
             F.lit(str(keyword_id).lower()).alias("invocation"),
@@ -49,7 +54,7 @@ def search_collection(
     catalog = Catalog(spark, data_dir)
     folder = output_folder(spark, out, "search")
     outbox = search.publish_searches(catalog["search_keywords"], catalog["search_pages"], folder, keyword_id)
-    return outbox.decoded("videos", search.HIT_COLUMNS)
+    return outbox.decoded("videos", search.HIT_COLUMNS).select("fields.*")
 
 
 def search_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,11 @@ _PAST_DIGESTS = {
 
 @dataclass(frozen=True)
 class DigestRun:
-    """What a run produced. The frames read tables, so using them sends nothing again."""
+    """What a run produced. The frames read tables, so using them sends nothing again.
+
+    ``counts`` are taken in passing, so work redone after the loss of an executor can raise them;
+    :func:`cliplake.ranking.digest.funnel` gives the same figures exactly.
+    """
 
     ranking: DataFrame
     messages: DataFrame

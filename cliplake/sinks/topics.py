@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliplake.functions.documents import evaluated_once
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sources.schemas import ddl, strings
 
@@ -70,9 +71,9 @@ class Outbox:
         return self._messages.read().drop("fingerprint")
 
     def decoded(self, topic: str, columns: dict[str, str]) -> DataFrame:
-        """The values of one topic as rows with the given columns."""
-        values = self.messages().where(F.col("topic") == topic)
-        return values.select(F.inline(F.array(F.from_json("value", ddl(columns)))))
+        """The messages of one topic, with the given columns of their value in ``fields``."""
+        messages = self.messages().where(F.col("topic") == topic)
+        return evaluated_once(messages, "fields", F.from_json("value", ddl(columns)))
 
     def relay(self, options: Mapping[str, str], prefix: str = "", sink: str = "kafka") -> None:
         """Hand the messages not relayed yet to a Spark sink, with ``prefix`` before each topic.

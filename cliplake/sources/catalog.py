@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from cliplake.sources.builtin import ignore_list
 from cliplake.sources.schemas import LAKE_TABLES, TABLES, ddl
+from cliplake.storage import exists
 
 _FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -19,8 +22,8 @@ _BATCH_SIZE = {"maxBytesPerTrigger": str(64 * 2**30)}
 class Source:
     """Where one table lives.
 
-    ``format`` is a file format, a connector such as ``jdbc`` or ``kafka``, or ``table`` for a name
-    in Spark's own catalog. ``location`` is the path or that name.
+    ``format`` is a file format, a connector such as ``jdbc`` or ``kafka``, ``table`` for a name in
+    Spark's own catalog, or ``builtin`` for the default ignore list. ``location`` is the path or name.
     """
 
     location: str | None = None
@@ -38,8 +41,14 @@ class Catalog:
 
     def __getitem__(self, name: str) -> DataFrame:
         source = self._source(name)
+        if source.format == "builtin":
+            return _declared(ignore_list(self.spark), name)
         return _declared(_load(self.spark.read, name, source, source.location), name)
 
+    def has(self, name: str) -> bool:
+        """Whether the table has a source of its own or lies in the folder."""
+        return name in self.sources or exists(self.spark, self._source(name).location)
+
     def lake(self) -> dict[str, DataFrame]:
         """The four snapshot tables by name."""
         return {name: self[name] for name in LAKE_TABLES}
@@ -64,7 +73,7 @@ class Catalog:
         return self.sources.get(name) or Source(f"{self.folder}/{name}.parquet")
 
 
-def _load(reader, name: str, source: Source, location: str | None) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, name: str, source: Source, location: str | None) -> DataFrame:
     reader = reader.options(**source.options)
     if source.format == "table":
         return reader.table(location)

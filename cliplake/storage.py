@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``path``."""
     file_system, pattern = _resolve(spark, f"{path}/{column}=*")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from cliplake.collection.metadata import DEFAULT_RULES
 from cliplake.concurrency import together
-from cliplake.functions.times import landing_day
+from cliplake.lake.collected import GrownCatalog
 from cliplake.operators.combine import stack
 from cliplake.ranking.digest import DIGEST_SIZE, DigestTables
 from cliplake.ranking.publishing import DigestRun, publish_digest
@@ -34,32 +37,22 @@ def digest_after_backlog(
     has its own checkpoint, so a second run picks up where the first stopped. In the ranking,
     ``from_backlog`` marks the videos that are described by an added hit.
     """
-    spark, lake = catalog.spark, DigestTables.of(catalog)
+    spark, landed, enriched = catalog.spark, f"{folder}/landing", f"{folder}/metadata"
+    lake = GrownCatalog(spark, catalog.folder, catalog.sources, [landed, enriched])
     rules = {part: DEFAULT_RULES[part] for part in ("statistics", "topicDetails")}
-    landing = LandingJob(spark, f"{folder}/landing", lake.videos)
-    details = MetadataJob(spark, f"{folder}/metadata", catalog.recorded("detail_pages"), rules, settings=settings)
-    together(
-        spark,
-        lambda: landing.run(catalog.stream("hit_events")),
-        lambda: details.run(catalog.stream("hit_events")),
-    )
+    jobs = [
+        LandingJob(spark, landed, lake.history("videos")),
+        MetadataJob(spark, enriched, catalog.recorded("detail_pages"), rules, settings=settings),
+    ]
+    together(spark, *[partial(job.run, catalog.stream("hit_events")) for job in jobs])
 
-    lake = lake.each(
-        lambda rows: rows if "ingest_date" in rows.columns else rows.select("*", landing_day())
-    )
     videos = [
-        lake.videos.withColumn("from_backlog", F.lit(False)),
-        landing.landed().withColumn("from_backlog", F.lit(True)),
+        lake.history("videos").withColumn("from_backlog", F.lit(False)),
+        lake.added("videos").withColumn("from_backlog", F.lit(True)),
     ]
-    grown = DigestTables(
-        stack(videos),
-        stack([lake.statistics, details.table("video_statistics")]),
-        stack([lake.topics, details.table("video_topic_details")]),
-        lake.ignored,
-    )
     return publish_digest(
-        grown,
-        f"{folder}/digest",
+        replace(DigestTables.of(lake), videos=stack(videos)),
+        folder,
         window,
         top_n,
         sender=sender,

@@ -11,6 +11,7 @@ from cliplake.collection import comments, metadata, thumbnails
 from cliplake.collection.metadata import DEFAULT_RULES, PartRule, table_name
 from cliplake.concurrency import together
 from cliplake.functions.identifiers import sha256
+from cliplake.lake.collected import standing
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import AppendTable
@@ -46,7 +47,7 @@ class EnrichmentJob(HitJob):
 
     def table(self, name: str) -> DataFrame:
         """The rows of one of the job's tables so far."""
-        return self.ledger.standing(self._tables[name].read())
+        return standing(self._tables[name].read(), self.folder)
 
     def _write(self, name: str, rows: DataFrame, tag: str) -> None:
         stored = self._tables[name].append(rows, tag)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cliplake.collection.hits import HIT_IDS, decode, first_deliveries
 from cliplake.concurrency import together
+from cliplake.lake.collected import replaced_messages, standing
 from cliplake.sinks.tables import AppendTable
 from cliplake.sources.schemas import TABLES, strings
 from cliplake.storage import cached
@@ -20,15 +21,21 @@ BAD_MESSAGE_COLUMNS = {**TABLES["hit_events"], **strings("fault", *HIT_IDS)}
 class HitLedger:
     """A table of the hits that a job has taken, each from its lowest ``msg_no`` so far.
 
-    If a lower number turns up later, the hit is taken again and its new row notes the number that
-    it ``replaces``. Nothing is rewritten: :meth:`standing` hides what came from replaced messages.
+    If a lower number turns up later, the hit is taken again and the number that it ``replaces`` is
+    noted. Nothing is rewritten: readers leave out what came from the few replaced messages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: dict[str, str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        job_folder: str,
+        name: str,
+        columns: dict[str, str],
+        partition_by: Sequence[str] = (),
     ) -> None:
         columns = {**strings(*HIT_IDS), **columns, "msg_no": "bigint", "replaces": "bigint"}
-        self.table = AppendTable(spark, path, columns, partition_by)
+        self.table = AppendTable(spark, f"{job_folder}/{name}", columns, partition_by)
+        self._job_folder = job_folder
 
     def admit(self, hits: DataFrame, tag: str) -> DataFrame:
         """Record and return those of the distinct ``hits`` that are new or replace a message."""
@@ -39,16 +46,15 @@ class HitLedger:
             .agg(F.min("msg_no").alias("replaces"))
         )
         wanted = hits.join(known, "id", "left").where("replaces IS NULL OR msg_no < replaces")
-        return self.table.append(wanted, tag)
+        taken = self.table.append(wanted, tag)
+        replaced = taken.selectExpr("replaces AS msg_no").where("msg_no IS NOT NULL")
+        if self.table.tags() != [tag] and not replaced.isEmpty():
+            replaced_messages(self.table.spark, self._job_folder).append(replaced, tag)
+        return taken
 
-    def standing(self, rows: DataFrame | None = None) -> DataFrame:
-        """The ``rows``, by default the ledger's own, whose ``msg_no`` was not replaced."""
-        taken = self.table.read()
-        rows = taken if rows is None else rows
-        # The first batch has nothing to replace.
-        later = self.table.read(self.table.tags()[1:])
-        replaced = later.where("replaces IS NOT NULL").selectExpr("replaces AS msg_no")
-        return rows.join(replaced, "msg_no", "anti").select(*rows.columns)
+    def read(self) -> DataFrame:
+        """Each hit once."""
+        return standing(self.table.read(), self._job_folder)
 
 
 class HitJob(StreamJob):
@@ -64,19 +70,18 @@ class HitJob(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch of ``hit_events``."""
         with cached(self._decode(batch)) as decoded:
-            hits, _ = together(
+            together(
                 self.spark,
-                lambda: self.ledger.admit(self._hits(decoded), tag),
+                lambda: self.enrich(self.ledger.admit(self._hits(decoded), tag), tag),
                 lambda: self.bad_messages.append(decoded.where("fault IS NOT NULL"), tag),
             )
-        self.enrich(hits, tag)
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Write the job's output for hits that it has not seen; each row keeps its ``msg_no``."""
 
     def _ledger(self) -> HitLedger:
         columns = {**strings(*self.fields), "received_at": "timestamp"}
-        return HitLedger(self.spark, f"{self.folder}/hits", columns)
+        return HitLedger(self.spark, self.folder, "hits", columns)
 
     def _decode(self, batch: DataFrame) -> DataFrame:
         return without_sound_payloads(decode(batch, self.fields))

@@ -29,7 +29,7 @@ class ValidationJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = HitLedger(spark, f"{folder}/hits", TABLES["hit_events"])
+        self.ledger = HitLedger(spark, folder, "hits", TABLES["hit_events"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine/messages", BAD_MESSAGE_COLUMNS)
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -45,7 +45,7 @@ class ValidationJob(StreamJob):
         """Every message so far with its ``verdict``: ``ok``, ``repeat`` or its fault."""
         return stack(
             [
-                self.ledger.standing().selectExpr("msg_no", "'ok' AS verdict", *HIT_IDS),
+                self.ledger.read().selectExpr("msg_no", "'ok' AS verdict", *HIT_IDS),
                 self.quarantine.read().selectExpr("msg_no", "fault AS verdict", *HIT_IDS),
             ]
         )
@@ -63,11 +63,11 @@ class LandingJob(HitJob):
 
     def landed(self) -> DataFrame:
         """The appended rows. ``extra`` holds the payload's undeclared fields as JSON."""
-        return self.ledger.standing().select(*HIT_FIELDS, "_timestamp", "ingest_date", "extra")
+        return self.ledger.read().select(*HIT_FIELDS, "_timestamp", "ingest_date", "extra")
 
     def _ledger(self) -> HitLedger:
         columns = {**TABLES["videos"], "extra": "string", "ingest_date": "date"}
-        return HitLedger(self.spark, f"{self.folder}/videos", columns, ["ingest_date"])
+        return HitLedger(self.spark, self.folder, "videos", columns, ["ingest_date"])
 
     def _decode(self, batch: DataFrame) -> DataFrame:
         return without_sound_payloads(decode(batch, HIT_FIELDS, extra=True))

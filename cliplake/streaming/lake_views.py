@@ -122,18 +122,21 @@ class EnrichmentWatchJob(StreamJob):
 
     @staticmethod
     def _pairs(hits: DataFrame, counts: DataFrame, how: str) -> DataFrame:
-        """Rows meet only within neighbouring clock hours, so a frequent id is spread over time."""
-        hour = f"floor(_timestamp / {HOUR_MS})"
-        left = hits.selectExpr("id", "video_id", "_timestamp AS hit_timestamp", f"{hour} AS hour")
+        """Rows meet in slots of two hours, so even a frequent id is compared only locally."""
+
+        def slot(offset: int) -> str:
+            return f"floor((_timestamp + {offset}) / {2 * HOUR_MS})"
+
+        left = hits.selectExpr("id", "video_id", "_timestamp AS hit_timestamp", f"{slot(0)} AS slot")
         right = counts.selectExpr(
             "id AS statistics_id",
             "_timestamp AS statistics_timestamp",
             "created_at AS statistics_created_at",
             "view_count",
-            f"explode(sequence({hour} - 1, {hour} + 1)) AS near_hour",
+            f"explode(array({slot(-HOUR_MS)}, {slot(HOUR_MS)})) AS near_slot",
         )
         close = f"abs(statistics_timestamp - hit_timestamp) <= {HOUR_MS}"
-        pairs = left.join(right, F.expr(f"id = statistics_id AND hour = near_hour AND {close}"), how)
+        pairs = left.join(right, F.expr(f"id = statistics_id AND slot = near_slot AND {close}"), how)
         return pairs.withColumn("enriched", F.col("statistics_id").isNotNull())
 
     @staticmethod
