@@ -37,7 +37,7 @@ def pairs_in_step(comments: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
 
 
 def rings(pairs: DataFrame, min_size: int = 3) -> DataFrame:
-    """The authors whom chains of :func:`pairs_in_step` connect into groups of ``min_size`` or more."""
+    """The authors whom :func:`pairs_in_step` connect into groups of ``min_size`` or more."""
     links = materialize(pairs.selectExpr("author_a AS a", "author_b AS b"), "links")
     degrees = links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
     members = components(links).where(F.col("size") >= min_size)
@@ -58,17 +58,22 @@ def influence(comments: DataFrame, iterations: int = 20) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     return page_rank(edges, iterations).selectExpr(
-        "node AS author", "incoming AS replies_received", "outgoing AS replies_sent", "rank AS influence"
+        "node AS author",
+        "incoming AS replies_received",
+        "outgoing AS replies_sent",
+        "rank AS influence",
     )
 
 
 def store_audience_sketches(
     comments: DataFrame, videos: DataFrame, path: str, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """Keep a HyperLogLog sketch of the authors per topic for ``days``; return all stored sketches."""
+    """Store a HyperLogLog sketch of each topic's authors for ``days``; return all sketches."""
     rows = days.landed(comments).where("author_display_name IS NOT NULL")
     # Hashing first narrows the shuffle, and a sketch would skip an empty name.
-    hashed = rows.select("video_id", landing_day(), F.xxhash64("author_display_name").alias("author"))
+    hashed = rows.select(
+        "video_id", landing_day(), F.xxhash64("author_display_name").alias("author")
+    )
     sketches = (
         with_topic(hashed, videos)
         .groupBy("topic", "ingest_date")
@@ -80,11 +85,17 @@ def store_audience_sketches(
 
 
 def audience_reach(sketches: DataFrame) -> DataFrame:
-    """Distinct authors per topic on each day, in the week up to it and ever, from sketches alone."""
+    """Distinct authors per topic on each day, in the week up to it and ever."""
     by_day = Window.partitionBy("topic").orderBy(F.unix_date("ingest_date"))
-    periods = {"authors_day": 0, "authors_7d": 1 - WEEK_DAYS, "authors_total": Window.unboundedPreceding}
+    periods = {
+        "authors_day": 0,
+        "authors_7d": 1 - WEEK_DAYS,
+        "authors_total": Window.unboundedPreceding,
+    }
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("authors").over(by_day.rangeBetween(start, 0))).alias(name)
+        F.hll_sketch_estimate(
+            F.hll_union_agg("authors").over(by_day.rangeBetween(start, 0))
+        ).alias(name)
         for name, start in periods.items()
     ]
     return sketches.select("topic", "ingest_date", *estimates)

@@ -39,12 +39,16 @@ def title_versions(videos: DataFrame) -> DataFrame:
     )
 
 
-def reuploads(videos: DataFrame, fetches: DataFrame, generic_above: int = GENERIC_ABOVE) -> DataFrame:
+def reuploads(
+    videos: DataFrame, fetches: DataFrame, generic_above: int = GENERIC_ABOVE
+) -> DataFrame:
     """Clusters of videos that share a title or a thumbnail, directly or through others.
 
     A title or picture on more than ``generic_above`` videos, such as a placeholder, is no evidence.
     """
-    titles = videos.select("video_id", F.lit("title").alias("kind"), plain_text("title").alias("mark"))
+    titles = videos.select(
+        "video_id", F.lit("title").alias("kind"), plain_text("title").alias("mark")
+    )
     images = pictures(fetches).selectExpr("video_id", "'image' AS kind", "digest AS mark")
     marks = stack([titles, images]).distinct()
     shared = (

@@ -16,7 +16,7 @@ from cliplake.operators.snapshots import newest
 
 
 def activity(comments: DataFrame) -> DataFrame:
-    """The size of the discussion under each video, its most liked comment and its busiest author."""
+    """The size of each video's discussion, its most liked comment and its busiest author."""
     fields = ["video_id", "thread_id", "parent_id", "author_display_name", "like_count"]
     current = current_comments(comments, fields).fillna({"like_count": 0})
     # Totals per author and per thread come from one pass, and split a busy video many ways.

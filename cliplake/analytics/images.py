@@ -13,7 +13,7 @@ from cliplake.settings import DEFAULTS, Settings
 
 
 def pictures(fetches: DataFrame) -> DataFrame:
-    """The successful downloads that are not empty, with ``digest`` and ``size_bytes`` for content."""
+    """The non-empty downloads, with ``digest`` and ``size_bytes`` in place of their content."""
     sized = downloads(fetches).withColumn("size_bytes", F.length("content").cast("bigint"))
     return sized.where("size_bytes > 0").select(
         "hit_id", "video_id", "image_url", "fetched_at", "digest", "size_bytes"
@@ -21,7 +21,7 @@ def pictures(fetches: DataFrame) -> DataFrame:
 
 
 def audit(stored: DataFrame, fetches: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check each stored image against its key and checksum, and whether a download can repair it."""
+    """Check each stored image against its key and checksum, and whether a download restores it."""
     verdict = (
         F.when(F.col("digest") != F.col("actual_hash"), "damaged")
         .when(F.col("object_key") != object_key("actual_hash", settings), "misplaced")

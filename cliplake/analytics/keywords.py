@@ -78,7 +78,9 @@ def overlaps(videos: DataFrame) -> DataFrame:
     cells = (
         _finder_groups(videos)
         .select("*", F.posexplode("sets").alias("place", "keyword_a"))
-        .selectExpr("keyword_a", "explode(slice(sets, place + 1, size(sets))) AS keyword_b", "weight")
+        .selectExpr(
+            "keyword_a", "explode(slice(sets, place + 1, size(sets))) AS keyword_b", "weight"
+        )
         .groupBy("keyword_a", "keyword_b")
         .agg(F.sum("weight").alias("shared_videos"))
     )

@@ -23,7 +23,9 @@ def topic_volumes(videos: DataFrame) -> DataFrame:
     rows = videos.select(or_none("topic").alias("topic"), landing_day(), "video_id", "id")
     hits = rows.groupBy(*topic_day).agg(F.countDistinct("id").alias("hits"))
     sightings = rows.drop("id").distinct()
-    all_topics = sightings.groupBy("ingest_date").agg(F.countDistinct("video_id").alias("everywhere"))
+    all_topics = sightings.groupBy("ingest_date").agg(
+        F.countDistinct("video_id").alias("everywhere")
+    )
 
     # A sighting counts towards the weekly figure for a week, or until the video's next one does.
     by_day = Window.partitionBy("topic", "video_id").orderBy("ingest_date")
@@ -60,12 +62,16 @@ def topic_volumes(videos: DataFrame) -> DataFrame:
 
 def hashtag_volumes(videos: DataFrame) -> DataFrame:
     """Per hashtag and day, the newly found videos that carry it, and those of the week before."""
-    first = oldest(videos, ["video_id"], ["channel_id", "title", "description"], ["_timestamp", "id"])
+    first = oldest(
+        videos, ["video_id"], ["channel_id", "title", "description"], ["_timestamp", "id"]
+    )
     tags = hashtags(F.concat_ws(" ", "title", "description"))
     daily = (
         first.select(F.explode(tags).alias("hashtag"), landing_day(), "channel_id")
         .groupBy("hashtag", "ingest_date")
-        .agg(F.count("*").alias("video_count"), F.countDistinct("channel_id").alias("channel_count"))
+        .agg(
+            F.count("*").alias("video_count"), F.countDistinct("channel_id").alias("channel_count")
+        )
     )
     by_day = Window.partitionBy("hashtag").orderBy(F.unix_date("ingest_date"))
     week_before = F.sum("video_count").over(by_day.rangeBetween(-WEEK_DAYS, -1))
@@ -86,7 +92,9 @@ def language_spread(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         )
         for code in sorted({language.upper() for language in settings.languages})
     ]
-    reached = F.sort_array(F.filter(F.array(*arrivals), lambda arrival: arrival["second"].isNotNull()))
+    reached = F.sort_array(
+        F.filter(F.array(*arrivals), lambda arrival: arrival["second"].isNotNull())
+    )
     route = ["origin_language", "later_language"]
     # Each video also "reaches" its own origin, which counts the videos of that origin.
     histogram = (

@@ -36,7 +36,7 @@ def latest_reading(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame
 
 
 def fastest_growing(statistics: DataFrame, videos: DataFrame, top_n: int) -> DataFrame:
-    """The videos that gained most views per hour between their last readings an hour or more apart."""
+    """The videos that gained most views per hour over their last hour or more of readings."""
     history = readings(statistics)
     last = latest_reading(history, ["video_id"], "last")
     earlier = lookup(history, last, "video_id").where(f"second <= last.second - {HOUR_SECONDS}")
@@ -67,7 +67,8 @@ def daily_series(statistics: DataFrame) -> DataFrame:
         (F.col("last.views") - F.lag("last.views").over(by_day)).alias("gained"),
         F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day").alias("until"),
     )
-    return days.withColumn("offset", F.expr("explode(sequence(0, datediff(until, day)))")).selectExpr(
+    filled = days.withColumn("offset", F.expr("explode(sequence(0, datediff(until, day)))"))
+    return filled.selectExpr(
         "video_id",
         "date_add(day, offset) AS series_date",
         "views",
@@ -80,7 +81,9 @@ def _current(
     videos: DataFrame, statistics: DataFrame, fields: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
     key = ["video_id"]
-    return greatest_of(key, packed(videos, key, "hit", fields), packed(statistics, key, "counts", counts))
+    return greatest_of(
+        key, packed(videos, key, "hit", fields), packed(statistics, key, "counts", counts)
+    )
 
 
 def _count(name: str) -> Column:
@@ -153,5 +156,7 @@ def quantiles_by_keyword(
         )
         .withColumn("percent", F.lit(list(percents)))
     )
-    listed = estimates.select("keyword_id", "video_count", F.inline(F.arrays_zip("percent", "views")))
+    listed = estimates.select(
+        "keyword_id", "video_count", F.inline(F.arrays_zip("percent", "views"))
+    )
     return listed.select("keyword_id", "percent", "video_count", "views")

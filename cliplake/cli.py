@@ -133,8 +133,12 @@ class Commands:
     def thumbnails(self) -> None:
         """Store and index the images of the streamed hits."""
         out, fetches = self.args.out, self.catalog.recorded("image_fetches")
-        store = ImageStore(self.spark, f"{out}/images", self._optional("stored_images"), self.settings)
-        self._stream(ThumbnailJob(self.spark, out, fetches, store, self.args.sizes, **self._output()))
+        store = ImageStore(
+            self.spark, f"{out}/images", self._optional("stored_images"), self.settings
+        )
+        self._stream(
+            ThumbnailJob(self.spark, out, fetches, store, self.args.sizes, **self._output())
+        )
 
     @_command(*_JOB, "--every", "--only-keyword", *_RECEIVER)
     def forward(self) -> None:
@@ -153,7 +157,8 @@ class Commands:
     @_command(*_JOB, *_DIGEST)
     def backlog(self) -> None:
         """Land and enrich the waiting hits, then publish the digest."""
-        print(json.dumps(digest_after_backlog(self.catalog, self.args.out, **self._digest()).counts))
+        run = digest_after_backlog(self.catalog, self.args.out, **self._digest())
+        print(json.dumps(run.counts))
 
     @_command(*_LAKE_JOB, "--first", "--last", "--top-n")
     def backfill(self) -> None:
@@ -164,7 +169,9 @@ class Commands:
     @_command(*_LAKE_JOB, "--first", "--last")
     def compact(self) -> None:
         """Write the lake to OUT by landing day, without redelivered copies."""
-        upkeep.compact(self.catalog.lake(), self.args.out, DayRange(self.args.first, self.args.last))
+        upkeep.compact(
+            self.catalog.lake(), self.args.out, DayRange(self.args.first, self.args.last)
+        )
 
     @_command(*_LAKE_JOB, "--before")
     def thin(self) -> None:
@@ -211,7 +218,12 @@ class Commands:
     def _digest(self) -> dict:
         args = self.args
         window = PreviousDay.of(args.date, args.time_zone, full_day=args.full_day, as_of=args.as_of)
-        return {"window": window, "top_n": args.top_n, "settings": self.settings, **self._delivery()}
+        return {
+            "window": window,
+            "top_n": args.top_n,
+            "settings": self.settings,
+            **self._delivery(),
+        }
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:

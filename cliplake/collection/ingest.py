@@ -58,7 +58,7 @@ class PageLog:
         return newest(self.attempts(), step, others, order)
 
     def progress(self, requests: DataFrame) -> DataFrame:
-        """Add to each request its good ``pages`` and ``items``, its ``ending`` and ``resume_token``.
+        """Add to each request its good ``pages``, their ``items``, and its ``ending``.
 
         A chain is ``complete``, or broke at ``resume_token`` for the reason ``quota``, ``failed``,
         ``unanswered`` or ``loop``.
@@ -70,7 +70,9 @@ class PageLog:
             F.sum("item_count").alias("items"),
             F.max(last).alias("last"),
         )
-        asked = self._answered_tokens().selectExpr("request_id", "page_token AS wanted", "true AS loop")
+        asked = self._answered_tokens().selectExpr(
+            "request_id", "page_token AS wanted", "true AS loop"
+        )
         chains = chains.withColumn("wanted", F.expr("nullif(last.next_token, '')"))
         chains = chains.join(asked, ["request_id", "wanted"], "left")
         return requests.join(chains, "request_id", "left").selectExpr(
@@ -96,7 +98,9 @@ class PageLog:
             .groupBy("request_id")
             .agg(F.min("step").alias("repeats_at"))
         )
-        fresh = lookup(fetched, repeats, "request_id", "left").where("NOT (step >= repeats_at) <=> true")
+        fresh = lookup(fetched, repeats, "request_id", "left").where(
+            "NOT (step >= repeats_at) <=> true"
+        )
         return fresh.join(self.attempts(), ["request_id", "step", "fetched_at"], "anti")
 
 

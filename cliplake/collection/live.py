@@ -26,7 +26,7 @@ from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sinks.topics import Outbox
-from cliplake.sources.platform import Platform
+from cliplake.sources.platform import DOWNLOAD_COLUMNS, Platform
 from cliplake.sources.schemas import TABLES
 from cliplake.storage import materialize
 from cliplake.streaming.enrichment import CommentJob, MetadataJob, ThumbnailJob
@@ -65,7 +65,7 @@ class Collector:
     ) -> None:
         """Without a ``quota``, only a refusal by the platform ends the requests.
 
-        Searches and hits always go to ``<folder>/outbox``; enriched rows only to a given ``outbox``.
+        Searches and hits always go to ``<folder>/outbox``, enriched rows only to ``outbox``.
         """
         self._spark = spark
         self._folder = folder
@@ -76,9 +76,7 @@ class Collector:
             endpoint: PageLog(spark, f"{folder}/raw/{endpoint}")
             for endpoint in ("search", "detail", "comments")
         }
-        download = TABLES["image_fetches"] | {"run_date": "date"}
-        del download["hit_id"], download["video_id"]
-        self._downloads = AppendTable(spark, f"{folder}/raw/images", download)
+        self._downloads = AppendTable(spark, f"{folder}/raw/images", DOWNLOAD_COLUMNS)
         self.store = ImageStore(spark, f"{folder}/images", settings=settings)
         self.landing = LandingJob(spark, f"{folder}/landing")
         shared = {"outbox": outbox, "settings": settings}
@@ -116,14 +114,15 @@ class Collector:
         everything = search.requests(keywords, day_start, settings=self._settings)
         requests = search.for_keyword(everything, keyword_id).withColumnRenamed("id", "request_id")
         self._collect("search", requests, day_start)
-        pages = lookup(self.logs["search"].pages(), requests.select("request_id", "keyword_id"), "request_id")
+        todays = requests.select("request_id", "keyword_id")
+        pages = lookup(self.logs["search"].pages(), todays, "request_id")
         pages = pages.withColumnRenamed("request_id", "search_id").select(*TABLES["search_pages"])
         return search.publish_searches(keywords, pages, self._folder, settings=self._settings)
 
     def _feed(
         self, job: HitJob, events: DataFrame, ready: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Give the job the ``ready`` events that it has not had, by way of a queue that survives."""
+        """Give the job the ``ready`` events that it has not had, by way of a stored queue."""
         queue = AppendTable(self._spark, f"{job.folder}/queue", TABLES["hit_events"])
         for possibly_unfinished in queue.tags()[-1:]:
             job.process(queue.read([possibly_unfinished]), possibly_unfinished)
@@ -136,12 +135,14 @@ class Collector:
         hits = materialize(with_daily_request(decode(events), "received_at"), "waiting")
         requests = daily_requests(hits)
         self._collect(endpoint, requests, day_start)
-        settled = self.logs[endpoint].progress(requests).where(~F.col("ending").isin(*RESUMED_ENDINGS))
+        progress = self.logs[endpoint].progress(requests)
+        settled = progress.where(~F.col("ending").isin(*RESUMED_ENDINGS))
         return lookup(hits, settled, "request_id", "semi")
 
     def _collect(self, endpoint: str, requests: DataFrame, day_start: datetime) -> None:
         budget = self._calls_left(endpoint, day_start)
-        self.logs[endpoint].collect(requests, partial(self._platform.pages, endpoint, budget=budget))
+        source = partial(self._platform.pages, endpoint, budget=budget)
+        self.logs[endpoint].collect(requests, source)
 
     def _calls_left(self, endpoint: str, day_start: datetime) -> int | None:
         if self._quota is None:
@@ -160,13 +161,14 @@ class Collector:
 
     def _logged_pages(self, endpoint: str, hits: DataFrame) -> DataFrame:
         """The logged pages of each hit's shared request, under the hit's id."""
-        requested = with_daily_request(hits, "received_at").selectExpr("id AS hit_id", "request_id")
+        requested = with_daily_request(hits, "received_at").select("hit_id", "request_id")
         return lookup(requested, self.logs[endpoint].pages(), "request_id")
 
     def _download(self, wanted: DataFrame) -> DataFrame:
         """Download each URL once per day, and return the outcome under each hit that wants it."""
         dated = wanted.select("hit_id", "image_url", utc_date("received_at").alias("run_date"))
-        new = dated.select(*_DOWNLOAD_KEY).distinct().join(self._downloads.read(), _DOWNLOAD_KEY, "anti")
+        needed = dated.select(*_DOWNLOAD_KEY).distinct()
+        new = needed.join(self._downloads.read(), _DOWNLOAD_KEY, "anti")
         self._downloads.append(self._platform.images(new), new_tag())
         return lookup(dated, self._downloads.read(), _DOWNLOAD_KEY)
 

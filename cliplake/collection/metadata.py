@@ -114,7 +114,7 @@ def table_name(part: str) -> str:
 
 
 def first_items(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each hit with its parsed ``detail_pages`` row, or the ``fault`` why that has no first item."""
+    """Each hit with its parsed ``detail_pages`` row, or the ``fault`` why that has no item."""
     answers = pages.selectExpr("hit_id AS id", "fetched_at", "body", "error").dropDuplicates(["id"])
     answered = hits.select("msg_no", "id", "search_id", "video_id").join(answers, "id", "left")
     return parse_pages(answered).select(
@@ -138,7 +138,10 @@ def first_items(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS
 
 def _named_parts(names: Iterable[str]) -> Column:
     named = [
-        F.struct(F.lit(name).alias("part_name"), documents.child("page", f"items[0].{name}").alias("part"))
+        F.struct(
+            F.lit(name).alias("part_name"),
+            documents.child("page", f"items[0].{name}").alias("part"),
+        )
         for name in names
     ]
     return F.array(*named)
@@ -227,10 +230,8 @@ def rejects(items: DataFrame, rules: Mapping[str, PartRule] = DEFAULT_RULES) ->
 
 def localizations(items: DataFrame) -> DataFrame:
     """One row per hit and language tag, with the translated title and description."""
-    tagged = items.select(
-        *LINEAGE_FIELDS,
-        F.explode(documents.members("page", "items[0].localizations")).alias("language_tag", "texts"),
-    )
+    by_tag = documents.members("page", "items[0].localizations")
+    tagged = items.select(*LINEAGE_FIELDS, F.explode(by_tag).alias("language_tag", "texts"))
     texts = documents.fields("texts", strings("title", "description"))
     return tagged.select("id", "language_tag", *LINEAGE_FIELDS[1:], *texts)
 

@@ -42,7 +42,9 @@ SUMMARY_FIELDS = (
     "responses",
 )
 
-_SNIPPET = strings("channelId", "channelTitle", "title", "description", "publishedAt", "publishTime")
+_SNIPPET = strings(
+    "channelId", "channelTitle", "title", "description", "publishedAt", "publishTime"
+)
 _NOT_PASSED_ON = ("videoId", "thumbnails", "liveBroadcastContent")
 
 # The settings that a result may override, with every key that snake-cases to their name.
@@ -108,9 +110,11 @@ def start_times(pages: DataFrame) -> DataFrame:
 def _results(opened: DataFrame) -> DataFrame:
     """One row per item or rejected page, with the ``reason`` why it gives no hit, if any."""
     whole_page = F.array(F.lit(None).cast("variant"))
-    items = F.when(F.col("fault").isNull(), documents.elements("page", "items")).otherwise(whole_page)
+    items = F.when(F.isnull("fault"), documents.elements("page", "items")).otherwise(whole_page)
     raw_page = F.when(F.col("fault").isNotNull(), F.coalesce("error", "body"))
-    results = opened.select("*", raw_page.alias("raw_page"), F.posexplode(items).alias("item_no", "item"))
+    results = opened.select(
+        "*", raw_page.alias("raw_page"), F.posexplode(items).alias("item_no", "item")
+    )
     return results.withColumns(
         {
             "item_no": F.expr("if(fault IS NULL, item_no, -1)"),
@@ -159,7 +163,14 @@ def hits(opened: DataFrame, starts: DataFrame, settings: Settings = DEFAULTS) ->
 
 def summaries(opened: DataFrame, starts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each search that found anything, with its setting and its numbers of pages and results."""
-    setting = ["keyword", "topic", "max_results", "safe_search", "relevance_language", "region_code"]
+    setting = [
+        "keyword",
+        "topic",
+        "max_results",
+        "safe_search",
+        "relevance_language",
+        "region_code",
+    ]
     search = ["search_id", "keyword_id", *setting]
     totals = (
         opened.where("fault IS NULL")

@@ -52,10 +52,8 @@ def wanted_images(
     if FALLBACK_SIZE not in sizes:
         first = first.otherwise(sized("fallback", FALLBACK_SIZE))
     images = F.array(first, *[sized("size", size) for size in dict.fromkeys(sizes)])
-    listed = hits.select(
-        F.col("id").alias("hit_id"), "search_id", "video_id", "msg_no", "received_at", F.inline(images)
-    )
-    return listed.where("origin IS NOT NULL")
+    listed = hits.select("id", "search_id", "video_id", "msg_no", "received_at", F.inline(images))
+    return listed.where("origin IS NOT NULL").withColumnRenamed("id", "hit_id")
 
 
 def _succeeded() -> Column:

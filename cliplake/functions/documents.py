@@ -109,7 +109,9 @@ def has_key(document: Column | str, path: str) -> Column:
 
 def lacks(document: Column | str, path: str = "") -> Column:
     """Whether the value is absent or null."""
-    return F.when(is_object(document, path), False).otherwise(_get(document, path, "string").isNull())
+    return F.when(is_object(document, path), False).otherwise(
+        _get(document, path, "string").isNull()
+    )
 
 
 def text(document: Column | str, path: str = "") -> Column:
@@ -170,8 +172,8 @@ def snake_cased(entries: Column, key_order: Column | None = None) -> Column:
         from_end = F.reverse(pairs["key"] if key_order is None else key_order)
 
         def replaces(other: Column, pair: Column) -> Column:
-            later = F.array_position(from_end, other["key"]) < F.array_position(from_end, pair["key"])
-            return (other["name"] == pair["name"]) & later
+            theirs, ours = (F.array_position(from_end, entry["key"]) for entry in (other, pair))
+            return (other["name"] == pair["name"]) & (theirs < ours)
 
         return F.filter(pairs, lambda pair: ~F.exists(pairs, lambda other: replaces(other, pair)))
 

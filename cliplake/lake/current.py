@@ -102,7 +102,9 @@ class CurrentVideos:
         batches = {day: tag for day, size in sizes if (tag := f"{day}-{size}") not in finished}
         if not batches:
             return
-        changes = _fold(rows.where(F.col("ingest_date").isin(*batches)), ["ingest_date", "video_id"])
+        changes = _fold(
+            rows.where(F.col("ingest_date").isin(*batches)), ["ingest_date", "video_id"]
+        )
         staged = write_table(changes, scratch_folder(self._spark, "days"), "ingest_date")
         for day, tag in batches.items():
             self._table.upsert(staged.where(F.col("ingest_date") == day), tag)

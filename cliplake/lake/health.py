@@ -37,7 +37,8 @@ def missing_enrichment(videos: DataFrame, statistics: DataFrame, topics: DataFra
     )
     enriched = greatest_of(["video_id"], *presence("video_id"))
     return lookup(gaps, enriched, "video_id", "left").selectExpr(
-        *gaps.columns, "statistics_by_video_id IS NULL OR topics_by_video_id IS NULL AS blocks_digest"
+        *gaps.columns,
+        "statistics_by_video_id IS NULL OR topics_by_video_id IS NULL AS blocks_digest",
     )
 
 

@@ -46,7 +46,9 @@ def compact(tables: Mapping[str, DataFrame], folder: str, days: DayRange = ALL_D
 
     def rewrite(name: str, rows: DataFrame) -> DataFrame:
         distinct = rows.distinct().withColumn("ingest_date", landing_day())
-        table = DailyTable(rows.sparkSession, f"{folder}/{name}.parquet", dict(distinct.dtypes), "ingest_date")
+        table = DailyTable(
+            rows.sparkSession, f"{folder}/{name}.parquet", dict(distinct.dtypes), "ingest_date"
+        )
         # Rebalancing gives a small day one file and splits a large one over many tasks.
         table.replace(distinct.hint("rebalance", "ingest_date"), days.covers)
         return days.landed(table.read())
@@ -68,7 +70,7 @@ def compact(tables: Mapping[str, DataFrame], folder: str, days: DayRange = ALL_D
 def thin_out(snapshots: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     """Write a new table that keeps, before ``cutoff``, only each video's newest row of each day.
 
-    Its column ``tier`` is ``daily`` for those rows and ``recent`` for the later ones, which all stay.
+    Its column ``tier`` is ``daily`` for those and ``recent`` for the later rows, which all stay.
     """
     is_recent = F.col("_timestamp") >= F.unix_millis(F.lit(cutoff))
     dated = snapshots.withColumn("ingest_date", landing_day())
@@ -98,7 +100,10 @@ def purge(tables: Mapping[str, DataFrame], gone: DataFrame, folder: str) -> Data
     deleted = (
         lookup(per_video, gone.withColumn("gone", F.lit(True)), "video_id", "left")
         .groupBy(*_TABLE_DAY)
-        .agg(F.expr("sum(if(gone, rows, 0)) AS rows_deleted"), F.count("gone").alias("videos_deleted"))
+        .agg(
+            F.expr("sum(if(gone, rows, 0)) AS rows_deleted"),
+            F.count("gone").alias("videos_deleted"),
+        )
     )
     return deleted.join(left, _TABLE_DAY, "left").selectExpr(
         *deleted.columns, "coalesce(count, 0) AS rows_left"

@@ -31,7 +31,7 @@ def held_out() -> Column:
 
 
 def predict_relevance(videos: DataFrame, relevance: DataFrame) -> DataFrame:
-    """``video_id, label, score`` for held-out and unlabelled videos; higher is more likely relevant.
+    """``video_id, label, score`` for held-out and unlabelled videos; a high score means relevant.
 
     ``relevance`` has ``video_id`` and ``relevant``, which is null if the video has no categories.
     """
@@ -80,7 +80,9 @@ def _label_probabilities(videos: DataFrame) -> DataFrame:
 
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True),
+            CountVectorizer(
+                inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True
+            ),
             NaiveBayes(labelCol="class"),
         ]
     )

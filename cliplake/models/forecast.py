@@ -42,7 +42,8 @@ def forecast_last_readings(statistics: DataFrame, videos: DataFrame) -> DataFram
         "previous_views",
         "views AS actual_views",
         # The bounds keep a wild exponent from giving a negative or an infinite count.
-        """expm1(least(greatest(log1p(previous_views) + coalesce(exponent, usual, 0) * ageing, 0), 40))
+        """expm1(least(40, greatest(0,
+               log1p(previous_views) + coalesce(exponent, usual, 0) * ageing)))
            AS predicted_views""",
     )
 
@@ -56,10 +57,12 @@ def _steps(statistics: DataFrame, videos: DataFrame) -> DataFrame:
     )
     ends = history.rows.groupBy("video_id").agg(F.max("second").alias("last_second"))
     pairs = history.last_before("previous", F.struct("second", "views")).rows
+    age = f"if(dated, previous.second - published + {HOUR_SECONDS}, {_ASSUMED_AGE})"
     return (
-        lookup(pairs.where("previous IS NOT NULL"), ends.join(published, "video_id", "left"), "video_id")
+        lookup(pairs, ends.join(published, "video_id", "left"), "video_id")
+        .where("previous IS NOT NULL")
         .withColumn("dated", F.expr("coalesce(published <= previous.second, false)"))
-        .withColumn("age", F.expr(f"if(dated, previous.second - published + {HOUR_SECONDS}, {_ASSUMED_AGE})"))
+        .withColumn("age", F.expr(age))
         .selectExpr(
             "video_id",
             "second",

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; missing columns are null."""
@@ -31,3 +33,26 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def known_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` in ``batch`` that a long ``history`` holds too, each once.
+
+    If the batch is small enough to broadcast, Spark filters the history as it scans it. Otherwise
+    it first reduces the history to its distinct keys.
+    """
+    return history.select(key).distinct().join(batch.select(key).distinct(), key, "semi")
+
+
+def narrowed(
+    history: DataFrame, batch: DataFrame, key: str, max_rows: int = SMALL_BATCH_ROWS
+) -> DataFrame:
+    """``history`` without most of the rows that a join to ``batch`` on ``key`` would drop.
+
+    This spares a small batch the shuffle of a long history. It broadcasts 8 bytes for each of at
+    most ``max_rows`` rows; a larger batch gets the history back as it is.
+    """
+    if batch.count() > max_rows:
+        return history
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+    return history.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")

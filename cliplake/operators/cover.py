@@ -14,7 +14,7 @@ _LOOKAHEAD = 64
 
 
 def greedy_cover(groups: DataFrame) -> list[tuple[str, int]]:
-    """The sets in greedy order, each with the number of elements it adds; ties go to the least name.
+    """The sets in greedy order with the number of elements each adds; ties go to the least name.
 
     A row of ``groups`` stands for ``weight`` elements that lie in exactly the named ``sets``.
 

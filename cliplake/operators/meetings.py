@@ -40,7 +40,9 @@ def repeated_meetings(events: DataFrame, max_gap: int, tile_size: int = TILE_SIZ
     last = _meetings_in_last_place(pairs, visits, events, max_gap)
     return (
         pairs.join(last, _PAIR, "left")
-        .selectExpr(*_PAIR, "places + int(gap IS NOT NULL) AS places", "least(closest, gap) AS closest")
+        .selectExpr(
+            *_PAIR, "places + int(gap IS NOT NULL) AS places", "least(closest, gap) AS closest"
+        )
         .where("places >= 2")
     )
 
@@ -63,7 +65,9 @@ def _meetings(events: DataFrame, max_gap: int, tile_size: int) -> DataFrame:
         earlier.repartition(tasks, *cell, "tile")
         .join(later.repartition(tasks, *cell, "tile"), [*cell, "tile"])
         .where(f"a.actor != b.actor AND b.second - a.second BETWEEN 0 AND {max_gap}")
-        .groupBy(F.expr("least(a.actor, b.actor) actor_a"), F.expr("greatest(a.actor, b.actor) actor_b"))
+        .groupBy(
+            F.expr("least(a.actor, b.actor) actor_a"), F.expr("greatest(a.actor, b.actor) actor_b")
+        )
         .agg(
             F.countDistinct("place").alias("places"),
             F.expr("min(b.second - a.second) AS closest"),

@@ -173,6 +173,10 @@ def sessions(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     return (
         slots.withColumn("run", F.count_if(after_gap).over(in_time))
         .groupBy(*keys, "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("events").alias("events"),
+        )
         .drop("run")
     )

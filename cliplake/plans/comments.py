@@ -14,7 +14,9 @@ from cliplake.streaming.enrichment import CommentJob
 def stream_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Expand the hit stream into threads and comments, and read the comments back."""
     catalog = Catalog(spark, data_dir)
-    job = CommentJob(spark, output_folder(spark, out, "comments"), catalog.recorded("comment_pages"))
+    job = CommentJob(
+        spark, output_folder(spark, out, "comments"), catalog.recorded("comment_pages")
+    )
     job.run(catalog.stream("hit_events"))
     return job.table("video_comments").select(
         "content_id",
@@ -71,5 +73,7 @@ def comment_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_page_scrub(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the raw comment pages anew without authors' channel ids; one row per page."""
     scrubbed = comments.scrubbed_pages(Catalog(spark, data_dir)["comment_pages"])
-    written = write_table(scrubbed, f"{output_folder(spark, out, 'scrubbed')}/comment_pages.parquet")
+    written = write_table(
+        scrubbed, f"{output_folder(spark, out, 'scrubbed')}/comment_pages.parquet"
+    )
     return written.selectExpr("hit_id", "page_no", "outcome", "removed", "body AS clean_body")

@@ -10,7 +10,8 @@ def _fault(value: str) -> str:
 
 
 def _video_id(value: str) -> str:
-    return f"if(json_exists({value}, '$.snippet.videoId'), {value}->>'$.snippet.videoId', h.video_id)"
+    path = "'$.snippet.videoId'"
+    return f"if(json_exists({value}, {path}), {value}->>{path}, h.video_id)"
 
 
 _THREADS = f"""(

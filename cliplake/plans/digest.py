@@ -66,7 +66,9 @@ def digest_delivery(
         api_key=api_key,
     )
     sent = [
-        run.messages.selectExpr("'topic' target", "key message_key", "value payload", "true delivered"),
+        run.messages.selectExpr(
+            "'topic' target", "key message_key", "value payload", "true delivered"
+        ),
         run.receipts.selectExpr("'http' target", "message_key", "document payload", "delivered"),
     ]
     return stack(sent).select(
@@ -118,11 +120,16 @@ def backlog_to_digest(
     """Land and enrich the waiting hits, then publish the digest of the grown lake."""
     folder = output_folder(spark, out, "backlog")
     run = digest_after_backlog(Catalog(spark, data_dir), folder, PreviousDay(run_date))
-    return run.ranking.select("video_id", "place", "id", "search_id", "title", "score", "from_backlog")
+    return run.ranking.select(
+        "video_id", "place", "id", "search_id", "title", "score", "from_backlog"
+    )
 
 
 def relevant_videos(
-    spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, ignored: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = REPORT_DATE,
+    ignored: DataFrame | None = None,
 ) -> DataFrame:
     """The previous day's videos with a category off the ignore list, by default the stored one."""
     catalog = Catalog(spark, data_dir)

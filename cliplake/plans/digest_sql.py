@@ -38,7 +38,8 @@ def _ranking(videos: str, statistics: str, topics: str) -> str:
         SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, video_id)::INT AS place
         FROM (SELECT * FROM {videos} {one_row})
         JOIN (SELECT day, video_id, {_NUMBERS} FROM {statistics} {one_row}) USING (day, video_id)
-        JOIN (SELECT DISTINCT day, video_id FROM {topics} WHERE {IS_RELEVANT}) USING (day, video_id))"""
+        JOIN (SELECT DISTINCT day, video_id FROM {topics} WHERE {IS_RELEVANT})
+            USING (day, video_id))"""
 
 
 _TABLES = ("videos", "video_statistics", "video_topic_details")

@@ -9,7 +9,8 @@ SELECT video_id, count(*) AS comment_count, count(parent_id) AS replies,
     first(comment_id ORDER BY coalesce(like_count, 0) DESC, comment_id) AS top_comment_id,
     nullif(max(by_author), 0) / count(*) AS top_author_share
 FROM (
-    SELECT *, count(author_display_name) OVER (PARTITION BY video_id, author_display_name) AS by_author
+    SELECT *,
+        count(author_display_name) OVER (PARTITION BY video_id, author_display_name) AS by_author
     FROM {CURRENT_COMMENTS})
 GROUP BY video_id
 """
@@ -56,7 +57,8 @@ GROUP BY ALL HAVING authors >= 3 AND video_count >= 2
 
 COMMENT_LINK_HOSTS = rf"""
 WITH links AS (
-    SELECT *, regexp_replace(rtrim(lower(regexp_extract(rest, '^[A-Za-z0-9.-]*')), '.'), '^www\.', '')
+    SELECT *,
+        regexp_replace(rtrim(lower(regexp_extract(rest, '^[A-Za-z0-9.-]*')), '.'), '^www\.', '')
         AS host
     FROM (SELECT *, unnest(split(regexp_replace(text_display, '(https?://)', '\1' || chr(1), 'gi'),
               chr(1))[2:]) AS rest
@@ -103,7 +105,8 @@ GROUP BY ALL HAVING video_count >= 2
 
 COMMENTER_RINGS = f"""
 WITH RECURSIVE pairs AS ({CO_COMMENTER_PAIRS}),
-edges AS (SELECT author_a AS a, author_b AS b FROM pairs UNION SELECT author_b, author_a FROM pairs),
+edges AS (SELECT author_a AS a, author_b AS b FROM pairs
+    UNION SELECT author_b, author_a FROM pairs),
 reach AS (SELECT a, b FROM edges UNION SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b)
 SELECT a AS author, min(b) AS ring_id, count(*) AS ring_size,
     (SELECT count(*) FROM edges WHERE edges.a = reach.a) AS links

@@ -34,7 +34,9 @@ def stream_thumbnails(
     folder = output_folder(spark, out, "thumbnails")
     settings = replace(DEFAULTS, store_root=store_root)
     store = ImageStore(spark, f"{folder}/images", catalog["stored_images"], settings)
-    job = ThumbnailJob(spark, folder, catalog.recorded("image_fetches"), store, sizes, settings=settings)
+    job = ThumbnailJob(
+        spark, folder, catalog.recorded("image_fetches"), store, sizes, settings=settings
+    )
     job.run(catalog.stream("hit_events"))
     return job.table("video_thumbnails").select(
         "content_id",
@@ -64,12 +66,18 @@ def thumbnail_candidates(
 def image_store_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add the downloads with new bytes to the image store, and list the merged store."""
     catalog = Catalog(spark, data_dir)
-    store = ImageStore(spark, f"{output_folder(spark, out, 'store')}/images", catalog["stored_images"])
+    store = ImageStore(
+        spark, f"{output_folder(spark, out, 'store')}/images", catalog["stored_images"]
+    )
     store.add(thumbnails.downloads(catalog["image_fetches"]), new_tag())
-    return store.read().selectExpr("object_key", "content_type", "checksum", _SIZE, "stored_at", "added")
+    return store.read().selectExpr(
+        "object_key", "content_type", "checksum", _SIZE, "stored_at", "added"
+    )
 
 
-def image_folder_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def image_folder_round_trip(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Write the downloads as a content-addressed folder of files, and describe what it holds."""
     folder = output_folder(spark, out, "files")
     downloads = thumbnails.downloads(Catalog(spark, data_dir)["image_fetches"])

@@ -73,10 +73,12 @@ THUMBNAIL_CHANGES = f"""
 WITH history AS (
     SELECT *,
         lag(digest) OVER (PARTITION BY video_id, image_url ORDER BY fetched_at, hit_id) AS previous,
-        row_number() OVER (PARTITION BY video_id, image_url, digest ORDER BY fetched_at, hit_id) AS nth
+        row_number() OVER (PARTITION BY video_id, image_url, digest ORDER BY fetched_at, hit_id)
+            AS nth
     FROM {_DOWNLOADS} WHERE size_bytes > 0)
 SELECT video_id, image_url,
-    row_number() OVER (PARTITION BY video_id, image_url ORDER BY fetched_at, hit_id)::INT AS change_no,
+    row_number() OVER (PARTITION BY video_id, image_url ORDER BY fetched_at, hit_id)::INT
+        AS change_no,
     {ts("fetched_at")} AS changed_at, 'sha256:' || previous AS old_hash,
     'sha256:' || digest AS new_hash, nth > 1 AS seen_before
 FROM history WHERE previous != digest

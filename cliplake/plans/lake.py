@@ -23,14 +23,21 @@ _A_WEEK_BEFORE = datetime.combine(REPORT_DATE - timedelta(days=7), time(), UTC)
 def latest_snapshots(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Each video's newest rows in the three ranked tables, ties included."""
     catalog = Catalog(spark, data_dir)
-    return current.newest_snapshots({name: catalog[name] for name in RANKED_TABLES}, PreviousDay(run_date))
+    return current.newest_snapshots(
+        {name: catalog[name] for name in RANKED_TABLES}, PreviousDay(run_date)
+    )
 
 
 def newest_hits(
-    spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, time_zone: str = "Europe/Paris"
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = REPORT_DATE,
+    time_zone: str = "Europe/Paris",
 ) -> DataFrame:
     """The videos last seen on the local day before ``run_date``, one hit each."""
-    return current.last_seen_in(Catalog(spark, data_dir)["videos"], PreviousDay(run_date, time_zone))
+    return current.last_seen_in(
+        Catalog(spark, data_dir)["videos"], PreviousDay(run_date, time_zone)
+    )
 
 
 def current_video_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -47,7 +54,9 @@ def current_comment_upsert(spark: SparkSession, data_dir: str, out: str | None =
     return job.run(Catalog(spark, data_dir).stream("video_comments")).comments()
 
 
-def stream_hit_statistics_join(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_hit_statistics_join(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Pair streamed hits with statistics that landed within an hour, and keep those without."""
     catalog = Catalog(spark, data_dir)
     streams = {name: catalog.stream(name) for name in ("videos", "video_statistics")}

@@ -129,6 +129,7 @@ WITH days AS (
           FROM {of_each(_LAKE, _LANDINGS, "DISTINCT")})
     GROUP BY ALL)
 SELECT table_name, ingest_date, row_count, lags[ceil(n / 2)::INT] AS p50_lag_ms,
-    lags[ceil(95 * n / 100)::INT] AS p95_lag_ms, lags[n] AS max_lag_ms, from_earlier_day, in_no_window
+    lags[ceil(95 * n / 100)::INT] AS p95_lag_ms, lags[n] AS max_lag_ms, from_earlier_day,
+        in_no_window
 FROM days
 """

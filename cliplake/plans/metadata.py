@@ -31,11 +31,12 @@ SLIMMING_RULES = {
 def stream_metadata(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fan the hit stream out to six metadata tables; one row per hit and table written."""
     catalog = Catalog(spark, data_dir)
-    job = MetadataJob(spark, output_folder(spark, out, "metadata"), catalog.recorded("detail_pages"))
-    job.run(catalog.stream("hit_events"))
-    written = stack(
-        job.table(name).withColumn("table_name", F.lit(name)) for name in map(metadata.table_name, PARTS)
+    job = MetadataJob(
+        spark, output_folder(spark, out, "metadata"), catalog.recorded("detail_pages")
     )
+    job.run(catalog.stream("hit_events"))
+    names = [metadata.table_name(part) for part in PARTS]
+    written = stack(job.table(name).withColumn("table_name", F.lit(name)) for name in names)
     return written.select(
         "table_name",
         "id",
@@ -48,15 +49,22 @@ def stream_metadata(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
 
-def metadata_topic_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def metadata_topic_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Publish each hit's metadata parts as keyed JSON to the topics named after them."""
     outbox = Outbox(spark, f"{output_folder(spark, out, 'metadata')}/outbox")
     with cached(_items(spark, data_dir)) as items:
         outbox.publish(
-            stack(table_messages(metadata.part_rows(items, p), metadata.table_name(p)) for p in PARTS)
+            stack(
+                table_messages(metadata.part_rows(items, p), metadata.table_name(p)) for p in PARTS
+            )
         )
     return outbox.messages().selectExpr(
-        "topic AS topic_name", "key AS message_key", "timestamp AS _timestamp", "value AS message_value"
+        "topic AS topic_name",
+        "key AS message_key",
+        "timestamp AS _timestamp",
+        "value AS message_value",
     )
 
 
@@ -65,9 +73,12 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.first_items(hits_in(catalog), catalog["detail_pages"])
 
 
-def _table(spark: SparkSession, data_dir: str, part: str, rule: PartRule | None = None) -> DataFrame:
+def _table(
+    spark: SparkSession, data_dir: str, part: str, rule: PartRule | None = None
+) -> DataFrame:
     rule = rule or DEFAULT_RULES[part]
-    return metadata.part_rows(_items(spark, data_dir), part, rule).select(*metadata.part_fields(part, rule))
+    rows = metadata.part_rows(_items(spark, data_dir), part, rule)
+    return rows.select(*metadata.part_fields(part, rule))
 
 
 def metadata_content_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ _DURATION_SECONDS = " + ".join(
 
 def _integer(count: str) -> str:
     text = f"(part->>'$.{count}Count')"
-    return rf"CASE WHEN regexp_full_match({text}, ' *[-+]?\d+ *') THEN try_cast({text} AS BIGINT) END"
+    return rf"if(regexp_full_match({text}, ' *[-+]?\d+ *'), try_cast({text} AS BIGINT), NULL)"
 
 
 def _snake(name: str) -> str:
@@ -131,7 +131,8 @@ SELECT id, part_name, field_name, CASE WHEN NOT nested THEN value->>'$' END AS s
     CASE WHEN nested THEN value::VARCHAR END AS nested_json
 FROM members
 WHERE field_name NOT IN ('id', 'search_id', 'video_id', 'data_owner', 'created_at')
-    AND NOT (part_name = 'content_details' AND field_name IN ('region_restriction', 'content_rating'))
+    AND NOT (part_name = 'content_details'
+        AND field_name IN ('region_restriction', 'content_rating'))
 QUALIFY row_number() OVER (PARTITION BY id, part_name, field_name ORDER BY place DESC) = 1
 """
 

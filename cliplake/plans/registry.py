@@ -21,7 +21,19 @@ from cliplake.plans import (
     videos,
 )
 
-_MODULES = (search, hits, metadata, comments, images, digest, lake, keywords, videos, discussion, models)
+_MODULES = (
+    search,
+    hits,
+    metadata,
+    comments,
+    images,
+    digest,
+    lake,
+    keywords,
+    videos,
+    discussion,
+    models,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

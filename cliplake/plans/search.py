@@ -53,7 +53,9 @@ def search_collection(
     """Publish search summaries and hits from raw responses, and read the hits back."""
     catalog = Catalog(spark, data_dir)
     folder = output_folder(spark, out, "search")
-    outbox = search.publish_searches(catalog["search_keywords"], catalog["search_pages"], folder, keyword_id)
+    outbox = search.publish_searches(
+        catalog["search_keywords"], catalog["search_pages"], folder, keyword_id
+    )
     return outbox.decoded("videos", search.HIT_COLUMNS).select("fields.*")
 
 
@@ -114,13 +116,19 @@ def video_detail_ingest(
     """Request each video's metadata once per day; one row per hit with the shared outcome."""
     catalog = Catalog(spark, data_dir)
     log = PageLog(spark, f"{output_folder(spark, out, 'details')}/raw_pages")
-    answered = fetch_details(hits_in(catalog), source or RecordedDetails(catalog["detail_pages"]), log)
-    return answered.select("id", "search_id", "video_id", "run_date", "shared_by", "fetched_at", "outcome")
+    answered = fetch_details(
+        hits_in(catalog), source or RecordedDetails(catalog["detail_pages"]), log
+    )
+    return answered.select(
+        "id", "search_id", "video_id", "run_date", "shared_by", "fetched_at", "outcome"
+    )
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
-    return monitoring.all_requests(catalog["search_pages"], catalog["detail_pages"], catalog["comment_pages"])
+    return monitoring.all_requests(
+        catalog["search_pages"], catalog["detail_pages"], catalog["comment_pages"]
+    )
 
 
 def quota_deferrals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,5 +109,6 @@ IS_RELEVANT = f"""EXISTS (
     SELECT 1 FROM unnest(topic_categories) AS listed(category)
     WHERE category IS NOT NULL AND category NOT IN {IGNORE_LIST})"""
 
-LANGUAGE = """CASE WHEN lower(relevance_language) IN ('en', 'fr', 'es', 'de', 'el', 'it', 'pl', 'ro')
+LANGUAGE = """CASE
+    WHEN lower(relevance_language) IN ('en', 'fr', 'es', 'de', 'el', 'it', 'pl', 'ro')
     THEN upper(relevance_language) END"""

@@ -23,7 +23,8 @@ WITH observed AS (
     SELECT video_id, epoch_ms(1000 * read_at)::DATE AS day, arg_max(views, read_at) AS views
     FROM {READINGS} GROUP BY ALL),
 calendar AS (
-    SELECT video_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS series_date
+    SELECT video_id,
+        unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS series_date
     FROM observed GROUP BY video_id)
 SELECT c.video_id, series_date, views, day = series_date AS observed,
     views - lag(views) OVER (PARTITION BY c.video_id ORDER BY series_date) AS views_gained
@@ -83,7 +84,8 @@ _HASHTAG = r"'#([\p{L}\p{Nd}_]+)'"
 HASHTAG_TRENDS = f"""
 WITH tagged AS (
     SELECT video_id, channel_id, {LANDING_DAY} AS ingest_date, unnest(list_concat(
-        regexp_extract_all(title, {_HASHTAG}, 1), regexp_extract_all(description, {_HASHTAG}, 1))) AS tag
+        regexp_extract_all(title, {_HASHTAG}, 1),
+            regexp_extract_all(description, {_HASHTAG}, 1))) AS tag
     FROM videos QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY _timestamp, id) = 1),
 days AS (
     SELECT {lower("tag")} AS hashtag, ingest_date, count(DISTINCT video_id) AS video_count,
@@ -114,8 +116,10 @@ VIDEO_TITLE_HISTORY = """
 WITH runs AS (
     SELECT video_id, title, min(nth) AS began, min(created_at) AS valid_from, count(*) AS sightings
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY created_at, _timestamp, id) AS nth,
-            row_number() OVER (PARTITION BY video_id, title ORDER BY created_at, _timestamp, id) AS own
+        SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY created_at, _timestamp, id)
+            AS nth,
+            row_number() OVER (PARTITION BY video_id, title ORDER BY created_at, _timestamp, id)
+                AS own
         FROM (SELECT DISTINCT * FROM videos))
     GROUP BY video_id, title, nth - own)
 SELECT video_id, row_number() OVER in_order::INT AS version_no, title, valid_from,

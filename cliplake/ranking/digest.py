@@ -126,14 +126,20 @@ def rank(
 
 
 def digest(
-    tables: DigestTables, window: PreviousDay, top_n: int = DIGEST_SIZE, settings: Settings = DEFAULTS
+    tables: DigestTables,
+    window: PreviousDay,
+    top_n: int = DIGEST_SIZE,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The digest of one day as a lazy frame; nothing is published."""
     return rank(video_states(tables.each(window.prune), settings=settings), window, top_n, settings)
 
 
 def funnel(
-    tables: DigestTables, window: PreviousDay, top_n: int = DIGEST_SIZE, settings: Settings = DEFAULTS
+    tables: DigestTables,
+    window: PreviousDay,
+    top_n: int = DIGEST_SIZE,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """``stage, video_count``: how many videos pass each stage, and how many would be sent."""
     states = video_states(tables.each(window.prune), hit_fields=(), settings=settings)
@@ -175,5 +181,7 @@ def past_digests(
         in_a_window = days.landed(rows).where(~in_last_second(F.col("_timestamp")))
         return in_a_window.withColumn("run_date", F.date_add(landing_day(), 1))
 
-    states = video_states(tables.each(dated), ["search_id", "title"], ["run_date", "video_id"], settings)
+    states = video_states(
+        tables.each(dated), ["search_id", "title"], ["run_date", "video_id"], settings
+    )
     return rank_days(states, "run_date", top_n, settings)

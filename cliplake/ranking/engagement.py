@@ -27,6 +27,8 @@ def with_score(rows: DataFrame, weights: Weights) -> DataFrame:
 def ranked_videos(statistics: DataFrame, weights: Weights = DEFAULTS.weights) -> DataFrame:
     """Every video with its score and ``place`` by its newest statistics."""
     current = greatest_of(["video_id"], packed(statistics, ["video_id"], "counts", COUNT_FIELDS))
-    scored = with_score(current, weights).select("video_id", *COUNT_FIELDS, "score", "counts._timestamp")
+    scored = with_score(current, weights).select(
+        "video_id", *COUNT_FIELDS, "score", "counts._timestamp"
+    )
     placed = Ordered.by(scored, [], best_first()).numbered("place").rows
     return placed.select("video_id", *COUNT_FIELDS, "score", "place", "_timestamp")

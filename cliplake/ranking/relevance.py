@@ -26,7 +26,8 @@ def judged_categories(
     ).distinct()
     categories = topics.withColumn("category", F.explode_outer("topic_categories"))
     relevant = F.expr("if(category IS NULL, NULL, _listed IS NULL)")
-    return lookup(categories, listed, "category", "left").withColumn("relevant", relevant).drop("_listed")
+    marked = lookup(categories, listed, "category", "left")
+    return marked.withColumn("relevant", relevant).drop("_listed")
 
 
 def current_relevance(

@@ -27,7 +27,9 @@ class PreviousDay:
     as_of: bool = False
 
     @classmethod
-    def of(cls, run_date: date | None = None, time_zone: str = "UTC", **options: bool) -> PreviousDay:
+    def of(
+        cls, run_date: date | None = None, time_zone: str = "UTC", **options: bool
+    ) -> PreviousDay:
         """The window of ``run_date``, by default today in ``time_zone``."""
         return cls(run_date or datetime.now(ZoneInfo(time_zone)).date(), time_zone, **options)
 

@@ -9,7 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.identifiers import object_key, sha256
 from cliplake.settings import DEFAULTS, Settings
+from cliplake.sources.pages import fetch_in_tasks
 from cliplake.storage import qualified
 
-_FILES_PER_BATCH = 256
-
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
@@ -72,23 +71,15 @@ def read_image_files(spark: SparkSession, folder: str, settings: Settings = DEFA
     file_system, root = _open_folder(uri)
     first_level = fs.FileSelector(f"{root}/{settings.image_prefix}", allow_not_found=True)
     branches = [entry.path for entry in file_system.get_file_info(first_level)]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch.column("path").to_pylist())
-        images = _images_below(uri, paths)
-        while chunk := list(islice(images, _FILES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk)
-
     listing = spark.createDataFrame(pa.table({"path": pa.array(branches, pa.string())}))
     tasks = spark.sparkContext.defaultParallelism
-    return listing.repartition(tasks, "path").mapInArrow(
-        read, "relative_path string, content binary"
-    )
+    columns = {"relative_path": "string", "content": "binary"}
+    return fetch_in_tasks(listing, tasks, partial(_images_below, uri), columns)
 
 
-def _images_below(uri: str, paths: Iterator[str]) -> Iterator[dict]:
+def _images_below(uri: str, branches: Iterator[dict]) -> Iterator[dict]:
     file_system, root = _open_folder(uri)
-    for path in paths:
+    for path in (branch["path"] for branch in branches):
         entries = [file_system.get_file_info(path)]
         if not entries[0].is_file:
             entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.functions.identifiers import checksum, object_key
-from cliplake.operators.combine import stack
+from cliplake.operators.combine import known_keys, stack
 from cliplake.operators.snapshots import oldest
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.tables import AppendTable
@@ -42,13 +42,14 @@ class ImageStore:
         ``downloads`` are ``image_fetches`` rows with the ``digest`` of their content. Of equal ones
         the earliest gives the content type. Only the keys of the store are read.
         """
+        keyed = downloads.withColumn("object_key", object_key("digest", self._settings))
         candidates = oldest(
-            downloads.withColumn("object_key", object_key("digest", self._settings)),
+            keyed,
             ["object_key"],
             ["content_type", "digest", "content"],
             order=["fetched_at", "image_url", "hit_id"],
         )
-        new = candidates.join(self.read(), "object_key", "anti")
+        new = candidates.join(known_keys(self.read(), keyed, "object_key"), "object_key", "anti")
         self._added.append(
             new.withColumns({"checksum": checksum("digest"), "stored_at": F.col("fetched_at")}), tag
         )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.sources.schemas import ddl
-from cliplake.storage import finished_writes, partition_values
+from cliplake.storage import exists, partition_values
 
 
 def new_tag() -> str:
@@ -49,6 +49,7 @@ class AppendTable:
         self.path = path
         self.columns = columns
         self.partition_by = tuple(partition_by)
+        self._finished: set[str] = set()
 
     def tags(self) -> list[str]:
         """The tags of the finished appends, oldest first."""
@@ -76,8 +77,14 @@ class AppendTable:
         return _days_in(self.spark, folder, self.partition_by[0])
 
     def _folders(self) -> dict[str, str]:
-        names = finished_writes(self.spark, self.path)
-        return {name.split("~")[1]: name for name in names if name.startswith("commit=")}
+        """The folder of each finished append by tag. A marker is looked for until it is found."""
+        folders = {}
+        for commit in partition_values(self.spark, self.path, "commit"):
+            name = f"commit={commit}"
+            if name in self._finished or exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                self._finished.add(name)
+                folders[commit.split("~")[1]] = name
+        return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -53,7 +53,9 @@ class Outbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**MESSAGE_COLUMNS, "fingerprint": "bigint"}
         self._messages = AppendTable(spark, f"{path}/messages", columns, ["topic"])
-        self._relayed = AppendTable(spark, f"{path}/relayed", strings("topic") | {"count": "bigint"})
+        self._relayed = AppendTable(
+            spark, f"{path}/relayed", strings("topic") | {"count": "bigint"}
+        )
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
         """Add the messages that are not there yet, so that a rerun publishes nothing twice.

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from cliplake.operators.combine import narrowed
 from cliplake.sources.builtin import ignore_list
 from cliplake.sources.schemas import LAKE_TABLES, TABLES, ddl
 from cliplake.storage import exists
@@ -23,7 +24,7 @@ class Source:
     """Where one table lives.
 
     ``format`` is a file format, a connector such as ``jdbc`` or ``kafka``, ``table`` for a name in
-    Spark's own catalog, or ``builtin`` for the default ignore list. ``location`` is the path or name.
+    Spark's own catalog, or ``builtin`` for the default ignore list. ``location`` is a path or name.
     """
 
     location: str | None = None
@@ -54,8 +55,8 @@ class Catalog:
         return {name: self[name] for name in LAKE_TABLES}
 
     def recorded(self, name: str) -> Callable[[DataFrame], DataFrame]:
-        """A response table for a streaming job. Each batch sees the files that are there by then."""
-        return lambda _: self[name]
+        """A response table for a streaming job. Each batch sees the files present by then."""
+        return lambda wanted: narrowed(self[name], wanted, "hit_id")
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files or records."""
@@ -73,7 +74,9 @@ class Catalog:
         return self.sources.get(name) or Source(f"{self.folder}/{name}.parquet")
 
 
-def _load(reader: DataFrameReader | DataStreamReader, name: str, source: Source, location: str | None) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader, name: str, source: Source, location: str | None
+) -> DataFrame:
     reader = reader.options(**source.options)
     if source.format == "table":
         return reader.table(location)

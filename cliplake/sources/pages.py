@@ -14,48 +14,51 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cliplake.collection.responses import with_item_count
 from cliplake.operators.chains import walk
 from cliplake.operators.snapshots import oldest
-from cliplake.sources.schemas import strings
+from cliplake.sources.schemas import ddl, strings
 
 PageSource = Callable[[DataFrame], DataFrame]
 
-PAGE_COLUMNS = {
-    "request_id": "string",
+_FETCHED_COLUMNS = {
+    **strings("request_id", "page_token", "body", "error"),
     "step": "int",
-    "page_no": "int",
-    "page_token": "string",
     "fetched_at": "timestamp",
-    **strings("body", "error", "next_token"),
-    "item_count": "int",
 }
+PAGE_COLUMNS = {**_FETCHED_COLUMNS, "page_no": "int", "next_token": "string", "item_count": "int"}
 
-_FETCHED = pa.schema(
-    {
-        "request_id": pa.string(),
-        "step": pa.int32(),
-        "page_token": pa.string(),
-        "fetched_at": pa.timestamp("us", "UTC"),
-        "body": pa.string(),
-        "error": pa.string(),
-    }
-)
 _ROWS_PER_BATCH = 64
 
 
-def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows in small Arrow batches, so that a task never holds all that it fetched."""
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+def fetch_in_tasks(
+    requests: DataFrame,
+    tasks: int,
+    fetch: Callable[[Iterator[dict]], Iterator[dict]],
+    columns: dict[str, str],
+) -> DataFrame:
+    """Deal the requests out to ``tasks`` tasks, in each of which ``fetch`` turns them into rows.
+
+    The rows leave in small Arrow batches, so that a task never holds all that it fetched.
+    """
+    schema = StructType.fromDDL(ddl(columns))
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fetched = fetch(request for batch in batches for request in batch.to_pylist())
+        for rows in batched(fetched, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
+
+    return requests.repartition(tasks).mapInArrow(run, schema)
 
 
 def utc_now() -> datetime:
@@ -78,7 +81,9 @@ class RecordedPages:
         # An empty token ends a chain and is never asked, so it is free to stand for the first page.
         node = F.coalesce("page_token", F.lit(""))
         outlines = with_item_count(pages.where("NOT page_token <=> ''")).withColumn("node", node)
-        answers = oldest(outlines, ["request_id", "node"], ["next_token", "item_count"], ["page_no"])
+        answers = oldest(
+            outlines, ["request_id", "node"], ["next_token", "item_count"], ["page_no"]
+        )
         links = answers.selectExpr(
             "request_id AS chain",
             "node",
@@ -112,10 +117,10 @@ class LivePages:
         fetch, tasks, budget = self.fetch, self.connections, self.budget
         pause_seconds, clock = self.pause_seconds, self.clock
 
-        def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        def pages(own_requests: Iterator[dict]) -> Iterator[dict]:
             task = TaskContext.get().partitionId()
             calls_left = math.inf if budget is None else budget // tasks + (task < budget % tasks)
-            for request in (row for batch in batches for row in batch.to_pylist()):
+            for request in own_requests:
                 chain = _follow(request, fetch, clock)
                 while calls_left > 0 and (page := next(chain, None)):
                     calls_left = 0 if "quota" in (page["error"] or "").lower() else calls_left - 1
@@ -123,9 +128,7 @@ class LivePages:
                 if calls_left > 0:
                     time.sleep(pause_seconds)
 
-        fetched = requests.repartition(tasks).mapInArrow(
-            lambda batches: in_batches(pages(batches), _FETCHED), from_arrow_schema(_FETCHED)
-        )
+        fetched = fetch_in_tasks(requests, tasks, pages, _FETCHED_COLUMNS)
         return with_item_count(fetched.withColumn("page_no", F.col("step"))).select(*PAGE_COLUMNS)
 
 

@@ -11,12 +11,10 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cliplake.collection.metadata import PARTS
-from cliplake.sources.pages import LivePages, in_batches, utc_now
+from cliplake.sources.pages import LivePages, fetch_in_tasks, utc_now
 
 # Per endpoint: its path, its fixed parameters, and the request column behind each other parameter.
 ENDPOINTS = {
@@ -36,21 +34,24 @@ ENDPOINTS = {
     "detail": ("videos", {"part": ",".join(PARTS)}, {"id": "video_id"}),
     "comments": (
         "commentThreads",
-        {"part": "id,snippet,replies", "textFormat": "plainText", "maxResults": 100, "order": "time"},
+        {
+            "part": "id,snippet,replies",
+            "textFormat": "plainText",
+            "maxResults": 100,
+            "order": "time",
+        },
         {"videoId": "video_id"},
     ),
 }
 
-_DOWNLOADED = pa.schema(
-    {
-        "image_url": pa.string(),
-        "run_date": pa.date32(),
-        "fetched_at": pa.timestamp("us", "UTC"),
-        "status": pa.int32(),
-        "content_type": pa.string(),
-        "content": pa.binary(),
-    }
-)
+DOWNLOAD_COLUMNS = {
+    "image_url": "string",
+    "run_date": "date",
+    "fetched_at": "timestamp",
+    "status": "int",
+    "content_type": "string",
+    "content": "binary",
+}
 
 
 class Platform(Protocol):
@@ -94,7 +95,11 @@ def _download(url: str, open_url: Callable) -> dict:
     try:
         with open_url(url) as response:
             content_type = response.headers.get("Content-Type")
-            return {"status": response.status, "content_type": content_type, "content": response.read()}
+            return {
+                "status": response.status,
+                "content_type": content_type,
+                "content": response.read(),
+            }
     except HTTPError as refusal:
         return {"status": refusal.code}
     except Exception:
@@ -126,16 +131,11 @@ class HttpPlatform:
         """Download each image. ``status`` is null if no answer came."""
         open_url, clock = self._open_url(), self.clock
 
-        def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            outcomes = (
-                request | _download(request["image_url"], open_url) | {"fetched_at": clock()}
-                for batch in batches
-                for request in batch.to_pylist()
-            )
-            return in_batches(outcomes, _DOWNLOADED)
+        def download(wanted: Iterator[dict]) -> Iterator[dict]:
+            for request in wanted:
+                yield request | _download(request["image_url"], open_url) | {"fetched_at": clock()}
 
-        spread = requests.select("image_url", "run_date").repartition(self.connections)
-        return spread.mapInArrow(download, from_arrow_schema(_DOWNLOADED))
+        return fetch_in_tasks(requests, self.connections, download, DOWNLOAD_COLUMNS)
 
     def _open_url(self) -> Callable:
         return partial(self.opener, timeout=self.timeout_seconds)

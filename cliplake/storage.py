@@ -31,19 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly below ``path``."""
+    """The values of the ``column=value`` folders directly below ``path``, in order."""
     file_system, pattern = _resolve(spark, f"{path}/{column}=*")
     folders = file_system.globStatus(pattern) or []
     return sorted(folder.getPath().getName().partition("=")[2] for folder in folders)
 
 
-def finished_writes(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` that Spark has marked as fully written."""
-    file_system, pattern = _resolve(spark, f"{path}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
-
-
 def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

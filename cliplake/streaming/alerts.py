@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cliplake.collection.hits import decode
 from cliplake.functions.counts import plain_count
 from cliplake.functions.times import HOUR_SECONDS, stamp_seconds, utc_date
-from cliplake.operators.combine import lookup
+from cliplake.operators.combine import known_keys, lookup
 from cliplake.operators.sequences import sessions
 from cliplake.operators.snapshots import RECENCY, greatest_of, oldest
 from cliplake.sinks.tables import AppendTable, UpsertTable
 from cliplake.sources.schemas import strings
+from cliplake.storage import cached
 from cliplake.streaming.job import StreamJob
 
 MILESTONES = (1_000, 10_000, 100_000, 1_000_000)
@@ -34,15 +35,18 @@ class _EarliestPerKey(StreamJob):
 
     @abstractmethod
     def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's earliest candidate per key."""
+        """The batch's rows that could raise an alert, with :attr:`columns`."""
+
+    def _worth_telling(self, earliest: DataFrame) -> DataFrame:
+        return earliest
 
     def process(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch."""
-        moment = F.struct(*self.order)
-        candidates = self._candidates(batch)
-        known = self.table.read_keys(candidates.select(*self.keys))
-        compared = candidates.join(known.select(*self.keys, moment.alias("known")), [*self.keys], "left")
-        self.table.upsert(compared.where(F.col("known").isNull() | (moment < F.col("known"))), tag)
+        keys, moment = list(self.keys), F.struct(*self.order)
+        with cached(self._earliest(self._candidates(batch))) as earliest:
+            told = self.table.read_keys(earliest.select(keys)).select(*keys, moment.alias("told"))
+            compared = self._worth_telling(earliest).join(told, keys, "left")
+            self.table.upsert(compared.where(F.isnull("told") | (moment < F.col("told"))), tag)
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.columns if name not in (*self.keys, *self.order)]
@@ -63,11 +67,13 @@ class FirstSightingJob(_EarliestPerKey):
 
     def __init__(self, spark: SparkSession, folder: str, known_videos: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._known = known_videos.select("video_id").distinct()
+        self._known = known_videos
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
-        hits = decode(batch, ["keyword", "title"]).where("fault IS NULL")
-        return self._earliest(hits).join(self._known, "video_id", "anti")
+        return decode(batch, ["keyword", "title"]).where("fault IS NULL")
+
+    def _worth_telling(self, earliest: DataFrame) -> DataFrame:
+        return earliest.join(known_keys(self._known, earliest, "video_id"), "video_id", "anti")
 
 
 class MilestoneJob(_EarliestPerKey):
@@ -80,14 +86,16 @@ class MilestoneJob(_EarliestPerKey):
         **dict.fromkeys(("milestone", "_timestamp", "views"), "bigint"),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, milestones: Sequence[int] = MILESTONES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, milestones: Sequence[int] = MILESTONES
+    ) -> None:
         super().__init__(spark, folder)
         self._milestones = list(milestones)
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         counted = batch.withColumn("views", plain_count(F.col("view_count")))
         milestone = F.explode(F.lit(self._milestones).cast("array<bigint>"))
-        return self._earliest(counted.withColumn("milestone", milestone).where("views >= milestone"))
+        return counted.withColumn("milestone", milestone).where("views >= milestone")
 
 
 class KeywordWindowJob(StreamJob):
@@ -167,23 +175,22 @@ class BurstJob(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch of ``video_comments``."""
         second = stamp_seconds(F.col("published_at")).alias("second")
-        new = self._postings.append(batch.select("video_id", "comment_id", second).dropna().distinct(), tag)
+        new = self._postings.append(
+            batch.select("video_id", "comment_id", second).dropna().distinct(), tag
+        )
         version = len(self._postings.tags())
         postings = new
         if version > 1:
             touched = new.select("video_id").distinct()
             postings = lookup(self._postings.read(), touched, "video_id", "semi").distinct()
-        bursts = sessions(postings, ["video_id"], self._max_gap).where(F.col("events") >= self._min_postings)
-        self.table.upsert(
-            bursts.selectExpr(
-                "video_id",
-                "timestamp_seconds(first) AS burst_start",
-                "timestamp_seconds(last) AS burst_end",
-                "events AS postings",
-                f"{version} AS version",
-            ),
-            tag,
+        runs = sessions(postings, ["video_id"], self._max_gap).selectExpr(
+            "video_id",
+            "timestamp_seconds(first) AS burst_start",
+            "timestamp_seconds(last) AS burst_end",
+            "events AS postings",
+            f"{version} AS version",
         )
+        self.table.upsert(runs.where(F.col("postings") >= self._min_postings), tag)
 
 
 def _latest_versions(bursts: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from cliplake.storage import cached
 from cliplake.streaming.hit_job import HitJob
 
 Responses = Callable[[DataFrame], DataFrame]
-"""Gets the rows of a batch that need responses, and returns a response table keyed by ``hit_id``.
+"""Gets the rows of a batch that need responses and returns a response table; both have ``hit_id``.
 
-It may fetch what is asked for, or simply return everything that was recorded.
+It may fetch what is asked for, or return what was recorded, even if that is more.
 """
 
 
@@ -76,7 +76,8 @@ class MetadataJob(EnrichmentJob):
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Parse each response once and write all tables from that."""
-        with cached(metadata.first_items(hits, self._pages(hits), self._settings)) as items:
+        pages = self._pages(hits.withColumnRenamed("id", "hit_id"))
+        with cached(metadata.first_items(hits, pages, self._settings)) as items:
 
             def write(part: str, rule: PartRule) -> None:
                 self._write(table_name(part), metadata.part_rows(items, part, rule), tag)
@@ -111,7 +112,8 @@ class CommentJob(EnrichmentJob):
 
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Parse each page once and write threads, comments and rejects from that."""
-        pages = comments.pages_of_hits(hits, self._pages(hits), self._settings)
+        responses = self._pages(hits.withColumnRenamed("id", "hit_id"))
+        pages = comments.pages_of_hits(hits, responses, self._settings)
         with cached(comments.thread_items(pages)) as items:
             together(
                 self.spark,

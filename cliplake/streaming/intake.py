@@ -14,13 +14,18 @@ from cliplake.collection.hits import (
 )
 from cliplake.concurrency import together
 from cliplake.functions.times import utc_date
-from cliplake.operators.combine import stack
+from cliplake.operators.combine import known_keys, stack
 from cliplake.sinks.delivery import RECEIPT_COLUMNS, Sender, deliver
 from cliplake.sinks.tables import AppendTable
 from cliplake.sinks.topics import json_document
 from cliplake.sources.schemas import HIT_FIELDS, TABLES, ddl, strings
 from cliplake.storage import cached
-from cliplake.streaming.hit_job import BAD_MESSAGE_COLUMNS, HitJob, HitLedger, without_sound_payloads
+from cliplake.streaming.hit_job import (
+    BAD_MESSAGE_COLUMNS,
+    HitJob,
+    HitLedger,
+    without_sound_payloads,
+)
 from cliplake.streaming.job import StreamJob
 
 
@@ -37,7 +42,8 @@ class ValidationJob(StreamJob):
         with cached(decode(batch)) as decoded:
             taken = self.ledger.admit(first_deliveries(decoded, batch.columns), tag)
             earlier = self.ledger.table.read([t for t in self.ledger.table.tags() if t != tag])
-            replaced = earlier.join(taken.selectExpr("replaces AS msg_no").dropna(), "msg_no", "semi")
+            displaced = taken.selectExpr("replaces AS msg_no").dropna()
+            replaced = earlier.join(displaced, "msg_no", "semi")
             others = stack([decoded.join(taken, "msg_no", "anti"), replaced])
             self.quarantine.append(others.fillna({"fault": "repeat"}), tag)
 
@@ -74,7 +80,8 @@ class LandingJob(HitJob):
 
     def _hits(self, decoded: DataFrame) -> DataFrame:
         hits = first_deliveries(decoded, [*HIT_FIELDS, "extra", "received_at"])
-        return hits.join(self._history.select("id").distinct(), "id", "anti").withColumns(
+        landed = known_keys(self._history, decoded.where("fault IS NULL"), "id")
+        return hits.join(landed, "id", "anti").withColumns(
             {"_timestamp": F.unix_millis("received_at"), "ingest_date": utc_date("received_at")}
         )
 
@@ -96,7 +103,9 @@ class ForwardingJob(StreamJob):
         self._sender = sender
         self._api_key = api_key
         self._keyword_id = keyword_id
-        self.receipts = AppendTable(spark, f"{folder}/receipts", {"msg_no": "bigint"} | RECEIPT_COLUMNS)
+        self.receipts = AppendTable(
+            spark, f"{folder}/receipts", {"msg_no": "bigint"} | RECEIPT_COLUMNS
+        )
         self.bad_messages = AppendTable(spark, f"{folder}/quarantine/messages", BAD_MESSAGE_COLUMNS)
 
     def process(self, batch: DataFrame, tag: str) -> None:

@@ -24,7 +24,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch. It may also be called directly, with a table for a batch."""
 
-    def run(self, stream: DataFrame, every: str | None = None, checkpoint: str | None = None) -> Self:
+    def run(
+        self, stream: DataFrame, every: str | None = None, checkpoint: str | None = None
+    ) -> Self:
         """Work off what the stream holds and return; with ``every="1 minute"``, keep going."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -34,7 +36,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        query = writer.option("checkpointLocation", checkpoint or f"{self.folder}/checkpoint").start()
+        query = writer.start(checkpointLocation=checkpoint or f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:

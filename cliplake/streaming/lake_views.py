@@ -12,7 +12,13 @@ from cliplake.functions.times import HOUR_MS, landing_day
 from cliplake.lake.current import COMMENT_RECENCY
 from cliplake.operators.combine import lookup, stack
 from cliplake.operators.snapshots import greatest_of
-from cliplake.ranking.digest import DIGEST_SIZE, RANKED_TABLES, DigestTables, rank_days, video_states
+from cliplake.ranking.digest import (
+    DIGEST_SIZE,
+    RANKED_TABLES,
+    DigestTables,
+    rank_days,
+    video_states,
+)
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.tables import AppendTable, DailyTable, UpsertTable
 from cliplake.sources.schemas import COUNT_FIELDS, ddl, snapshot_struct, strings
@@ -80,7 +86,11 @@ class EnrichmentWatchJob(StreamJob):
     """
 
     _HIT = {**strings("id", "video_id"), "_timestamp": "bigint", "ingest_date": "date"}
-    _COUNTS = {**strings("id", "created_at", "view_count"), "_timestamp": "bigint", "ingest_date": "date"}
+    _COUNTS = {
+        **strings("id", "created_at", "view_count"),
+        "_timestamp": "bigint",
+        "ingest_date": "date",
+    }
     _PAIR = {
         **strings("id", "video_id"),
         "hit_timestamp": "bigint",
@@ -127,7 +137,9 @@ class EnrichmentWatchJob(StreamJob):
         def slot(offset: int) -> str:
             return f"floor((_timestamp + {offset}) / {2 * HOUR_MS})"
 
-        left = hits.selectExpr("id", "video_id", "_timestamp AS hit_timestamp", f"{slot(0)} AS slot")
+        left = hits.selectExpr(
+            "id", "video_id", "_timestamp AS hit_timestamp", f"{slot(0)} AS slot"
+        )
         right = counts.selectExpr(
             "id AS statistics_id",
             "_timestamp AS statistics_timestamp",
@@ -136,14 +148,18 @@ class EnrichmentWatchJob(StreamJob):
             f"explode(array({slot(-HOUR_MS)}, {slot(HOUR_MS)})) AS near_slot",
         )
         close = f"abs(statistics_timestamp - hit_timestamp) <= {HOUR_MS}"
-        pairs = left.join(right, F.expr(f"id = statistics_id AND slot = near_slot AND {close}"), how)
+        pairs = left.join(
+            right, F.expr(f"id = statistics_id AND slot = near_slot AND {close}"), how
+        )
         return pairs.withColumn("enriched", F.col("statistics_id").isNotNull())
 
     @staticmethod
     def _settled(rows: DataFrame) -> DataFrame:
         pairs = rows.where("enriched")
         paired_hits = pairs.select("id", "hit_timestamp").distinct()
-        return stack([pairs, rows.where("NOT enriched").join(paired_hits, paired_hits.columns, "anti")])
+        return stack(
+            [pairs, rows.where("NOT enriched").join(paired_hits, paired_hits.columns, "anti")]
+        )
 
 
 class LiveDigestJob(StreamJob):

@@ -41,7 +41,19 @@ _LANGUAGES = [None, "en", "EN", "Fr", "de", "pt", "it-IT", ""]
 _TOPICS = [None, "Water Supply", "Water_Supply", "Housing", " a  b"]
 _ERRORS = ["dailyQuotaSpent", "QUOTA", "unbalanced quote", ""]
 _IMAGES = [None, b"", b"placeholder", b"placeholder", b"a", b"b", b"\x00\xff", b"c" * 3000]
-_DURATIONS = ["PT1H2M3S", "P1W2DT3.5S", "P0D", "PT0,5S", "P1DT", "P", "PT", "P1M", "PT5S\n", 5, None]
+_DURATIONS = [
+    "PT1H2M3S",
+    "P1W2DT3.5S",
+    "P0D",
+    "PT0,5S",
+    "P1DT",
+    "P",
+    "PT",
+    "P1M",
+    "PT5S\n",
+    5,
+    None,
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -86,7 +98,13 @@ class _Maker(random.Random):
     def stamp(self) -> str:
         seconds = self.choice([0, 1, 60, 61, 121, 600, 721, 1322, 3599, 3600, 7200])
         moment = MIDNIGHT + timedelta(days=self.choice([-9, -3, -1, 0, 0, 0]), seconds=seconds)
-        junk = ("", "unknown", "2024-02-30T00:00:00Z", "2024-01-30 00:00:00", "2024-01-30T00:00:00Z\n")
+        junk = (
+            "",
+            "unknown",
+            "2024-02-30T00:00:00Z",
+            "2024-01-30 00:00:00",
+            "2024-01-30T00:00:00Z\n",
+        )
         return self.mostly(moment.strftime("%Y-%m-%dT%H:%M:%SZ"), *junk)
 
     def published(self) -> str | None:
@@ -109,7 +127,9 @@ class _Maker(random.Random):
         return self.mostly(text, text[:-1], f"[{text}]", f"{text} x", text + text, "", "null", "7")
 
     def response(self, items: list, token=ABSENT) -> dict:
-        body = self.encoded(_present(nextPageToken=token, items=self.mostly(items, items, ABSENT, {})))
+        body = self.encoded(
+            _present(nextPageToken=token, items=self.mostly(items, items, ABSENT, {}))
+        )
         error = self.choice(_ERRORS) if self.random() < 0.08 else None
         kept = body if error is None else self.choice([None, body])
         return {"fetched_at": self.instant(), "body": kept, "error": error}
@@ -126,7 +146,9 @@ class _Maker(random.Random):
         return pages
 
     def search_item(self) -> dict:
-        thumbnails = _present(default={"url": "d"}, high=self.mostly({"url": "https://i.example/h"}))
+        thumbnails = _present(
+            default={"url": "d"}, high=self.mostly({"url": "https://i.example/h"})
+        )
         snippet = _present(
             title=self.choice([*_TEXTS, 2024, True]),
             channelId=self.mostly("c1"),
@@ -155,7 +177,9 @@ class _Maker(random.Random):
                 "video_id": self.mostly(self.choice([*_VIDEOS, "new1", "new2", "new3"])),
                 "keyword_id": self.choice(["1", 1, 1.0, "01", "2", None]),
                 "created_at": self.mostly(self.stamp()),
-                "image_url": self.mostly(f"https://i.example/{self.randrange(2)}", ABSENT, None, ""),
+                "image_url": self.mostly(
+                    f"https://i.example/{self.randrange(2)}", ABSENT, None, ""
+                ),
                 "image_type": self.mostly(ABSENT, None, "poster"),
                 "note": self.mostly(ABSENT, {"id": "inner", "paidFor": [1.5, None]}),
             }
@@ -189,16 +213,22 @@ class _Maker(random.Random):
                 self.sample([("newKey", 1), ("new_key", [2]), ("NewKey", None), ("Éa", 2.5)], 3),
                 embeddable=self.choice([True, None]),
             ),
-            "topicDetails": _present(topicCategories=self.mostly(self.topics()["topic_categories"])),
+            "topicDetails": _present(
+                topicCategories=self.mostly(self.topics()["topic_categories"])
+            ),
         }
-        item = _present(**{name: self.mostly(part, ABSENT, None, "{}", []) for name, part in parts.items()})
+        item = _present(
+            **{name: self.mostly(part, ABSENT, None, "{}", []) for name, part in parts.items()}
+        )
         items = self.mostly([item], [], [], [item, {"status": {}}], [None])
         return {"hit_id": hit_id, "video_id": self.choice(_VIDEOS), **self.response(items)}
 
     def entry(self, snippet: dict) -> dict:
         snippet = _present(videoId=self.choice([ABSENT, None, "foreign"]), **snippet)
         identity = f"c{self.randrange(20)}"
-        return _present(id=self.mostly(identity), etag=self.mostly("e"), snippet=self.mostly(snippet))
+        return _present(
+            id=self.mostly(identity), etag=self.mostly("e"), snippet=self.mostly(snippet)
+        )
 
     def comment(self) -> dict:
         return self.entry(
@@ -213,7 +243,9 @@ class _Maker(random.Random):
     def thread(self) -> dict:
         replies = [self.mostly(self.comment(), None) for _ in range(self.randrange(3))]
         snippet = {"topLevelComment": self.mostly(self.comment()), "canReply": self.mostly(True)}
-        return self.entry(snippet) | _present(replies=self.mostly({"comments": replies}, ABSENT, {}))
+        return self.entry(snippet) | _present(
+            replies=self.mostly({"comments": replies}, ABSENT, {})
+        )
 
     def comment_pages(self) -> list[dict]:
         return [
@@ -223,7 +255,9 @@ class _Maker(random.Random):
         ]
 
     def image_fetches(self) -> list[dict]:
-        sizes = [f"https://img.video.example/vi/viral/{size}.jpg" for size in ("default", "mqdefault")]
+        sizes = [
+            f"https://img.video.example/vi/viral/{size}.jpg" for size in ("default", "mqdefault")
+        ]
         return [
             {
                 "hit_id": f"h{n}",
@@ -289,7 +323,9 @@ class _Maker(random.Random):
         return {name: self.choice([self.choice(_COUNTS), str(self.randrange(3))]) for name in names}
 
     def topics(self) -> dict:
-        return {"topic_categories": self.mostly(self.choices(_CATEGORIES, k=self.randrange(4)), None)}
+        return {
+            "topic_categories": self.mostly(self.choices(_CATEGORIES, k=self.randrange(4)), None)
+        }
 
     def stored_comment(self) -> dict:
         collection = self.randrange(6)

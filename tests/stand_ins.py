@@ -1,4 +1,4 @@
-"""In-process stand-ins for the platform and for receivers. They log to files, as tasks call them."""
+"""In-process stand-ins for the platform and receivers. Tasks call them, so they log to files."""
 
 from __future__ import annotations
 

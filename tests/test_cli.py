@@ -8,11 +8,12 @@ from functools import partial
 import pytest
 
 from cliplake import cli
+from cliplake.plans.digest_sql import BACKLOG_TO_DIGEST
 from cliplake.plans.registry import QUERIES
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.platform import HttpPlatform
 from tests.stand_ins import API_KEY, Receiver, Web
-from tests.support import DATA, stored_text
+from tests.support import DATA, assert_matches_sql, stored_text
 
 TABLES = str(DATA / "sf0.001")
 
@@ -20,7 +21,9 @@ TABLES = str(DATA / "sf0.001")
 @pytest.fixture
 def run(spark, tmp_path):
     def run_job(command: str, *options: str) -> None:
-        args = cli.parse_arguments([command, "--data", TABLES, "--out", f"{tmp_path}/out", *options])
+        args = cli.parse_arguments(
+            [command, "--data", TABLES, "--out", f"{tmp_path}/out", *options]
+        )
         getattr(cli.Commands(spark, args), command)()
 
     return run_job
@@ -35,8 +38,6 @@ def test_list_describes_every_query(capsys):
     ("command", "written"),
     [
         ("search --keyword-id 0", "outbox/messages/*/topic=videos"),
-        ("land", "videos/*/ingest_date=*"),
-        ("metadata --publish", "outbox/messages/*/topic=video_status"),
         ("comments", "video_comment_threads/*/ingest_date=*"),
         ("thumbnails --sizes mqdefault", "video_thumbnails/*/ingest_date=*"),
         ("backfill --first 2024-01-30 --top-n 3", "digests/run_date=2024-01-31"),
@@ -50,6 +51,18 @@ def test_a_job_writes_its_output(run, tmp_path, command, written):
     assert list((tmp_path / "out").glob(written))
 
 
+def test_the_digest_ranks_what_the_streaming_jobs_collected(spark, run, tmp_path):
+    landed, enriched = f"{tmp_path}/landed", f"{tmp_path}/enriched"
+    run("land", "--out", landed)
+    run("metadata", "--out", enriched, "--publish")
+    assert Outbox(spark, f"{enriched}/outbox").messages().select("topic").distinct().count() == 6
+
+    run("digest", "--date", "2024-01-31", "--collected", landed, enriched)
+    ids = {"video_id": "string", "id": "string"}
+    published = Outbox(spark, f"{tmp_path}/out/outbox").decoded("digest", ids).select("fields.*")
+    assert_matches_sql(published, f"SELECT video_id, id FROM ({BACKLOG_TO_DIGEST})", TABLES)
+
+
 def test_documents_go_to_the_receiver_with_the_key(run, tmp_path, monkeypatch, capsys):
     receiver = Receiver(tmp_path / "calls")
     monkeypatch.setattr(cli, "HttpSender", lambda url: receiver)

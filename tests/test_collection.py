@@ -37,6 +37,8 @@ def test_a_table_can_come_from_another_format_or_from_the_session_catalog(spark,
     catalog = Catalog(spark, "unused", sources)
     assert tuples(catalog["search_keywords"]) == [("3", "rain", None, None, None, None, None)]
     assert tuples(catalog["ignored_topics"]) == [("7",)]
+    builtin = Catalog(spark, "unused", {"ignored_topics": Source(format="builtin")})
+    assert len(set(tuples(builtin["ignored_topics"]))) == 50
 
 
 def test_broker_records_get_distinct_numbers_that_follow_their_offsets(spark):
@@ -48,10 +50,24 @@ def test_broker_records_get_distinct_numbers_that_follow_their_offsets(spark):
 
 
 def test_the_search_job_passes_keys_on_and_publishes_nothing_twice(spark, tmp_path):
-    snippet = {"thumbnails": {}, "liveBroadcastContent": "no", "sponsorNote": {"isPaid": True}, "kind": None}
-    items = [{"id": {"videoId": "v", "kind": "video", "playlistId": "p"}, "snippet": snippet}, {"id": {}}]
+    snippet = {
+        "thumbnails": {},
+        "liveBroadcastContent": "no",
+        "sponsorNote": {"isPaid": True},
+        "kind": None,
+    }
+    items = [
+        {"id": {"videoId": "v", "kind": "video", "playlistId": "p"}, "snippet": snippet},
+        {"id": {}},
+    ]
     pages = [
-        {"search_id": f"s{k}", "keyword_id": k, "page_no": 1, "fetched_at": NOON, "body": page(items=items)}
+        {
+            "search_id": f"s{k}",
+            "keyword_id": k,
+            "page_no": 1,
+            "fetched_at": NOON,
+            "body": page(items=items),
+        }
         for k in "12"
     ]
     catalog = Catalog(spark, write_tables(tmp_path, search_keywords=KEYWORDS, search_pages=pages))
@@ -61,15 +77,26 @@ def test_the_search_job_passes_keys_on_and_publishes_nothing_twice(spark, tmp_pa
         return sorted(publish_searches(*job).messages().collect())
 
     summary, hit = run(2)
-    assert (summary.topic, summary.key, json.loads(summary.value)["responses"]) == ("searches", "s2|2", 2)
+    assert (
+        summary.topic,
+        summary.key,
+        json.loads(summary.value)["responses"],
+    ) == ("searches", "s2|2", 2)
     value = json.loads(hit.value)
     assert hit.key == f"s2|{value['id']}"
-    assert value == value | {"playlist_id": "p", "sponsor_note": {"isPaid": True}, "kind": None, "title": None}
+    assert value == value | {
+        "playlist_id": "p",
+        "sponsor_note": {"isPaid": True},
+        "kind": None,
+        "title": None,
+    }
     assert not {"thumbnails", "live_broadcast_content"} & set(value)
 
     assert len(run(0)) == len(run(None)) == 4
     rejects = spark.read.parquet(f"{tmp_path}/out/quarantine").select("search_id", "reason", "raw")
-    assert tuples(rejects) == [(search_id, "no_video_id", '{"id":{}}') for search_id in ("s1", "s2")]
+    assert tuples(rejects) == [
+        (search_id, "no_video_id", '{"id":{}}') for search_id in ("s1", "s2")
+    ]
 
 
 def test_live_and_recorded_paging_agree_and_a_rerun_logs_nothing(spark, awkward, tmp_path):
@@ -105,7 +132,9 @@ def test_a_rerun_resumes_only_what_the_quota_broke_off(spark, tmp_path):
             if request["request_id"] == "broken" or (spent and token == "b"):
                 raise OSError("quota" if token else "comments are off")
             following = {None: "a", "a": "b", "b": "c", "c": "a"}[token]
-            return json.dumps({"items": [1], "nextPageToken": following * (request["request_id"] == "ring")})
+            return json.dumps(
+                {"items": [1], "nextPageToken": following * (request["request_id"] == "ring")}
+            )
 
         return LivePages(fetch, connections=1)
 
@@ -127,15 +156,22 @@ def test_a_refusal_ends_the_calls_and_is_stored_without_the_key(spark, tmp_path)
     web = Web(tmp_path / "calls", out_of_quota=("videos",))
     platform = HttpPlatform("https://api.example/v3", API_KEY, connections=1, opener=web)
     schema = "request_id string, video_id string, page_token string, step int"
-    (refusal,) = platform.pages("detail", frame(spark, schema, [(v, v, None, 1) for v in "abc"])).collect()
+    (refusal,) = platform.pages(
+        "detail", frame(spark, schema, [(v, v, None, 1) for v in "abc"])
+    ).collect()
     assert len(web.calls()) == 1
     assert refusal.error.startswith("HTTP 403: Quota spent") and API_KEY not in refusal.error
 
 
 def test_only_web_addresses_are_downloaded(spark, tmp_path):
     platform = HttpPlatform("", API_KEY, connections=1, opener=Web(tmp_path / "calls"))
-    urls = frame(spark, "image_url string, run_date date", [("file:///x.jpg",), ("https://i.example/x.jpg",)])
-    assert tuples(platform.images(urls).select("status", "content")) == [(None, None), (200, b"picture")]
+    urls = frame(
+        spark, "image_url string, run_date date", [("file:///x.jpg",), ("https://i.example/x.jpg",)]
+    )
+    assert tuples(platform.images(urls).select("status", "content")) == [
+        (None, None),
+        (200, b"picture"),
+    ]
 
 
 def test_collection_keeps_to_the_quota_and_catches_up_the_next_day(spark, tmp_path):
@@ -153,14 +189,30 @@ def test_collection_keeps_to_the_quota_and_catches_up_the_next_day(spark, tmp_pa
 
     collector = run(NOON, Quota(units=48, search=10, search_share=0.9))
     assert calls() == {"search": 4, "videos": 5, "commentThreads": 3, "jpg": 5}
-    search = {"q": "rain", "maxResults": "5", "order": "viewCount", "type": "video", "regionCode": "DE"}
+    search = {
+        "q": "rain",
+        "maxResults": "5",
+        "order": "viewCount",
+        "type": "video",
+        "regionCode": "DE",
+    }
     assert ["search", {**search, "part": "snippet,id", "key": API_KEY}] in web.calls()
-    ranking = digest(collector.digest_tables(catalog["ignored_topics"]), PreviousDay(date(2024, 1, 31)), 2)
-    assert tuples(ranking.select("place", "video_id", "score")) == [(1, "viral", 903), (2, "rain-1", 8)]
+    ranking = digest(
+        collector.digest_tables(catalog["ignored_topics"]), PreviousDay(date(2024, 1, 31)), 2
+    )
+    assert tuples(ranking.select("place", "video_id", "score")) == [
+        (1, "viral", 903),
+        (2, "rain-1", 8),
+    ]
 
     collector = run(NOON + timedelta(days=1), Quota(units=48, search_share=0))
     assert calls() == {"search": 4, "videos": 5, "commentThreads": 10, "jpg": 5}
-    assert collector.landing.landed().count() == collector.metadata.table("video_statistics").count() == 6
+    assert collector.landing.landed().count() == collector.metadata.table(
+        "video_statistics"
+    ).count() == 6
     assert collector.comments.table("video_comments").count() == 12
-    assert (collector.thumbnails.table("video_thumbnails").count(), collector.store.read().count()) == (6, 1)
+    assert (
+        collector.thumbnails.table("video_thumbnails").count(),
+        collector.store.read().count(),
+    ) == (6, 1)
     assert API_KEY not in stored_text(tmp_path / "out")

@@ -23,16 +23,25 @@ MUSIC, LAW = "https://wiki.example/wiki/Music", "https://wiki.example/wiki/Law"
 
 def landing(video_id: str, at: int = DAY.start_ms, **fields) -> dict:
     """A row that fits all three tables."""
-    usual = {"id": f"hit-{video_id}", "search_id": "s", "created_at": "a", "topic_categories": [LAW]}
+    usual = {
+        "id": f"hit-{video_id}",
+        "search_id": "s",
+        "created_at": "a",
+        "topic_categories": [LAW],
+    }
     return {**usual, "video_id": video_id, "_timestamp": at, **fields}
 
 
 @pytest.fixture
 def lake(spark, tmp_path_factory):
     def build(*rows: dict, **changed: list[dict]) -> DigestTables:
-        tables = dict.fromkeys(("videos", "video_statistics", "video_topic_details"), rows) | changed
+        tables = dict.fromkeys(
+            ("videos", "video_statistics", "video_topic_details"), rows
+        ) | changed
         folder = tmp_path_factory.mktemp("lake")
-        return DigestTables.of(Catalog(spark, write_tables(folder, ignored_topics=[{"entry": "Music"}], **tables)))
+        return DigestTables.of(
+            Catalog(spark, write_tables(folder, ignored_topics=[{"entry": "Music"}], **tables))
+        )
 
     return build
 
@@ -123,4 +132,8 @@ def test_a_backfill_replaces_only_the_dates_it_is_given(lake, tmp_path):
     backfill_digests(days("old", -3, -2, -1, 0), str(tmp_path))
     again = DayRange(date(2024, 1, 29), date(2024, 1, 30))
     table = backfill_digests(days("new", -3, -2, 0), str(tmp_path), again)
-    assert tuples(table.selectExpr("day(run_date)", "video_id")) == [(28, "old"), (29, "new"), (31, "old")]
+    assert tuples(table.selectExpr("day(run_date)", "video_id")) == [
+        (28, "old"),
+        (29, "new"),
+        (31, "old"),
+    ]

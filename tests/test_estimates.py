@@ -62,7 +62,9 @@ def test_scrubbing_removes_channel_ids_and_nothing_else(spark, folder, tmp_path)
             expected[*page] = ("no_body" if body is None else "unreadable", None, 0)
     rows = comments.comment_page_scrub(spark, folder, str(tmp_path)).collect()
     assert len(rows) == len(expected)
-    assert {r[:2]: (r.outcome, json.loads(r.clean_body or "null"), r.removed) for r in rows} == expected
+    assert {
+        r[:2]: (r.outcome, json.loads(r.clean_body or "null"), r.removed) for r in rows
+    } == expected
     assert comments.comment_page_scrub(spark, str(tmp_path)).where("removed > 0").isEmpty()
 
 
@@ -76,7 +78,8 @@ def test_part_messages_hold_every_field_of_their_part(spark, folder):
     sent = metadata.metadata_topic_messages(spark, folder).collect()
     values = {(row.topic_name, row.message_key): json.loads(row.message_value) for row in sent}
     lineage = ("id", "search_id", "video_id", "data_owner", "created_at")
-    accepted = f"SELECT {', '.join(lineage)}, part_name, part FROM {JUDGED_PARTS} WHERE reason IS NULL"
+    accepted = f"""SELECT {", ".join(lineage)}, part_name, part
+        FROM {JUDGED_PARTS} WHERE reason IS NULL"""
     parts = sql_rows(accepted, folder).to_pylist()
     assert len(sent) == len(parts)
     for row in parts:
@@ -95,10 +98,12 @@ def test_audience_estimates_are_within_five_percent(spark, folder):
     exact = f"""
         WITH seen AS (
             SELECT DISTINCT coalesce(topic, '(none)') AS topic, day, author
-            FROM (SELECT video_id, {LANDING_DAY} AS day, author_display_name AS author FROM video_comments)
+            FROM (SELECT video_id, {LANDING_DAY} AS day, author_display_name AS author
+                FROM video_comments)
             LEFT JOIN {newest("videos")} USING (video_id) WHERE author IS NOT NULL)
         SELECT topic, d.day, count(DISTINCT author) FILTER (s.day = d.day) AS today,
-            count(DISTINCT author) FILTER (d.day - s.day < 7) AS week, count(DISTINCT author) AS ever
+            count(DISTINCT author) FILTER (d.day - s.day < 7) AS week,
+                count(DISTINCT author) AS ever
         FROM (SELECT DISTINCT topic, day FROM seen) d JOIN seen s USING (topic)
         WHERE s.day <= d.day GROUP BY ALL"""
     estimates = tuples(discussion.approx_audience_reach(spark, folder))
@@ -139,7 +144,8 @@ def test_relevance_scores_separate_held_out_videos(spark, folder):
 
 def test_predicted_topics_beat_the_commonest_topic(spark, folder):
     predictions = models.topic_classifier(spark, folder)
-    unseen = f"SELECT video_id, topic FROM {newest('videos')} WHERE topic IS NULL OR sha256(video_id) < '4'"
+    unseen = f"""SELECT video_id, topic FROM {newest("videos")}
+        WHERE topic IS NULL OR sha256(video_id) < '4'"""
     assert_matches_sql(predictions.select("video_id", "topic"), unseen, folder)
     rows = predictions.toPandas()
     assert rows.predicted_topic.notna().all() and rows.confidence.between(0, 1).all()
@@ -156,7 +162,8 @@ def test_the_forecast_beats_repeating_the_previous_count(spark, folder):
             lag(views) OVER (PARTITION BY video_id ORDER BY read_at) AS previous_views,
             views AS actual_views
         FROM {READINGS}
-        QUALIFY read_at = max(read_at) OVER (PARTITION BY video_id) AND previous_views IS NOT NULL"""
+        QUALIFY read_at = max(read_at) OVER (PARTITION BY video_id)
+            AND previous_views IS NOT NULL"""
     assert_matches_sql(forecast.drop("predicted_views"), last_two, folder)
     previous, actual, predicted = np.log1p([row[2:] for row in forecast.collect()]).T
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
@@ -167,7 +174,11 @@ def test_the_forecast_beats_repeating_the_previous_count(spark, folder):
 def test_the_forecast_does_not_see_the_last_counts(spark, tmp_path):
     def predictions(last_count: int) -> list[tuple]:
         statistics = [
-            {"video_id": f"v{n}", "created_at": f"2024-01-0{day}T00:00:00Z", "view_count": str(views)}
+            {
+                "video_id": f"v{n}",
+                "created_at": f"2024-01-0{day}T00:00:00Z",
+                "view_count": str(views),
+            }
             for n in range(12)
             for day, views in enumerate([100, 200 + n, 300, last_count], start=1)
         ]
@@ -187,7 +198,9 @@ def test_themes_follow_narratives_across_languages_and_comments(spark, tmp_path)
     for n in range(80):
         language, telling = rng.choice(list(everyday)), " ".join(rng.sample(narratives[n % 2], 2))
         title = " ".join(everyday[language]) + ("" if n < 20 else f" {telling}")
-        hits.append({"video_id": f"v{n}", "topic": "Water", "relevance_language": language, "title": title})
+        hits.append(
+            {"video_id": f"v{n}", "topic": "Water", "relevance_language": language, "title": title}
+        )
         remarks.append({"video_id": f"v{n}", "comment_id": f"c{n}", "text_display": telling})
     silent = {"video_id": "silent", "topic": "Water"}
     tables = write_tables(tmp_path, videos=[*hits, silent], video_comments=remarks[:20])

@@ -137,7 +137,8 @@ def test_a_long_text_is_read_whole(spark):
 
 
 def test_other_members_are_renamed_and_keep_their_values(spark):
-    raw = '{"viewCount":1,"view_count":2,"isNew":"true","hasParts":{"innerKey":[1.0,null]},"n":null}'
+    raw = """{"viewCount": 1, "view_count": 2, "isNew": "true", "n": null,
+              "hasParts": {"innerKey": [1.0, null]}}"""
     rest = documents.other_members("doc", ["viewCount"])
     kept, nothing = parsed(spark, [raw, '{"viewCount":1}'], rest)
     assert json.loads(kept) == {"is_new": "true", "has_parts": {"innerKey": [1.0, None]}, "n": None}

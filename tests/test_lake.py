@@ -23,7 +23,9 @@ def test_a_compacted_lake_has_the_same_rows_and_is_read_by_day(spark, awkward, t
     day = date(2024, 1, 29)
     report = lake.lake_compaction(spark, str(awkward), str(tmp_path), day, day)
     assert {row.ingest_date for row in report.collect()} == {day}
-    assert {path.parent.name for path in before ^ set(tmp_path.rglob("part-*"))} == {f"ingest_date={day}"}
+    assert {
+        path.parent.name for path in before ^ set(tmp_path.rglob("part-*"))
+    } == {f"ingest_date={day}"}
 
     ignored = {"ignored_topics": Source(f"{awkward}/ignored_topics.parquet")}
     compacted = Catalog(spark, str(tmp_path), ignored)
@@ -46,7 +48,9 @@ def test_a_purge_keeps_every_other_row_with_its_repeats(spark, awkward, tmp_path
     gone = [row.video_id for row in spark.read.parquet(f"{tmp_path}/gone_videos.parquet").collect()]
     assert gone
     for name, rows in Catalog(spark, str(awkward)).lake().items():
-        assert tuples(Catalog(spark, str(tmp_path))[name]) == tuples(rows.where(~rows.video_id.isin(gone)))
+        assert tuples(Catalog(spark, str(tmp_path))[name]) == tuples(
+            rows.where(~rows.video_id.isin(gone))
+        )
 
 
 @pytest.mark.parametrize(

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cliplake.operators.chains import walk
-from cliplake.operators.combine import lookup
+from cliplake.operators.combine import known_keys, lookup, narrowed
 from cliplake.operators.cover import greedy_cover
 from cliplake.operators.graphs import components, page_rank
 from cliplake.operators.meetings import repeated_meetings
 from cliplake.operators.sequences import Ordered, sessions, top, top_per_group, values_at_places
 from tests import brute_force
-from tests.support import configured, frame
+from tests.support import configured, frame, physical_plan
 
 
 def rows_of(result) -> set[tuple]:
@@ -26,7 +26,9 @@ def rows_of(result) -> set[tuple]:
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(scattered):
-    rows = scattered.range(0, 60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) key", "id")
+    rows = scattered.range(0, 60_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id) key", "id"
+    )
     totals = rows.groupBy("key").count()
 
     def tasks_with_hot_key(joined) -> int:
@@ -43,13 +45,27 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(scattered):
         assert tasks_with_hot_key(lookup(rows, totals, "key")) >= 6
 
 
+def test_a_history_is_narrowed_by_broadcast_only_for_a_small_batch(spark):
+    history, batch = spark.range(1000), spark.range(995, 1005)
+    assert rows_of(narrowed(history, batch, "id")) == {(n,) for n in range(995, 1000)}
+    assert narrowed(history, batch, "id", max_rows=9) is history
+
+
+def test_a_small_batch_filters_the_history_before_its_shuffle(spark):
+    history = spark.range(10**12).selectExpr("id % 7 AS id")
+    tree = physical_plan(known_keys(history, spark.range(3), "id"))
+    assert tree.index("Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+
+
 def test_ordered_carries_values_across_blocks(scattered):
     rng = random.Random(1)
     rows = [
         (rng.choice(["hot"] * 8 + ["a", "z", None]), n, rng.choice([None] * 30 + [n]))
         for n in rng.sample(range(10_000), 600)
     ]
-    ordered = Ordered.by(frame(scattered, "key string, n int, mark int", rows), ["key"], [F.desc("n")])
+    ordered = Ordered.by(
+        frame(scattered, "key string, n int, mark int", rows), ["key"], [F.desc("n")]
+    )
     assert ordered.rows.where("key = 'hot'").select(F.input_file_name()).distinct().count() > 2
 
     expected = set()
@@ -95,7 +111,9 @@ def test_sessions_break_only_after_more_than_the_gap(spark):
 @pytest.mark.parametrize("short_chain", [0, 6, 128])
 def test_walks_end_at_gaps_and_loops_however_they_are_resolved(spark, short_chain):
     rng = random.Random(3)
-    chains = {f"random{c}": {n: rng.randrange(10) for n in range(rng.randrange(9))} for c in range(30)}
+    chains = {
+        f"random{c}": {n: rng.randrange(10) for n in range(rng.randrange(9))} for c in range(30)
+    }
     chains |= {f"line{size}": {n: n + 1 for n in range(size)} for size in (1, 2, 16, 17, 40)}
     chains |= {"lasso": {n: n + 1 for n in range(20)} | {20: 7}, "headless": {1: 2, 2: None}}
     expected = set()
@@ -116,7 +134,11 @@ def test_walks_end_at_gaps_and_loops_however_they_are_resolved(spark, short_chai
 
 def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     rng = random.Random(4)
-    edges = [*pairwise(rng.sample(range(300), 300)), *[(999, n) for n in range(700, 900)], (5000, 5000)]
+    edges = [
+        *pairwise(rng.sample(range(300), 300)),
+        *[(999, n) for n in range(700, 900)],
+        (5000, 5000),
+    ]
     edges += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(110)]
     groups: list[set] = []
     for edge in (set(edge) for edge in edges if len(set(edge)) == 2):
@@ -129,8 +151,12 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_with_a_hub_sources_and_dead_ends(scattered, iterations):
     rng = random.Random(5)
-    weights = Counter((rng.randrange(25), rng.choice([7, rng.randrange(5, 40)])) for _ in range(120))
-    edges = frame(scattered, "source int, target int, weight bigint", [(*e, w) for e, w in weights.items()])
+    weights = Counter(
+        (rng.randrange(25), rng.choice([7, rng.randrange(5, 40)])) for _ in range(120)
+    )
+    edges = frame(
+        scattered, "source int, target int, weight bigint", [(*e, w) for e, w in weights.items()]
+    )
     ranks = {row.node: row["rank"] for row in page_rank(edges, iterations).collect()}
     assert ranks == pytest.approx(brute_force.page_rank(weights, iterations), rel=1e-10)
 

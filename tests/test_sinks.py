@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import io
-import json
 from datetime import date
 from types import SimpleNamespace
 
@@ -38,12 +37,17 @@ def test_an_append_happens_once_per_tag_and_unfinished_ones_stay_hidden(spark, t
 
 def test_upserts_are_folded_into_snapshots(spark, tmp_path):
     columns = {"key": "string", "value": "int"}
-    table = UpsertTable(spark, str(tmp_path), columns, lambda r: greatest_of(["key"], r), snapshot_every=2)
+    table = UpsertTable(
+        spark, str(tmp_path), columns, lambda r: greatest_of(["key"], r), snapshot_every=2
+    )
     for n, row in enumerate([("a", 5), ("b", 1), ("a", 2), ("b", 3)]):
         table.upsert(frame(spark, "key string, value int", [row]), f"batch{n}")
     table.upsert(frame(spark, "key string, value int", [("a", 99)]), "batch0")
     assert tuples(table.read()) == [("a", 5), ("b", 3)]
-    assert {path.split("~")[1] for path in table.read().inputFiles()} == {"batch2.snapshot", "batch3"}
+    assert {path.split("~")[1] for path in table.read().inputFiles()} == {
+        "batch2.snapshot",
+        "batch3",
+    }
 
 
 @pytest.mark.parametrize("new_days", [[2], []])
@@ -53,7 +57,9 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_rest(spark, tm
 
     table = DailyTable(spark, str(tmp_path), {"day": "date", "value": "string"}, "day")
     table.replace(frame(spark, "day date, value string", rows([1, 2, 3], "old")), lambda day: True)
-    table.replace(frame(spark, "day date, value string", rows(new_days, "new")), lambda day: day.day > 1)
+    table.replace(
+        frame(spark, "day date, value string", rows(new_days, "new")), lambda day: day.day > 1
+    )
     assert tuples(table.read()) == rows([1], "old") + rows(new_days, "new")
 
 
@@ -63,12 +69,18 @@ def test_the_outbox_takes_and_relays_each_message_once(spark, tmp_path):
         rows = frame(spark, "value string", [(value,) for value in values])
         outbox.publish(as_messages(rows, "hits", F.lit("k"), F.col("value"), F.lit(0)))
         outbox.relay(broker, "lake.", sink="parquet")
-    assert tuples(spark.read.parquet(broker["path"])) == [("lake.hits", "k", "1"), ("lake.hits", "k", "2")]
+    assert tuples(spark.read.parquet(broker["path"])) == [
+        ("lake.hits", "k", "1"),
+        ("lake.hits", "k", "2"),
+    ]
 
 
 def test_a_failed_delivery_affects_one_row_and_the_key_is_never_stored(spark, tmp_path):
-    events = [message(n, "h", keyword_id=1, title=title) for n, title in enumerate(["a", "poison", "b"])]
-    data, receiver = write_tables(tmp_path / "data", hit_events=events), Receiver(tmp_path / "calls")
+    events = [
+        message(n, "h", keyword_id=1, title=title) for n, title in enumerate(["a", "poison", "b"])
+    ]
+    data = write_tables(tmp_path / "data", hit_events=events)
+    receiver = Receiver(tmp_path / "calls")
     for _ in range(2):
         assert stream_forward(spark, data, f"{tmp_path}/out", receiver, API_KEY).count() == 3
 
@@ -98,7 +110,9 @@ def test_image_files_round_trip_and_existing_ones_are_left_alone(spark, tmp_path
     images = frame(spark, "content binary", [(content,) for content in contents * 3])
     assert write_image_files(images, str(folder)) == 2
     files = sorted(path for path in folder.rglob("*") if path.is_file())
-    assert {f.name: f.read_bytes() for f in files} == {hashlib.sha256(c).hexdigest(): c for c in contents}
+    assert {f.name: f.read_bytes() for f in files} == {
+        hashlib.sha256(c).hexdigest(): c for c in contents
+    }
 
     files[0].write_bytes(b"changed by hand")
     assert write_image_files(images, str(folder)) == 0

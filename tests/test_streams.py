@@ -21,7 +21,15 @@ from cliplake.sources.catalog import Catalog, Source
 from cliplake.sources.schemas import TABLES
 from cliplake.streaming.enrichment import CommentJob, ThumbnailJob
 from cliplake.streaming.intake import LandingJob, ValidationJob
-from tests.support import differences, message, sql_rows, statement_of, stored_text, write_rows, write_tables
+from tests.support import (
+    differences,
+    message,
+    sql_rows,
+    statement_of,
+    stored_text,
+    write_rows,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "hit_event_validation": ["hit_events"],
@@ -83,7 +91,11 @@ def interrupted(request, spark, awkward, stops, tmp_path_factory) -> Iterator[di
                 elif part == 0:
                     write_rows(data, table, rows)
             if part == 1:
-                stops[out] = 3 if name in ("stream_metadata", "stream_comments", "stream_thumbnails") else 1
+                stops[out] = 3 if name in (
+                    "stream_metadata",
+                    "stream_comments",
+                    "stream_thumbnails",
+                ) else 1
                 with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
                     QUERIES[name](spark, str(data), out)
                 del stops[out]
@@ -115,7 +127,12 @@ def test_a_lower_message_number_in_a_later_batch_takes_over(spark, tmp_path):
     job = ValidationJob(spark, f"{tmp_path}/out").run(stream)
     assert len(job.quarantine.tags()) == 4
     verdicts = sorted(job.verdicts().select("msg_no", "verdict", "video_id").collect())
-    assert verdicts == [(1, "ok", "v1"), (3, "repeat", "v3"), (4, "repeat", "v4"), (5, "repeat", "v5")]
+    assert verdicts == [
+        (1, "ok", "v1"),
+        (3, "repeat", "v3"),
+        (4, "repeat", "v4"),
+        (5, "repeat", "v5"),
+    ]
 
 
 def test_landing_keeps_undeclared_fields_and_a_replay_appends_nothing(spark, tmp_path):
@@ -124,7 +141,9 @@ def test_landing_keeps_undeclared_fields_and_a_replay_appends_nothing(spark, tmp
     catalog = Catalog(spark, write_tables(tmp_path, hit_events=events, videos=[{"id": "old"}]))
     job = LandingJob(spark, f"{tmp_path}/out", catalog["videos"])
     job.run(catalog.stream("hit_events"))
-    assert job.bad_messages.read().select("payload", "fault").collect() == [(events[2]["payload"], "no_id")]
+    assert job.bad_messages.read().select("payload", "fault").collect() == [
+        (events[2]["payload"], "no_id")
+    ]
 
     job.run(catalog.stream("hit_events"), checkpoint=f"{tmp_path}/another-checkpoint")
     (landed,) = job.landed().collect()
@@ -144,13 +163,17 @@ def test_nothing_that_the_comment_job_writes_holds_a_channel_id(spark, awkward,
     sent = [(row.topic, row.key, json.loads(row.value)) for row in outbox.messages().collect()]
     assert len(sent) == sum(job.table(name).count() for name in last_part)
     for topic, key, value in sent:
-        assert key == "|".join(value[name] for name in ("search_id", "content_id", last_part[topic]))
+        assert key == "|".join(
+            value[name] for name in ("search_id", "content_id", last_part[topic])
+        )
     assert any(value.get("quoted_by") == [{"n": 1}] for _, _, value in sent)
 
 
 def test_no_index_row_appears_before_its_image(spark, awkward, stops, tmp_path):
     catalog, store = Catalog(spark, str(awkward)), ImageStore(spark, f"{tmp_path}/images")
-    job = ThumbnailJob(spark, str(tmp_path), catalog.recorded("image_fetches"), store, ["mqdefault"])
+    job = ThumbnailJob(
+        spark, str(tmp_path), catalog.recorded("image_fetches"), store, ["mqdefault"]
+    )
     stops[f"{tmp_path}/images"] = 0
     with pytest.raises(Stopped):
         job.process(catalog["hit_events"].where("msg_no < 500"), "first")
@@ -160,4 +183,6 @@ def test_no_index_row_appears_before_its_image(spark, awkward, stops, tmp_path):
     job.process(catalog["hit_events"].where("msg_no < 500"), "first")
     job.process(catalog["hit_events"].where("msg_no >= 500"), "second")
     paths = {row.image_path for row in job.table("video_thumbnails").collect()}
-    assert sorted(paths) == sorted(f"s3://example-bucket/{r.object_key}" for r in store.read().collect())
+    assert sorted(paths) == sorted(
+        f"s3://example-bucket/{r.object_key}" for r in store.read().collect()
+    )
