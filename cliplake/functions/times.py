@@ -16,7 +16,7 @@ DAY_MS = DAY_SECONDS * 1000
 # The platform renews its quota at midnight at the fixed offset UTC-7.
 QUOTA_RESET_SECONDS = 7 * HOUR_SECONDS
 
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _RFC_3339 = rf"(?i){_DATE_AND_TIME}(?:\.\d+)?(?:Z|[-+](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 _AMOUNT = r"(\d+(?:[.,]\d+)?)"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions.text import string_array
+from cliplake.storage import cached
 
 _LOOKAHEAD = 64
 
@@ -22,10 +23,9 @@ def greedy_cover(groups: DataFrame) -> list[tuple[str, int]]:
     elements by the guessed pick that would cover them first, which yields every set's exact gain
     at each step until the guess goes wrong. Only those totals, a few per set, leave the executors.
     """
-    groups = groups.persist()
     picks: dict[str, int] = {}
     guess: list[str] = []
-    try:
+    with cached(groups):
         while True:
             taken_by = _elements_taken(groups, list(picks), guess)
             gains = sum(taken_by.values(), Counter())
@@ -38,8 +38,6 @@ def greedy_cover(groups: DataFrame) -> list[tuple[str, int]]:
                 if best != guessed:
                     break
             guess = _likely_order(gains, taken_by)
-    finally:
-        groups.unpersist()
 
 
 def _best(gains: Counter) -> str:

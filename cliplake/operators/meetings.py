@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.operators.combine import lookup
+from cliplake.session import shuffle_partitions
 from cliplake.storage import materialize
 
 TILE_SIZE = 256
@@ -60,7 +61,7 @@ def _meetings(events: DataFrame, max_gap: int, tile_size: int) -> DataFrame:
         *cell, "explode(sequence(0L, tiles - 1)) AS tile", f"{event} AS a"
     )
     # Tiles are small in bytes and large in work, so their number of tasks is fixed.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(events.sparkSession)
     return (
         earlier.repartition(tasks, *cell, "tile")
         .join(later.repartition(tasks, *cell, "tile"), [*cell, "tile"])

@@ -8,12 +8,13 @@ spans blocks receives one carried value from those before.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cliplake.operators.combine import lookup
+from cliplake.session import shuffle_partitions
 from cliplake.storage import materialize
 
 
@@ -23,6 +24,7 @@ class Ordered:
 
     _blocks: DataFrame
     _keys: tuple[str, ...]
+    _block_per_task: DataFrame
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordered:
@@ -41,7 +43,10 @@ class Ordered:
                 }
             )
         )
-        return cls(materialize(blocks, "ordered"), tuple(keys) or ("_all",))
+        stored = materialize(blocks, "ordered")
+        # Hashing the block numbers would send several blocks to one task and none to others.
+        block_per_task = stored.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        return cls(stored, tuple(keys) or ("_all",), block_per_task)
 
     @property
     def rows(self) -> DataFrame:
@@ -57,7 +62,7 @@ class Ordered:
             {name: F.sum(name) for name in values},
         )
         totals = {name: F.expr(f"`{name}` + coalesce(_carry.`{name}`, 0)") for name in values}
-        return replace(self, _blocks=joined.withColumns(totals).drop("_carry"))
+        return self._extended(joined.withColumns(totals))
 
     def numbered(self, name: str) -> Ordered:
         """Add the row's place in its group, from 1."""
@@ -76,7 +81,11 @@ class Ordered:
             {name: F.last(name, ignorenulls=True)},
         )
         filled = joined.withColumn(name, F.coalesce(name, f"_carry.{name}"))
-        return replace(self, _blocks=filled.drop("_carry"))
+        return self._extended(filled)
+
+    def _extended(self, with_carry: DataFrame) -> Ordered:
+        blocks = with_carry.drop("_carry")
+        return Ordered(blocks, self._keys, blocks)
 
     def _inside(self) -> WindowSpec:
         return Window.partitionBy("_block", *self._keys).orderBy("_position")
@@ -105,8 +114,10 @@ class Ordered:
             .where("_before > 0")
             .drop("_before")
         )
-        # Only a block's first group can have begun earlier: at most one carried row per block.
-        return lookup(self._blocks.withColumns(dict(local)), F.broadcast(carried), place, "left")
+        within_blocks = self._block_per_task.withColumns(dict(local))
+        # Only a block's first group can have begun earlier, so there is at most one carried row
+        # per block, and at most one block per shuffle partition.
+        return lookup(within_blocks, F.broadcast(carried), place, "left")
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -27,3 +27,8 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

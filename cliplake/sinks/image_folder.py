@@ -56,8 +56,7 @@ def write_image_files(images: DataFrame, folder: str, settings: Settings = DEFAU
 
     files = images.select(sha256("content").alias("digest"), "content").dropDuplicates(["digest"])
     files = files.select(object_key("digest", settings).alias("key"), "content")
-    tasks = int(images.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = files.repartition(tasks, "key").mapInArrow(write, "written bigint")
+    counts = files.mapInArrow(write, "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0
 
 

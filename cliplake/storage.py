@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +13,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _RUN_FOLDER = f"cliplake-{uuid.uuid4().hex}"
+_RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -33,8 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``path``, in order."""
     file_system, pattern = _resolve(spark, f"{path}/{column}=*")
-    folders = file_system.globStatus(pattern) or []
-    return sorted(folder.getPath().getName().partition("=")[2] for folder in folders)
+    apache = spark._jvm.org.apache
+    folders = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # As one text, the listing takes one call into the JVM instead of several per folder.
+    listing = apache.commons.lang3.ArrayUtils.toString(folders)
+    return sorted(re.findall(rf"/{column}=([\w.~-]+)[,}}]", listing))
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -86,8 +93,22 @@ def materialize_and_measure(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share. Spark recomputes any part that is lost."""
+    """Keep rows that several writes share. Spark recomputes any part that is lost.
+
+    Spark normally caches a shuffle's partitions as they are, and a small batch would then be
+    written as thousands of tiny files. Here it is allowed to merge and split them.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_RESIZE_CACHED, None)
+        settings.set(_RESIZE_CACHED, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.unset(_RESIZE_CACHED)
+            if before is not None:
+                settings.set(_RESIZE_CACHED, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
