@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions.counts import plain_count
-from cliplake.functions.documents import evaluated_once
+from cliplake.functions.evaluation import evaluated_once
 from cliplake.functions.text import link_hosts, or_none, plain_text, words
 from cliplake.functions.times import stamp_seconds
 from cliplake.lake.current import current_comments

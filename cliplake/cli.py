@@ -8,11 +8,12 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliplake.collection.live import Collector, Quota
+from cliplake.collection.fetching import Fetcher, Quota
 from cliplake.collection.search import publish_searches
 from cliplake.lake import upkeep
 from cliplake.lake.collected import GrownCatalog
@@ -30,7 +31,8 @@ from cliplake.sources.catalog import Source
 from cliplake.sources.platform import HttpPlatform
 from cliplake.storage import clear_scratch
 from cliplake.streaming.backlog import digest_after_backlog
-from cliplake.streaming.enrichment import CommentJob, MetadataJob, ThumbnailJob
+from cliplake.streaming.collector import Collector
+from cliplake.streaming.enrichment import CommentJob, MetadataJob, Responses, ThumbnailJob
 from cliplake.streaming.intake import ForwardingJob, LandingJob
 from cliplake.streaming.job import StreamJob
 
@@ -55,9 +57,13 @@ _OPTIONS: dict[str, dict] = {
     "--before": {"type": date.fromisoformat, "required": True, "help": "first day to keep whole"},
     "--receiver": {"help": "URL to which documents are POSTed"},
     "--receiver-key-env": {"help": "environment variable that holds the receiver's API key"},
-    "--platform": {"required": True, "help": "base URL of the platform's API"},
-    "--platform-key-env": {"required": True, "help": "environment variable with its API key"},
-    "--quota": {"type": int, "default": Quota.units, "help": "the platform's units per day"},
+    "--platform": {"help": "base URL of the platform's API, to use instead of recorded responses"},
+    "--platform-key-env": {"help": "environment variable that holds the platform's API key"},
+    "--quota": {
+        "type": int,
+        "default": Quota.units,
+        "help": "units that this job may spend per day",
+    },
     "--connections": {"type": int, "default": 8, "help": "parallel requests to the platform"},
     "--pause": {"type": float, "default": 0.0, "help": "seconds between a connection's searches"},
     "--brokers": {"required": True, "help": "Kafka bootstrap servers"},
@@ -66,6 +72,7 @@ _OPTIONS: dict[str, dict] = {
 }
 _JOB = ("--data", "--out", "--config")
 _LAKE_JOB = (*_JOB, "--collected")
+_PLATFORM = ("--platform", "--platform-key-env", "--quota", "--connections")
 _RECEIVER = ("--receiver", "--receiver-key-env")
 _DIGEST = ("--date", "--time-zone", "--full-day", "--as-of", "--top-n", *_RECEIVER)
 
@@ -90,21 +97,14 @@ class Commands:
         self.settings = Settings(**{**values, "weights": Weights(**values.get("weights", {}))})
         self.catalog = GrownCatalog(spark, args.data, sources, args.collected)
 
-    @_command(
-        *_JOB,
-        *("--platform", "--platform-key-env", "--quota", "--connections", "--pause"),
-        *("--keyword-id", "--sizes", "--publish", *_DIGEST),
-    )
+    @_command(*_JOB, *_PLATFORM, "--pause", "--keyword-id", "--sizes", "--publish", *_DIGEST)
     def collect(self) -> None:
         """Search the platform, enrich the hits within its quota, and publish the digest."""
-        args = self.args
-        key = os.environ[args.platform_key_env]
-        platform = HttpPlatform(args.platform, key, args.connections, args.pause)
-        quota = Quota(args.quota)
-        collector = Collector(self.spark, args.out, platform, quota, args.sizes, **self._output())
-        collector.run(self.catalog["search_keywords"], keyword_id=args.keyword_id)
+        out = self.args.out
+        collector = Collector(self.spark, out, self._fetcher(), self.args.sizes, **self._output())
+        collector.run(self.catalog["search_keywords"], self.args.keyword_id)
         tables = collector.digest_tables(self.catalog["ignored_topics"])
-        print(json.dumps(publish_digest(tables, args.out, **self._digest()).counts))
+        print(json.dumps(publish_digest(tables, out, **self._digest()).counts))
 
     @_command(*_JOB, "--keyword-id")
     def search(self) -> None:
@@ -117,22 +117,23 @@ class Commands:
         """Append the streamed hits that the videos table lacks."""
         self._stream(LandingJob(self.spark, self.args.out, self._optional("videos")))
 
-    @_command(*_JOB, "--every", "--publish")
+    @_command(*_JOB, *_PLATFORM, "--every", "--publish")
     def metadata(self) -> None:
         """Fan the streamed hits out to the six metadata tables."""
-        pages = self.catalog.recorded("detail_pages")
+        pages = self._pages("detail", "detail_pages")
         self._stream(MetadataJob(self.spark, self.args.out, pages, **self._output()))
 
-    @_command(*_JOB, "--every", "--publish")
+    @_command(*_JOB, *_PLATFORM, "--every", "--publish")
     def comments(self) -> None:
         """Expand the streamed hits into threads and comments."""
-        pages = self.catalog.recorded("comment_pages")
+        pages = self._pages("comments", "comment_pages")
         self._stream(CommentJob(self.spark, self.args.out, pages, **self._output()))
 
-    @_command(*_JOB, "--every", "--publish", "--sizes")
+    @_command(*_JOB, *_PLATFORM, "--every", "--publish", "--sizes")
     def thumbnails(self) -> None:
         """Store and index the images of the streamed hits."""
-        out, fetches = self.args.out, self.catalog.recorded("image_fetches")
+        out, recorded = self.args.out, self.catalog.recorded("image_fetches")
+        fetches = self._fetcher().images if self.args.platform else recorded
         store = ImageStore(
             self.spark, f"{out}/images", self._optional("stored_images"), self.settings
         )
@@ -201,6 +202,19 @@ class Commands:
         else:
             result.show(truncate=40)
 
+    def _fetcher(self) -> Fetcher:
+        args = self.args
+        if not (args.platform and args.platform_key_env):
+            raise SystemExit("Calling the platform needs --platform and --platform-key-env")
+        key = os.environ[args.platform_key_env]
+        platform = HttpPlatform(args.platform, key, args.connections, args.pause)
+        return Fetcher(self.spark, f"{args.out}/raw", platform, Quota(args.quota))
+
+    def _pages(self, endpoint: str, recorded: str) -> Responses:
+        if self.args.platform:
+            return partial(self._fetcher().pages, endpoint)
+        return self.catalog.recorded(recorded)
+
     def _optional(self, name: str) -> DataFrame | None:
         return self.catalog[name] if self.catalog.has(name) else None
 
@@ -229,7 +243,7 @@ class Commands:
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The command and its options."""
     parser = ArgumentParser(prog="cliplake", description="Collect, enrich and rank online videos.")
-    parser.set_defaults(data="", config=None, collected=())
+    parser.set_defaults(data="", config=None, collected=(), pause=0.0)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, method in vars(Commands).items():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cliplake.collection.responses import parse_pages, with_item_count
 from cliplake.functions import documents
+from cliplake.functions.evaluation import evaluated_once
 from cliplake.functions.identifiers import message_key, row_id
 from cliplake.functions.redaction import count_members, without_member
 from cliplake.functions.text import snake_name
@@ -174,7 +175,7 @@ def scrubbed_pages(pages: DataFrame) -> DataFrame:
     kept = F.col("clean").isNotNull()
     outcome = F.when(kept, "kept").when(F.col("body").isNull(), "no_body").otherwise("unreadable")
     return (
-        documents.evaluated_once(parsed, "clean", clean)
+        evaluated_once(parsed, "clean", clean)
         .withColumns(
             {
                 "outcome": outcome,

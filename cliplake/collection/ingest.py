@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cliplake.collection.responses import is_quota_error, with_item_count
 from cliplake.functions.identifiers import message_key
 from cliplake.functions.times import utc_date
-from cliplake.operators.combine import lookup
+from cliplake.operators.combine import lookup, narrowed
 from cliplake.operators.snapshots import newest, oldest
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sources.pages import PAGE_COLUMNS, PageSource
-from cliplake.storage import materialize
+from cliplake.storage import materialize, staged
 
 # Other failures, such as comments being turned off, would cost quota again in every run.
 RESUMED_ENDINGS = ("quota", "unanswered")
@@ -42,20 +42,20 @@ class PageLog:
         onward = unfinished.selectExpr(
             *requests.columns, "resume_token AS page_token", "CAST(pages + 1 AS int) AS step"
         )
-        fetched = materialize(source(onward), "pages")
-        self._table.append(self._before_repeats(fetched), new_tag())
+        with staged(source(onward), "pages") as fetched:
+            self._table.append(self._before_repeats(fetched), new_tag())
 
     def attempts(self) -> DataFrame:
         """Everything that was logged, including failures that a later attempt overcame."""
         return self._table.read()
 
-    def pages(self) -> DataFrame:
-        """The latest attempt at each step of each chain."""
+    def pages(self, requests: DataFrame | None = None) -> DataFrame:
+        """The latest attempt at each step of all chains, or at least of those in ``requests``."""
         if len(self._table.tags()) <= 1:
             return self.attempts()
         step, order = ["request_id", "step"], ["item_count", "fetched_at"]
         others = [name for name in PAGE_COLUMNS if name not in (*step, *order)]
-        return newest(self.attempts(), step, others, order)
+        return newest(self._attempts_at(requests), step, others, order)
 
     def progress(self, requests: DataFrame) -> DataFrame:
         """Add to each request its good ``pages``, their ``items``, and its ``ending``.
@@ -63,14 +63,14 @@ class PageLog:
         A chain is ``complete``, or broke at ``resume_token`` for the reason ``quota``, ``failed``,
         ``unanswered`` or ``loop``.
         """
-        attempts = self.attempts().withColumn("quota", is_quota_error(F.col("error")))
+        attempts = self._attempts_at(requests).withColumn("quota", is_quota_error(F.col("error")))
         last = F.struct("step", "item_count", "fetched_at", "quota", "page_token", "next_token")
         chains = attempts.groupBy("request_id").agg(
             F.count("item_count").alias("pages"),
             F.sum("item_count").alias("items"),
             F.max(last).alias("last"),
         )
-        asked = self._answered_tokens().selectExpr(
+        asked = _answered_tokens(attempts).selectExpr(
             "request_id", "page_token AS wanted", "true AS loop"
         )
         chains = chains.withColumn("wanted", F.expr("nullif(last.next_token, '')"))
@@ -88,20 +88,27 @@ class PageLog:
             "if(last.item_count IS NULL, last.page_token, wanted) AS resume_token",
         )
 
-    def _answered_tokens(self) -> DataFrame:
-        return self.attempts().where("item_count IS NOT NULL").select("request_id", "page_token")
+    def _attempts_at(self, requests: DataFrame | None) -> DataFrame:
+        if requests is None or len(self._table.tags()) <= 1:
+            return self.attempts()
+        return narrowed(self.attempts(), requests, "request_id")
 
     def _before_repeats(self, fetched: DataFrame) -> DataFrame:
         """Cut each continued chain where it runs into a token that an earlier run has read."""
+        earlier = self._attempts_at(fetched)
         repeats = (
-            fetched.join(self._answered_tokens(), ["request_id", "page_token"], "semi")
+            fetched.join(_answered_tokens(earlier), ["request_id", "page_token"], "semi")
             .groupBy("request_id")
             .agg(F.min("step").alias("repeats_at"))
         )
         fresh = lookup(fetched, repeats, "request_id", "left").where(
             "NOT (step >= repeats_at) <=> true"
         )
-        return fresh.join(self.attempts(), ["request_id", "step", "fetched_at"], "anti")
+        return fresh.join(earlier, ["request_id", "step", "fetched_at"], "anti")
+
+
+def _answered_tokens(attempts: DataFrame) -> DataFrame:
+    return attempts.where("item_count IS NOT NULL").select("request_id", "page_token")
 
 
 def with_daily_request(rows: DataFrame, time_column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cliplake.collection.responses import parse_pages
 from cliplake.functions import documents
 from cliplake.functions.counts import strict_count
+from cliplake.functions.evaluation import evaluated_once
 from cliplake.functions.identifiers import message_key
 from cliplake.functions.text import snake_case, snake_name, string_array
 from cliplake.functions.times import duration_seconds, format_stamp, is_duration, landing_day
@@ -223,7 +224,7 @@ def rejects(items: DataFrame, rules: Mapping[str, PartRule] = DEFAULT_RULES) ->
     whole = F.expr("array(named_struct('part_name', 'all', 'part', CAST(NULL AS variant)))")
     candidates = F.when(F.col("fault").isNull(), _named_parts(rules)).otherwise(whole)
     parts = items.select("*", F.inline(candidates))
-    judged = documents.evaluated_once(parts, "reason", F.coalesce("fault", _part_fault(rules)))
+    judged = evaluated_once(parts, "reason", F.coalesce("fault", _part_fault(rules)))
     raw = F.when(F.col("fault").isNull(), documents.to_text("part")).otherwise(F.col("response"))
     return judged.where("reason IS NOT NULL").withColumn("raw", raw).select(*REJECT_COLUMNS)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions import documents
+from cliplake.functions.evaluation import evaluated_once
 
 
 def parse_pages(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
@@ -16,7 +17,7 @@ def parse_pages(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
     parsed = documents.parse_object(pages, "body", "page", keep_spelling)
     item_count = F.when(F.col("error").isNull(), documents.size("page", "items"))
     return (
-        documents.evaluated_once(parsed, "item_count", item_count)
+        evaluated_once(parsed, "item_count", item_count)
         .withColumn("page", F.expr("if(item_count IS NULL, NULL, page)"))
         .withColumn("next_token", documents.text("page", "nextPageToken"))
     )

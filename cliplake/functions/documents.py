@@ -10,13 +10,14 @@ costs almost as much as parsing. All other functions here read in place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.functions.evaluation import evaluated_once, let
 from cliplake.functions.text import snake_case, snake_name
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
@@ -58,11 +59,6 @@ def parse_object(rows: DataFrame, source: str, name: str, keep_spelling: bool =
     return parsed.withColumn(name, F.when(_get(name, _END_KEY, "boolean"), F.col(name)))
 
 
-def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that Spark cannot copy its expression into later filters."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _get(document: Column | str, path: str, data_type: str) -> Column:
     return F.try_variant_get(document, f"$.{path}" if path else "$", data_type)
 
@@ -183,12 +179,7 @@ def snake_cased(entries: Column, key_order: Column | None = None) -> Column:
         return F.map_from_entries(F.transform(kept, lambda p: F.struct(p["name"], p["value"])))
 
     named = F.transform(F.map_entries(entries), lambda e: e.withField("name", snake_case(e["key"])))
-    return _let(named, as_map)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return let(named, as_map)
 
 
 def other_members(
@@ -214,5 +205,5 @@ def other_members(
     any_unusual = [
         F.exists(keys(document, path), lambda key: ~key.isin(spelled)) for path in paths
     ]
-    encoded = _let(kept, lambda rest: F.when(F.size(rest) > 0, to_text(rest)))
+    encoded = let(kept, lambda rest: F.when(F.size(rest) > 0, to_text(rest)))
     return F.when(reduce(or_, any_unusual), encoded)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cliplake.functions.documents import STRING_TOKEN
+from cliplake.functions.evaluation import let
 
 # How deeply the removed value itself may nest. The member may lie at any depth.
 _VALUE_DEPTH = 64
@@ -39,5 +40,4 @@ def without_member(json_text: Column, name: str) -> Column:
     # A control character cannot occur in valid JSON, so it safely marks where a member stood.
     closed = F.regexp_replace(cut, "\\{\u0000++,", "{")
     clean = F.replace(closed, F.lit("\u0000"))
-    safe = F.filter(F.array(clean), lambda result: ~result.rlike(rf"[,{{]\s*+{_key(name)}"))
-    return F.get(safe, 0)
+    return let(clean, lambda result: F.when(~result.rlike(rf"[,{{]\s*+{_key(name)}"), result))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cliplake.functions.evaluation import evaluated_once
 from cliplake.operators.combine import lookup
 from cliplake.session import shuffle_partitions
 from cliplake.storage import materialize
@@ -123,8 +124,10 @@ class Ordered:
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, with their ``place``. Each task passes on only ``n``."""
     _require_size(n)
-    best = rows.orderBy(*order).limit(n)
-    return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    # The window sees n rows. Naming their one group spares Spark's warning about whole tables.
+    best = evaluated_once(rows.orderBy(*order).limit(n), "_all", F.lit(True))
+    place = F.row_number().over(Window.partitionBy("_all").orderBy(*order))
+    return best.withColumn("place", place).drop("_all")
 
 
 def top_per_group(

@@ -25,6 +25,7 @@ class Settings:
         category_url: a bare name on the ignore list stands for this plus the name.
         store_root: an indexed image's path is this plus its object key.
         image_prefix: the start of every object key in the image store.
+        image_files: whether each new image is also written as a file at its indexed path.
         languages: the language codes that receivers of the digest understand.
         weights: the terms of the engagement score.
     """
@@ -35,6 +36,7 @@ class Settings:
     category_url: str = "https://wiki.example/wiki/"
     store_root: str = "s3://example-bucket/"
     image_prefix: str = "artifacts/thumbnails/"
+    image_files: bool = False
     languages: tuple[str, ...] = ("en", "fr", "es", "de", "el", "it", "pl", "ro")
     weights: Weights = Weights()
 

@@ -28,34 +28,38 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def _write_once(file_system: fs.FileSystem, path: str, content: bytes) -> bool:
+def _write_once(file_system: fs.FileSystem, path: str, image: dict) -> bool:
     """Write under a passing name first, so that a lost task leaves no half image behind."""
     if file_system.get_file_info(path).type != fs.FileType.NotFound:
         return False
     parent = posixpath.dirname(path)
     file_system.create_dir(parent)
     unfinished = f"{parent}/_{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
+    headers = {"Content-Type": image["content_type"]} if image["content_type"] else None
+    with file_system.open_output_stream(unfinished, compression=None, metadata=headers) as stream:
+        stream.write(image["content"])
     file_system.move(unfinished, path)
     return True
 
 
 def write_image_files(images: DataFrame, folder: str, settings: Settings = DEFAULTS) -> int:
-    """Store each distinct ``content`` as a file, leave existing files alone, and count the new."""
+    """Store each distinct ``content`` as a file, leave existing files alone, and count the new.
+
+    Object stores also keep the ``content_type``.
+    """
     uri = qualified(images.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(uri)
         for batch in batches:
             written = sum(
-                _write_once(file_system, f"{root}/{image['key']}", image["content"])
+                _write_once(file_system, f"{root}/{image['key']}", image)
                 for image in batch.to_pylist()
             )
             yield pa.record_batch({"written": [written]})
 
-    files = images.select(sha256("content").alias("digest"), "content").dropDuplicates(["digest"])
-    files = files.select(object_key("digest", settings).alias("key"), "content")
+    distinct = images.withColumn("digest", sha256("content")).dropDuplicates(["digest"])
+    files = distinct.select(object_key("digest", settings).alias("key"), "content", "content_type")
     counts = files.mapInArrow(write, "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0
 

@@ -9,6 +9,7 @@ from cliplake.functions.identifiers import checksum, object_key
 from cliplake.operators.combine import known_keys, stack
 from cliplake.operators.snapshots import oldest
 from cliplake.settings import DEFAULTS, Settings
+from cliplake.sinks.image_folder import write_image_files
 from cliplake.sinks.tables import AppendTable
 from cliplake.sources.schemas import TABLES
 
@@ -50,6 +51,7 @@ class ImageStore:
             order=["fetched_at", "image_url", "hit_id"],
         )
         new = candidates.join(known_keys(self.read(), keyed, "object_key"), "object_key", "anti")
-        self._added.append(
-            new.withColumns({"checksum": checksum("digest"), "stored_at": F.col("fetched_at")}), tag
-        )
+        described = {"checksum": checksum("digest"), "stored_at": F.col("fetched_at")}
+        stored = self._added.append(new.withColumns(described), tag)
+        if self._settings.image_files:
+            write_image_files(stored, self._settings.store_root, self._settings)

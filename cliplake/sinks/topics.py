@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.functions.documents import evaluated_once
+from cliplake.functions.evaluation import evaluated_once
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sources.schemas import ddl, strings
 

@@ -62,7 +62,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made. Frames that read from it become unusable."""
-    file_system, location = _resolve(spark, _run_folder(spark))
+    _remove_scratch(spark, _run_folder(spark))
+
+
+def _remove_scratch(spark: SparkSession, made_in_this_run: str) -> None:
+    file_system, location = _resolve(spark, made_in_this_run)
     file_system.delete(location, True)
 
 
@@ -91,6 +95,16 @@ def materialize_and_measure(
     return stored, observation.get
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the scratch table is removed when the block ends."""
+    path = scratch_folder(rows.sparkSession, label)
+    try:
+        yield write_table(rows, path)
+    finally:
+        _remove_scratch(rows.sparkSession, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes share. Spark recomputes any part that is lost.

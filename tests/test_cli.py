@@ -38,7 +38,6 @@ def test_list_describes_every_query(capsys):
     ("command", "written"),
     [
         ("search --keyword-id 0", "outbox/messages/*/topic=videos"),
-        ("comments", "video_comment_threads/*/ingest_date=*"),
         ("thumbnails --sizes mqdefault", "video_thumbnails/*/ingest_date=*"),
         ("backfill --first 2024-01-30 --top-n 3", "digests/run_date=2024-01-31"),
         ("compact --first 2024-01-30", "videos.parquet/ingest_date=2024-01-30"),
@@ -74,11 +73,24 @@ def test_documents_go_to_the_receiver_with_the_key(run, tmp_path, monkeypatch, c
     assert {(doc["keyword_id"], key) for doc, key in receiver.calls()[3:]} == {("1", API_KEY)}
 
 
-def test_collect_uses_the_platform_and_the_configured_settings(spark, run, tmp_path, monkeypatch):
+@pytest.fixture
+def platform(tmp_path, monkeypatch) -> list[str]:
     monkeypatch.setattr(cli, "HttpPlatform", partial(HttpPlatform, opener=Web(tmp_path / "calls")))
     monkeypatch.setenv("PLATFORM_KEY", API_KEY)
+    return ["--platform", "https://api.example", "--platform-key-env", "PLATFORM_KEY"]
+
+
+@pytest.mark.parametrize(
+    ("command", "fetched"), [("comments", "made up for the test"), ("thumbnails", "b'picture'")]
+)
+def test_a_streaming_job_can_call_the_platform(run, platform, tmp_path, command, fetched):
+    run(command, *platform)
+    table = "video_comments" if command == "comments" else "images"
+    assert fetched in stored_text(tmp_path / "out" / table)
+
+
+def test_collect_uses_the_platform_and_the_configured_settings(spark, run, platform, tmp_path):
     (tmp_path / "config.json").write_text('{"settings": {"owner": "newsroom"}}')
-    platform = ["--platform", "https://api.example", "--platform-key-env", "PLATFORM_KEY"]
     run("collect", *platform, "--keyword-id", "3", "--config", f"{tmp_path}/config.json")
     assert Outbox(spark, f"{tmp_path}/out/outbox").messages().where("topic = 'videos'").count() == 3
     assert "'data_owner': 'newsroom'" in stored_text(tmp_path / "out" / "comments")

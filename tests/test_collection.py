@@ -5,17 +5,23 @@ from __future__ import annotations
 import json
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from cliplake.collection.ingest import PageLog
-from cliplake.collection.live import Collector, Quota
+from cliplake.collection.fetching import Fetcher, Quota
 from cliplake.collection.search import publish_searches
 from cliplake.ranking.digest import digest
 from cliplake.ranking.window import PreviousDay
 from cliplake.sources.catalog import Catalog, Source, broker_messages
 from cliplake.sources.pages import LivePages, RecordedPages
 from cliplake.sources.platform import HttpPlatform
+from cliplake.streaming.collector import Collector
+from cliplake.streaming.enrichment import MetadataJob
 from tests.stand_ins import API_KEY, CallLog, Web
-from tests.support import NOON, frame, stored_text, tuples, write_tables
+from tests.support import NOON, frame, message, stored_text, tuples, write_tables
 
 KEYWORDS = [
     {"keyword_id": "1", "keyword": "rain", "region_code": "DE", "max_results": 5},
@@ -174,14 +180,32 @@ def test_only_web_addresses_are_downloaded(spark, tmp_path):
     ]
 
 
+def test_a_stream_that_runs_out_of_quota_loses_no_hit(spark, tmp_path):
+    events = [message(n, f"h{n}", video_id=video_id) for n, video_id in enumerate("abca")]
+    catalog = Catalog(spark, write_tables(tmp_path / "data", hit_events=events))
+    web = Web(tmp_path / "calls")
+
+    def run(now) -> MetadataJob:
+        platform = HttpPlatform("https://api.example/v3", API_KEY, 1, opener=web, clock=lambda: now)
+        fetcher = Fetcher(spark, f"{tmp_path}/raw", platform, Quota(units=2), platform.clock)
+        job = MetadataJob(spark, f"{tmp_path}/out", partial(fetcher.pages, "detail"))
+        return job.run(catalog.stream("hit_events"))
+
+    with pytest.raises(StreamingQueryException, match="renews at 2024-01-31 07:00"):
+        run(NOON)
+    assert run(NOON + timedelta(days=1)).table("video_statistics").count() == 4
+    assert sorted(query["id"] for _, query in web.calls()) == ["a", "b", "c"]
+
+
 def test_collection_keeps_to_the_quota_and_catches_up_the_next_day(spark, tmp_path):
     catalog = Catalog(spark, write_tables(tmp_path / "data", search_keywords=KEYWORDS))
     web = Web(tmp_path / "calls")
 
     def run(now, quota: Quota) -> Collector:
         platform = HttpPlatform("https://api.example/v3", API_KEY, 1, opener=web, clock=lambda: now)
-        collector = Collector(spark, f"{tmp_path}/out", platform, quota)
-        collector.run(catalog["search_keywords"], now)
+        fetcher = Fetcher(spark, f"{tmp_path}/out/raw", platform, quota, platform.clock)
+        collector = Collector(spark, f"{tmp_path}/out", fetcher)
+        collector.run(catalog["search_keywords"])
         return collector
 
     def calls() -> Counter:

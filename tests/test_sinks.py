@@ -107,7 +107,9 @@ def test_the_http_sender_posts_json_with_the_key():
 
 def test_image_files_round_trip_and_existing_ones_are_left_alone(spark, tmp_path):
     folder, contents = tmp_path / "my images", [b"\x00\xff", b"a" * 100_000]
-    images = frame(spark, "content binary", [(content,) for content in contents * 3])
+    images = frame(
+        spark, "content binary, content_type string", [(content,) for content in contents * 3]
+    )
     assert write_image_files(images, str(folder)) == 2
     files = sorted(path for path in folder.rglob("*") if path.is_file())
     assert {f.name: f.read_bytes() for f in files} == {

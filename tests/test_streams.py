@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cliplake.plans.registry import QUERIES
+from cliplake.settings import Settings
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import AppendTable
 from cliplake.sinks.topics import Outbox
@@ -170,10 +171,11 @@ def test_nothing_that_the_comment_job_writes_holds_a_channel_id(spark, awkward,
 
 
 def test_no_index_row_appears_before_its_image(spark, awkward, stops, tmp_path):
-    catalog, store = Catalog(spark, str(awkward)), ImageStore(spark, f"{tmp_path}/images")
-    job = ThumbnailJob(
-        spark, str(tmp_path), catalog.recorded("image_fetches"), store, ["mqdefault"]
-    )
+    catalog = Catalog(spark, str(awkward))
+    as_files = Settings(store_root=f"{tmp_path}/files/", image_files=True)
+    store = ImageStore(spark, f"{tmp_path}/images", settings=as_files)
+    fetches = catalog.recorded("image_fetches")
+    job = ThumbnailJob(spark, str(tmp_path), fetches, store, ["mqdefault"], settings=as_files)
     stops[f"{tmp_path}/images"] = 0
     with pytest.raises(Stopped):
         job.process(catalog["hit_events"].where("msg_no < 500"), "first")
@@ -183,6 +185,5 @@ def test_no_index_row_appears_before_its_image(spark, awkward, stops, tmp_path):
     job.process(catalog["hit_events"].where("msg_no < 500"), "first")
     job.process(catalog["hit_events"].where("msg_no >= 500"), "second")
     paths = {row.image_path for row in job.table("video_thumbnails").collect()}
-    assert sorted(paths) == sorted(
-        f"s3://example-bucket/{r.object_key}" for r in store.read().collect()
-    )
+    stored = [(as_files.store_root + row.object_key, row.content) for row in store.read().collect()]
+    assert sorted((path, Path(path).read_bytes()) for path in paths) == sorted(stored)
