@@ -17,6 +17,15 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     A failure is raised only after every action has ended, so nothing is still writing by then.
     """
+
+    def in_session(action: Callable[[], T]) -> T:
+        # A new thread has no active session. It would see default settings, under which its plans
+        # do not match the cached ones.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
     return [future.result() for future in running]

@@ -18,6 +18,11 @@ class DayRange:
     first: date | None = None
     last: date | None = None
 
+    @property
+    def is_one_day(self) -> bool:
+        """Whether the range holds exactly one day."""
+        return self.first is not None and self.first == self.last
+
     def covers(self, day: date) -> bool:
         """Whether the day is in the range."""
         return (self.first or date.min) <= day <= (self.last or date.max)

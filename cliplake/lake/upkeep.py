@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -31,7 +31,9 @@ def _landings(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _rewrite_each(tables: Mapping[str, DataFrame], rewrite) -> dict[str, DataFrame]:
+def _rewrite_each(
+    tables: Mapping[str, DataFrame], rewrite: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     written = together(spark, *[partial(rewrite, name, rows) for name, rows in tables.items()])
     return dict(zip(tables, written, strict=True))
@@ -46,11 +48,12 @@ def compact(tables: Mapping[str, DataFrame], folder: str, days: DayRange = ALL_D
 
     def rewrite(name: str, rows: DataFrame) -> DataFrame:
         distinct = rows.distinct().withColumn("ingest_date", landing_day())
-        table = DailyTable(
-            rows.sparkSession, f"{folder}/{name}.parquet", dict(distinct.dtypes), "ingest_date"
-        )
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        table.replace(distinct.hint("rebalance", "ingest_date"), days.covers)
+        if not days.is_one_day:
+            # Otherwise every task would write a small file for every day.
+            distinct = distinct.hint("rebalance", "ingest_date")
+        path = f"{folder}/{name}.parquet"
+        table = DailyTable(rows.sparkSession, path, dict(distinct.dtypes), "ingest_date")
+        table.replace(distinct, days.covers)
         return days.landed(table.read())
 
     before = _landings(given).groupBy(*_TABLE_DAY).agg(F.count("*").alias("rows_before"))

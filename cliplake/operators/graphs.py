@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.operators.combine import lookup, stack
-from cliplake.storage import materialize, materialize_and_measure
+from cliplake.session import shuffle_partitions
+from cliplake.storage import cached, materialize, materialize_and_measure
+
+PIECE_SIZE = 100_000
+
+_PIECE = ["node", "piece"]
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -54,37 +59,41 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return moved.distinct()
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, piece_size: int = PIECE_SIZE
+) -> DataFrame:
     """Weighted PageRank of ``source, target, weight`` as ``node, incoming, outgoing, rank``.
 
     Ranks start equal and always sum to 1: a node without outgoing edges shares its rank among all
     nodes. Each iteration is one job, which also sums the rank that flowed along edges. All other
     rank is spread evenly, so it enters the next iteration as a single number.
+
+    The edges are partitioned once and never shuffled again. A node with more than ``piece_size``
+    outgoing edges has them split into pieces, and its rank is sent to each piece.
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, i, o)")
-    nodes, found = materialize_and_measure(
-        ends.groupBy("node").agg(F.sum("i").alias("incoming"), F.sum("o").alias("outgoing")),
-        "nodes",
-        count=F.count("*"),
+    degrees = ends.groupBy("node").agg(
+        F.sum("i").alias("incoming"),
+        F.sum("o").alias("outgoing"),
+        F.expr(f"count_if(o > 0) div {piece_size} + 1 AS pieces"),
     )
+    nodes, found = materialize_and_measure(degrees, "nodes", count=F.count("*"))
     node_count = max(found["count"], 1)
-    shares = lookup(edges, nodes.selectExpr("node AS source", "outgoing"), "source")
-    shares = materialize(
-        shares.selectExpr("source AS node", "target", "weight / outgoing AS share"), "shares"
-    )
-
     even = 1 / node_count
-    inflows = nodes.selectExpr("node", "0D AS inflow").limit(0)
-    for _ in range(iterations):
-        rank = F.coalesce("inflow", F.lit(0.0)) + even
-        flows = (
-            lookup(shares, inflows, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.sum(rank * F.col("share")) * damping).alias("inflow"))
-        )
-        inflows, found = materialize_and_measure(flows, "ranks", flowed=F.sum("inflow"))
-        even = (1 - (found["flowed"] or 0.0)) / node_count
+    inflows = nodes.selectExpr("node", "pieces", "0D AS inflow").limit(0)
+    tasks = min(shuffle_partitions(edges.sparkSession), 2 + edges.count() // piece_size)
+    with cached(_shares(edges, nodes, tasks)) as shares:
+        for _ in range(iterations):
+            per_piece = inflows.selectExpr("node", "explode(sequence(1, pieces)) piece", "inflow")
+            flow = (F.coalesce("inflow", F.lit(0.0)) + even) * F.col("share") * damping
+            flows = (
+                shares.join(per_piece, _PIECE, "left")
+                .groupBy(F.col("target").alias("node"), "pieces")
+                .agg(F.sum(flow).alias("inflow"))
+            )
+            inflows, found = materialize_and_measure(flows, "ranks", flowed=F.sum("inflow"))
+            even = (1 - (found["flowed"] or 0.0)) / node_count
     return (
         stack([nodes, inflows])
         .groupBy("node")
@@ -94,3 +103,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             (F.coalesce(F.sum("inflow"), F.lit(0.0)) + even).alias("rank"),
         )
     )
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
+    """Each edge's ``share`` of its source ``node``, laid out for joining on node and piece."""
+    sources = nodes.selectExpr("node AS source", "outgoing", "pieces AS source_pieces")
+    targets = nodes.selectExpr("node AS target", "pieces")
+    shares = lookup(lookup(edges, sources, "source"), targets, "target").selectExpr(
+        "source AS node",
+        "pmod(xxhash64(target), source_pieces) + 1 AS piece",
+        "target",
+        "pieces",
+        "weight / outgoing AS share",
+    )
+    return shares.repartition(tasks, *_PIECE).sortWithinPartitions(*_PIECE)

@@ -18,7 +18,7 @@ from cliplake.settings import DEFAULTS, Weights
 from cliplake.sinks.delivery import DryRun, Sender
 from cliplake.sources.catalog import Catalog
 from cliplake.streaming.backlog import digest_after_backlog
-from cliplake.streaming.lake_views import LiveDigestJob, combined
+from cliplake.streaming.lake_views import LiveDigestJob
 
 
 def _tables(spark: SparkSession, data_dir: str) -> DigestTables:
@@ -111,7 +111,7 @@ def stream_daily_digest(spark: SparkSession, data_dir: str, out: str | None = No
     """Keep every landing day's digest current from three streams, and read the digests back."""
     catalog = Catalog(spark, data_dir)
     job = LiveDigestJob(spark, output_folder(spark, out, "digests"), catalog["ignored_topics"])
-    return job.run(combined(**{name: catalog.stream(name) for name in RANKED_TABLES})).table.read()
+    return job.run(job.changes(*map(catalog.stream, RANKED_TABLES))).table.read()
 
 
 def backlog_to_digest(

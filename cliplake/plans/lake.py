@@ -15,7 +15,7 @@ from cliplake.ranking.window import PreviousDay
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.catalog import Catalog
 from cliplake.sources.schemas import TABLES
-from cliplake.streaming.lake_views import CurrentCommentJob, EnrichmentWatchJob, combined
+from cliplake.streaming.lake_views import CurrentCommentJob, EnrichmentWatchJob
 
 _A_WEEK_BEFORE = datetime.combine(REPORT_DATE - timedelta(days=7), time(), UTC)
 
@@ -59,9 +59,9 @@ def stream_hit_statistics_join(
 ) -> DataFrame:
     """Pair streamed hits with statistics that landed within an hour, and keep those without."""
     catalog = Catalog(spark, data_dir)
-    streams = {name: catalog.stream(name) for name in ("videos", "video_statistics")}
     job = EnrichmentWatchJob(spark, output_folder(spark, out, "pairs"))
-    return job.run(combined(**streams)).table.read()
+    changes = job.changes(catalog.stream("videos"), catalog.stream("video_statistics"))
+    return job.run(changes).table.read()
 
 
 def lake_compaction(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cliplake.functions.text import language_code, topic_label
 from cliplake.functions.times import in_last_second, landing_day
 from cliplake.lake.days import ALL_DAYS, DayRange
+from cliplake.operators.combine import stack
 from cliplake.operators.sequences import top, top_per_group
-from cliplake.operators.snapshots import greatest_of, packed
+from cliplake.operators.snapshots import RECENCY, greatest_of, packed
 from cliplake.ranking.engagement import best_first, with_score
 from cliplake.ranking.relevance import judged_categories
 from cliplake.ranking.window import PreviousDay
@@ -80,12 +81,21 @@ def video_states(
 
     Of topic rows that landed together, one relevant row is enough.
     """
+    return greatest_of(keys, state_changes(tables, hit_fields, keys, settings))
+
+
+def state_changes(
+    tables: DigestTables, hit_fields: Sequence[str], keys: Sequence[str], settings: Settings
+) -> DataFrame:
+    """Every row of the three tables as the part of a state that it may supply."""
+    described = [name for name in hit_fields if name not in RECENCY]
     judged = judged_categories(tables.topics, tables.ignored, settings)
-    return greatest_of(
-        keys,
-        packed(tables.videos, keys, "hit", [name for name in hit_fields if name != "created_at"]),
-        packed(tables.statistics, keys, "counts", COUNT_FIELDS),
-        packed(judged, keys, "topics", ["relevant"], order=["_timestamp"]),
+    return stack(
+        [
+            packed(tables.videos, keys, "hit", described),
+            packed(tables.statistics, keys, "counts", COUNT_FIELDS),
+            packed(judged, keys, "topics", ["relevant"], order=["_timestamp"]),
+        ]
     )
 
 

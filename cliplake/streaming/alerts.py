@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +32,13 @@ class _EarliestPerKey(StreamJob):
         super().__init__(spark, folder)
         self.table = UpsertTable(spark, f"{folder}/alerts", self.columns, self._earliest)
 
-    @abstractmethod
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's rows that could raise an alert, with :attr:`columns`."""
-
     def _worth_telling(self, earliest: DataFrame) -> DataFrame:
         return earliest
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch."""
+        """Apply one batch of candidates."""
         keys, moment = list(self.keys), F.struct(*self.order)
-        with cached(self._earliest(self._candidates(batch))) as earliest:
+        with cached(self._earliest(batch)) as earliest:
             told = self.table.read_keys(earliest.select(keys)).select(*keys, moment.alias("told"))
             compared = self._worth_telling(earliest).join(told, keys, "left")
             self.table.upsert(compared.where(F.isnull("told") | (moment < F.col("told"))), tag)
@@ -69,8 +64,9 @@ class FirstSightingJob(_EarliestPerKey):
         super().__init__(spark, folder)
         self._known = known_videos
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        return decode(batch, ["keyword", "title"]).where("fault IS NULL")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Every usable message is a candidate."""
+        return decode(stream, ["keyword", "title"]).where("fault IS NULL").select(*self.columns)
 
     def _worth_telling(self, earliest: DataFrame) -> DataFrame:
         return earliest.join(known_keys(self._known, earliest, "video_id"), "video_id", "anti")
@@ -92,10 +88,12 @@ class MilestoneJob(_EarliestPerKey):
         super().__init__(spark, folder)
         self._milestones = list(milestones)
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        counted = batch.withColumn("views", plain_count(F.col("view_count")))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """A row of ``video_statistics`` is a candidate for every milestone that it reaches."""
+        counted = stream.withColumn("views", plain_count(F.col("view_count")))
         milestone = F.explode(F.lit(self._milestones).cast("array<bigint>"))
-        return counted.withColumn("milestone", milestone).where("views >= milestone")
+        reached = counted.withColumn("milestone", milestone).where("views >= milestone")
+        return reached.select(*self.columns)
 
 
 class KeywordWindowJob(StreamJob):
@@ -118,11 +116,11 @@ class KeywordWindowJob(StreamJob):
             spark, f"{folder}/windows", window | counts, lambda rows: greatest_of(self._KEYS, rows)
         )
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch of ``hit_events``."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The usable messages of ``hit_events`` with their hour."""
         created = F.col("created")
-        timed = (
-            decode(batch, ["keyword", "created_at"])
+        return (
+            decode(stream, ["keyword", "created_at"])
             .withColumn("created", stamp_seconds(F.col("created_at")))
             .where("fault IS NULL AND keyword IS NOT NULL AND created IS NOT NULL")
             .withColumns(
@@ -132,8 +130,12 @@ class KeywordWindowJob(StreamJob):
                     "day": utc_date(F.timestamp_seconds(created)),
                 }
             )
+            .select(*self._messages.columns)
         )
-        touched = self._messages.append(timed, tag).select(*self._KEYS).distinct()
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        """Store the messages and recount their hours."""
+        touched = self._messages.append(batch, tag).select(*self._KEYS).distinct()
         nearby = self._messages.read().where(F.col("day").isin(self._messages.days(tag)))
         counts = (
             lookup(nearby, touched, self._KEYS, "semi")
@@ -172,12 +174,14 @@ class BurstJob(StreamJob):
         self._postings = AppendTable(spark, f"{folder}/postings", posting)
         self.table = UpsertTable(spark, f"{folder}/bursts", burst, _latest_versions)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch of ``video_comments``."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The rows of ``video_comments`` that have a valid time of publication."""
         second = stamp_seconds(F.col("published_at")).alias("second")
-        new = self._postings.append(
-            batch.select("video_id", "comment_id", second).dropna().distinct(), tag
-        )
+        return stream.select("video_id", "comment_id", second).dropna()
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        """Store the postings and work out the bursts of their videos."""
+        new = self._postings.append(batch.distinct(), tag)
         version = len(self._postings.tags())
         postings = new
         if version > 1:

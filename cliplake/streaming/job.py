@@ -20,9 +20,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the job. Only columns dropped here are spared at the source."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch. It may also be called directly, with a table for a batch."""
+        """Apply one prepared batch. It may also be called directly, with a table for a batch."""
 
     def run(
         self, stream: DataFrame, every: str | None = None, checkpoint: str | None = None
@@ -35,7 +39,7 @@ class StreamJob(ABC):
             self.process(batch, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(on_batch).trigger(**trigger)
         query = writer.start(checkpointLocation=checkpoint or f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()

@@ -12,28 +12,13 @@ from cliplake.functions.times import HOUR_MS, landing_day
 from cliplake.lake.current import COMMENT_RECENCY
 from cliplake.operators.combine import lookup, stack
 from cliplake.operators.snapshots import greatest_of
-from cliplake.ranking.digest import (
-    DIGEST_SIZE,
-    RANKED_TABLES,
-    DigestTables,
-    rank_days,
-    video_states,
-)
+from cliplake.ranking.digest import DIGEST_SIZE, DigestTables, rank_days, state_changes
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.tables import AppendTable, DailyTable, UpsertTable
 from cliplake.sources.schemas import COUNT_FIELDS, ddl, snapshot_struct, strings
 from cliplake.streaming.job import StreamJob
 
 
-def combined(**streams: DataFrame) -> DataFrame:
-    """Several lake tables as one stream, with ``table_name``, so that they share a checkpoint."""
-    return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in streams.items())
-
-
-def _rows_of(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col("table_name") == name)
-
-
 class CurrentCommentJob(StreamJob):
     """Folds the repeated collections of each comment into its oldest and its newest row."""
 
@@ -52,14 +37,17 @@ class CurrentCommentJob(StreamJob):
         }
         self._table = UpsertTable(spark, f"{folder}/comments", columns, self._fold)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch of ``video_comments``."""
-        versions = batch.select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each row of ``video_comments`` as if it were the comment's only one."""
+        return stream.select(
             "comment_id",
             F.struct(*COMMENT_RECENCY, "text_display").alias("oldest"),
             F.struct(*COMMENT_RECENCY, *self._NEWEST).alias("newest"),
         )
-        self._table.upsert(self._fold(versions), tag)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        """Merge the batch into the table."""
+        self._table.upsert(self._fold(batch), tag)
 
     def comments(self) -> DataFrame:
         """Each comment as last collected, and whether its text was ``edited`` since the first."""
@@ -105,12 +93,18 @@ class EnrichmentWatchJob(StreamJob):
         self._counts = AppendTable(spark, f"{folder}/statistics", self._COUNTS, ["ingest_date"])
         self.table = UpsertTable(spark, f"{folder}/pairs", self._PAIR, self._settled)
 
+    def changes(self, videos: DataFrame, statistics: DataFrame) -> DataFrame:
+        """The two streams as the one to run on."""
+        rows = stack([videos.withColumn("is_hit", F.lit(True)), statistics])
+        dated = rows.withColumn("ingest_date", landing_day())
+        return dated.select("is_hit", *(self._HIT | self._COUNTS))
+
     def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch of :func:`combined` ``videos`` and ``video_statistics``."""
+        """Store the rows not seen before, and the pairs that they add."""
         new_hits, new_counts = together(
             self.spark,
-            lambda: self._add_unseen(self._hits, _rows_of(batch, "videos"), tag),
-            lambda: self._add_unseen(self._counts, _rows_of(batch, "video_statistics"), tag),
+            lambda: self._add_unseen(self._hits, batch.where("is_hit"), tag),
+            lambda: self._add_unseen(self._counts, batch.where("is_hit IS NULL"), tag),
         )
         days = {*self._hits.days(tag), *self._counts.days(tag)}
         nearby = F.col("ingest_date").isin({day + timedelta(n) for day in days for n in (-1, 0, 1)})
@@ -123,7 +117,7 @@ class EnrichmentWatchJob(StreamJob):
 
     @staticmethod
     def _add_unseen(table: AppendTable, rows: DataFrame, tag: str) -> DataFrame:
-        rows = rows.withColumn("ingest_date", landing_day()).select(*table.columns).distinct()
+        rows = rows.select(*table.columns).distinct()
         if table.tags():
             days = [day for (day,) in rows.select("ingest_date").distinct().collect()]
             seen = table.read().where(F.col("ingest_date").isin(days))
@@ -195,11 +189,15 @@ class LiveDigestJob(StreamJob):
         ranked = {"place": "int", "id": "string", "score": "bigint"}
         self.table = DailyTable(spark, f"{folder}/digests", keys | ranked, "ingest_date")
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        """Apply one batch of the three :func:`combined` tables that a digest is made from."""
-        tables = DigestTables(*[_rows_of(batch, name) for name in RANKED_TABLES], self._ignored)
+    def changes(self, videos: DataFrame, statistics: DataFrame, topics: DataFrame) -> DataFrame:
+        """The three streams as the one to run on: changes to a video's state on a day."""
+        tables = DigestTables(videos, statistics, topics, self._ignored)
         dated = tables.each(lambda rows: rows.withColumn("ingest_date", landing_day()))
-        self._states.upsert(video_states(dated, (), self._KEYS, self._settings), tag)
+        return state_changes(dated, (), self._KEYS, self._settings)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        """Merge the changes into the states, and rank their days."""
+        self._states.upsert(greatest_of(self._KEYS, batch), tag)
         days = self._states.days(tag)
         states = self._states.read().where(F.col("ingest_date").isin(days))
         digests = rank_days(states, "ingest_date", self._top_n, self._settings)

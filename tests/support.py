@@ -8,6 +8,7 @@ import io
 import json
 import math
 import os
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -35,6 +36,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
 }
+_STDOUT_LOCK = threading.Lock()
 _JSON_COLUMNS = ("payload", "message_value", "nested_json")
 
 
@@ -142,7 +144,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
 
 def physical_plan(rows: DataFrame) -> str:
     """The frame's plan in Spark's formatted layout."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 

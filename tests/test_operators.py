@@ -157,7 +157,7 @@ def test_page_rank_with_a_hub_sources_and_dead_ends(scattered, iterations):
     edges = frame(
         scattered, "source int, target int, weight bigint", [(*e, w) for e, w in weights.items()]
     )
-    ranks = {row.node: row["rank"] for row in page_rank(edges, iterations).collect()}
+    ranks = {row.node: row["rank"] for row in page_rank(edges, iterations, piece_size=2).collect()}
     assert ranks == pytest.approx(brute_force.page_rank(weights, iterations), rel=1e-10)
 
 

@@ -8,6 +8,7 @@ from datetime import date
 from cliplake.plans import images, metadata, videos
 from cliplake.ranking.digest import DigestTables, digest
 from cliplake.ranking.window import PreviousDay
+from cliplake.sinks.tables import AppendTable
 from cliplake.sources.catalog import Catalog
 from tests.support import DATA, physical_plan
 
@@ -33,6 +34,19 @@ def test_each_json_text_is_parsed_once_and_in_the_jvm(spark):
     assert "Python" not in plan
 
 
+def test_all_tables_of_a_batch_are_written_from_one_cached_parse(spark, monkeypatch):
+    plans, append = {}, AppendTable.append
+
+    def note_plan(table: AppendTable, rows, tag: str):
+        plans[table.path.rpartition("/")[2]] = physical_plan(rows)
+        return append(table, rows, tag)
+
+    monkeypatch.setattr(AppendTable, "append", note_plan)
+    metadata.stream_metadata(spark, TABLES)
+    assert len(plans) == 9
+    assert [name for name, plan in plans.items() if "InMemoryTableScan" not in plan] == []
+
+
 def test_image_bytes_are_not_shuffled_for_reports(spark):
     for query in (images.reused_thumbnails, images.image_store_audit, images.thumbnail_candidates):
         shuffles = operators(physical_plan(query(spark, TABLES)), "Exchange")
