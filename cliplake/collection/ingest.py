@@ -101,9 +101,8 @@ class PageLog:
             .groupBy("request_id")
             .agg(F.min("step").alias("repeats_at"))
         )
-        fresh = lookup(fetched, repeats, "request_id", "left").where(
-            "NOT (step >= repeats_at) <=> true"
-        )
+        marked = lookup(fetched, repeats, "request_id", "left")
+        fresh = marked.where("repeats_at IS NULL OR step < repeats_at")
         return fresh.join(earlier, ["request_id", "step", "fetched_at"], "anti")
 
 

@@ -16,7 +16,7 @@ from cliplake.operators.snapshots import RECENCY, newest, packed
 from cliplake.ranking.window import PreviousDay
 from cliplake.sinks.tables import UpsertTable
 from cliplake.sources.schemas import snapshot_struct, strings
-from cliplake.storage import scratch_folder, write_table
+from cliplake.storage import staged
 
 COMMENT_RECENCY = ("_timestamp", "id")
 
@@ -89,8 +89,11 @@ class CurrentVideos:
         A batch is known by its day and number of rows, so a day that has grown is applied again.
         Batches may come in any order. The sources are reduced once for all open days.
         """
-        sources = {"hit": (videos, self._HIT), "counts": (statistics, self._COUNTS)}
-        sources["topics"] = (topics, self._TOPICS)
+        sources = {
+            "hit": (videos, self._HIT),
+            "counts": (statistics, self._COUNTS),
+            "topics": (topics, self._TOPICS),
+        }
         placed = ["video_id", "ingest_date", "first_timestamp"]
         landing = {"ingest_date": landing_day(), "first_timestamp": F.col("_timestamp")}
         rows = stack(
@@ -98,16 +101,15 @@ class CurrentVideos:
             for name, (table, fields) in sources.items()
         )
         finished = set(self._table.tags())
+        # One row per day.
         sizes = sorted(rows.groupBy("ingest_date").count().collect())
         batches = {day: tag for day, size in sizes if (tag := f"{day}-{size}") not in finished}
         if not batches:
             return
-        changes = _fold(
-            rows.where(F.col("ingest_date").isin(*batches)), ["ingest_date", "video_id"]
-        )
-        staged = write_table(changes, scratch_folder(self._spark, "days"), "ingest_date")
-        for day, tag in batches.items():
-            self._table.upsert(staged.where(F.col("ingest_date") == day), tag)
+        unapplied = rows.where(F.col("ingest_date").isin(*batches))
+        with staged(_fold(unapplied, ["ingest_date", "video_id"]), "days", "ingest_date") as by_day:
+            for day, tag in batches.items():
+                self._table.upsert(by_day.where(F.col("ingest_date") == day), tag)
 
     def read(self) -> DataFrame:
         """One flat row per video. A source that lacks the video leaves its columns null."""

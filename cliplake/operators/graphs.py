@@ -19,7 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     A component is named after its least node. Nodes linked only to themselves are left out. The
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), contract even long paths in few passes, and never list a node's neighbours.
+    Beyond" (2014), shrink even long paths in few passes, and never list a node's neighbours.
     """
     pairs = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     pairs = materialize(pairs.distinct(), "edges")

@@ -34,7 +34,10 @@ def daily_digest(
     sender: Sender | None = None,
     api_key: str | None = None,
 ) -> DataFrame:
-    """Publish and deliver the most engaging relevant videos of the day before ``run_date``."""
+    """Publish and deliver the most engaging relevant videos of the day before ``run_date``.
+
+    Without a ``sender`` the delivery is a dry run, which leaves receipts like a real one.
+    """
     run = publish_digest(
         _tables(spark, data_dir),
         output_folder(spark, out, "digest"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.sources.schemas import ddl
-from cliplake.storage import exists, partition_values
+from cliplake.storage import exists, partition_values, size_in_bytes
 
 
 def new_tag() -> str:
@@ -76,6 +76,11 @@ class AppendTable:
         folder = f"{self.path}/{self._folders()[tag]}"
         return _days_in(self.spark, folder, self.partition_by[0])
 
+    def size(self, tags: Sequence[str]) -> int:
+        """The bytes stored under the given tags."""
+        folders = self._folders()
+        return sum(size_in_bytes(self.spark, f"{self.path}/{folders[tag]}") for tag in tags)
+
     def _folders(self) -> dict[str, str]:
         """The folder of each finished append by tag. A marker is looked for until it is found."""
         folders = {}
@@ -98,8 +103,9 @@ class UpsertTable:
     """A table of current rows, kept as a snapshot and the changes since.
 
     ``merge`` folds any versions of rows into the current ones, and must accept its own output. An
-    upsert writes only its own rows, so it costs the same however large the table is. After
-    ``snapshot_every`` of them a new snapshot is written, which bounds the work of readers.
+    upsert writes only its own rows, so it costs the same however large the table is. Every
+    ``check_every`` upserts, a new snapshot is written if the changes have outgrown the last one.
+    That bounds both the work of readers and the cost of rewriting.
     """
 
     def __init__(
@@ -109,11 +115,11 @@ class UpsertTable:
         columns: dict[str, str],
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-        snapshot_every: int = 24,
+        check_every: int = 24,
     ) -> None:
         self._log = AppendTable(spark, path, columns, partition_by)
         self._merge = merge
-        self._snapshot_every = snapshot_every
+        self._check_every = check_every
 
     def tags(self) -> list[str]:
         """The tags of the finished upserts, oldest first."""
@@ -126,9 +132,10 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Apply ``rows``, which hold one version per key, unless ``tag`` was applied before."""
         self._log.append(rows, tag)
-        live = self._live()
-        if len(live) > self._snapshot_every:
-            self._log.append(self.read(), f"{live[-1]}.snapshot")
+        base, *changes = self._live()
+        due = changes and len(changes) % self._check_every == 0
+        if due and self._log.size(changes) >= self._log.size([base]):
+            self._log.append(self.read(), f"{changes[-1]}.snapshot")
 
     def read(self) -> DataFrame:
         """The current rows."""

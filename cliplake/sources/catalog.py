@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cliplake.operators.combine import narrowed
 from cliplake.sources.builtin import ignore_list
 from cliplake.sources.schemas import LAKE_TABLES, TABLES, ddl
-from cliplake.storage import exists
+from cliplake.storage import exists, is_file
 
 _FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -63,9 +63,10 @@ class Catalog:
         source = self._source(name)
         reader, location = self.spark.readStream, source.location
         if source.format in _FILE_FORMATS:
-            # As a pattern, the path may be one file as well as a folder.
-            parent, slash, last = location.rstrip("/").rpartition("/")
-            location = f"{parent}{slash}{{{last}}}"
+            if is_file(self.spark, location):
+                # A stream takes a single file only in the form of a pattern.
+                parent, slash, last = location.rpartition("/")
+                location = f"{parent}{slash}{{{last}}}"
             if "maxFilesPerTrigger" not in source.options:
                 reader = reader.options(**_BATCH_SIZE)
         return _declared(_load(reader, name, source, location), name)

@@ -34,6 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``path``, in order."""
     file_system, pattern = _resolve(spark, f"{path}/{column}=*")
@@ -96,11 +108,11 @@ def materialize_and_measure(
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the scratch table is removed when the block ends."""
     path = scratch_folder(rows.sparkSession, label)
     try:
-        yield write_table(rows, path)
+        yield write_table(rows, path, *partition_by)
     finally:
         _remove_scratch(rows.sparkSession, path)
 

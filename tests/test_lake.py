@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from cliplake.lake.collected import GrownCatalog
 from cliplake.plans import images, lake
 from cliplake.plans.digest_sql import DAILY_DIGEST
 from cliplake.plans.images_sql import IMAGE_STORE_MERGE
@@ -14,7 +15,8 @@ from cliplake.plans.lake_sql import LAKE_TOPIC_REPLAY, SNAPSHOT_RETENTION
 from cliplake.ranking.digest import DIGEST_FIELDS, DigestTables, digest
 from cliplake.ranking.window import PreviousDay
 from cliplake.sources.catalog import Catalog, Source
-from tests.support import assert_matches_sql, physical_plan, tuples
+from cliplake.streaming.intake import LandingJob
+from tests.support import assert_matches_sql, physical_plan, statement_of, tuples
 
 
 def test_a_compacted_lake_has_the_same_rows_and_is_read_by_day(spark, awkward, tmp_path):
@@ -34,6 +36,16 @@ def test_a_compacted_lake_has_the_same_rows_and_is_read_by_day(spark, awkward, t
     ranking = digest(DigestTables.of(compacted), PreviousDay(date(2024, 1, 31)))
     assert physical_plan(ranking).count("PartitionFilters: [isnotnull(ingest_date") == 3
     assert_matches_sql(ranking.select(*DIGEST_FIELDS), DAILY_DIGEST, awkward)
+    streamed = lake.stream_hit_statistics_join(spark, str(tmp_path))
+    assert_matches_sql(streamed, statement_of("stream_hit_statistics_join"), awkward)
+
+
+def test_a_lake_can_consist_of_job_output_alone(spark, awkward, tmp_path):
+    job = LandingJob(spark, str(tmp_path))
+    job.process(Catalog(spark, str(awkward))["hit_events"], "only")
+    grown = GrownCatalog(spark, f"{tmp_path}/no-history", job_folders=[str(tmp_path)])
+    assert tuples(grown["videos"]) == tuples(job.landed().drop("extra")) != []
+    assert grown["video_statistics"].isEmpty()
 
 
 def test_thinning_out_twice_removes_nothing_more_and_never_overwrites(spark, awkward, tmp_path):

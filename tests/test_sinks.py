@@ -38,7 +38,7 @@ def test_an_append_happens_once_per_tag_and_unfinished_ones_stay_hidden(spark, t
 def test_upserts_are_folded_into_snapshots(spark, tmp_path):
     columns = {"key": "string", "value": "int"}
     table = UpsertTable(
-        spark, str(tmp_path), columns, lambda r: greatest_of(["key"], r), snapshot_every=2
+        spark, str(tmp_path), columns, lambda r: greatest_of(["key"], r), check_every=2
     )
     for n, row in enumerate([("a", 5), ("b", 1), ("a", 2), ("b", 3)]):
         table.upsert(frame(spark, "key string, value int", [row]), f"batch{n}")
@@ -50,6 +50,16 @@ def test_upserts_are_folded_into_snapshots(spark, tmp_path):
     }
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(
+        spark, str(tmp_path), {"id": "bigint"}, lambda r: r.distinct(), check_every=1
+    )
+    table.upsert(spark.range(50_000), "large")
+    table.upsert(spark.range(1), "small")
+    assert table.read().count() == 50_000
+    assert not list(tmp_path.glob("*.snapshot*"))
+
+
 @pytest.mark.parametrize("new_days", [[2], []])
 def test_replacing_days_empties_those_without_rows_and_spares_the_rest(spark, tmp_path, new_days):
     def rows(days: list[int], value: str) -> list[tuple]:
