@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cliplake.lake.days import DayRange
 from cliplake.operators.combine import stack
 from cliplake.plans.context import REPORT_DATE, output_folder
-from cliplake.ranking import digest, engagement, relevance
+from cliplake.ranking import diagnostics, digest, engagement, relevance
 from cliplake.ranking.digest import DIGEST_FIELDS, DIGEST_SIZE, RANKED_TABLES, DigestTables
 from cliplake.ranking.publishing import backfill_digests, publish_digest
 from cliplake.ranking.window import PreviousDay
@@ -91,6 +91,18 @@ def digest_funnel(
     return digest.funnel(_tables(spark, data_dir), PreviousDay(run_date), top_n)
 
 
+def digest_exclusions(
+    spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, top_n: int = DIGEST_SIZE
+) -> DataFrame:
+    """Why each of the previous day's other videos is not in the digest."""
+    return diagnostics.exclusions(_tables(spark, data_dir), PreviousDay(run_date), top_n)
+
+
+def digest_streaks(spark: SparkSession, data_dir: str, top_n: int = DIGEST_SIZE) -> DataFrame:
+    """How long each video of each past digest had been in it, to see how much is really new."""
+    return diagnostics.streaks(digest.past_digests(_tables(spark, data_dir), top_n=top_n))
+
+
 def digest_by_topic_language(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, top_n: int = 10
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from cliplake.plans.shared_sql import (
     LANGUAGE,
     lenient,
     newest,
+    of_each,
 )
 
 _NUMBERS = f"""{lenient("view_count")} AS views, {lenient("like_count")} AS likes,
@@ -146,3 +147,34 @@ SELECT video_id, views AS view_count, likes AS like_count, comments AS comment_c
     _timestamp
 FROM (SELECT video_id, _timestamp, {_NUMBERS} FROM {newest("video_statistics")})
 """
+
+DIGEST_EXCLUSIONS = f"""
+WITH categorized AS {_last_landing_in_window("video_topic_details")},
+scores AS (
+    SELECT video_id, {_NUMBERS} FROM {newest("video_statistics")}
+    WHERE {LANDING_DAY} >= '2024-01-30')
+SELECT video_id,
+    CASE WHEN video_id IN (SELECT video_id FROM {of_each(_TABLES, "video_id, _timestamp")}
+                           WHERE epoch_ms(_timestamp) > '2024-01-30 23:59:59') THEN 'seen_again'
+         WHEN video_id NOT IN (SELECT video_id FROM categorized
+                               WHERE list_count(topic_categories) > 0) THEN 'no_categories'
+         WHEN video_id NOT IN (SELECT video_id FROM categorized WHERE {IS_RELEVANT}) THEN 'ignored'
+         WHEN score IS NULL THEN 'no_statistics'
+         ELSE 'outranked' END AS reason,
+    score
+FROM (SELECT video_id FROM videos WHERE {IN_WINDOW} EXCEPT SELECT video_id FROM ({DAILY_DIGEST}))
+LEFT JOIN scores USING (video_id)
+"""
+
+DIGEST_STREAKS = f"""
+WITH RECURSIVE entries AS (
+    SELECT d.run_date, d.video_id, d.place, p.place AS previous_place
+    FROM ({DIGEST_BACKFILL}) d
+    LEFT JOIN ({DIGEST_BACKFILL}) p ON p.video_id = d.video_id AND p.run_date = d.run_date - 1),
+counted AS (
+    SELECT *, 1 AS days_in_a_row FROM entries WHERE previous_place IS NULL
+    UNION ALL
+    SELECT e.*, days_in_a_row + 1
+    FROM counted c JOIN entries e ON e.video_id = c.video_id AND e.run_date = c.run_date + 1)
+SELECT * FROM counted
+"""

@@ -119,11 +119,10 @@ def stage_counts(window: PreviousDay) -> list[Column]:
     return [F.count_if(test).alias(name) for name, test in stages(window).items()]
 
 
-def _labels(settings: Settings) -> dict[str, Column]:
-    return {
-        "topic": topic_label("topic"),
-        "relevance_language": language_code("relevance_language", settings.languages),
-    }
+def labelled(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Topic and language in the form that receivers expect."""
+    language = language_code("relevance_language", settings.languages)
+    return rows.withColumns({"topic": topic_label("topic"), "relevance_language": language})
 
 
 def rank(
@@ -131,8 +130,7 @@ def rank(
 ) -> DataFrame:
     """The best videos of the window with their hit's fields, counts, ``score`` and ``place``."""
     scored = with_score(states.where(stages(window)["joined"]), settings.weights)
-    best = top(scored.select("video_id", "hit.*", *_COUNTS, "score"), best_first(), top_n)
-    return best.withColumns(_labels(settings))
+    return top(scored.select("video_id", "hit.*", *_COUNTS, "score"), best_first(), top_n)
 
 
 def digest(
@@ -142,7 +140,8 @@ def digest(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The digest of one day as a lazy frame; nothing is published."""
-    return rank(video_states(tables.each(window.prune), settings=settings), window, top_n, settings)
+    states = video_states(tables.each(window.prune), settings=settings)
+    return labelled(rank(states, window, top_n, settings), settings)
 
 
 def funnel(
@@ -164,8 +163,8 @@ def digest_per_audience(
     audience = ["topic", "relevance_language"]
     states = video_states(tables.each(window.prune), audience, settings=settings)
     scored = with_score(states.where(stages(window)["joined"]), settings.weights)
-    labelled = scored.select("video_id", "hit.*", "score").withColumns(_labels(settings))
-    best = top_per_group(labelled, audience, best_first(), top_n)
+    candidates = labelled(scored.select("video_id", "hit.*", "score"), settings)
+    best = top_per_group(candidates, audience, best_first(), top_n)
     return best.select("video_id", *audience, "place", "score")
 
 

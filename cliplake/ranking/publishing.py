@@ -78,7 +78,8 @@ def publish_digest(
     fields = [*digest.HIT_DESCRIPTION, *also_keep]
     states = digest.video_states(tables.each(window.prune), fields, settings=settings)
     counted = states.observe(passing, *digest.stage_counts(window))
-    ranking = materialize(digest.rank(counted, window, top_n, settings), "ranking")
+    best = digest.rank(counted, window, top_n, settings)
+    ranking = materialize(digest.labelled(best, settings), "ranking")
     counts = {**passing.get, "sent": min(passing.get["joined"], top_n)}
     key = message_key("search_id", "id")
 
