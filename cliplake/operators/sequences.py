@@ -170,27 +170,3 @@ def values_at_places(
         ],
         *[F.sum(name).alias(name) for name in totals],
     )
-
-
-def sessions(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Per key, the runs of events whose ``second`` is at most ``max_gap`` after the one before.
-
-    Returns ``first``, ``last`` and the number of ``events`` of each run. Events within one slot of
-    ``max_gap`` seconds always share a run, so they are totalled first. The window then sees at most
-    one row per slot of the calendar, however many events a key has.
-    """
-    slots = events.groupBy(*keys, F.floor(F.col("second") / (max_gap + 1))).agg(
-        F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("events")
-    )
-    in_time = Window.partitionBy(*keys).orderBy("first")
-    after_gap = F.col("first") - F.lag("last").over(in_time) > max_gap
-    return (
-        slots.withColumn("run", F.count_if(after_gap).over(in_time))
-        .groupBy(*keys, "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("events").alias("events"),
-        )
-        .drop("run")
-    )

@@ -90,7 +90,10 @@ def _load(
 def _declared(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns, and ``ingest_date`` if the table has it, so that days can be pruned."""
     columns = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in TABLES[name].items()]
-    return rows.selectExpr(*columns, *({"ingest_date"} & set(rows.columns)))
+    if name in LAKE_TABLES and "ingest_date" in rows.columns:
+        # A day that was emptied by a rewrite holds one blank row.
+        return rows.where("_timestamp IS NOT NULL").selectExpr(*columns, "ingest_date")
+    return rows.selectExpr(*columns)
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

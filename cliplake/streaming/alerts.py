@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cliplake.collection.hits import decode
 from cliplake.functions.counts import plain_count
 from cliplake.functions.times import HOUR_SECONDS, stamp_seconds, utc_date
-from cliplake.operators.combine import known_keys, lookup
-from cliplake.operators.sequences import sessions
+from cliplake.operators.combine import known_keys, lookup, narrowed
+from cliplake.operators.sessions import sessions, slot_totals
 from cliplake.operators.snapshots import RECENCY, greatest_of, oldest
 from cliplake.sinks.tables import AppendTable, UpsertTable
 from cliplake.sources.schemas import strings
@@ -155,7 +155,7 @@ class BurstJob(StreamJob):
     """Keeps each video's bursts: runs of comments published at most ``max_gap_seconds`` apart.
 
     A comment that arrives years late can extend or join bursts, so a batch works out the bursts of
-    the videos it touches anew. Their latest ``version`` replaces all earlier ones.
+    the videos it touches anew, from stored totals. Their latest ``version`` replaces all others.
     """
 
     def __init__(
@@ -165,6 +165,7 @@ class BurstJob(StreamJob):
         self._max_gap = max_gap_seconds
         self._min_postings = min_postings
         posting = {**strings("video_id", "comment_id"), "second": "bigint"}
+        slot = {"video_id": "string", **dict.fromkeys(("first", "last", "events"), "bigint")}
         burst = {
             "video_id": "string",
             **dict.fromkeys(("burst_start", "burst_end"), "timestamp"),
@@ -172,6 +173,7 @@ class BurstJob(StreamJob):
             "version": "int",
         }
         self._postings = AppendTable(spark, f"{folder}/postings", posting)
+        self._slots = AppendTable(spark, f"{folder}/slots", slot)
         self.table = UpsertTable(spark, f"{folder}/bursts", burst, _latest_versions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -180,14 +182,17 @@ class BurstJob(StreamJob):
         return stream.select("video_id", "comment_id", second).dropna()
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        """Store the postings and work out the bursts of their videos."""
-        new = self._postings.append(batch.distinct(), tag)
-        version = len(self._postings.tags())
-        postings = new
+        """Total the postings not seen before, and work out the bursts of their videos."""
+        unseen, video = batch.distinct(), ["video_id"]
+        if self._postings.tags():
+            seen = narrowed(self._postings.read(), batch, "comment_id")
+            unseen = unseen.join(seen, seen.columns, "anti")
+        new = self._postings.append(unseen, tag)
+        slots = self._slots.append(slot_totals(new, video, self._max_gap), tag)
+        version = len(self._slots.tags())
         if version > 1:
-            touched = new.select("video_id").distinct()
-            postings = lookup(self._postings.read(), touched, "video_id", "semi").distinct()
-        runs = sessions(postings, ["video_id"], self._max_gap).selectExpr(
+            slots = lookup(self._slots.read(), slots.select(video).distinct(), video, "semi")
+        runs = sessions(slots, video, self._max_gap).selectExpr(
             "video_id",
             "timestamp_seconds(first) AS burst_start",
             "timestamp_seconds(last) AS burst_end",

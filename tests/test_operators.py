@@ -14,7 +14,8 @@ from cliplake.operators.combine import known_keys, lookup, narrowed
 from cliplake.operators.cover import greedy_cover
 from cliplake.operators.graphs import components, page_rank
 from cliplake.operators.meetings import repeated_meetings
-from cliplake.operators.sequences import Ordered, sessions, top, top_per_group, values_at_places
+from cliplake.operators.sequences import Ordered, top, top_per_group, values_at_places
+from cliplake.operators.sessions import sessions, slot_totals
 from tests import brute_force
 from tests.support import configured, frame, physical_plan
 
@@ -105,7 +106,8 @@ def test_sessions_break_only_after_more_than_the_gap(spark):
     seconds = [-10, 0, 0, 10, 21, 31, 32, 100]
     events = frame(spark, "key string, second bigint", [("k", second) for second in seconds])
     runs = {("k", -10, 10, 4), ("k", 21, 32, 3), ("k", 100, 100, 1)}
-    assert rows_of(sessions(events, ["key"], 10)) == runs
+    even, odd = (slot_totals(events.where(f"abs(second) % 2 = {n}"), ["key"], 10) for n in (0, 1))
+    assert rows_of(sessions(even.union(odd), ["key"], 10)) == runs
 
 
 @pytest.mark.parametrize("short_chain", [0, 6, 128])
