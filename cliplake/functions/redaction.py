@@ -36,8 +36,6 @@ def without_member(json_text: Column, name: str) -> Column:
     Quotes inside strings are escaped, so text that merely mentions the name never matches. The
     result is null, never half clean, if a value is nested too deeply to be cut out.
     """
-    cut = F.regexp_replace(json_text, rf"(?:,|(\{{))\s*+(?:{_member(name)})", "$1\u0000")
-    # A control character cannot occur in valid JSON, so it safely marks where a member stood.
-    closed = F.regexp_replace(cut, "\\{\u0000++,", "{")
-    clean = F.replace(closed, F.lit("\u0000"))
+    only_first_left = F.regexp_replace(json_text, rf",\s*+{_member(name)}", "")
+    clean = F.regexp_replace(only_first_left, rf"\{{\s*+{_member(name)},?", "{")
     return let(clean, lambda result: F.when(~result.rlike(rf"[,{{]\s*+{_key(name)}"), result))

@@ -44,12 +44,13 @@ def predict_relevance(videos: DataFrame, relevance: DataFrame) -> DataFrame:
 def predict_topics(videos: DataFrame) -> DataFrame:
     """The likeliest topic, and its probability, for held-out videos and those without a topic."""
     labelled = newest(videos, ["video_id"], [*_TEXT, "topic"]).withColumnRenamed("topic", "label")
-    return _label_probabilities(labelled).selectExpr(
+    likeliest = F.expr("array_max(transform(map_entries(chances), c -> struct(c.value, c.key)))")
+    scored = _label_probabilities(labelled).withColumn("likeliest", likeliest)
+    return scored.selectExpr(
         "video_id",
         "label AS topic",
-        "map_keys(chances)[array_position(map_values(chances), array_max(map_values(chances))) - 1]"
-        " AS predicted_topic",
-        "coalesce(array_max(map_values(chances)), 0) AS confidence",
+        "likeliest.key AS predicted_topic",
+        "coalesce(likeliest.value, 0) AS confidence",
     )
 
 

@@ -21,7 +21,8 @@ def greedy_cover(groups: DataFrame) -> list[tuple[str, int]]:
 
     One pass per pick would do. Instead each pass tests a guess at the next picks: it totals the
     elements by the guessed pick that would cover them first, which yields every set's exact gain
-    at each step until the guess goes wrong. Only those totals, a few per set, leave the executors.
+    at each step until the guess goes wrong. Only those totals leave the executors, and their number
+    depends on the number of sets alone.
     """
     picks: dict[str, int] = {}
     guess: list[str] = []

@@ -27,8 +27,11 @@ class HttpSender:
     opener: Callable = urlopen
 
     def __call__(self, document: str, api_key: str | None) -> None:
-        headers = {"Content-Type": "application/json"} | ({"X-API-KEY": api_key} if api_key else {})
+        headers = {"Content-Type": "application/json"}
         request = Request(self.url, document.encode(), headers, method="POST")
+        if api_key:
+            # A redirect must not carry the key to another host.
+            request.add_unredirected_header("X-API-KEY", api_key)
         self.opener(request, timeout=self.timeout_seconds).close()
 
 

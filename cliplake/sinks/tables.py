@@ -63,6 +63,7 @@ class AppendTable:
         if tag not in folders:
             folders[tag] = f"commit={len(folders):08d}~{tag}~{uuid.uuid4().hex[:8]}"
             writer = rows.selectExpr(*[f"`{name}`" for name in self.columns]).write
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{folders[tag]}")
         return self._scan([folders[tag]])
 

@@ -162,9 +162,8 @@ def test_a_refusal_ends_the_calls_and_is_stored_without_the_key(spark, tmp_path)
     web = Web(tmp_path / "calls", out_of_quota=("videos",))
     platform = HttpPlatform("https://api.example/v3", API_KEY, connections=1, opener=web)
     schema = "request_id string, video_id string, page_token string, step int"
-    (refusal,) = platform.pages(
-        "detail", frame(spark, schema, [(v, v, None, 1) for v in "abc"])
-    ).collect()
+    requests = frame(spark, schema, [(video_id, video_id, None, 1) for video_id in "abc"])
+    (refusal,) = platform.pages("detail", requests).collect()
     assert len(web.calls()) == 1
     assert refusal.error.startswith("HTTP 403: Quota spent") and API_KEY not in refusal.error
 
@@ -231,9 +230,8 @@ def test_collection_keeps_to_the_quota_and_catches_up_the_next_day(spark, tmp_pa
 
     collector = run(NOON + timedelta(days=1), Quota(units=48, search_share=0))
     assert calls() == {"search": 4, "videos": 5, "commentThreads": 10, "jpg": 5}
-    assert collector.landing.landed().count() == collector.metadata.table(
-        "video_statistics"
-    ).count() == 6
+    assert collector.landing.landed().count() == 6
+    assert collector.metadata.table("video_statistics").count() == 6
     assert collector.comments.table("video_comments").count() == 12
     assert (
         collector.thumbnails.table("video_thumbnails").count(),

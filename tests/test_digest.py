@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from cliplake.lake.days import DayRange
-from cliplake.ranking.digest import DIGEST_FIELDS, DigestTables, digest
+from cliplake.ranking.digest import DIGEST_FIELDS, RANKED_TABLES, DigestTables, digest
 from cliplake.ranking.publishing import backfill_digests, publish_digest
 from cliplake.ranking.window import PreviousDay
 from cliplake.settings import Settings, Weights
@@ -35,9 +35,7 @@ def landing(video_id: str, at: int = DAY.start_ms, **fields) -> dict:
 @pytest.fixture
 def lake(spark, tmp_path_factory):
     def build(*rows: dict, **changed: list[dict]) -> DigestTables:
-        tables = dict.fromkeys(
-            ("videos", "video_statistics", "video_topic_details"), rows
-        ) | changed
+        tables = dict.fromkeys(RANKED_TABLES, rows) | changed
         folder = tmp_path_factory.mktemp("lake")
         return DigestTables.of(
             Catalog(spark, write_tables(folder, ignored_topics=[{"entry": "Music"}], **tables))

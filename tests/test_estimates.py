@@ -62,9 +62,9 @@ def test_scrubbing_removes_channel_ids_and_nothing_else(spark, folder, tmp_path)
             expected[*page] = ("no_body" if body is None else "unreadable", None, 0)
     rows = comments.comment_page_scrub(spark, folder, str(tmp_path)).collect()
     assert len(rows) == len(expected)
-    assert {
-        r[:2]: (r.outcome, json.loads(r.clean_body or "null"), r.removed) for r in rows
-    } == expected
+    for hit_id, page_no, outcome, removed, clean_body in rows:
+        document = json.loads(clean_body or "null")
+        assert (outcome, document, removed) == expected.pop((hit_id, page_no))
     assert comments.comment_page_scrub(spark, str(tmp_path)).where("removed > 0").isEmpty()
 
 

@@ -25,9 +25,8 @@ def test_a_compacted_lake_has_the_same_rows_and_is_read_by_day(spark, awkward, t
     day = date(2024, 1, 29)
     report = lake.lake_compaction(spark, str(awkward), str(tmp_path), day, day)
     assert {row.ingest_date for row in report.collect()} == {day}
-    assert {
-        path.parent.name for path in before ^ set(tmp_path.rglob("part-*"))
-    } == {f"ingest_date={day}"}
+    changed = before ^ set(tmp_path.rglob("part-*"))
+    assert {path.parent.name for path in changed} == {f"ingest_date={day}"}
 
     ignored = {"ignored_topics": Source(f"{awkward}/ignored_topics.parquet")}
     compacted = Catalog(spark, str(tmp_path), ignored)

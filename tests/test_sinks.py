@@ -18,16 +18,17 @@ from cliplake.sinks.tables import AppendTable, DailyTable, UpsertTable
 from cliplake.sinks.topics import Outbox, as_messages
 from cliplake.storage import scratch_folder
 from tests.stand_ins import API_KEY, Receiver
-from tests.support import frame, message, stored_text, tuples, write_tables
+from tests.support import configured, frame, message, stored_text, tuples, write_tables
 
 
 def test_an_append_happens_once_per_tag_and_unfinished_ones_stay_hidden(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
     assert table.read().isEmpty()
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(7, 9).write.options(**unmarked).parquet(f"{tmp_path}/commit=00000000~first~crashed")
+    with configured(spark, unmarked):
+        spark.range(7, 9).write.parquet(f"{tmp_path}/commit=00000000~first~crashed")
+        table.append(spark.range(2), "first")
 
-    table.append(spark.range(2), "first")
     assert tuples(table.append(spark.range(5), "first")) == [(0,), (1,)]
     table.append(spark.range(1), "second")
     assert (table.tags(), tuples(table.read())) == (["first", "second"], [(0,), (0,), (1,)])
@@ -112,7 +113,8 @@ def test_the_http_sender_posts_json_with_the_key():
     HttpSender("https://receiver.example/in", opener=opener)('{"title":"é"}', API_KEY)
     (request,) = requests
     assert (request.get_method(), request.data) == ("POST", '{"title":"é"}'.encode())
-    assert request.headers == {"Content-type": "application/json", "X-api-key": API_KEY}
+    assert request.headers == {"Content-type": "application/json"}
+    assert request.unredirected_hdrs == {"X-api-key": API_KEY}
 
 
 def test_image_files_round_trip_and_existing_ones_are_left_alone(spark, tmp_path):
