@@ -8,10 +8,11 @@ from functools import partial
 import pytest
 
 from cliplake import cli
-from cliplake.plans.digest_sql import BACKLOG_TO_DIGEST
+from cliplake.plans.digest_sql import BACKLOG_TO_DIGEST, ENGAGEMENT_SCORES
 from cliplake.plans.registry import QUERIES
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.platform import HttpPlatform
+from cliplake.storage import exists, scratch_folder
 from tests.stand_ins import API_KEY, Receiver, Web
 from tests.support import DATA, assert_matches_sql, stored_text
 
@@ -34,11 +35,18 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_a_query_is_saved_and_its_scratch_tables_are_removed(spark, tmp_path):
+    cli.main(["query", "engagement_scores", "--data", TABLES, "--save", f"{tmp_path}/scores"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/scores"), ENGAGEMENT_SCORES, TABLES)
+    assert not exists(spark, scratch_folder(spark, "next").rpartition("/")[0])
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
         ("search --keyword-id 0", "outbox/messages/*/topic=videos"),
         ("thumbnails --sizes mqdefault", "video_thumbnails/*/ingest_date=*"),
+        ("backlog --date 2024-01-31", "outbox/messages/*/topic=digest"),
         ("backfill --first 2024-01-30 --top-n 3", "digests/run_date=2024-01-31"),
         ("compact --first 2024-01-30", "videos.parquet/ingest_date=2024-01-30"),
         ("thin --before 2024-01-24", "video_statistics.parquet/_SUCCESS"),
