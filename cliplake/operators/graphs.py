@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cliplake.operators.combine import lookup, stack
 from cliplake.session import shuffle_partitions
-from cliplake.storage import cached, materialize, materialize_and_measure
+from cliplake.storage import cached, discard, materialize, materialize_and_measure
 
 PIECE_SIZE = 100_000
 
@@ -29,7 +29,9 @@ def components(edges: DataFrame) -> DataFrame:
         )
         if not found["unsettled"]:
             break
-        pairs = materialize(_small_star(_large_star(pairs, around)), "edges")
+        before, pairs = pairs, materialize(_small_star(_large_star(pairs, around)), "edges")
+        discard(before, around)
+    discard(pairs)
     labels = around.selectExpr("node", "least AS component")
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(labels, sizes, "component")
@@ -92,8 +94,11 @@ def page_rank(
                 .groupBy(F.col("target").alias("node"), "pieces")
                 .agg(F.sum(flow).alias("inflow"))
             )
+            before = inflows
             inflows, found = materialize_and_measure(flows, "ranks", flowed=F.sum("inflow"))
+            discard(before)
             even = (1 - (found["flowed"] or 0.0)) / node_count
+    discard(edges)
     return (
         stack([nodes, inflows])
         .groupBy("node")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,10 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SWITCH_LOCK = threading.Lock()
+_SWITCH_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_BEFORE_SWITCH: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(
     name: str = "cliplake", master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -32,3 +39,24 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session setting on for a block. The last thread to leave puts the old value back."""
+    switch = (spark, setting)
+    with _SWITCH_LOCK:
+        if not _SWITCH_USERS[switch]:
+            _BEFORE_SWITCH[switch] = spark.conf.get(setting, None)
+            spark.conf.set(setting, "true")
+        _SWITCH_USERS[switch] += 1
+    try:
+        yield
+    finally:
+        with _SWITCH_LOCK:
+            _SWITCH_USERS[switch] -= 1
+            if not _SWITCH_USERS[switch]:
+                del _SWITCH_USERS[switch]
+                spark.conf.unset(setting)
+                if (before := _BEFORE_SWITCH.pop(switch)) is not None:
+                    spark.conf.set(setting, before)

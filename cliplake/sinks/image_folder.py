@@ -6,8 +6,6 @@ Executors write, list and read the files, on any file system that Arrow supports
 from __future__ import annotations
 
 import posixpath
-import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,29 +14,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliplake.files import locate, whole_file
 from cliplake.functions.identifiers import object_key, sha256
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sources.pages import fetch_in_tasks
 from cliplake.storage import qualified
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def _write_once(file_system: fs.FileSystem, path: str, image: dict) -> bool:
-    """Write under a passing name first, so that a lost task leaves no half image behind."""
     if file_system.get_file_info(path).type != fs.FileType.NotFound:
         return False
-    parent = posixpath.dirname(path)
-    file_system.create_dir(parent)
-    unfinished = f"{parent}/_{uuid.uuid4().hex}"
     headers = {"Content-Type": image["content_type"]} if image["content_type"] else None
-    with file_system.open_output_stream(unfinished, compression=None, metadata=headers) as stream:
+    with whole_file(file_system, path, headers) as stream:
         stream.write(image["content"])
-    file_system.move(unfinished, path)
     return True
 
 
@@ -50,7 +38,7 @@ def write_image_files(images: DataFrame, folder: str, settings: Settings = DEFAU
     uri = qualified(images.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
+        file_system, root = locate(uri)
         for batch in batches:
             written = sum(
                 _write_once(file_system, f"{root}/{image['key']}", image)
@@ -71,7 +59,7 @@ def read_image_files(spark: SparkSession, folder: str, settings: Settings = DEFA
     listed up front, which has at most 65,536 entries, and tasks walk the rest.
     """
     uri = qualified(spark, folder)
-    file_system, root = _open_folder(uri)
+    file_system, root = locate(uri)
     first_level = fs.FileSelector(f"{root}/{settings.image_prefix}", allow_not_found=True)
     branches = [entry.path for entry in file_system.get_file_info(first_level)]
     listing = spark.createDataFrame(pa.table({"path": pa.array(branches, pa.string())}))
@@ -81,7 +69,7 @@ def read_image_files(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 
 def _images_below(uri: str, branches: Iterator[dict]) -> Iterator[dict]:
-    file_system, root = _open_folder(uri)
+    file_system, root = locate(uri)
     for path in (branch["path"] for branch in branches):
         entries = [file_system.get_file_info(path)]
         if not entries[0].is_file:

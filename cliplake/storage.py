@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
-import tempfile
-import threading
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cliplake.session import switched_on
+
 _RUN_FOLDER = f"cliplake-{uuid.uuid4().hex}"
 _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_SETTINGS_LOCK = threading.Lock()
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -56,25 +59,33 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(re.findall(rf"/{column}=([\w.~-]+)[,}}]", listing))
 
 
-def _run_folder(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables: the session's ``spark.checkpoint.dir``.
+
+    A cluster must name it. Only where Spark runs in a single process, so that every folder is
+    shared, does the folder of Spark's own working files stand in for it.
+    """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cliplake-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    single_process = re.fullmatch(r"local(\[.*\])?", context.master)
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not named and not single_process:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    if not named:
+        working = spark._jvm.org.apache.spark.util.Utils.getLocalDir(context._jsc.sc().conf())
+        return f"file:{working}"
+    if not context.master.startswith("local") and qualified(spark, named).startswith("file:"):
+        warnings.warn(f"{named} must be the same mounted folder on every machine", stacklevel=2)
+    return named.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's own folder below ``spark.checkpoint.dir``."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this run's own folder below the :func:`scratch_root`."""
+    return f"{scratch_root(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made. Frames that read from it become unusable."""
-    _remove_scratch(spark, _run_folder(spark))
+    _remove_scratch(spark, f"{scratch_root(spark)}/{_RUN_FOLDER}")
 
 
 def _remove_scratch(spark: SparkSession, made_in_this_run: str) -> None:
@@ -94,7 +105,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result has no lineage, survives the loss of executors, and has a known size, which lets
     Spark decide safely whether to broadcast it.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    path = scratch_folder(rows.sparkSession, label)
+    table = write_table(rows, path)
+    _SCRATCH_TABLES[table] = path
+    return table
 
 
 def materialize_and_measure(
@@ -107,6 +121,13 @@ def materialize_and_measure(
     return stored, observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned. Any other frame is left alone."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            _remove_scratch(table.sparkSession, path)
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the scratch table is removed when the block ends."""
@@ -117,6 +138,17 @@ def staged(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFram
         _remove_scratch(rows.sparkSession, path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it has ended.
+
+    They otherwise stay on the executors' disks until the next garbage collection, so that the
+    steps of a job need the sum of their shuffles instead of the largest.
+    """
+    with switched_on(spark, _FREE_SHUFFLES):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes share. Spark recomputes any part that is lost.
@@ -124,16 +156,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Spark normally caches a shuffle's partitions as they are, and a small batch would then be
     written as thousands of tiny files. Here it is allowed to merge and split them.
     """
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = settings.get(_RESIZE_CACHED, None)
-        settings.set(_RESIZE_CACHED, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.unset(_RESIZE_CACHED)
-            if before is not None:
-                settings.set(_RESIZE_CACHED, before)
+    with switched_on(rows.sparkSession, _RESIZE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:
