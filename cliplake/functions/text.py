@@ -63,6 +63,11 @@ def words(text: Column | str, min_length: int = 1) -> Column:
     return F.transform(runs, lambda run: F.lower(run))
 
 
+def terms(text: Column | str) -> Column:
+    """Every run of letters and digits, however short, lower-cased and with repeats included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"), 0)
+
+
 def hashtags(text: Column | str) -> Column:
     """The distinct hashtags in the text, lower-cased and without their ``#``."""
     tags = F.regexp_extract_all(text, F.lit(r"#([\p{L}\p{Nd}_]++)"), 1)

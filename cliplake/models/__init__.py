@@ -1 +1 @@
-"""Models learned from the lake with Spark ML."""
+"""Models learned from the lake."""

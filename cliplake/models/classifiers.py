@@ -1,26 +1,21 @@
 """Learn a video's relevance or topic from its title and description.
 
-Naive Bayes needs two passes over the videos, where an iterative learner would need dozens.
+The model is naive Bayes, kept as a table with a row for every word of the training videos. It needs
+one aggregation to fit and one join to score, and never has to fit into a single process.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.functions.text import words
+from cliplake.functions.evaluation import let
+from cliplake.functions.text import terms
+from cliplake.operators.combine import lookup
 from cliplake.operators.snapshots import newest
-from cliplake.storage import materialize_and_measure
-
-# The model knows this many of the most frequent words, which bounds its size.
-VOCABULARY = 2**18
-
-# Shorter words mostly tell the language, not the subject.
-_MIN_WORD_LENGTH = 4
+from cliplake.storage import materialize
 
 _TEXT = ["title", "description"]
 
@@ -62,32 +57,34 @@ def _label_probabilities(videos: DataFrame) -> DataFrame:
     documents = videos.select(
         "video_id",
         "label",
-        words(F.concat_ws(" ", *_TEXT), _MIN_WORD_LENGTH).alias("words"),
+        F.array_distinct(terms(F.concat_ws(" ", *_TEXT))).alias("terms"),
         (F.col("label").isNotNull() & ~held_out()).alias("training"),
     )
-    documents, found = materialize_and_measure(
-        documents,
-        "documents",
-        labels=F.expr("collect_set(if(training, label, NULL))"),
-        texts=F.expr("count_if(training AND size(words) > 0)"),
-    )
-    labels = sorted(found["labels"])
-    unseen = documents.where("NOT training")
-    if not labels:
+    documents = materialize(documents, "documents")
+    training, unseen = documents.where("training"), documents.where("NOT training")
+    # One row per label.
+    classes = sorted(training.groupBy("label").agg(F.count("*"), F.sum(F.size("terms"))).collect())
+    if not classes:
         return unseen.withColumn("chances", F.expr("if(false, map(label, 1D), NULL)"))
-    if len(labels) == 1 or not found["texts"]:
-        even = F.lit([1 / len(labels)] * len(labels))
-        return unseen.withColumn("chances", F.map_from_arrays(F.lit(labels), even))
-
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True
-            ),
-            NaiveBayes(labelCol="class"),
-        ]
-    )
-    label_class = F.array_position(F.lit(labels), F.col("label")) - 1
-    model = pipeline.fit(documents.where("training").withColumn("class", label_class))
-    chances = F.map_from_arrays(F.lit(labels), vector_to_array("probability"))
-    return model.transform(unseen).withColumn("chances", chances)
+
+    labels = [label for label, _, _ in classes]
+    per_label = F.array(*[F.count_if(F.col("label") == label) for label in labels])
+    counts = training.select("label", F.explode("terms").alias("term")).groupBy("term")
+    counts = materialize(counts.agg(per_label.alias("videos")), "terms")
+    vocabulary = max(counts.count(), 1)
+
+    def log_likelihood(place: int, examples: int, uses: int) -> Column:
+        per_term = F.log((F.col("videos")[place] + 1) / (uses + vocabulary))
+        return math.log(examples) + F.coalesce(F.sum(per_term), F.lit(0.0))
+
+    scores = F.array(*[log_likelihood(place, *sizes) for place, (_, *sizes) in enumerate(classes)])
+    used = unseen.select("video_id", "label", F.explode_outer("terms").alias("term"))
+    scored = lookup(used, counts, "term", "left").groupBy("video_id", "label")
+    return scored.agg(F.map_from_arrays(F.lit(labels), let(scores, _softmax)).alias("chances"))
+
+
+def _softmax(scores: Column) -> Column:
+    def share(own: Column) -> Column:
+        return 1 / F.aggregate(scores, F.lit(0.0), lambda total, other: total + F.exp(other - own))
+
+    return F.transform(scores, share)

@@ -17,7 +17,8 @@ from cliplake.operators.sequences import Ordered
 from cliplake.storage import materialize
 
 _ASSUMED_AGE = 7 * DAY_SECONDS
-_MIN_EXAMPLES = 5
+# A band's own exponent is blended with that of all ages, which counts as this many examples.
+_PRIOR_EXAMPLES = 2
 
 
 def forecast_last_readings(statistics: DataFrame, videos: DataFrame) -> DataFrame:
@@ -31,19 +32,20 @@ def forecast_last_readings(statistics: DataFrame, videos: DataFrame) -> DataFram
         steps.where("NOT is_last AND ageing > 0")
         .rollup("dated", "band")
         .agg(F.percentile_approx(exponent, 0.5).alias("exponent"), F.count("*").alias("examples"))
-        .where(F.col("examples") >= _MIN_EXAMPLES)
     )
     fitted = materialize(fitted, "exponents")
     any_age = fitted.where("band IS NULL").selectExpr("dated", "exponent AS usual")
     targets = lookup(steps.where("is_last"), fitted, ["dated", "band"], "left")
-    return lookup(targets, any_age, "dated", "left").selectExpr(
+    targets = lookup(targets, any_age, "dated", "left").fillna(0, ["exponent", "examples", "usual"])
+    own_share = F.col("examples") / (F.col("examples") + _PRIOR_EXAMPLES)
+    blended = own_share * F.col("exponent") + (1 - own_share) * F.col("usual")
+    return targets.withColumn("exponent", blended).selectExpr(
         "video_id",
         "timestamp_seconds(second) AS target_at",
         "previous_views",
         "views AS actual_views",
         # The bounds keep a wild exponent from giving a negative or an infinite count.
-        """expm1(least(40, greatest(0,
-               log1p(previous_views) + coalesce(exponent, usual, 0) * ageing)))
+        """expm1(least(40, greatest(0, log1p(previous_views) + exponent * ageing)))
            AS predicted_views""",
     )
 

@@ -1,33 +1,26 @@
 """Discover the narratives within each topic from titles, descriptions and comments.
 
-Every word of every text is counted and weighted. A video is then represented by its most telling
-words, and spherical k-means groups the videos of all topics at once. Short vectors cluster as well
-as full ones (Schütze and Silverstein, "Projections for Efficient Document Clustering", 1997), and
-they make a viral video as cheap as any other in each iteration.
+Every word of every text is counted and weighted, and spherical k-means groups the videos of all
+topics at once. Vectors and centroids are kept whole, as rows of term and weight, so neither a viral
+video nor a large topic ever meets in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cliplake.functions.text import ascii_lower, or_none, words
+from cliplake.functions.text import ascii_lower, or_none, terms
 from cliplake.lake.current import current_comments
 from cliplake.operators.combine import lookup, stack
 from cliplake.operators.sequences import top_per_group
 from cliplake.operators.snapshots import newest
-from cliplake.storage import materialize
+from cliplake.storage import discard, materialize, materialize_and_measure
 
 THEMES_PER_TOPIC = 6
 UNASSIGNED = 0
 
-_VIDEO_TERMS = 24
-_THEME_TERMS = 200
 _LABEL_TERMS = 8
-_MIN_WORD_LENGTH = 4
-_MIN_VIDEOS_PER_TERM = 3
 _COMMENT_WEIGHT = 0.25
 
 _THEME = ["topic", "theme_no"]
@@ -35,12 +28,13 @@ _VIDEO = ["topic", "video_id"]
 
 
 def discover_themes(
-    videos: DataFrame, comments: DataFrame, themes: int = THEMES_PER_TOPIC, iterations: int = 3
+    videos: DataFrame, comments: DataFrame, themes: int = THEMES_PER_TOPIC
 ) -> DataFrame:
     """Up to ``themes`` themes per topic, each described by its top terms, size and languages.
 
     ``cohesion`` is the mean cosine between a theme and its videos, and the example is the video
     closest to it. Videos that share no word with any theme are counted under ``theme_no`` 0.
+    The passes go on until no video changes its theme.
     """
     language = ascii_lower(F.substring_index("relevance_language", "-", 1))
     current = newest(videos, ["video_id"], ["topic", "relevance_language", "title", "description"])
@@ -48,25 +42,20 @@ def discover_themes(
     described = materialize(described.select(*_VIDEO, "language", "title", "description"), "videos")
 
     vectors = materialize(_video_vectors(described, comments), "vectors")
-    members = _seeds(vectors, themes)
-    for _ in range(max(iterations, 1)):
-        sums = vectors.join(members, _VIDEO).groupBy(*_THEME, "term").agg(_total("weight"))
-        centroids = materialize(_unit_vectors(sums, _THEME, _THEME_TERMS), "centroids")
-        members = _nearest(vectors, centroids, themes)
-    return _describe(described.join(members, _VIDEO, "left"), centroids)
+    members, moved = materialize(_seeds(vectors, themes), "members"), True
+    while moved:
+        before = members
+        nearest = _nearest(vectors, members, _centroids(vectors, members, themes), themes)
+        members, found = materialize_and_measure(nearest, "members", moved=F.count_if("moved"))
+        moved = found["moved"]
+        discard(before)
+    return _describe(described.join(members, _VIDEO, "left"), _centroids(vectors, members, themes))
 
 
 def _total(name: str) -> Column:
     return F.sum(name).alias(name)
 
 
-def _unit_vectors(weights: DataFrame, keys: Sequence[str], terms: int) -> DataFrame:
-    """Each key's heaviest terms, scaled to length 1. Rounding keeps summation order out of ties."""
-    heaviest = top_per_group(weights, keys, [F.round("weight", 9).desc(), "term"], terms)
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
-    return heaviest.withColumn("weight", F.col("weight") / length)
-
-
 def _video_vectors(described: DataFrame, comments: DataFrame) -> DataFrame:
     """``topic, video_id, term, weight``, with each term's ``prominence`` in the topic."""
     own = described.selectExpr("video_id", "concat_ws(' ', title, description) text", "1D uses")
@@ -75,14 +64,16 @@ def _video_vectors(described: DataFrame, comments: DataFrame) -> DataFrame:
     )
     uses = (
         stack([own, said])
-        .select("video_id", F.explode(words("text", _MIN_WORD_LENGTH)).alias("term"), "uses")
+        .select("video_id", F.explode(terms("text")).alias("term"), "uses")
         .groupBy("video_id", "term")
         .agg(_total("uses"))
     )
     uses = materialize(lookup(uses, described.select(*_VIDEO, "language"), "video_id"), "terms")
     weighted = lookup(uses, materialize(_salience(uses, described), "salience"), ["topic", "term"])
     weighted = weighted.selectExpr(*_VIDEO, "term", "prominence", "log1p(uses) * salience weight")
-    return _unit_vectors(weighted, _VIDEO, _VIDEO_TERMS).drop("place")
+    lengths = weighted.groupBy("video_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    scaled = lookup(weighted, lengths, "video_id").withColumn("weight", F.expr("weight / length"))
+    return scaled.drop("length")
 
 
 def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
@@ -90,6 +81,7 @@ def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
 
     A term's rarity, and how far the topic exceeds its expected use, are both judged language by
     language. Otherwise everyday words would stand out and the themes would merely be languages.
+    A term of very few videos weighs less, since it says little about what videos have in common.
     """
     sizes = described.groupBy("language", "topic").agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("language_size", F.sum("size").over(Window.partitionBy("language")))
@@ -103,11 +95,12 @@ def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
             F.expr("sum(size * all_topics / language_size) AS expected"),
             F.expr("sum(videos * ln((language_size + 1) / all_topics)) / sum(videos) AS rarity"),
         )
-        .where(F.col("observed") >= _MIN_VIDEOS_PER_TERM)
+        .where("observed > 0")
         .selectExpr(
             "topic",
             "term",
-            "round(rarity * (1 + greatest(observed - expected, 0) / sqrt(expected)), 9) salience",
+            """round(rarity * (1 + greatest(observed - expected, 0) / sqrt(expected))
+                     * observed / (observed + 3), 9) salience""",
             "observed * salience prominence",
         )
         .where("salience > 0")
@@ -125,20 +118,49 @@ def _seeds(vectors: DataFrame, themes: int) -> DataFrame:
     return lookup(anchored, largest, ["topic", "term"]).selectExpr(*_VIDEO, "place AS theme_no")
 
 
-def _nearest(vectors: DataFrame, centroids: DataFrame, themes: int) -> DataFrame:
-    """Each video's closest ``theme_no`` and its ``cosine`` to it."""
-    shared = lookup(vectors, centroids.selectExpr(*_THEME, "term", "weight own"), ["topic", "term"])
-    cosines = [
-        F.expr(f"struct(round(sum(if(theme_no = {n}, weight * own, 0)), 9) cosine, {n} theme_no)")
-        for n in range(1, themes + 1)
-    ]
-    closest = shared.groupBy(*_VIDEO).agg(F.array_max(F.array(*cosines)).alias("closest"))
-    return closest.select(*_VIDEO, "closest.*")
+def _per_theme(expression: str, themes: int) -> Column:
+    """An array of the expression for each theme, with ``{at}`` as the theme's place from 0."""
+    return F.expr(f"array({', '.join(expression.format(at=at) for at in range(themes))})")
+
+
+def _centroids(vectors: DataFrame, members: DataFrame, themes: int) -> DataFrame:
+    """Per topic and term, its ``weights`` summed over the videos of each theme."""
+    assigned = lookup(vectors, members.select("video_id", "theme_no"), "video_id")
+    sums = _per_theme("sum(if(theme_no = {at} + 1, weight, 0))", themes)
+    return assigned.groupBy("topic", "term").agg(sums.alias("weights"))
+
+
+def _nearest(
+    vectors: DataFrame, members: DataFrame, centroids: DataFrame, themes: int
+) -> DataFrame:
+    """Each video's closest ``theme_no``, its ``cosine`` to it, and whether it ``moved`` there.
+
+    A video leaves its theme only for a closer one, so the passes must end. Rounding keeps the order
+    of summation out of ties.
+    """
+    lengths = centroids.groupBy("topic").agg(
+        _per_theme("sqrt(sum(pow(weights[{at}], 2)))", themes).alias("lengths")
+    )
+    products = (
+        lookup(vectors, centroids, ["topic", "term"])
+        .groupBy(*_VIDEO)
+        .agg(_per_theme("sum(weight * weights[{at}])", themes).alias("products"))
+        .join(members.selectExpr(*_VIDEO, "theme_no AS before"), _VIDEO, "left")
+    )
+    option = """struct(round(try_divide(products[{at}], lengths[{at}]), 9) AS cosine,
+                       before <=> {at} + 1 AS stays, {at} + 1 AS theme_no)"""
+    return (
+        lookup(products, lengths, "topic")
+        .withColumn("best", F.array_max(_per_theme(option, themes)))
+        .selectExpr(*_VIDEO, "best.theme_no", "best.cosine", "NOT best.stays AS moved")
+    )
 
 
 def _describe(members: DataFrame, centroids: DataFrame) -> DataFrame:
     in_order = F.expr("array_join(sort_array(collect_list(struct(place, term))).term, ', ')")
-    labels = centroids.where(F.col("place") <= _LABEL_TERMS)
+    weights = centroids.selectExpr("topic", "term", "posexplode(weights) AS (at, weight)")
+    weights = weights.where("weight > 0").withColumn("theme_no", F.col("at") + 1)
+    labels = top_per_group(weights, _THEME, [F.round("weight", 9).desc(), "term"], _LABEL_TERMS)
     labels = labels.groupBy(*_THEME).agg(in_order.alias("top_terms"))
     summaries = (
         members.fillna({"theme_no": UNASSIGNED})

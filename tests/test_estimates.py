@@ -210,3 +210,25 @@ def test_themes_follow_narratives_across_languages_and_comments(spark, tmp_path)
     assert [(theme.video_count, theme.language_count) for theme in themes] == [(40, 2), (40, 2)]
     found = {frozenset(theme.top_terms.split(", ")[:3]) for theme in themes}
     assert found == set(map(frozenset, narratives))
+
+
+def test_short_words_decide_a_topic(spark, tmp_path):
+    # Titles made up for the test.
+    subjects = [("Climate", "CO2"), ("Health", "flu"), ("Politics", "EU")]
+    hits = [
+        {"video_id": f"v{n}", "topic": topic, "title": f"latest {word} news"}
+        for n, (topic, word) in enumerate(subjects * 30)
+    ]
+    rows = models.topic_classifier(spark, write_tables(tmp_path, videos=hits)).collect()
+    assert {(row.topic, row.predicted_topic) for row in rows} == {(t, t) for t, _ in subjects}
+
+
+def test_a_videos_least_weighty_terms_can_decide_its_theme(spark, tmp_path):
+    # Each made-up title has forty heavy words of its own, and one light word in common with others.
+    def title(n: int) -> str:
+        return "".join(f"own{n}x{word} " for word in range(40)) * 9 + ("gas", "flu")[n % 2]
+
+    hits = [{"video_id": f"v{n}", "topic": "News", "title": title(n)} for n in range(20)]
+    themes = models.video_theme_discovery(spark, write_tables(tmp_path, videos=hits), themes=2)
+    found = {(row.top_terms.split(", ")[0], row.video_count) for row in themes.collect()}
+    assert found == {("gas", 10), ("flu", 10)}
