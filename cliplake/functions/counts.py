@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cliplake.settings import Weights
 
 _LONG_MAX = 2**63 - 1
+_DECIMAL = r"\A *+([-+]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([-+]?\d++))? *+\z"
 
 
 def plain_count(text: Column) -> Column:
@@ -22,10 +23,12 @@ def strict_count(text: Column) -> Column:
 
 def lenient_count(text: Column) -> Column:
     """Any decimal number, truncated; 0 for null, other text and overflow. For ranking."""
-    is_decimal = text.rlike(r"\A *+[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)? *+\z")
-    # The range test keeps extreme exponents away from exact arithmetic.
-    in_range = F.abs(text.try_cast("double")).between(1, 1e19)
-    truncated = F.when(is_decimal & in_range, text.try_cast("decimal(38,19)").try_cast("bigint"))
+    sign, whole, fraction, power = (F.regexp_extract(text, _DECIMAL, n) for n in range(1, 5))
+    # Cutting digits, unlike a cast, never rounds up. The range test bounds how many there are.
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    kept = F.length(digits) - F.length(fraction) + F.coalesce(power.try_cast("int"), F.lit(0))
+    in_range = text.rlike(_DECIMAL) & F.abs(text.try_cast("double")).between(1, 1e19)
+    truncated = F.when(in_range, F.concat(sign, F.rpad(digits, kept, "0")).try_cast("bigint"))
     return F.coalesce(plain_count(text), truncated, F.lit(0))
 
 

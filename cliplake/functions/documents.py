@@ -10,6 +10,7 @@ costs almost as much as parsing. All other functions here read in place.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -22,12 +23,13 @@ from cliplake.functions.text import snake_case, snake_name
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
-# Two Unicode noncharacters, which real text does not hold.
-_MARK = "\ufdd0\ufdef"
+# The two markers below are drawn anew in every process and never stored, so no input can hold them.
+_NONCE = secrets.token_hex(8)
+_MARK = f"\ufdd0{_NONCE}"
 
 # The parser ignores whatever follows the first value. So this member is slipped in before the
 # text's last brace, and only a complete object turns out to have it.
-_END_KEY = "__end_of_document__"
+_END_KEY = f"end{_NONCE}"
 
 # A VARIANT reads 1.0, 1.00 and 1e0 all as 1. To keep their spelling, numbers other than plain
 # integers are parsed as strings between two marks.

@@ -8,34 +8,72 @@ from pyspark.sql import functions as F
 from cliplake.functions.documents import STRING_TOKEN
 from cliplake.functions.evaluation import let
 
-# How deeply the removed value itself may nest. The member may lie at any depth.
-_VALUE_DEPTH = 64
+_OPEN, _CLOSE, _PLAIN = r"[\[{]", r"[\]}]", r'[^"\[\]{}]++'
+_FLAT_CONTENT = f"(?:{STRING_TOKEN}|{_PLAIN})*+"
+
+
+def count_members(json_text: Column, name: str) -> Column:
+    """How many members :func:`without_member` takes out."""
+    return F.regexp_count(_flattened(json_text, name), F.lit(rf"[,{{]\s*+{_member(name)}"))
+
+
+def without_member(json_text: Column, name: str) -> Column:
+    """Valid JSON text without any member called ``name``, however deep it lies or its value nests.
+
+    Quotes inside strings are escaped, so text that merely mentions the name never matches.
+    """
+    only_first_left = F.regexp_replace(_flattened(json_text, name), rf",\s*+{_member(name)}", "")
+    return F.regexp_replace(only_first_left, rf"\{{\s*+{_member(name)},?", "{")
 
 
 def _key(name: str) -> str:
     """The key, with any of its letters written as an escape."""
     letters = "".join(rf"(?:\Q{letter}\E|\\u(?i:{ord(letter):04x}))" for letter in name)
-    return rf'"{letters}"\s*+:'
+    return rf'"{letters}"\s*+:\s*+'
 
 
 def _member(name: str) -> str:
-    container = rf'[\[{{](?:{STRING_TOKEN}|[^"\[\]{{}}]++)*+[\]}}]'
-    for _ in range(_VALUE_DEPTH - 1):
-        container = rf'[\[{{](?:{STRING_TOKEN}|[^"\[\]{{}}]++|{container})*+[\]}}]'
-    return rf"{_key(name)}\s*+(?:{STRING_TOKEN}|[-+.\w]++|{container})\s*+"
+    """The member, if its value holds no further array or object."""
+    return rf"{_key(name)}(?:{STRING_TOKEN}|[-+.\w]++|{_OPEN}{_FLAT_CONTENT}{_CLOSE})\s*+"
 
 
-def count_members(json_text: Column, name: str) -> Column:
-    """How many members :func:`without_member` takes out."""
-    return F.regexp_count(json_text, F.lit(rf"[,{{]\s*+{_member(name)}"))
+def _flattened(json_text: Column, name: str) -> Column:
+    """The text, with the member's values emptied if any nests; a pattern cannot count brackets."""
+    nested = f"{_key(name)}{_OPEN}{_FLAT_CONTENT}{_OPEN}"
+    token = F.lit(f"(?:{_key(name)})?{_OPEN}|{_CLOSE}|{STRING_TOKEN}|{_PLAIN}")
 
+    def flattened(text: Column) -> Column:
+        emptied = let(F.regexp_extract_all(text, token, 0), _outside_values)
+        return F.when(text.rlike(nested), emptied).otherwise(text)
 
-def without_member(json_text: Column, name: str) -> Column:
-    """Valid JSON text without any member called ``name``.
+    return let(json_text, flattened)
+
+
+def _outside_values(tokens: Column) -> Column:
+    """The tokens joined, without those between a key's opening bracket and the one that closes it.
 
-    Quotes inside strings are escaped, so text that merely mentions the name never matches. The
-    result is null, never half clean, if a value is nested too deeply to be cut out.
+    One pass counts the depth within such a value, and notes the places where kept tokens start
+    and end in turn.
     """
-    only_first_left = F.regexp_replace(json_text, rf",\s*+{_member(name)}", "")
-    clean = F.regexp_replace(only_first_left, rf"\{{\s*+{_member(name)},?", "{")
-    return let(clean, lambda result: F.when(~result.rlike(rf"[,{{]\s*+{_key(name)}"), result))
+
+    def advance(state: Column, token: Column) -> Column:
+        at, depth, edges = state["at"], state["depth"], state["edges"]
+        opens = (token.endswith("{") | token.endswith("[")) & ((depth > 0) | token.startswith('"'))
+        closes = token.isin("}", "]") & (depth > 0)
+        edges = (
+            F.when(opens & (depth == 0), F.array_append(edges, at + 1))
+            .when(closes & (depth == 1), F.array_append(edges, at))
+            .otherwise(edges)
+        )
+        depth += opens.cast("int") - closes.cast("int")
+        return F.struct((at + 1).alias("at"), depth.alias("depth"), edges.alias("edges"))
+
+    def join_kept(state: Column) -> Column:
+        def stretch(edge: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(state["edges"], number + 1), state["at"])
+            return F.when(number % 2 == 0, F.array_join(F.slice(tokens, edge, end - edge), ""))
+
+        return F.array_join(F.transform(state["edges"], stretch), "")
+
+    start = F.expr("CAST((1, 0, array(1)) AS struct<at: int, depth: int, edges: array<int>>)")
+    return F.aggregate(tokens, start, advance, join_kept)

@@ -31,6 +31,7 @@ def utc(*parts: int) -> datetime:
 def test_lenient_counts_truncate_and_fall_back_to_zero(check):
     numbers = {"12": 12, " 12.7 ": 12, "-1.9": -1, "1e3": 1000, ".5e1": 5, "+7.": 7, "120e-1": 12}
     exact = {"9223372036854775807": 2**63 - 1, "9007199254740993.5": 2**53 + 1}
+    exact |= {"12." + "9" * 20: 12, "-1.2" + "9" * 40 + "e1": -12, "0." + "9" * 30: 0, ".05e3": 50}
     junk = [None, "", "12d", "1,204", "NaN", "0x10", "\t3", "9223372036854775808", "1e999999999"]
     check(counts.lenient_count, numbers | exact | dict.fromkeys([*junk, "1e-999999999"], 0))
 
@@ -116,6 +117,7 @@ def test_only_one_complete_object_is_a_document(spark):
     # Damaged JSON, made up for the test.
     bad = [None, "", "null", "[{}]", '{"a":1', '{"a":1} x', "{}{}", "{},{}", "{}]", "{'a':1}"]
     bad += ['{"a":NaN}', '{"a":1,}', '{"a":01.5}', '{"a":1.}', "{1.5:2}"]
+    bad += ['{"__end_of_document__":true} {}', '{"end":true} x']
     good = ["{}", ' {"a":1}\n', '{"a":1,"a":2}']
     results = parsed(spark, bad + good, F.col("doc").isNotNull())
     assert results == [False] * len(bad) + [True] * len(good)
@@ -130,6 +132,12 @@ def test_numbers_keep_their_spelling(spark):
     assert results == [('a " 2.50, 3e1]', n, "number", f"[{n}]") for n in numbers]
 
 
+def test_noncharacters_in_a_value_are_kept(spark):
+    value = "a\ufdd0\ufdefb\ufdd0"
+    raw = json.dumps({"id": value, "n": 1.5}, ensure_ascii=False)
+    assert parsed(spark, [raw], documents.text("doc", "id")) == [value]
+
+
 def test_a_long_text_is_read_whole(spark):
     long_text = 'a "quoted" \\ line\n' * 100_000
     raw = json.dumps({"text": long_text, "n": 1.5})
@@ -156,5 +164,8 @@ def test_members_are_cut_out_wherever_they_stand(check):
     check(lambda raw: count_members(raw, "k"), {raw: pair[1] for raw, pair in expected.items()})
 
 
-def test_a_member_too_deep_to_cut_gives_nothing_rather_than_a_leak(check):
-    check(lambda raw: without_member(raw, "k"), {'{"k":' + "[" * 99 + "]" * 99 + "}": None})
+def test_a_member_is_cut_out_however_deep_its_value_nests(check):
+    deep = '[{"k":"]","a":' * 2500 + "1" + "}]" * 2500
+    raw = f'{{"k":{deep},"b":[{{"c":[2],"k":{deep}}}],"k":3}}'
+    check(lambda value: without_member(value, "k"), {raw: '{"b":[{"c":[2]}]}'})
+    check(lambda value: count_members(value, "k"), {raw: 3})
