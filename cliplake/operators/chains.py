@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.operators.combine import lookup
-from cliplake.storage import materialize_and_measure
+from cliplake.storage import discard, materialize_and_measure
 
 SHORT_CHAIN = 128
 
@@ -73,7 +73,9 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
                 "step IS NULL AND arrival IS NOT NULL AS is_new",
             )
         )
+        before = nodes
         nodes, found = materialize_and_measure(advanced, "links", new=F.count_if("is_new"))
+        discard(before)
         if found["new"] < stride:
             return nodes.where("step IS NOT NULL").select("chain", "node", "step", "payload")
         stride *= 2

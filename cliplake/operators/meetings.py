@@ -5,102 +5,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.operators.combine import lookup
+from cliplake.operators.combine import lookup, stack
 from cliplake.session import shuffle_partitions
-from cliplake.storage import materialize
+from cliplake.storage import discard, materialize
 
+CROWD = 32
 TILE_SIZE = 256
 
-_PAIR = ["actor_a", "actor_b"]
+_CELL = ["place", "period"]
 
 
-def repeated_meetings(events: DataFrame, max_gap: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def repeated_meetings(
+    events: DataFrame, max_gap: int, crowd: int = CROWD, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """All pairs of actors that meet in two or more places: ``actor_a, actor_b, places, closest``.
 
     ``events`` has ``place, actor, second``. Two actors meet in a place if they have events there at
-    most ``max_gap`` seconds apart; ``closest`` is the least gap of any meeting.
-
-    Only events in the same or neighbouring time slots are compared, and each actor's most crowded
-    place is left out of that. No pair is lost: of two places where a pair meets, the calmer one is
-    the most crowded place of neither actor. The one place left unexamined for a pair is then looked
-    up by key. So the crowd in the busiest place is never paired up, however large it is.
+    most ``max_gap`` seconds apart; ``closest`` is the least gap of any meeting. ``crowd`` and
+    ``tile_size`` shape the work and never the result.
     """
-    slotted = events.distinct().withColumn("slot", F.floor(F.col("second") / max(max_gap, 1)))
-    events = materialize(slotted, "events")
-    crowding = (
-        events.groupBy("place", "slot").count().groupBy("place").agg(F.max("count").alias("crowd"))
-    )
-    visits = events.groupBy("actor", "place").agg(F.count("*").alias("events"))
-    busiest = (
-        lookup(visits, crowding, "place")
-        .groupBy("actor")
-        .agg(F.max(F.struct("crowd", "place")).alias("busiest"))
-    )
-    calm = lookup(events, busiest, "actor").where("place != busiest.place")
-    pairs = materialize(_meetings(materialize(calm, "events"), max_gap, tile_size), "pairs")
-    last = _meetings_in_last_place(pairs, visits, events, max_gap)
     return (
-        pairs.join(last, _PAIR, "left")
-        .selectExpr(
-            *_PAIR, "places + int(gap IS NOT NULL) AS places", "least(closest, gap) AS closest"
-        )
+        compared_visits(events, max_gap, crowd, tile_size)
+        .where(F.col("gap") <= max_gap)
+        .groupBy("actor_a", "actor_b")
+        .agg(F.countDistinct("place").alias("places"), F.min("gap").alias("closest"))
         .where("places >= 2")
     )
 
 
-def _meetings(events: DataFrame, max_gap: int, tile_size: int) -> DataFrame:
-    """The pairs that meet among ``events``. A full slot is cut into tiles for separate tasks."""
-    cell = ["place", "slot"]
-    tiles = events.groupBy(*cell).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    event = "struct(actor, second, busiest)"
-    later = lookup(events, tiles, cell).selectExpr(
-        *cell, "pmod(xxhash64(actor, second), tiles) AS tile", f"{event} AS b"
+def compared_visits(
+    events: DataFrame, max_gap: int, crowd: int = CROWD, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """``actor_a, actor_b, place, gap`` for every meeting of a pair that may have a second one.
+
+    Events that meet share a *cell*: a place and a period of two gaps. In a cell of up to ``crowd``
+    actors, all are compared. In a larger one, two actors are compared only under a *witness*, a
+    cell in another place that both visit, so a crowd yields about as many pairs as it adds to the
+    result. An actor with so many cells that naming witnesses would cost more than meeting its
+    crowds is compared with them directly.
+    """
+    visits = _shared_visits(events, max_gap, crowd)
+    elsewhere = visits.where("NOT direct").selectExpr(
+        "actor", "place AS other_place", "xxhash64(place, period) AS witness"
     )
-    reaching = events.withColumn("slot", F.explode(F.expr("array(slot, slot + 1)")))
-    earlier = lookup(reaching, tiles, cell).selectExpr(
-        *cell, "explode(sequence(0L, tiles - 1)) AS tile", f"{event} AS a"
+    witnessed = lookup(visits.where("crowded AND NOT direct"), elsewhere, "actor")
+    witnessed = witnessed.where("place != other_place")
+    unwitnessed = visits.withColumn("witness", F.lit(0))
+    return _tiled_pairs(
+        stack([unwitnessed.where("direct OR NOT crowded"), witnessed]),
+        stack([unwitnessed, witnessed]),
+        tile_size,
     )
-    # Tiles are small in bytes and large in work, so their number of tasks is fixed.
-    tasks = shuffle_partitions(events.sparkSession)
-    return (
-        earlier.repartition(tasks, *cell, "tile")
-        .join(later.repartition(tasks, *cell, "tile"), [*cell, "tile"])
-        .where(f"a.actor != b.actor AND b.second - a.second BETWEEN 0 AND {max_gap}")
-        .groupBy(
-            F.expr("least(a.actor, b.actor) actor_a"), F.expr("greatest(a.actor, b.actor) actor_b")
-        )
-        .agg(
-            F.countDistinct("place").alias("places"),
-            F.expr("min(b.second - a.second) AS closest"),
-            F.expr("min(least(a.busiest, b.busiest).place) AS place"),
-        )
+
+
+def _shared_visits(events: DataFrame, max_gap: int, crowd: int) -> DataFrame:
+    """Each actor's ``seconds`` in each cell with others, if it has such cells in several places."""
+    slot = F.floor(F.col("second") / max(max_gap, 1))
+    periods = events.withColumn("period", F.explode(F.array(slot, slot + 1)))
+    # A period has at most twice the gap of distinct seconds.
+    visits = periods.groupBy("actor", *_CELL).agg(F.collect_set("second").alias("seconds"))
+    visits = materialize(visits, "visits")
+    sizes = visits.groupBy(*_CELL).agg(F.count("*").alias("size")).where("size > 1")
+    shared = lookup(visits, sizes, _CELL).withColumn("crowded", F.col("size") > crowd)
+    loads = shared.groupBy("actor").agg(
+        F.expr("min(place) != max(place) AS travels"),
+        F.expr("count_if(crowded) * count(*) > sum(if(crowded, size, 0)) AS direct"),
     )
+    result = materialize(lookup(shared, loads.where("travels"), "actor"), "visits")
+    discard(visits)
+    return result
 
 
-def _meetings_in_last_place(
-    pairs: DataFrame, visits: DataFrame, events: DataFrame, max_gap: int
-) -> DataFrame:
-    """Each pair's least ``gap`` in its ``place``, found from the actor with fewer events there."""
-    present = pairs
-    for side in "ab":
-        counts = visits.selectExpr("place", f"actor AS actor_{side}", f"events AS events_{side}")
-        present = lookup(present, counts, ["place", f"actor_{side}"])
-    probes = present.selectExpr(
-        *_PAIR,
-        "place",
-        "if(events_a <= events_b, actor_a, actor_b) AS actor",
-        "if(events_a <= events_b, actor_b, actor_a) AS partner",
+def _tiled_pairs(seeking: DataFrame, present: DataFrame, tile_size: int) -> DataFrame:
+    """Compare the visits of each cell and witness. Large groups are cut into tiles."""
+    group = [*_CELL, "witness"]
+    tiles = present.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    left = lookup(seeking, tiles, group).selectExpr(
+        *group, "explode(sequence(0L, tiles - 1)) AS tile", "struct(actor, seconds) AS a"
     )
-    near = lookup(probes, events, ["place", "actor"]).selectExpr(
-        *_PAIR,
-        "place",
-        "partner AS actor",
-        "second AS own_second",
-        "explode(array(slot - 1, slot, slot + 1)) AS slot",
+    right = lookup(present, tiles, group).selectExpr(
+        *group, "pmod(xxhash64(actor), tiles) AS tile", "struct(actor, seconds) AS b"
     )
+    # Tiles are small in bytes and large in work, so their number of tasks is fixed.
+    tasks = shuffle_partitions(seeking.sparkSession)
+    nearest = "array_min(transform(b.seconds, theirs -> abs(own - theirs)))"
     return (
-        lookup(near, events, ["place", "actor", "slot"])
-        .groupBy(*_PAIR)
-        .agg(F.expr("min(abs(second - own_second)) AS gap"))
-        .where(F.col("gap") <= max_gap)
+        left.repartition(tasks, *group, "tile")
+        .join(right.repartition(tasks, *group, "tile"), [*group, "tile"])
+        .where("a.actor != b.actor")
+        .selectExpr(
+            "least(a.actor, b.actor) AS actor_a",
+            "greatest(a.actor, b.actor) AS actor_b",
+            "place",
+            f"array_min(transform(a.seconds, own -> {nearest})) AS gap",
+        )
     )

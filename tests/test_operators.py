@@ -13,7 +13,7 @@ from cliplake.operators.chains import walk
 from cliplake.operators.combine import known_keys, lookup, narrowed
 from cliplake.operators.cover import greedy_cover
 from cliplake.operators.graphs import components, page_rank
-from cliplake.operators.meetings import repeated_meetings
+from cliplake.operators.meetings import compared_visits, repeated_meetings
 from cliplake.operators.sequences import Ordered, top, top_per_group, values_at_places
 from cliplake.operators.sessions import sessions, slot_totals
 from tests import brute_force
@@ -173,8 +173,8 @@ def test_greedy_cover_picks_as_the_plain_method_does(spark, set_count):
     assert greedy_cover(groups) == brute_force.greedy_cover(sets)
 
 
-@pytest.mark.parametrize("tile_size", [2, 256])
-def test_repeated_meetings_equal_a_comparison_of_all_events(scattered, tile_size):
+@pytest.mark.parametrize(("crowd", "tile_size"), [(1, 256), (9, 2), (1000, 256)])
+def test_repeated_meetings_equal_a_comparison_of_all_events(scattered, crowd, tile_size):
     rng = random.Random(6)
     places = ["viral"] * 4 + ["busy"] * 2 + list("abcdef")
     events = [(rng.choice(places), rng.randrange(45), rng.randrange(-200, 500)) for _ in range(350)]
@@ -184,7 +184,8 @@ def test_repeated_meetings_equal_a_comparison_of_all_events(scattered, tile_size
             met[min(a, b), max(a, b)].append((place, abs(at - then)))
     pairs = {(*pair, len(dict(times)), min(gap for _, gap in times)) for pair, times in met.items()}
     rows = frame(scattered, "place string, actor int, second bigint", events)
-    assert rows_of(repeated_meetings(rows, 60, tile_size)) == {p for p in pairs if p[2] >= 2}
+    found = rows_of(repeated_meetings(rows, 60, crowd, tile_size))
+    assert found == {pair for pair in pairs if pair[2] >= 2}
 
 
 def test_a_crowd_too_large_to_pair_up_still_counts(spark):
@@ -192,3 +193,12 @@ def test_a_crowd_too_large_to_pair_up_still_counts(spark):
     alone = spark.range(200_000).selectExpr("string(id % 1000) place", "id actor", "id * 99 second")
     two = frame(spark, "place string, actor bigint, second bigint", [("x", 3, 0), ("x", 65, 30)])
     assert rows_of(repeated_meetings(crowd.union(alone).union(two), 60)) == {(3, 65, 2, 2)}
+
+
+def test_a_second_crowd_forms_about_as_many_pairs_as_it_has_actors(spark):
+    strangers = spark.range(10_000, 15_000).selectExpr("'viral' place", "id actor", "0L second")
+    one_by_one = spark.range(2000).selectExpr("'viral' place", "id actor", "id * 100 second")
+    together = spark.range(2000).selectExpr("'second' place", "id actor", "id % 60 second")
+    events = strangers.union(one_by_one).union(together)
+    assert compared_visits(events, 60).count() < 5 * 2000
+    assert repeated_meetings(events, 60).isEmpty()
