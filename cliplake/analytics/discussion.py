@@ -10,9 +10,10 @@ from cliplake.functions.evaluation import evaluated_once
 from cliplake.functions.text import link_hosts, or_none, plain_text, words
 from cliplake.functions.times import stamp_seconds
 from cliplake.lake.current import current_comments
-from cliplake.operators.combine import lookup, stack
+from cliplake.operators.combine import lookup, narrowed, stack
 from cliplake.operators.sequences import Ordered
 from cliplake.operators.snapshots import newest
+from cliplake.storage import materialize
 
 
 def activity(comments: DataFrame) -> DataFrame:
@@ -126,12 +127,17 @@ def vanished(comments: DataFrame) -> DataFrame:
 def copied_texts(
     comments: DataFrame, min_length: int = 20, min_authors: int = 3, min_videos: int = 2
 ) -> DataFrame:
-    """The texts that several authors posted under several videos, ignoring case and spacing."""
-    current = current_comments(comments, ["video_id", "author_display_name", "text_display"])
-    return (
-        evaluated_once(current, "plain_text", plain_text("text_display"))
-        .where(F.length("plain_text") >= min_length)
-        .groupBy("plain_text")
+    """The texts that several authors posted under several videos, ignoring case and spacing.
+
+    Texts are grouped by their SHA-256, and only the few that qualify are read again.
+    """
+    plain = evaluated_once(comments, "plain_text", plain_text("text_display"))
+    digest = F.when(F.length("plain_text") >= min_length, F.unhex(F.sha2("plain_text", 256)))
+    hashed = plain.withColumn("digest", digest)
+    copied = (
+        current_comments(hashed, ["video_id", "author_display_name", "digest"])
+        .where("digest IS NOT NULL")
+        .groupBy("digest")
         .agg(
             F.countDistinct("author_display_name").alias("authors"),
             F.countDistinct("video_id").alias("video_count"),
@@ -140,6 +146,10 @@ def copied_texts(
         )
         .where((F.col("authors") >= min_authors) & (F.col("video_count") >= min_videos))
     )
+    copied = materialize(copied, "copies")
+    examples = narrowed(hashed, copied.selectExpr("first_comment_id AS comment_id"), "comment_id")
+    texts = examples.select("digest", "plain_text").distinct()
+    return texts.join(copied, "digest").drop("digest")
 
 
 def linked_hosts(comments: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliplake.collection.fetching import Fetcher, Quota
+from cliplake.collection.fetching import Fetcher, HitRequests, LiveHitPages, Quota, VideoRequests
 from cliplake.collection.search import publish_searches
 from cliplake.lake import upkeep
 from cliplake.lake.collected import GrownCatalog
@@ -29,10 +28,13 @@ from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.catalog import Source
 from cliplake.sources.platform import HttpPlatform
+from cliplake.sources.recorded import RecordedResponses
 from cliplake.storage import clear_scratch
 from cliplake.streaming.backlog import digest_after_backlog
+from cliplake.streaming.carryover import CarryoverJob, WaitingJob
+from cliplake.streaming.catalog_lake import CatalogLake
 from cliplake.streaming.collector import Collector
-from cliplake.streaming.enrichment import CommentJob, MetadataJob, Responses, ThumbnailJob
+from cliplake.streaming.enrichment import CommentJob, MetadataJob, ThumbnailJob
 from cliplake.streaming.intake import ForwardingJob, LandingJob
 from cliplake.streaming.job import StreamJob
 
@@ -66,14 +68,19 @@ _OPTIONS: dict[str, dict] = {
     },
     "--connections": {"type": int, "default": 8, "help": "parallel requests to the platform"},
     "--pause": {"type": float, "default": 0.0, "help": "seconds between a connection's searches"},
-    "--brokers": {"required": True, "help": "Kafka bootstrap servers"},
+    "--brokers": {"help": "Kafka bootstrap servers to which the outbox is relayed"},
     "--topic-prefix": {"default": "", "help": "put before every topic name"},
+    "--namespace": {"required": True, "help": "catalog namespace of the lake's tables"},
+    "--resume": {"action": "store_true", "help": "start no new searches"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 _JOB = ("--data", "--out", "--config")
 _LAKE_JOB = (*_JOB, "--collected")
 _PLATFORM = ("--platform", "--platform-key-env", "--quota", "--connections")
+_SEARCHES = ("--pause", "--keyword-id", "--resume")
 _RECEIVER = ("--receiver", "--receiver-key-env")
+_BROKERS = ("--brokers", "--topic-prefix")
+_PUBLISH = ("--publish", *_BROKERS)
 _DIGEST = ("--date", "--time-zone", "--full-day", "--as-of", "--top-n", *_RECEIVER)
 
 
@@ -97,39 +104,57 @@ class Commands:
         self.settings = Settings(**{**values, "weights": Weights(**values.get("weights", {}))})
         self.catalog = GrownCatalog(spark, args.data, sources, args.collected)
 
-    @_command(*_JOB, *_PLATFORM, "--pause", "--keyword-id", "--sizes", "--publish", *_DIGEST)
+    @_command(*_JOB, *_PLATFORM, *_SEARCHES, "--sizes", "--only-keyword", *_PUBLISH, *_DIGEST)
     def collect(self) -> None:
-        """Search the platform, enrich the hits within its quota, and publish the digest."""
-        out = self.args.out
-        collector = Collector(self.spark, out, self._fetcher(), self.args.sizes, **self._output())
-        collector.run(self.catalog["search_keywords"], self.args.keyword_id)
+        """Search, enrich and forward within the platform's quota, and publish the digest."""
+        args, keywords = self.args, self.catalog["search_keywords"]
+        options = {"forwarded_keyword": args.only_keyword, **self._output(), **self._delivery()}
+        collector = Collector(self.spark, args.out, self._fetcher(), args.sizes, **options)
+        if args.resume:
+            collector.resume(keywords)
+        else:
+            collector.run(keywords, args.keyword_id)
         tables = collector.digest_tables(self.catalog["ignored_topics"])
-        print(json.dumps(publish_digest(tables, out, **self._digest()).counts))
+        run = publish_digest(tables, args.out, **self._digest())
+        self._relay()
+        print(json.dumps(run.counts()))
 
-    @_command(*_JOB, "--keyword-id")
+    @_command(*_JOB, "--keyword-id", *_BROKERS)
     def search(self) -> None:
         """Publish search summaries and hits from recorded search responses."""
         keywords, pages = self.catalog["search_keywords"], self.catalog["search_pages"]
         publish_searches(keywords, pages, self.args.out, self.args.keyword_id, self.settings)
+        self._relay()
 
     @_command(*_JOB, "--every")
     def land(self) -> None:
         """Append the streamed hits that the videos table lacks."""
         self._stream(LandingJob(self.spark, self.args.out, self._optional("videos")))
 
-    @_command(*_JOB, *_PLATFORM, "--every", "--publish")
+    @_command(*_JOB, *_PLATFORM, "--every", *_PUBLISH)
     def metadata(self) -> None:
         """Fan the streamed hits out to the six metadata tables."""
-        pages = self._pages("detail", "detail_pages")
-        self._stream(MetadataJob(self.spark, self.args.out, pages, **self._output()))
+        self._stream(self._enrichment(MetadataJob, "detail", "detail_pages"))
 
-    @_command(*_JOB, *_PLATFORM, "--every", "--publish")
+    @_command(*_JOB, *_PLATFORM, "--every", *_PUBLISH)
     def comments(self) -> None:
         """Expand the streamed hits into threads and comments."""
-        pages = self._pages("comments", "comment_pages")
-        self._stream(CommentJob(self.spark, self.args.out, pages, **self._output()))
+        self._stream(self._enrichment(CommentJob, "comments", "comment_pages"))
+
+    @_command(*_JOB, *_PLATFORM, "--every", *_PUBLISH)
+    def enrich(self) -> None:
+        """Request each streamed hit's own metadata and comments, out of one daily quota."""
+        out, source = self.args.out, LiveHitPages(self._platform())
+        requests = HitRequests(self.spark, f"{out}/raw", source, self.args.quota)
+        self._stream(CarryoverJob(self.spark, out, requests, **self._output()))
+
+    @_command(*_JOB, "--namespace", "--every")
+    def lake(self) -> None:
+        """Run the collection jobs on recorded responses into named catalog tables in OUT."""
+        args = self.args
+        CatalogLake(self.catalog, args.namespace, args.out, self.settings).run(args.every)
 
-    @_command(*_JOB, *_PLATFORM, "--every", "--publish", "--sizes")
+    @_command(*_JOB, *_PLATFORM, "--every", *_PUBLISH, "--sizes")
     def thumbnails(self) -> None:
         """Store and index the images of the streamed hits."""
         out, recorded = self.args.out, self.catalog.recorded("image_fetches")
@@ -149,17 +174,18 @@ class Commands:
         options = {"keyword_id": self.args.only_keyword, **self._delivery()}
         self._stream(ForwardingJob(self.spark, self.args.out, **options))
 
-    @_command(*_LAKE_JOB, *_DIGEST)
+    @_command(*_LAKE_JOB, *_DIGEST, *_BROKERS)
     def digest(self) -> None:
         """Publish and deliver the previous day's most engaging relevant videos."""
         run = publish_digest(DigestTables.of(self.catalog), self.args.out, **self._digest())
-        print(json.dumps(run.counts))
+        self._relay()
+        print(json.dumps(run.counts()))
 
     @_command(*_JOB, *_DIGEST)
     def backlog(self) -> None:
         """Land and enrich the waiting hits, then publish the digest."""
         run = digest_after_backlog(self.catalog, self.args.out, **self._digest())
-        print(json.dumps(run.counts))
+        print(json.dumps(run.counts()))
 
     @_command(*_LAKE_JOB, "--first", "--last", "--top-n")
     def backfill(self) -> None:
@@ -179,7 +205,7 @@ class Commands:
         """Write the statistics to OUT with one row per video and day before a date."""
         cutoff = datetime.combine(self.args.before, time(), UTC)
         path = f"{self.args.out}/video_statistics.parquet"
-        upkeep.thin_out(self.catalog["video_statistics"], cutoff, path)
+        upkeep.thin_out(self.catalog.whole("video_statistics"), cutoff, path)
 
     @_command(*_LAKE_JOB)
     def purge(self) -> None:
@@ -187,11 +213,12 @@ class Commands:
         gone = upkeep.gone_videos(self.catalog["detail_pages"])
         upkeep.purge(self.catalog.lake(), gone, self.args.out)
 
-    @_command("--out", "--brokers", "--topic-prefix")
+    @_command("--out", *_BROKERS)
     def relay(self) -> None:
         """Send the new messages in a job's outbox to Kafka."""
-        options = {"kafka.bootstrap.servers": self.args.brokers}
-        Outbox(self.spark, f"{self.args.out}/outbox").relay(options, self.args.topic_prefix)
+        if not self.args.brokers:
+            raise SystemExit("relay needs --brokers")
+        self._relay()
 
     @_command("name", "--data", "--save")
     def query(self) -> None:
@@ -202,27 +229,40 @@ class Commands:
         else:
             result.show(truncate=40)
 
-    def _fetcher(self) -> Fetcher:
+    def _platform(self) -> HttpPlatform:
         args = self.args
         if not (args.platform and args.platform_key_env):
             raise SystemExit("Calling the platform needs --platform and --platform-key-env")
         key = os.environ[args.platform_key_env]
-        platform = HttpPlatform(args.platform, key, args.connections, args.pause)
-        return Fetcher(self.spark, f"{args.out}/raw", platform, Quota(args.quota))
+        return HttpPlatform(args.platform, key, args.connections, args.pause)
 
-    def _pages(self, endpoint: str, recorded: str) -> Responses:
-        if self.args.platform:
-            return partial(self._fetcher().pages, endpoint)
-        return self.catalog.recorded(recorded)
+    def _fetcher(self) -> Fetcher:
+        return Fetcher(self.spark, f"{self.args.out}/raw", self._platform(), Quota(self.args.quota))
+
+    def _enrichment(
+        self, job: type[MetadataJob | CommentJob], endpoint: str, recorded: str
+    ) -> StreamJob:
+        spark, out = self.spark, self.args.out
+        if not self.args.platform:
+            return job(spark, out, RecordedResponses(self.catalog, recorded, out), **self._output())
+        requests = VideoRequests(self._fetcher(), endpoint)
+        enriching = job(spark, out, requests.pages, **self._output())
+        return WaitingJob(spark, f"{out}/waiting", requests, [enriching])
 
     def _optional(self, name: str) -> DataFrame | None:
         return self.catalog[name] if self.catalog.has(name) else None
 
     def _stream(self, job: StreamJob) -> None:
-        job.run(self.catalog.stream("hit_events"), self.args.every)
+        job.run(self.catalog.stream("hit_events"), self.args.every, after_batch=self._relay)
+
+    def _relay(self) -> None:
+        if self.args.brokers:
+            options = {"kafka.bootstrap.servers": self.args.brokers}
+            Outbox(self.spark, f"{self.args.out}/outbox").relay(options, self.args.topic_prefix)
 
     def _output(self) -> dict:
-        outbox = Outbox(self.spark, f"{self.args.out}/outbox") if self.args.publish else None
+        publishes = self.args.publish or self.args.brokers
+        outbox = Outbox(self.spark, f"{self.args.out}/outbox") if publishes else None
         return {"outbox": outbox, "settings": self.settings}
 
     def _delivery(self) -> dict:
@@ -243,7 +283,7 @@ class Commands:
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The command and its options."""
     parser = ArgumentParser(prog="cliplake", description="Collect, enrich and rank online videos.")
-    parser.set_defaults(data="", config=None, collected=(), pause=0.0)
+    parser.set_defaults(data="", config=None, collected=(), pause=0.0, brokers=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, method in vars(Commands).items():

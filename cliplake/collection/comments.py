@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.collection.responses import parse_pages, with_item_count
+from cliplake.collection.responses import parse_pages, parsed_columns, with_item_count
 from cliplake.functions import documents
 from cliplake.functions.evaluation import evaluated_once
 from cliplake.functions.identifiers import message_key, row_id
@@ -54,10 +54,15 @@ REJECT_COLUMNS = {
 
 
 def pages_of_hits(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The distinct ``comment_pages`` of the hits, with their lineage and time of collection."""
+    """The distinct ``comment_pages`` of the hits, with their lineage.
+
+    A collection is stamped with the time at which it began, and each page lands when it was
+    fetched.
+    """
     starts = pages.groupBy("hit_id").agg(F.min("fetched_at").alias("started_at"))
     lineage = hits.selectExpr("id AS hit_id", "search_id", "video_id", "msg_no")
-    own = pages.where("error IS NULL").select("hit_id", "page_no", "body", "error")
+    content = parsed_columns(pages) or ["body", "error"]
+    own = pages.where("error IS NULL").select("hit_id", "page_no", "fetched_at", *content)
     return (
         lookup(own, lineage.join(starts, "hit_id"), "hit_id")
         .dropDuplicates(["hit_id", "page_no"])
@@ -66,8 +71,8 @@ def pages_of_hits(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAUL
                 "content_id": F.col("hit_id"),
                 "data_owner": F.lit(settings.owner),
                 "created_at": format_stamp("started_at"),
-                "_timestamp": F.unix_millis("started_at"),
-                "ingest_date": utc_date("started_at"),
+                "_timestamp": F.unix_millis("fetched_at"),
+                "ingest_date": utc_date("fetched_at"),
             }
         )
     )
@@ -84,7 +89,8 @@ def _fault(value: str) -> Column:
 def thread_items(pages: DataFrame) -> DataFrame:
     """One row per item of the good pages, as the VARIANT ``thread`` with its ``thread_fault``."""
     each = F.posexplode(documents.elements("page", "items")).alias("item_no", "thread")
-    items = parse_pages(pages).select(*pages.drop("body", "error").columns, each)
+    lineage = pages.drop("body", "error", *parsed_columns(pages)).columns
+    items = parse_pages(pages).select(*lineage, each)
     return items.withColumns(
         {"thread_id": documents.text("thread", "id"), "thread_fault": _fault("thread")}
     )

@@ -1,28 +1,38 @@
 """Make requests to the platform within its daily quota, and never the same one twice.
 
-Everything fetched is first written to raw tables, and all later steps read only those.
+Everything fetched is first written to raw tables. All later steps read only those, and the quota
+spent is counted from them, so it is remembered across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.collection.ingest import RESUMED_ENDINGS, PageLog, daily_requests, with_daily_request
-from cliplake.collection.responses import is_quota_error
-from cliplake.functions.times import DAY_SECONDS, QUOTA_RESET_SECONDS, utc_date
-from cliplake.operators.combine import lookup, narrowed, stack
+from cliplake.collection.responses import is_quota_error, parse_pages
+from cliplake.functions.identifiers import message_key
+from cliplake.functions.times import DAY_SECONDS, QUOTA_RESET_SECONDS, quota_date, utc_date
+from cliplake.operators.combine import fan_out, lookup, stack
 from cliplake.sinks.tables import AppendTable, new_tag
-from cliplake.sources.pages import utc_now
+from cliplake.sources.pages import utc_now, with_allowance
 from cliplake.sources.platform import DOWNLOAD_COLUMNS, ENDPOINTS, Platform
-from cliplake.storage import cached
+
+HitPages = Callable[[DataFrame, int], DataFrame]
+"""A page source that is also told how many calls it may make.
+
+Its requests have an ``endpoint``, the hit's ``hit_id`` and ``video_id``, and their place in line:
+``msg_no``, then ``turn``.
+"""
 
 _DOWNLOAD_KEY = ["image_url", "run_date"]
+_HIT_ENDPOINTS = ["detail", "comments"]
 
 
 @dataclass(frozen=True)
@@ -39,8 +49,10 @@ class Quota:
     search_share: float = 0.5
 
 
-class QuotaSpent(RuntimeError):
-    """A batch cannot be finished before the quota renews. What was fetched so far is kept."""
+def quota_renewed_at(now: datetime) -> datetime:
+    """When the quota last renewed."""
+    seconds = int(now.timestamp())
+    return datetime.fromtimestamp(seconds - (seconds - QUOTA_RESET_SECONDS) % DAY_SECONDS, UTC)
 
 
 class Fetcher:
@@ -55,65 +67,149 @@ class Fetcher:
         clock: Callable[[], datetime] = utc_now,
     ) -> None:
         self.logs = {endpoint: PageLog(spark, f"{folder}/{endpoint}") for endpoint in ENDPOINTS}
-        self._downloads = AppendTable(spark, f"{folder}/images", DOWNLOAD_COLUMNS)
+        self.clock = clock
+        self._downloads = AppendTable(spark, f"{folder}/images", DOWNLOAD_COLUMNS, key="image_url")
         self._platform = platform
-        self._quota = quota
-        self._clock = clock
-
-    def day_start(self) -> datetime:
-        """When the quota last renewed."""
-        now = int(self._clock().timestamp())
-        return datetime.fromtimestamp(now - (now - QUOTA_RESET_SECONDS) % DAY_SECONDS, UTC)
+        self._quota = quota or Quota(units=sys.maxsize // 2)
 
-    def collect(self, endpoint: str, requests: DataFrame) -> None:
-        """Start or continue the requests as far as the quota goes."""
-        source = partial(self._platform.pages, endpoint, budget=self._calls_left(endpoint))
-        self.logs[endpoint].collect(requests, source)
+    def collect(self, endpoint: str, requests: DataFrame, order: Sequence[Column | str]) -> None:
+        """Start or continue the requests as far as the quota goes.
 
-    def request_for(self, endpoint: str, hits: DataFrame) -> DataFrame:
-        """Request each video once per day of arrival, and mark the hits that are ``settled``."""
-        sharing = with_daily_request(hits, "received_at")
-        with cached(daily_requests(sharing)) as requests:
-            self.collect(endpoint, requests)
-        settled = ~F.col("ending").isin(*RESUMED_ENDINGS)
-        progress = self.logs[endpoint].progress(requests)
-        return lookup(
-            sharing, progress.select("request_id", settled.alias("settled")), "request_id"
+        All open requests get a page before any gets a second. If the calls do not go round, they go
+        to the first in ``order``.
+        """
+        self.logs[endpoint].collect_in_rounds(
+            requests,
+            lambda waiting, calls: self._platform.pages(
+                endpoint, with_allowance(waiting, calls, order)
+            ),
+            partial(self.calls_left, endpoint),
         )
 
-    def logged_pages(self, endpoint: str, hits: DataFrame) -> DataFrame:
-        """The pages fetched so far for each hit's shared request, under its ``hit_id``."""
-        sharing = with_daily_request(hits, "received_at").select("hit_id", "request_id")
-        return lookup(sharing, self.logs[endpoint].pages(sharing), "request_id")
-
-    def pages(self, endpoint: str, hits: DataFrame) -> DataFrame:
-        """Fetch and return the pages for all hits of a streaming job's batch.
-
-        If the quota does not suffice this raises, and the restarted job carries on with the batch.
-        """
-        if not self.request_for(endpoint, hits).where("NOT settled").isEmpty():
-            raise QuotaSpent(f"The quota renews at {self.day_start() + timedelta(days=1)}")
-        return self.logged_pages(endpoint, hits)
+    def calls_left(self, endpoint: str) -> int:
+        """How many pages today's quota still pays for; none once the platform has refused one."""
+        start = quota_renewed_at(self.clock())
+        calls = stack(
+            log.calls_since(start).withColumn("units", F.lit(getattr(self._quota, name)))
+            for name, log in self.logs.items()
+        )
+        spent, refused = calls.agg(F.sum("units"), F.bool_or(is_quota_error(calls.error))).first()
+        limit = int(self._quota.units * (self._quota.search_share if endpoint == "search" else 1))
+        return 0 if refused else max(limit - (spent or 0), 0) // getattr(self._quota, endpoint)
 
     def images(self, wanted: DataFrame) -> DataFrame:
         """Download each URL once per day, and return the outcome under each hit that wants it."""
         dated = wanted.select("hit_id", "image_url", utc_date("received_at").alias("run_date"))
         needed = dated.select(*_DOWNLOAD_KEY).distinct()
-        new = needed.join(self._downloads.read(), _DOWNLOAD_KEY, "anti")
+        new = needed.join(self._downloads.read_keys(dated), _DOWNLOAD_KEY, "anti")
         self._downloads.append(self._platform.images(new), new_tag())
-        return lookup(dated, narrowed(self._downloads.read(), dated, "image_url"), _DOWNLOAD_KEY)
+        return lookup(dated, self._downloads.read_keys(dated), _DOWNLOAD_KEY)
 
-    def _calls_left(self, endpoint: str) -> int | None:
-        if self._quota is None:
-            return None
-        calls = stack(
-            log.attempts().withColumn("units", F.lit(getattr(self._quota, name)))
-            for name, log in self.logs.items()
+
+@dataclass(frozen=True)
+class VideoRequests:
+    """Asks one endpoint about each video once per day of arrival, for all its hits together."""
+
+    fetcher: Fetcher
+    endpoint: str
+
+    def calls_left(self) -> int:
+        """How many pages today's quota still pays for."""
+        return self.fetcher.calls_left(self.endpoint)
+
+    def settle(self, hits: DataFrame) -> DataFrame:
+        """Request as far as the quota goes, and mark the hits whose request is ``settled``."""
+        sharing = with_daily_request(hits, "received_at")
+        requests = daily_requests(sharing)
+        # Request ids begin with their day, so the oldest are served first.
+        self.fetcher.collect(self.endpoint, requests, order=[])
+        settled = (~F.col("ending").isin(*RESUMED_ENDINGS)).alias("settled")
+        progress = self.fetcher.logs[self.endpoint].progress(requests)
+        return lookup(sharing, progress.select("request_id", settled), "request_id")
+
+    def pages(self, hits: DataFrame) -> DataFrame:
+        """The pages of each hit's request under its ``hit_id``, each parsed once for all."""
+        sharing = with_daily_request(hits, "received_at").select("hit_id", "request_id")
+        logged = self.fetcher.logs[self.endpoint].pages(sharing)
+        return fan_out(sharing, parse_pages(logged.drop("item_count", "next_token")), "request_id")
+
+
+@dataclass(frozen=True)
+class LiveHitPages:
+    """Calls the platform for many hits at once, so a long chain holds up none behind it."""
+
+    platform: Platform
+
+    def __call__(self, requests: DataFrame, calls: int) -> DataFrame:
+        served = with_allowance(requests, calls, ["msg_no", "turn"])
+        return stack(
+            self.platform.pages(endpoint, served.where(F.col("endpoint") == endpoint))
+            for endpoint in _HIT_ENDPOINTS
         )
-        spent, refused = (
-            calls.where(F.col("fetched_at") >= self.day_start())
-            .agg(F.sum("units"), F.bool_or(is_quota_error(F.col("error"))))
-            .first()
+
+
+class HitRequests:
+    """Makes each hit's own metadata request and then its comment requests, by ``msg_no``.
+
+    At most ``daily_calls`` are made per quota day, failed ones included, and no hit is served
+    before the day on which it or any hit ahead of it arrived. With ``heed_refusals``, an error
+    about the quota ends the day's calls and its request is made again later; no other request is
+    ever retried.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        source: HitPages,
+        daily_calls: int,
+        clock: Callable[[], datetime] = utc_now,
+        heed_refusals: bool = True,
+    ) -> None:
+        self._log = PageLog(spark, path)
+        self._source = source
+        self._daily_calls = daily_calls
+        self._clock = clock
+        self._resumed = RESUMED_ENDINGS if heed_refusals else ("unanswered",)
+
+    def calls_left(self) -> int:
+        """How many calls today's quota still allows."""
+        calls = self._log.calls_since(quota_renewed_at(self._clock()))
+        spent, refused = calls.agg(F.count("*"), F.bool_or(is_quota_error(calls.error))).first()
+        return 0 if refused and "quota" in self._resumed else max(self._daily_calls - spent, 0)
+
+    def last_call_at(self) -> datetime | None:
+        """When the latest call was made, if any was."""
+        (latest,) = self._log.attempts().agg(F.max("fetched_at")).first()
+        return latest and latest.astimezone(UTC)
+
+    def settle(self, hits: DataFrame) -> DataFrame:
+        """Request as far as the quota goes, and mark the hits whose requests are ``settled``."""
+        not_yet = hits.where(quota_date("received_at") > quota_date(F.lit(self._clock())))
+        (held_up_from,) = not_yet.agg(F.min("msg_no")).first()
+        due = hits if held_up_from is None else hits.where(F.col("msg_no") < held_up_from)
+        requests = _requests_of(due)
+        self._log.collect_in_rounds(requests, self._source, self.calls_left, self._resumed)
+        progress = self._log.progress(requests).groupBy(F.col("hit_id").alias("id"))
+        settled = progress.agg(F.bool_and(~F.col("ending").isin(*self._resumed)).alias("settled"))
+        return hits.join(settled, "id", "left").fillna({"settled": False})
+
+    def pages(self, endpoint: str, hits: DataFrame) -> DataFrame:
+        """The pages that an endpoint gave for each ``hit_id``."""
+        own = hits.select("hit_id", message_key(F.lit(endpoint), "hit_id").alias("request_id"))
+        return lookup(self._log.pages(own), own, "request_id")
+
+    def usage(self, hits: DataFrame) -> DataFrame:
+        """Per hit ``id``, its number of ``requests`` with their ``first_day`` and ``last_day``."""
+        made = lookup(self._log.attempts(), _requests_of(hits), "request_id")
+        return made.groupBy(F.col("hit_id").alias("id")).agg(
+            F.min(quota_date("fetched_at")).alias("first_day"),
+            F.max(quota_date("fetched_at")).alias("last_day"),
+            F.count("*").alias("requests"),
         )
-        limit = int(self._quota.units * (self._quota.search_share if endpoint == "search" else 1))
-        return 0 if refused else max(limit - (spent or 0), 0) // getattr(self._quota, endpoint)
+
+
+def _requests_of(hits: DataFrame) -> DataFrame:
+    turns = F.posexplode(F.lit(_HIT_ENDPOINTS)).alias("turn", "endpoint")
+    requests = hits.select(F.col("id").alias("hit_id"), "video_id", "msg_no", turns)
+    return requests.withColumn("request_id", message_key("endpoint", "hit_id"))

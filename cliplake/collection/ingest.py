@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,43 +26,66 @@ class PageLog:
     """The raw page table of one endpoint: a row for every response and every error."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, PAGE_COLUMNS)
+        self.table = AppendTable(spark, path, PAGE_COLUMNS, key="request_id")
 
     def collect(
         self, requests: DataFrame, source: PageSource, resume: Sequence[str] = RESUMED_ENDINGS
-    ) -> None:
+    ) -> DataFrame:
         """Fetch new requests, and continue those whose chain has one of the endings in ``resume``.
 
-        ``requests`` has one row per ``request_id``, with any parameters that ``source`` needs.
+        ``requests`` has one row per ``request_id``, with any parameters that ``source`` needs. The
+        source is also told when each was ``served_at`` last. Returns what was logged.
         """
-        if not self._table.tags():
-            first = {"page_token": F.lit(None).cast("string"), "step": F.lit(1)}
-            self._table.append(source(requests.withColumns(first)), new_tag())
-            return
-        unfinished = self.progress(requests).where(F.col("ending").isin(*resume))
+        if not self.table.version():
+            first = ["string(NULL) AS page_token", "1 AS step", "timestamp(NULL) AS served_at"]
+            return self.table.append(source(requests.selectExpr("*", *first)), new_tag())
+        unfinished = self.progress(requests, times=True).where(F.col("ending").isin(*resume))
         onward = unfinished.selectExpr(
-            *requests.columns, "resume_token AS page_token", "CAST(pages + 1 AS int) AS step"
+            *requests.columns, "resume_token AS page_token", "int(pages + 1) AS step", "served_at"
         )
-        with staged(source(onward), "pages") as fetched:
-            self._table.append(self._before_repeats(fetched), new_tag())
+        with staged(onward, "requests") as waiting:
+            if waiting.isEmpty():
+                return self.table.read([])
+            with staged(source(waiting), "pages") as fetched:
+                return self.table.append(self._without_repeats(fetched), new_tag())
+
+    def collect_in_rounds(
+        self,
+        requests: DataFrame,
+        source: Callable[[DataFrame, int], DataFrame],
+        calls_left: Callable[[], int],
+        resume: Sequence[str] = RESUMED_ENDINGS,
+    ) -> None:
+        """Collect until no chain is open or no call is left; ``source`` is told how many are.
+
+        Nobody knows a chain's length in advance, so each round deals out what the last one spared.
+        """
+        while calls := calls_left():
+            logged = self.collect(requests, lambda waiting: source(waiting, calls), resume)
+            if logged.where("next_token != ''").isEmpty():
+                return
+
+    def calls_since(self, start: datetime) -> DataFrame:
+        """The ``error`` of every call that was made from ``start`` on, null if it had none."""
+        return self.table.read().where(F.col("fetched_at") >= start).select("error")
 
     def attempts(self) -> DataFrame:
         """Everything that was logged, including failures that a later attempt overcame."""
-        return self._table.read()
+        return self.table.read().where("request_id IS NOT NULL")
 
     def pages(self, requests: DataFrame | None = None) -> DataFrame:
         """The latest attempt at each step of all chains, or at least of those in ``requests``."""
-        if len(self._table.tags()) <= 1:
+        if self.table.version() <= 1:
             return self.attempts()
         step, order = ["request_id", "step"], ["item_count", "fetched_at"]
         others = [name for name in PAGE_COLUMNS if name not in (*step, *order)]
         return newest(self._attempts_at(requests), step, others, order)
 
-    def progress(self, requests: DataFrame) -> DataFrame:
+    def progress(self, requests: DataFrame, times: bool = False) -> DataFrame:
         """Add to each request its good ``pages``, their ``items``, and its ``ending``.
 
         A chain is ``complete``, or broke at ``resume_token`` for the reason ``quota``, ``failed``,
-        ``unanswered`` or ``loop``.
+        ``unanswered`` or ``loop``. With ``times``, ``served_at`` is the time of its last attempt.
         """
         attempts = self._attempts_at(requests).withColumn("quota", is_quota_error(F.col("error")))
         last = F.struct("step", "item_count", "fetched_at", "quota", "page_token", "next_token")
@@ -86,24 +110,30 @@ class PageLog:
                     WHEN loop THEN 'loop'
                     ELSE 'unanswered' END AS ending""",
             "if(last.item_count IS NULL, last.page_token, wanted) AS resume_token",
+            *(["last.fetched_at AS served_at"] if times else []),
         )
 
     def _attempts_at(self, requests: DataFrame | None) -> DataFrame:
-        if requests is None or len(self._table.tags()) <= 1:
+        if requests is None or self.table.version() <= 1:
             return self.attempts()
         return narrowed(self.attempts(), requests, "request_id")
 
-    def _before_repeats(self, fetched: DataFrame) -> DataFrame:
-        """Cut each continued chain where it runs into a token that an earlier run has read."""
+    def _without_repeats(self, fetched: DataFrame) -> DataFrame:
+        """Cut each continued chain where it runs into a token that an earlier run has read.
+
+        The calls beyond stay as rows without a request, since they count against the quota.
+        """
         earlier = self._attempts_at(fetched)
         repeats = (
             fetched.join(_answered_tokens(earlier), ["request_id", "page_token"], "semi")
             .groupBy("request_id")
             .agg(F.min("step").alias("repeats_at"))
         )
-        marked = lookup(fetched, repeats, "request_id", "left")
-        fresh = marked.where("repeats_at IS NULL OR step < repeats_at")
-        return fresh.join(earlier, ["request_id", "step", "fetched_at"], "anti")
+        unlogged = fetched.join(earlier, ["request_id", "step", "fetched_at"], "anti")
+        fresh = F.expr("repeats_at IS NULL OR step < repeats_at")
+        return lookup(unlogged, repeats, "request_id", "left").withColumns(
+            {name: F.when(fresh, F.col(name)) for name in ("request_id", "body")}
+        )
 
 
 def _answered_tokens(attempts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.collection.responses import parse_pages
+from cliplake.collection.responses import parse_pages, parsed_columns
 from cliplake.functions import documents
 from cliplake.functions.counts import strict_count
 from cliplake.functions.evaluation import evaluated_once
@@ -116,7 +116,8 @@ def table_name(part: str) -> str:
 
 def first_items(hits: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each hit with its parsed ``detail_pages`` row, or the ``fault`` why that has no item."""
-    answers = pages.selectExpr("hit_id AS id", "fetched_at", "body", "error").dropDuplicates(["id"])
+    response = ["fetched_at", "body", "error", *parsed_columns(pages)]
+    answers = pages.selectExpr("hit_id AS id", *response).dropDuplicates(["id"])
     answered = hits.select("msg_no", "id", "search_id", "video_id").join(answers, "id", "left")
     return parse_pages(answered).select(
         "msg_no",

@@ -12,8 +12,10 @@ from cliplake.functions.evaluation import evaluated_once
 def parse_pages(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
     """Add the body as the VARIANT ``page``, its ``item_count`` and its ``next_token``.
 
-    All three are null unless the page is good.
+    All three are null unless the page is good. Pages that have them already are left as they are.
     """
+    if parsed_columns(pages):
+        return pages
     parsed = documents.parse_object(pages, "body", "page", keep_spelling)
     item_count = F.when(F.col("error").isNull(), documents.size("page", "items"))
     return (
@@ -23,6 +25,11 @@ def parse_pages(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
     )
 
 
+def parsed_columns(pages: DataFrame) -> list[str]:
+    """The columns that :func:`parse_pages` adds if the pages have them, else none."""
+    return ["page", "item_count", "next_token"] if "page" in pages.columns else []
+
+
 def with_item_count(pages: DataFrame) -> DataFrame:
     """Add only ``item_count`` and ``next_token``, which is faster."""
     return parse_pages(pages, keep_spelling=False).drop("page")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions import identifiers
 from cliplake.functions.times import format_stamp, utc_date
-from cliplake.operators.combine import lookup
+from cliplake.operators.combine import lookup, narrowed
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sources.schemas import strings
 
@@ -66,9 +66,13 @@ def downloads(fetches: DataFrame) -> DataFrame:
 
 
 def attempts(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each wanted image with its ``image_fetches`` row, if any, and whether it was ``fetched``."""
+    """Each wanted image with its ``image_fetches`` row, if any, and whether it was ``fetched``.
+
+    The content is replaced by its ``digest`` as it is read, so no bytes are shuffled.
+    """
     keys = ["hit_id", "image_url"]
-    outcomes = fetches.drop("video_id").withColumn("fetched", _succeeded()).dropDuplicates(keys)
+    hashed = fetches.withColumns({"fetched": _succeeded(), "digest": identifiers.sha256("content")})
+    outcomes = hashed.drop("video_id", "content").dropDuplicates(keys)
     return wanted.join(outcomes, keys, "left").fillna({"fetched": False})
 
 
@@ -91,7 +95,7 @@ def index_rows(fetched: DataFrame, stored: DataFrame, settings: Settings = DEFAU
             "object_key": identifiers.object_key("digest", settings),
         }
     )
-    known = stored.select("object_key", F.lit(True).alias("stored_before"))
+    known = narrowed(stored, keyed, "object_key").selectExpr("object_key", "true AS stored_before")
     return (
         lookup(keyed, known, "object_key", "left")
         .withColumns(

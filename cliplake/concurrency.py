@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,7 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), action)
+            for action in actions
         ]
     return [future.result() for future in running]

@@ -47,6 +47,11 @@ def utc_date(instant: Column | str) -> Column:
     return day_of(F.unix_millis(instant))
 
 
+def quota_date(instant: Column | str) -> Column:
+    """The day whose quota a request at that time draws on."""
+    return day_of(F.unix_millis(instant) - QUOTA_RESET_SECONDS * 1000)
+
+
 def format_stamp(instant: Column | str) -> Column:
     """A timestamp as the ``yyyy-MM-ddTHH:mm:ssZ`` text that collected rows carry."""
     clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

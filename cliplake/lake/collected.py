@@ -39,17 +39,29 @@ class GrownCatalog(Catalog):
             return super().__getitem__(name)
         return stack([self.history(name), self.added(name)])
 
+    def whole(self, name: str) -> DataFrame:
+        """The table with the undeclared columns of its history and all that the jobs wrote."""
+        if name not in LAKE_TABLES or not self.job_folders:
+            return super().whole(name)
+        history = [_dated(super().whole(name))] if self.has(name) else []
+        return stack([*history, self.added(name, whole=True)])
+
     def history(self, name: str) -> DataFrame:
         """The rows of a lake table that were there before the jobs ran."""
-        if not self.has(name):
-            return self.added(name).limit(0)
-        rows = super().__getitem__(name)
-        return rows if "ingest_date" in rows.columns else rows.select("*", landing_day())
-
-    def added(self, name: str) -> DataFrame:
-        """The rows that the jobs added to a lake table."""
-        columns = {**TABLES[name], "ingest_date": "date", "msg_no": "bigint"}
-        return stack(
-            standing(AppendTable(self.spark, f"{folder}/{name}", columns).read(), folder)
-            for folder in self.job_folders
-        ).drop("msg_no")
+        return _dated(super().__getitem__(name)) if self.has(name) else self.added(name).limit(0)
+
+    def added(self, name: str, whole: bool = False) -> DataFrame:
+        """The rows that the jobs added to a lake table, with its declared columns or all."""
+
+        def of_job(folder: str) -> DataFrame:
+            columns = {**TABLES[name], "ingest_date": "date", "msg_no": "bigint"}
+            table = AppendTable(self.spark, f"{folder}/{name}", columns)
+            if whole:
+                table = AppendTable(self.spark, table.path, table.stored_columns())
+            return standing(table.read(), folder)
+
+        return stack(map(of_job, self.job_folders)).drop("msg_no", "replaces")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows if "ingest_date" in rows.columns else rows.select("*", landing_day())

@@ -86,7 +86,7 @@ class CurrentVideos:
     ) -> None:
         """Apply the rows of ``days`` as one batch per landing day, skipping finished batches.
 
-        A batch is known by its day and number of rows, so a day that has grown is applied again.
+        A batch is known by its day and a hash of its rows, so a changed day is applied again.
         Batches may come in any order. The sources are reduced once for all open days.
         """
         sources = {
@@ -101,9 +101,10 @@ class CurrentVideos:
             for name, (table, fields) in sources.items()
         )
         finished = set(self._table.tags())
+        content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
         # One row per day.
-        sizes = sorted(rows.groupBy("ingest_date").count().collect())
-        batches = {day: tag for day, size in sizes if (tag := f"{day}-{size}") not in finished}
+        hashes = sorted(rows.groupBy("ingest_date").agg(content).collect())
+        batches = {day: tag for day, total in hashes if (tag := f"{day}.{total}") not in finished}
         if not batches:
             return
         unapplied = rows.where(F.col("ingest_date").isin(*batches))

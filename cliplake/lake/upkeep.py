@@ -1,10 +1,14 @@
-"""Jobs that rewrite lake tables. They write to a new place and never change their source."""
+"""Jobs that rewrite lake tables, with all their columns and divided by ``ingest_date``.
+
+They never change their source, and a second run into the same folder gives the same tables.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +16,13 @@ from pyspark.sql import functions as F
 from cliplake.collection.responses import with_item_count
 from cliplake.concurrency import together
 from cliplake.functions.identifiers import message_key
-from cliplake.functions.times import landing_day
+from cliplake.functions.times import landing_day, utc_date
 from cliplake.lake.days import ALL_DAYS, DayRange
 from cliplake.operators.combine import lookup, stack
 from cliplake.operators.snapshots import RECENCY, newest
 from cliplake.sinks.tables import DailyTable
 from cliplake.sinks.topics import Outbox, table_messages
-from cliplake.storage import write_table
+from cliplake.storage import qualified
 
 _TABLE_DAY = ["table_name", "ingest_date"]
 
@@ -39,6 +43,20 @@ def _rewrite_each(
     return dict(zip(tables, written, strict=True))
 
 
+def _write_by_day(rows: DataFrame, path: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Make ``rows``, which have an ``ingest_date``, the content of ``days`` at ``path``."""
+    target = urlsplit(qualified(rows.sparkSession, path))
+    for source in map(urlsplit, rows.inputFiles()):
+        if source.netloc == target.netloc and unquote(source.path).startswith(f"{target.path}/"):
+            raise ValueError(f"{path} is a source of this job and cannot be its output")
+    if not days.is_one_day:
+        # Otherwise every task would write a small file for every day.
+        rows = rows.hint("rebalance", "ingest_date")
+    table = DailyTable(rows.sparkSession, path, dict(rows.dtypes), "ingest_date")
+    table.replace(rows, days.covers)
+    return table.read()
+
+
 def compact(tables: Mapping[str, DataFrame], folder: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Write ``days`` of each table to ``folder`` without exact copies, and report on each day.
 
@@ -48,13 +66,7 @@ def compact(tables: Mapping[str, DataFrame], folder: str, days: DayRange = ALL_D
 
     def rewrite(name: str, rows: DataFrame) -> DataFrame:
         distinct = rows.distinct().withColumn("ingest_date", landing_day())
-        if not days.is_one_day:
-            # Otherwise every task would write a small file for every day.
-            distinct = distinct.hint("rebalance", "ingest_date")
-        path = f"{folder}/{name}.parquet"
-        table = DailyTable(rows.sparkSession, path, dict(distinct.dtypes), "ingest_date")
-        table.replace(distinct, days.covers)
-        return days.landed(table.read())
+        return days.landed(_write_by_day(distinct, f"{folder}/{name}.parquet", days))
 
     before = _landings(given).groupBy(*_TABLE_DAY).agg(F.count("*").alias("rows_before"))
     after = (
@@ -81,7 +93,7 @@ def thin_out(snapshots: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     others = [name for name in dated.columns if name not in (*keys, *RECENCY)]
     recent = dated.where(is_recent).distinct().withColumn("tier", F.lit("recent"))
     daily = newest(dated.where(~is_recent), keys, others).withColumn("tier", F.lit("daily"))
-    return write_table(stack([recent, daily]), path)
+    return _write_by_day(stack([recent, daily]), path)
 
 
 def gone_videos(detail_pages: DataFrame) -> DataFrame:
@@ -93,10 +105,12 @@ def gone_videos(detail_pages: DataFrame) -> DataFrame:
 
 def purge(tables: Mapping[str, DataFrame], gone: DataFrame, folder: str) -> DataFrame:
     """Write the list of ``gone`` videos and each table without them, and report on each day."""
-    gone = write_table(gone, f"{folder}/gone_videos.parquet").select("video_id")
+    noticed = gone.withColumn("ingest_date", utc_date("fetched_at"))
+    gone = _write_by_day(noticed, f"{folder}/gone_videos.parquet").select("video_id")
 
     def rewrite(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(lookup(rows, gone, "video_id", "anti"), f"{folder}/{name}.parquet")
+        remaining = lookup(rows, gone, "video_id", "anti").withColumn("ingest_date", landing_day())
+        return _write_by_day(remaining, f"{folder}/{name}.parquet")
 
     left = _landings(_rewrite_each(tables, rewrite)).groupBy(*_TABLE_DAY).count()
     per_video = _landings(tables).groupBy(*_TABLE_DAY, "video_id").agg(F.count("*").alias("rows"))

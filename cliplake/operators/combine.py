@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.session import shuffle_partitions
+
+FEW_ROWS = 1000
 SMALL_BATCH_ROWS = 1_000_000
 
 
@@ -35,6 +38,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, rows_per_piece: int = 64) -> DataFrame:
+    """Join where one ``key`` may have many rows on both sides.
+
+    Such a join can be small in its inputs and huge in its output, so Spark sees no skew. Here each
+    key's ``rows`` are cut into pieces for separate tasks, and its part of ``table`` goes to each.
+    """
+    pieces = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+    own_piece = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
+    every_piece = F.expr("explode(sequence(0, _pieces - 1))")
+    cut = lookup(rows, pieces, key).withColumn("_piece", own_piece)
+    copied = lookup(table, pieces, key).withColumn("_piece", every_piece)
+    keys, tasks = [key, "_piece"], shuffle_partitions(rows.sparkSession)
+    joined = cut.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys)
+    return joined.drop("_piece", "_pieces")
+
+
 def known_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` in ``batch`` that a long ``history`` holds too, each once.
 
@@ -49,10 +68,14 @@ def narrowed(
 ) -> DataFrame:
     """``history`` without most of the rows that a join to ``batch`` on ``key`` would drop.
 
-    This spares a small batch the shuffle of a long history. It broadcasts 8 bytes for each of at
-    most ``max_rows`` rows; a larger batch gets the history back as it is.
+    Up to ``FEW_ROWS`` keys become a filter of the scan, which then skips whatever the files'
+    statistics and Bloom filters rule out. Up to ``max_rows``, 8 bytes per key are broadcast, which
+    spares the history its shuffle. A larger batch gets the history back as it is.
     """
-    if batch.count() > max_rows:
+    size = batch.count()
+    if size > max_rows:
         return history
+    if size <= FEW_ROWS:
+        return history.where(F.col(key).isin({value for (value,) in batch.select(key).collect()}))
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
     return history.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")

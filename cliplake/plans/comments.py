@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cliplake.collection import comments
 from cliplake.plans.context import hits_in, output_folder
 from cliplake.sources.catalog import Catalog
+from cliplake.sources.recorded import RecordedResponses
 from cliplake.storage import write_table
 from cliplake.streaming.enrichment import CommentJob
 
 
 def stream_comments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Expand the hit stream into threads and comments, and read the comments back."""
-    catalog = Catalog(spark, data_dir)
-    job = CommentJob(
-        spark, output_folder(spark, out, "comments"), catalog.recorded("comment_pages")
-    )
+    catalog, folder = Catalog(spark, data_dir), output_folder(spark, out, "comments")
+    job = CommentJob(spark, folder, RecordedResponses(catalog, "comment_pages", folder))
     job.run(catalog.stream("hit_events"))
     return job.table("video_comments").select(
         "content_id",

@@ -17,6 +17,7 @@ from cliplake.sinks.image_folder import read_image_files, write_image_files
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import new_tag
 from cliplake.sources.catalog import Catalog
+from cliplake.sources.recorded import RecordedResponses
 from cliplake.streaming.enrichment import ThumbnailJob
 
 _SIZE = "CAST(length(content) AS bigint) AS size_bytes"
@@ -34,9 +35,8 @@ def stream_thumbnails(
     folder = output_folder(spark, out, "thumbnails")
     settings = replace(DEFAULTS, store_root=store_root)
     store = ImageStore(spark, f"{folder}/images", catalog["stored_images"], settings)
-    job = ThumbnailJob(
-        spark, folder, catalog.recorded("image_fetches"), store, sizes, settings=settings
-    )
+    fetches = RecordedResponses(catalog, "image_fetches", folder)
+    job = ThumbnailJob(spark, folder, fetches, store, sizes, settings=settings)
     job.run(catalog.stream("hit_events"))
     return job.table("video_thumbnails").select(
         "content_id",
@@ -69,7 +69,8 @@ def image_store_merge(spark: SparkSession, data_dir: str, out: str | None = None
     store = ImageStore(
         spark, f"{output_folder(spark, out, 'store')}/images", catalog["stored_images"]
     )
-    store.add(thumbnails.downloads(catalog["image_fetches"]), new_tag())
+    fetches = catalog["image_fetches"]
+    store.add(thumbnails.downloads(fetches), fetches, new_tag())
     return store.read().selectExpr(
         "object_key", "content_type", "checksum", _SIZE, "stored_at", "added"
     )

@@ -14,7 +14,7 @@ from cliplake.ranking.digest import RANKED_TABLES
 from cliplake.ranking.window import PreviousDay
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.catalog import Catalog
-from cliplake.sources.schemas import TABLES
+from cliplake.sources.schemas import LAKE_TABLES, TABLES
 from cliplake.streaming.lake_views import CurrentCommentJob, EnrichmentWatchJob
 
 _A_WEEK_BEFORE = datetime.combine(REPORT_DATE - timedelta(days=7), time(), UTC)
@@ -81,7 +81,7 @@ def snapshot_retention(
 ) -> DataFrame:
     """Write the statistics anew with one row per video and day before ``cutoff``; the kept rows."""
     path = f"{output_folder(spark, out, 'retained')}/video_statistics.parquet"
-    kept = upkeep.thin_out(Catalog(spark, data_dir)["video_statistics"], cutoff, path)
+    kept = upkeep.thin_out(Catalog(spark, data_dir).whole("video_statistics"), cutoff, path)
     counts = ["view_count", "like_count", "comment_count"]
     return kept.select("id", "created_at", "_timestamp", "video_id", *counts, "tier")
 
@@ -126,4 +126,5 @@ def enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows land, and how many slip into another day's digest or into none."""
-    return health.landing_lags(Catalog(spark, data_dir).lake())
+    catalog = Catalog(spark, data_dir)
+    return health.landing_lags({name: catalog[name] for name in LAKE_TABLES})

@@ -14,6 +14,7 @@ from cliplake.operators.combine import stack
 from cliplake.plans.context import hits_in, output_folder
 from cliplake.sinks.topics import Outbox, table_messages
 from cliplake.sources.catalog import Catalog
+from cliplake.sources.recorded import RecordedResponses
 from cliplake.sources.schemas import LINEAGE_FIELDS
 from cliplake.storage import cached, write_table
 from cliplake.streaming.enrichment import MetadataJob
@@ -30,10 +31,8 @@ SLIMMING_RULES = {
 
 def stream_metadata(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fan the hit stream out to six metadata tables; one row per hit and table written."""
-    catalog = Catalog(spark, data_dir)
-    job = MetadataJob(
-        spark, output_folder(spark, out, "metadata"), catalog.recorded("detail_pages")
-    )
+    catalog, folder = Catalog(spark, data_dir), output_folder(spark, out, "metadata")
+    job = MetadataJob(spark, folder, RecordedResponses(catalog, "detail_pages", folder))
     job.run(catalog.stream("hit_events"))
     names = [metadata.table_name(part) for part in PARTS]
     written = stack(job.table(name).withColumn("table_name", F.lit(name)) for name in names)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cliplake.plans import (
+    collection,
     comments,
     digest,
     discussion,
@@ -27,6 +28,7 @@ _MODULES = (
     metadata,
     comments,
     images,
+    collection,
     digest,
     lake,
     keywords,

@@ -66,7 +66,8 @@ WHERE reason IS NOT NULL
 """
 
 
-def _followed(table: str, request: str) -> str:
+def followed_pages(table: str, request: str) -> str:
+    """A WITH clause whose table ``followed`` has the pages that each chain reaches."""
     return f"""
     WITH RECURSIVE answers AS (
         SELECT {request}, page_no, page_token, error, len(items)::INT AS item_count,
@@ -82,14 +83,14 @@ def _followed(table: str, request: str) -> str:
 
 
 SEARCH_PAGE_INGEST = f"""
-{_followed("search_pages", "search_id")}
+{followed_pages("search_pages", "search_id")}
 SELECT search_id, step, page_no, page_token, error, item_count IS NOT NULL AS good, item_count,
     next_token
 FROM followed
 """
 
 COMMENT_PAGE_INGEST = f"""
-{_followed("comment_pages", "hit_id")},
+{followed_pages("comment_pages", "hit_id")},
 ends AS (
     SELECT *, count(item_count) OVER chain AS pages, sum(item_count) OVER chain AS threads
     FROM followed WINDOW chain AS (PARTITION BY hit_id) QUALIFY step = max(step) OVER chain)

@@ -114,11 +114,6 @@ def stages(window: PreviousDay) -> dict[str, Column]:
     }
 
 
-def stage_counts(window: PreviousDay) -> list[Column]:
-    """Aggregates that count the states passing each of the :func:`stages`."""
-    return [F.count_if(test).alias(name) for name, test in stages(window).items()]
-
-
 def labelled(rows: DataFrame, settings: Settings) -> DataFrame:
     """Topic and language in the form that receivers expect."""
     language = language_code("relevance_language", settings.languages)
@@ -152,7 +147,8 @@ def funnel(
 ) -> DataFrame:
     """``stage, video_count``: how many videos pass each stage, and how many would be sent."""
     states = video_states(tables.each(window.prune), hit_fields=(), settings=settings)
-    counts = states.agg(*stage_counts(window)).withColumn("sent", F.least("joined", F.lit(top_n)))
+    passing = [F.count_if(test).alias(name) for name, test in stages(window).items()]
+    counts = states.agg(*passing).withColumn("sent", F.least("joined", F.lit(top_n)))
     return counts.unpivot([], None, "stage", "video_count")
 
 

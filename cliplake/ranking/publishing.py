@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.concurrency import together
@@ -22,8 +22,6 @@ from cliplake.sinks.topics import Outbox, as_messages, json_document
 from cliplake.sources.schemas import strings
 from cliplake.storage import materialize
 
-log = logging.getLogger(__name__)
-
 DIGEST_TOPIC = "digest"
 
 _RECEIPTS = {"run_date": "date", **strings("video_id", "message_key"), **RECEIPT_COLUMNS}
@@ -40,14 +38,17 @@ _PAST_DIGESTS = {
 class DigestRun:
     """What a run produced. The frames read tables, so using them sends nothing again.
 
-    ``counts`` are taken in passing, so work redone after the loss of an executor can raise them;
-    :func:`cliplake.ranking.digest.funnel` gives the same figures exactly.
+    ``messages`` and ``receipts`` are those of this ranking, whichever run sent them.
     """
 
     ranking: DataFrame
     messages: DataFrame
     receipts: DataFrame
-    counts: dict[str, int]
+    funnel: Callable[[], DataFrame]
+
+    def counts(self) -> dict[str, int]:
+        """How many videos passed each stage. This reads the window's key columns once more."""
+        return dict(self.funnel().collect())
 
 
 def publish_digest(
@@ -74,37 +75,25 @@ def publish_digest(
     outbox = Outbox(spark, f"{folder}/outbox")
     receipts = AppendTable(spark, f"{folder}/receipts", _RECEIPTS)
 
-    passing = Observation()
     fields = [*digest.HIT_DESCRIPTION, *also_keep]
     states = digest.video_states(tables.each(window.prune), fields, settings=settings)
-    counted = states.observe(passing, *digest.stage_counts(window))
-    best = digest.rank(counted, window, top_n, settings)
+    best = digest.rank(states, window, top_n, settings)
     ranking = materialize(digest.labelled(best, settings), "ranking")
-    counts = {**passing.get, "sent": min(passing.get["joined"], top_n)}
-    key = message_key("search_id", "id")
 
-    def publish() -> None:
-        value = json_document(DIGEST_FIELDS)
-        outbox.publish(as_messages(ranking, DIGEST_TOPIC, key, value, F.lit(window.end_ms)))
+    key, document = message_key("search_id", "id"), json_document(DIGEST_FIELDS)
+    messages = as_messages(ranking, DIGEST_TOPIC, key, document, F.lit(window.end_ms))
+    documents = ranking.withColumns(
+        {"run_date": F.lit(window.run_date), "message_key": key, "id": key}
+    ).select("run_date", "video_id", "message_key", document.alias("document"))
+    sent = ["run_date", "document"]
 
     def send() -> None:
-        addressed = ranking.withColumns(
-            {"run_date": F.lit(window.run_date), "message_key": key, "id": key}
-        )
-        documents = addressed.select(
-            "run_date", "video_id", "message_key", json_document(DIGEST_FIELDS).alias("document")
-        )
-        unsent = documents.join(receipts.read(), ["run_date", "document"], "anti")
+        unsent = documents.join(receipts.read(), sent, "anti")
         receipts.append(deliver(unsent, sender, api_key), new_tag())
 
-    together(spark, publish, *([send] if sender else []))
-    log.info("Digest of %s: %s", window.run_date, counts)
-    return DigestRun(
-        ranking,
-        outbox.messages().where(F.col("timestamp") == window.end_ms),
-        receipts.read().where(F.col("run_date") == window.run_date),
-        counts,
-    )
+    together(spark, partial(outbox.publish, messages), *([send] if sender else []))
+    funnel = partial(digest.funnel, tables, window, top_n, settings)
+    return DigestRun(ranking, messages, receipts.read().join(documents, sent, "semi"), funnel)
 
 
 def backfill_digests(

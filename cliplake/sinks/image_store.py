@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.functions.identifiers import checksum, object_key
-from cliplake.operators.combine import known_keys, stack
+from cliplake.operators.combine import narrowed, stack
 from cliplake.operators.snapshots import oldest
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.image_folder import write_image_files
 from cliplake.sinks.tables import AppendTable
 from cliplake.sources.schemas import TABLES
+from cliplake.storage import cached
 
 
 class ImageStore:
@@ -24,7 +25,7 @@ class ImageStore:
         initial: DataFrame | None = None,
         settings: Settings = DEFAULTS,
     ) -> None:
-        self._added = AppendTable(spark, path, TABLES["stored_images"])
+        self._added = AppendTable(spark, path, TABLES["stored_images"], key="object_key")
         self._settings = settings
         self.initial = self._added.read([]) if initial is None else initial
 
@@ -37,21 +38,22 @@ class ImageStore:
             ]
         )
 
-    def add(self, downloads: DataFrame, tag: str) -> None:
+    def add(self, downloads: DataFrame, fetches: DataFrame, tag: str) -> None:
         """Store the downloads whose bytes are new. Stored images are never changed.
 
-        ``downloads`` are ``image_fetches`` rows with the ``digest`` of their content. Of equal ones
-        the earliest gives the content type. Only the keys of the store are read.
+        ``downloads`` are successful ``image_fetches`` rows with the ``digest`` of their content. Of
+        equal ones the earliest gives the content type. They are chosen and compared with the store
+        by key alone; only the bytes of new images are then taken from ``fetches``.
         """
-        keyed = downloads.withColumn("object_key", object_key("digest", self._settings))
-        candidates = oldest(
-            keyed,
-            ["object_key"],
-            ["content_type", "digest", "content"],
-            order=["fetched_at", "image_url", "hit_id"],
-        )
-        new = candidates.join(known_keys(self.read(), keyed, "object_key"), "object_key", "anti")
-        described = {"checksum": checksum("digest"), "stored_at": F.col("fetched_at")}
-        stored = self._added.append(new.withColumns(described), tag)
+        fetch = ["hit_id", "image_url"]
+        earliest = oldest(downloads, ["digest"], ["content_type"], ["fetched_at", *fetch[::-1]])
+        keyed = earliest.withColumn("object_key", object_key("digest", self._settings))
+        with cached(keyed):
+            known = narrowed(self.read(), keyed, "object_key")
+            with cached(keyed.join(known, "object_key", "anti")) as new:
+                contents = narrowed(fetches, new, "hit_id").select(*fetch, "content")
+                images = contents.join(new, fetch).dropDuplicates(fetch)
+                described = {"checksum": checksum("digest"), "stored_at": F.col("fetched_at")}
+                stored = self._added.append(images.withColumns(described), tag)
         if self._settings.image_files:
             write_image_files(stored, self._settings.store_root, self._settings)

@@ -6,24 +6,32 @@ per table at a time.
 
 from __future__ import annotations
 
+import math
 import re
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cliplake.operators.combine import narrowed, stack
 from cliplake.sources.schemas import ddl
 from cliplake.storage import exists, partition_values, size_in_bytes
 
+_FIT_FILTERS = "parquet.bloom.filter.adaptive.enabled"
+
 
 def new_tag() -> str:
     """A tag for a write that is not a repeat of any earlier one."""
     return f"run-{uuid.uuid4().hex[:12]}"
 
 
-def _blank_row(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+def blank_row(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """One row of nulls."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
     return spark.sql(f"SELECT {nulls}")
 
@@ -33,82 +41,210 @@ def _days_in(spark: SparkSession, path: str, column: str) -> list[date]:
 
 
 class AppendTable:
-    """An append-only table. Every append has a tag, and happens wholly and once per tag.
+    """An append-only table. Every append has a tag, and a replay of a recent one adds nothing.
+
+    An append goes to a folder of its own, which readers see only when it is finished. Appends are
+    grouped into epochs. When an epoch is full, its small folders are merged into one copy, and so
+    are every ``FAN_IN`` such copies in turn. Readers take the largest copies and the open epoch, so
+    what they list grows with the logarithm of the number of appends. Nothing is deleted, and an
+    unfinished copy is ignored like an unfinished append.
 
-    An append goes to a folder of its own, which readers see only when it is finished.
+    Copies are sorted by ``key`` and carry Bloom filters on it, so looking up a few keys reads
+    little.
     """
 
+    EPOCH_APPENDS = 16
+    FAN_IN = 8
+    # Folders of this size are read efficiently as they are.
+    LARGE_BYTES = 2**28
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         columns: dict[str, str],
         partition_by: Sequence[str] = (),
+        key: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = columns
         self.partition_by = tuple(partition_by)
+        self.key = key
         self._finished: set[str] = set()
+        self._epoch = 0
+        self._appending = 0
+        self._lock = threading.RLock()
+
+    def tags(self, epochs: int | None = None) -> list[str]:
+        """The tags of the finished appends, oldest first: all, or those of the last ``epochs``."""
+        return [tag for tag, _ in self._newest_first(epochs)][::-1]
 
-    def tags(self) -> list[str]:
-        """The tags of the finished appends, oldest first."""
-        return list(self._folders())
+    def last_tag(self) -> str | None:
+        """The tag of the latest append, if there is one."""
+        return next((tag for tag, _ in self._newest_first()), None)
+
+    def version(self) -> int:
+        """A number that starts at 0 and grows with each append, if they are made one by one."""
+        epoch = self._open_epoch()
+        return epoch * self.EPOCH_APPENDS + len(self._appends(epoch))
 
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Add the rows unless ``tag`` was added before, and return what is stored under it."""
+        """Add the rows unless the last two epochs have ``tag``; return what is stored under it."""
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag may hold only letters, digits, dots and hyphens: {tag!r}")
-        folders = self._folders()
-        if tag not in folders:
-            folders[tag] = f"commit={len(folders):08d}~{tag}~{uuid.uuid4().hex[:8]}"
-            writer = rows.selectExpr(*[f"`{name}`" for name in self.columns]).write
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{folders[tag]}")
-        return self._scan([folders[tag]])
+        folder = dict(self._newest_first(epochs=2)).get(tag)
+        if folder is None:
+            with self._next_folder(tag) as folder:
+                self._write(rows, folder)
+        return self._scan([folder])
 
     def read(self, tags: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those appended under the given tags."""
+        return self._scan(self._folders() if tags is None else list(map(self._folder_of, tags)))
+
+    def read_besides(self, latest_tag: str) -> DataFrame:
+        """All rows but those of the latest append."""
+        own = self._folder_of(latest_tag)
+        return self._scan([folder for folder in self._folders() if folder != own])
+
+    def read_after(self, tag: str | None) -> DataFrame:
+        """The rows appended after ``tag``; all rows if it is null."""
+        if tag is None:
+            return self.read()
+        later = takewhile(lambda append: append[0] != tag, self._newest_first())
+        return self._scan([folder for _, folder in later])
+
+    def read_keys(self, batch: DataFrame) -> DataFrame:
+        """At least the rows whose ``key`` occurs in ``batch``, and for a small batch few others."""
         folders = self._folders()
-        return self._scan([folders[tag] for tag in (folders if tags is None else tags)])
+        return narrowed(self._scan(folders), batch, self.key) if folders else self._scan([])
+
+    def stored_columns(self) -> dict[str, str]:
+        """``columns``, and any others that the table's writer put into its files."""
+        reader = self.spark.read.options(mergeSchema="true", recursiveFileLookup="true")
+        found = reader.parquet(*self._folders()).dtypes if self.read().inputFiles() else []
+        return self.columns | {name: kind for name, kind in found if name not in self.columns}
 
     def days(self, tag: str) -> list[date]:
         """The days that an append wrote to, in a table that is divided by a date."""
-        folder = f"{self.path}/{self._folders()[tag]}"
-        return _days_in(self.spark, folder, self.partition_by[0])
-
-    def size(self, tags: Sequence[str]) -> int:
-        """The bytes stored under the given tags."""
-        folders = self._folders()
-        return sum(size_in_bytes(self.spark, f"{self.path}/{folders[tag]}") for tag in tags)
-
-    def _folders(self) -> dict[str, str]:
-        """The folder of each finished append by tag. A marker is looked for until it is found."""
-        folders = {}
-        for commit in partition_values(self.spark, self.path, "commit"):
-            name = f"commit={commit}"
-            if name in self._finished or exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                self._finished.add(name)
-                folders[commit.split("~")[1]] = name
-        return folders
+        return _days_in(self.spark, self._folder_of(tag), self.partition_by[0])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _epoch_path(self, epoch: int) -> str:
+        return f"{self.path}/epoch={epoch}"
+
+    def _copy_path(self, first: int, epochs: int) -> str:
+        return f"{self.path}/_merged/epochs={first}to{first + epochs - 1}"
+
+    def _open_epoch(self) -> int:
+        """The last epoch, found by probing in doubling steps instead of listing them all."""
+        with self._lock:
+            step = 1
+            while step:
+                found = exists(self.spark, self._epoch_path(self._epoch + step))
+                self._epoch += step * found
+                step = step * 2 if found else step // 2
+            return self._epoch
+
+    def _finished_in(self, path: str) -> list[str]:
+        """The finished folders below ``path``. A marker is looked for until it is found."""
+        folders = [f"{path}/commit={name}" for name in partition_values(self.spark, path, "commit")]
+        unknown = [folder for folder in folders if folder not in self._finished]
+        self._finished.update([f for f in unknown if exists(self.spark, f"{f}/_SUCCESS")])
+        return [folder for folder in folders if folder in self._finished]
+
+    def _appends(self, epoch: int) -> list[str]:
+        return self._finished_in(self._epoch_path(epoch))
+
+    def _newest_first(self, epochs: int | None = None) -> Iterator[tuple[str, str]]:
+        for epoch in range(self._open_epoch(), -1, -1)[:epochs]:
+            yield from ((folder.split("~")[-2], folder) for folder in self._appends(epoch)[::-1])
+
+    def _folder_of(self, tag: str) -> str:
+        return next(folder for own, folder in self._newest_first() if own == tag)
+
+    def _folders(self) -> list[str]:
+        """Folders that hold every row once."""
+        epoch, span = self._open_epoch(), 1
+        while span <= epoch:
+            span *= self.FAN_IN
+        return self._covering(0, span, epoch)
+
+    def _covering(self, first: int, epochs: int, open_epoch: int) -> list[str]:
+        """The copy of a block of epochs if it has one, else whatever covers its parts."""
+        is_closed = first + epochs <= open_epoch
+        if is_closed and (copies := self._finished_in(self._copy_path(first, epochs))):
+            return copies[:1]
+        if epochs == 1:
+            return self._appends(first)
+        part = epochs // self.FAN_IN
+        starts = range(first, min(first + epochs, open_epoch + 1), part)
+        return [folder for start in starts for folder in self._covering(start, part, open_epoch)]
+
+    @contextmanager
+    def _next_folder(self, tag: str) -> Iterator[str]:
+        """The place for an append. An epoch is not closed while another thread is adding to it."""
+        with self._lock:
+            place = len(self._appends(self._open_epoch()))
+            if place >= self.EPOCH_APPENDS and not self._appending:
+                self._merge_up_to(self._epoch + 1)
+                self._epoch, place = self._epoch + 1, 0
+            self._appending += 1
+            parent = self._epoch_path(self._epoch)
+        try:
+            yield f"{parent}/commit={place:04d}~{tag}~{uuid.uuid4().hex[:8]}"
+        finally:
+            with self._lock:
+                self._appending -= 1
+
+    def _merge_up_to(self, end: int) -> None:
+        """Copy the largest block of epochs that ends before epoch ``end``."""
+        epochs = 1
+        while end % (epochs * self.FAN_IN) == 0:
+            epochs *= self.FAN_IN
+        parts = self._covering(end - epochs, epochs, end)
+        size = sum(size_in_bytes(self.spark, part) for part in parts)
+        if len(parts) == 1 or size >= len(parts) * self.LARGE_BYTES:
+            return
+        rows, options = self._folded(self._scan(parts)), {}
+        if self.key:
+            order = [*self.partition_by, self.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            options = {f"parquet.bloom.filter.enabled#{self.key}": "true", _FIT_FILTERS: "true"}
+        else:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._write(rows, f"{self._copy_path(end - epochs, epochs)}/commit={new_tag()}", **options)
+
+    def _write(self, rows: DataFrame, folder: str, **options: str) -> None:
+        writer = rows.selectExpr(*[f"`{name}`" for name in self.columns]).write.options(**options)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return _blank_row(self.spark, self.columns).limit(0)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows.selectExpr(*[f"`{name}`" for name in self.columns])
+            return blank_row(self.spark, self.columns).limit(0)
+        return stack(
+            self.spark.read.schema(ddl(self.columns))
+            .option("basePath", base)
+            .parquet(*alike)
+            .selectExpr(*[f"`{name}`" for name in self.columns])
+            for base, alike in groupby(sorted(folders), lambda folder: folder.rsplit("/", 2)[0])
+        )
 
 
-class UpsertTable:
-    """A table of current rows, kept as a snapshot and the changes since.
+class UpsertTable(AppendTable):
+    """A table of current rows. An upsert writes only its own rows, however large the table is.
 
-    ``merge`` folds any versions of rows into the current ones, and must accept its own output. An
-    upsert writes only its own rows, so it costs the same however large the table is. Every
-    ``check_every`` upserts, a new snapshot is written if the changes have outgrown the last one.
-    That bounds both the work of readers and the cost of rewriting.
+    ``merge`` folds any versions of rows into the current ones, and must accept its own output.
+    Readers apply it, and so do the merged copies, which therefore hold one version per key.
     """
 
+    # Folding versions pays off at any size.
+    LARGE_BYTES = math.inf
+
     def __init__(
         self,
         spark: SparkSession,
@@ -116,42 +252,26 @@ class UpsertTable:
         columns: dict[str, str],
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-        check_every: int = 24,
+        key: str | None = None,
     ) -> None:
-        self._log = AppendTable(spark, path, columns, partition_by)
+        super().__init__(spark, path, columns, partition_by, key)
         self._merge = merge
-        self._check_every = check_every
-
-    def tags(self) -> list[str]:
-        """The tags of the finished upserts, oldest first."""
-        return [tag for tag in self._log.tags() if not tag.endswith(".snapshot")]
-
-    def days(self, tag: str) -> list[date]:
-        """The days that an upsert changed, in a table that is divided by a date."""
-        return self._log.days(tag)
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Apply ``rows``, which hold one version per key, unless ``tag`` was applied before."""
-        self._log.append(rows, tag)
-        base, *changes = self._live()
-        due = changes and len(changes) % self._check_every == 0
-        if due and self._log.size(changes) >= self._log.size([base]):
-            self._log.append(self.read(), f"{changes[-1]}.snapshot")
+        """Apply ``rows``, which hold one version per key, unless this replays ``tag``."""
+        self.append(rows, tag)
 
-    def read(self) -> DataFrame:
+    def read(self, tags: Sequence[str] | None = None) -> DataFrame:
         """The current rows."""
-        live = self._live()
-        versions = self._log.read(live)
-        return self._merge(versions) if len(live) > 1 else versions
+        versions = super().read(tags)
+        return self._merge(versions) if self.version() > 1 else versions
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys`` in its columns. Only those are merged."""
-        return self._merge(self._log.read(self._live()).join(keys, keys.columns, "semi"))
+    def read_keys(self, batch: DataFrame) -> DataFrame:
+        """The current rows that match ``batch`` in its columns. Only those are merged."""
+        return self._merge(super().read_keys(batch).join(batch, batch.columns, "semi"))
 
-    def _live(self) -> list[str]:
-        tags = self._log.tags()
-        snapshots = [place for place, tag in enumerate(tags) if tag.endswith(".snapshot")]
-        return tags[max(snapshots, default=0) :]
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows)
 
 
 class DailyTable:
@@ -178,13 +298,13 @@ class DailyTable:
         self._overwrite(rows.observe(written, F.collect_set(self.day).alias("days")))
         emptied = sorted(stale - set(written.get["days"]))
         if emptied:
-            blank = _blank_row(self.spark, self.columns)
+            blank = blank_row(self.spark, self.columns)
             self._overwrite(blank.withColumn(self.day, F.explode(F.lit(emptied))))
 
     def read(self) -> DataFrame:
         """The rows of all days."""
         if not self._days():
-            return _blank_row(self.spark, self.columns).limit(0)
+            return blank_row(self.spark, self.columns).limit(0)
         rows = self.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
         return rows.dropna(how="all", subset=[name for name in self.columns if name != self.day])
 

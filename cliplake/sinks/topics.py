@@ -63,9 +63,10 @@ class Outbox:
         A caller whose reruns repeat a ``tag`` spares the comparison with earlier messages.
         """
         marked = messages.withColumn("fingerprint", F.xxhash64("value"))
-        if tag is None:
-            identity = ["topic", "key", "timestamp", "fingerprint"]
-            marked = marked.join(self._messages.read(), identity, "anti")
+        if tag is None and self._messages.version():
+            first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+            same_time = self._messages.read().where(F.col("timestamp").between(first, last))
+            marked = marked.join(same_time, ["topic", "key", "timestamp", "fingerprint"], "anti")
         self._messages.append(marked, tag or new_tag())
 
     def messages(self) -> DataFrame:
@@ -82,8 +83,10 @@ class Outbox:
 
         A publication that was interrupted on its way is sent again as a whole.
         """
-        done = set(self._relayed.tags())
-        for tag in self._messages.tags():
+        published, done = self._messages.tags(epochs=2), set(self._relayed.tags(epochs=4))
+        if not done.issuperset(published[:1]):
+            published, done = self._messages.tags(), set(self._relayed.tags())
+        for tag in published:
             if tag not in done:
                 topic = F.concat(F.lit(prefix), "topic").alias("topic")
                 records = self._messages.read([tag]).select(topic, "key", "value")

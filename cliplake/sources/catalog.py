@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from cliplake.operators.combine import narrowed
 from cliplake.sources.builtin import ignore_list
 from cliplake.sources.schemas import LAKE_TABLES, TABLES, ddl
 from cliplake.storage import exists, is_file
 
-_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_SELF_DESCRIBING = ("parquet", "orc", "json")
+_FILE_FORMATS = (*_SELF_DESCRIBING, "csv")
+_WILDCARD = r"[*?\[\]{}]"
 
 # A long backlog of files is worked off in micro-batches of at most this size.
 _BATCH_SIZE = {"maxBytesPerTrigger": str(64 * 2**30)}
@@ -24,7 +28,8 @@ class Source:
     """Where one table lives.
 
     ``format`` is a file format, a connector such as ``jdbc`` or ``kafka``, ``table`` for a name in
-    Spark's own catalog, or ``builtin`` for the default ignore list. ``location`` is a path or name.
+    Spark's own catalog, ``outbox`` for the hits in a search job's outbox, or ``builtin`` for the
+    default ignore list. ``location`` is a path or name.
     """
 
     location: str | None = None
@@ -50,18 +55,40 @@ class Catalog:
         """Whether the table has a source of its own or lies in the folder."""
         return name in self.sources or exists(self.spark, self._source(name).location)
 
+    def whole(self, name: str) -> DataFrame:
+        """The table with its undeclared columns too, for jobs that rewrite it."""
+        source = self._source(name)
+        others = []
+        if source.format in _SELF_DESCRIBING and Catalog.__getitem__(self, name).inputFiles():
+            reader = self.spark.read.options(**{"mergeSchema": "true", **source.options})
+            found = reader.load(source.location, source.format).schema
+            others = [column for column in found if column.name not in TABLES[name]]
+        rows = _load(self.spark.read, name, source, source.location, others)
+        return _declared(rows, name, keep_others=True)
+
     def lake(self) -> dict[str, DataFrame]:
-        """The four snapshot tables by name."""
-        return {name: self[name] for name in LAKE_TABLES}
+        """The four snapshot tables by name, :meth:`whole`."""
+        return {name: self.whole(name) for name in LAKE_TABLES}
 
-    def recorded(self, name: str) -> Callable[[DataFrame], DataFrame]:
-        """A response table for a streaming job. Each batch sees the files present by then."""
-        return lambda wanted: narrowed(self[name], wanted, "hit_id")
+    def files(self, name: str) -> list[str]:
+        """The addresses of the table's files as of now; none if it is not read from files."""
+        return self[name].inputFiles() if self._source(name).format in _FILE_FORMATS else []
+
+    def part(self, name: str, files: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`files`."""
+        source = self._source(name)
+        paths = [re.sub(_WILDCARD, r"\\\g<0>", unquote(file)) for file in files]
+        reader = self.spark.read
+        if not re.search(_WILDCARD, source.location):
+            reader = reader.option("basePath", source.location)
+        return _declared(_load(reader, name, source, paths), name)
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files or records."""
+        """The table as a stream of its files or records, from its beginning."""
         source = self._source(name)
         reader, location = self.spark.readStream, source.location
+        if source.format == "kafka":
+            reader = reader.option("startingOffsets", "earliest")
         if source.format in _FILE_FORMATS:
             if is_file(self.spark, location):
                 # A stream takes a single file only in the form of a pattern.
@@ -76,26 +103,48 @@ class Catalog:
 
 
 def _load(
-    reader: DataFrameReader | DataStreamReader, name: str, source: Source, location: str | None
+    reader: DataFrameReader | DataStreamReader,
+    name: str,
+    source: Source,
+    location: str | list[str] | None,
+    other_columns: Sequence[StructField] = (),
 ) -> DataFrame:
     reader = reader.options(**source.options)
     if source.format == "table":
         return reader.table(location)
+    if source.format == "outbox":
+        reader = reader.schema("key string, value string, timestamp bigint")
+        return outbox_messages(reader.parquet(f"{location}/messages/epoch=*/*/topic=videos"))
     if source.format in _FILE_FORMATS:
-        reader = reader.schema(ddl(TABLES[name]))
+        schema = ddl(TABLES[name])
+        if other_columns:
+            schema = StructType([*StructType.fromDDL(schema), *other_columns])
+        reader = reader.schema(schema)
     rows = reader.format(source.format).load(location)
     return broker_messages(rows) if source.format == "kafka" else rows
 
 
-def _declared(rows: DataFrame, name: str) -> DataFrame:
+def _declared(rows: DataFrame, name: str, keep_others: bool = False) -> DataFrame:
     """The declared columns, and ``ingest_date`` if the table has it, so that days can be pruned."""
     columns = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in TABLES[name].items()]
+    if keep_others:
+        columns += [f"`{other}`" for other in rows.drop(*TABLES[name], "ingest_date").columns]
     if name in LAKE_TABLES and "ingest_date" in rows.columns:
         # A day that was emptied by a rewrite holds one blank row.
         return rows.where("_timestamp IS NOT NULL").selectExpr(*columns, "ingest_date")
     return rows.selectExpr(*columns)
 
 
+def outbox_messages(messages: DataFrame) -> DataFrame:
+    """The hits that the search job published, as ``hit_events``."""
+    return messages.selectExpr(
+        "xxhash64(key, value) AS msg_no",
+        "key AS msg_key",
+        "value AS payload",
+        "timestamp_millis(timestamp) AS received_at",
+    )
+
+
 def broker_messages(records: DataFrame) -> DataFrame:
     """Kafka records as ``hit_events``.
 

@@ -4,27 +4,27 @@ A source takes one row per chain of pages: its ``request_id``, the ``page_token`
 (null for the first page), that page's ``step`` from 1, and any parameters of the request. It
 follows next-page tokens and returns :data:`PAGE_COLUMNS`, one row per answered request. A chain
 ends after a page that is not good or names no further token, and before a token asked already.
+Sources that spend quota also stop after the request's ``allowance`` of pages, if it has one.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cliplake.collection.responses import with_item_count
 from cliplake.operators.chains import walk
+from cliplake.operators.sequences import top
 from cliplake.operators.snapshots import oldest
 from cliplake.sources.schemas import ddl, strings
 
@@ -66,6 +66,13 @@ def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+def with_allowance(requests: DataFrame, calls: int, order: Sequence[Column | str]) -> DataFrame:
+    """Deal ``calls`` out equally. If they do not go round, the first in ``order`` get one each."""
+    share = calls // max(requests.count(), 1)
+    served = requests if share else top(requests, [*order, "request_id"], calls).drop("place")
+    return served.withColumn("allowance", F.lit(max(share, 1)))
+
+
 @dataclass(frozen=True)
 class RecordedPages:
     """Answers from a page table whose column ``request`` holds the request ids.
@@ -102,31 +109,26 @@ class RecordedPages:
 class LivePages:
     """Calls ``fetch(request, token)`` from ``connections`` tasks; it returns a body or raises.
 
-    The tasks share a ``budget`` of calls equally. A task that has used up its share, or is told
-    that the quota is spent, leaves its other requests unanswered for a later run. Calls are made
-    whenever the result is computed, so write it to a table once and read that.
+    A task that is told that the quota is spent leaves its other requests unanswered for a later
+    run. Calls are made whenever the result is computed, so write it to a table once and read that.
     """
 
     fetch: Callable[[dict, str | None], str]
     connections: int = 8
-    budget: int | None = None
     pause_seconds: float = 0.0
     clock: Callable[[], datetime] = utc_now
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        fetch, tasks, budget = self.fetch, self.connections, self.budget
+        fetch, tasks = self.fetch, self.connections
         pause_seconds, clock = self.pause_seconds, self.clock
 
         def pages(own_requests: Iterator[dict]) -> Iterator[dict]:
-            task = TaskContext.get().partitionId()
-            calls_left = math.inf if budget is None else budget // tasks + (task < budget % tasks)
             for request in own_requests:
-                chain = _follow(request, fetch, clock)
-                while calls_left > 0 and (page := next(chain, None)):
-                    calls_left = 0 if "quota" in (page["error"] or "").lower() else calls_left - 1
+                for page in islice(_follow(request, fetch, clock), request.get("allowance")):
                     yield page
-                if calls_left > 0:
-                    time.sleep(pause_seconds)
+                    if "quota" in (page["error"] or "").lower():
+                        return
+                time.sleep(pause_seconds)
 
         fetched = fetch_in_tasks(requests, tasks, pages, _FETCHED_COLUMNS)
         return with_item_count(fetched.withColumn("page_no", F.col("step"))).select(*PAGE_COLUMNS)

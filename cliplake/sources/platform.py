@@ -57,8 +57,8 @@ DOWNLOAD_COLUMNS = {
 class Platform(Protocol):
     """Where a collection run gets its responses."""
 
-    def pages(self, endpoint: str, requests: DataFrame, budget: int | None) -> DataFrame:
-        """Act as the page source of one of the :data:`ENDPOINTS`, within ``budget`` calls."""
+    def pages(self, endpoint: str, requests: DataFrame) -> DataFrame:
+        """Act as the page source of one of the :data:`ENDPOINTS`."""
 
     def images(self, requests: DataFrame) -> DataFrame:
         """Add ``fetched_at, status, content_type, content`` to each ``image_url, run_date``."""
@@ -121,11 +121,11 @@ class HttpPlatform:
     opener: Callable = urlopen
     clock: Callable[[], datetime] = utc_now
 
-    def pages(self, endpoint: str, requests: DataFrame, budget: int | None = None) -> DataFrame:
+    def pages(self, endpoint: str, requests: DataFrame) -> DataFrame:
         """Follow each request's pages; see :class:`~cliplake.sources.pages.LivePages`."""
         call = ApiCall(self.base_url, self.api_key, endpoint, self._open_url())
         pause = self.search_pause_seconds if endpoint == "search" else 0.0
-        return LivePages(call, self.connections, budget, pause, self.clock)(requests)
+        return LivePages(call, self.connections, pause, self.clock)(requests)
 
     def images(self, requests: DataFrame) -> DataFrame:
         """Download each image. ``status`` is null if no answer came."""

@@ -42,16 +42,18 @@ def snapshot_struct(columns: dict[str, str]) -> str:
     return f"struct<{ddl({'_timestamp': 'bigint', **strings('created_at', 'id'), **columns})}>"
 
 
+_SETTING = {
+    **strings("keyword_id", "keyword", "relevance_language", "region_code"),
+    "max_results": "bigint",
+    **strings("safe_search", "topic"),
+}
+_DOWNLOAD = {"status": "int", "content_type": "string", "content": "binary"}
 _RESPONSE = {"fetched_at": "timestamp", **strings("body", "error")}
 _PAGE = {"page_no": "int", "page_token": "string", **_RESPONSE}
 _LANDED = {"_timestamp": "bigint"}
 
 TABLES: dict[str, dict[str, str]] = {
-    "search_keywords": {
-        **strings("keyword_id", "keyword", "relevance_language", "region_code"),
-        "max_results": "bigint",
-        **strings("safe_search", "topic"),
-    },
+    "search_keywords": _SETTING,
     "ignored_topics": strings("entry"),
     "search_pages": {**strings("search_id", "keyword_id"), **_PAGE},
     "hit_events": {"msg_no": "bigint", **strings("msg_key", "payload"), "received_at": "timestamp"},
@@ -60,9 +62,7 @@ TABLES: dict[str, dict[str, str]] = {
     "image_fetches": {
         **strings("hit_id", "video_id", "image_url"),
         "fetched_at": "timestamp",
-        "status": "int",
-        "content_type": "string",
-        "content": "binary",
+        **_DOWNLOAD,
     },
     "stored_images": {
         **strings("object_key", "content_type", "checksum"),
@@ -83,4 +83,7 @@ TABLES: dict[str, dict[str, str]] = {
         **strings("published_at", "updated_at"),
         **_LANDED,
     },
+    "platform_keywords": _SETTING,
+    "platform_pages": strings("endpoint", "subject", "page_token", "body", "error"),
+    "platform_images": {"image_url": "string", **_DOWNLOAD},
 }

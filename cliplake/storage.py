@@ -7,6 +7,7 @@ import uuid
 import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ _RUN_FOLDER = f"cliplake-{uuid.uuid4().hex}"
 _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -37,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder with its parents. An empty one serves as a marker that takes no Spark job."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     file_system, location = _resolve(spark, path)
@@ -73,7 +81,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not named:
         working = spark._jvm.org.apache.spark.util.Utils.getLocalDir(context._jsc.sc().conf())
         return f"file:{working}"
-    if not context.master.startswith("local") and qualified(spark, named).startswith("file:"):
+    if not context.master.startswith("local") and named.startswith("file:"):
         warnings.warn(f"{named} must be the same mounted folder on every machine", stacklevel=2)
     return named.rstrip("/")
 
@@ -106,6 +114,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Spark decide safely whether to broadcast it.
     """
     path = scratch_folder(rows.sparkSession, label)
+    _MADE_IN_SCOPE.get([]).append(path)
     table = write_table(rows, path)
     _SCRATCH_TABLES[table] = path
     return table
@@ -128,6 +137,32 @@ def discard(*tables: DataFrame) -> None:
             _remove_scratch(table.sparkSession, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all tables that are materialized within the block when it ends."""
+    made: list[str] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for path in made:
+            _remove_scratch(spark, path)
+
+
+@contextmanager
+def journaled(rows: DataFrame, journal: str) -> Iterator[str]:
+    """Write ``rows`` to a new folder ``entry=NAME`` in ``journal``, and give that name.
+
+    The folder is removed if the block ends well, and otherwise stays for a later run to finish.
+    """
+    name = f"e{uuid.uuid4().hex}"
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(f"{journal}/entry={name}")
+    yield name
+    _remove_scratch(rows.sparkSession, f"{journal}/entry={name}")
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the scratch table is removed when the block ends."""

@@ -30,7 +30,9 @@ class _EarliestPerKey(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/alerts", self.columns, self._earliest)
+        self.table = UpsertTable(
+            spark, f"{folder}/alerts", self.columns, self._earliest, key=self.keys[0]
+        )
 
     def _worth_telling(self, earliest: DataFrame) -> DataFrame:
         return earliest
@@ -69,7 +71,8 @@ class FirstSightingJob(_EarliestPerKey):
         return decode(stream, ["keyword", "title"]).where("fault IS NULL").select(*self.columns)
 
     def _worth_telling(self, earliest: DataFrame) -> DataFrame:
-        return earliest.join(known_keys(self._known, earliest, "video_id"), "video_id", "anti")
+        known = known_keys(narrowed(self._known, earliest, "video_id"), earliest, "video_id")
+        return earliest.join(known, "video_id", "anti")
 
 
 class MilestoneJob(_EarliestPerKey):
@@ -172,8 +175,8 @@ class BurstJob(StreamJob):
             "postings": "bigint",
             "version": "int",
         }
-        self._postings = AppendTable(spark, f"{folder}/postings", posting)
-        self._slots = AppendTable(spark, f"{folder}/slots", slot)
+        self._postings = AppendTable(spark, f"{folder}/postings", posting, key="comment_id")
+        self._slots = AppendTable(spark, f"{folder}/slots", slot, key="video_id")
         self.table = UpsertTable(spark, f"{folder}/bursts", burst, _latest_versions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -184,14 +187,15 @@ class BurstJob(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         """Total the postings not seen before, and work out the bursts of their videos."""
         unseen, video = batch.distinct(), ["video_id"]
-        if self._postings.tags():
-            seen = narrowed(self._postings.read(), batch, "comment_id")
+        if self._postings.version():
+            seen = self._postings.read_keys(batch)
             unseen = unseen.join(seen, seen.columns, "anti")
         new = self._postings.append(unseen, tag)
         slots = self._slots.append(slot_totals(new, video, self._max_gap), tag)
-        version = len(self._slots.tags())
+        version = self._slots.version()
         if version > 1:
-            slots = lookup(self._slots.read(), slots.select(video).distinct(), video, "semi")
+            touched = slots.select(video).distinct()
+            slots = lookup(self._slots.read_keys(touched), touched, video, "semi")
         runs = sessions(slots, video, self._max_gap).selectExpr(
             "video_id",
             "timestamp_seconds(first) AS burst_start",

@@ -17,6 +17,7 @@ from cliplake.ranking.window import PreviousDay
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.delivery import Sender
 from cliplake.sources.catalog import Catalog
+from cliplake.sources.recorded import RecordedResponses
 from cliplake.streaming.enrichment import MetadataJob
 from cliplake.streaming.intake import LandingJob
 
@@ -40,9 +41,10 @@ def digest_after_backlog(
     spark, landed, enriched = catalog.spark, f"{folder}/landing", f"{folder}/metadata"
     lake = GrownCatalog(spark, catalog.folder, catalog.sources, [landed, enriched])
     rules = {part: DEFAULT_RULES[part] for part in ("statistics", "topicDetails")}
+    pages = RecordedResponses(catalog, "detail_pages", enriched)
     jobs = [
         LandingJob(spark, landed, lake.history("videos")),
-        MetadataJob(spark, enriched, catalog.recorded("detail_pages"), rules, settings=settings),
+        MetadataJob(spark, enriched, pages, rules, settings=settings),
     ]
     together(spark, *[partial(job.run, catalog.stream("hit_events")) for job in jobs])
 

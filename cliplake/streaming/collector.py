@@ -6,29 +6,40 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cliplake.collection import search
-from cliplake.collection.fetching import Fetcher
-from cliplake.collection.hits import decode
+from cliplake.collection.fetching import Fetcher, VideoRequests
+from cliplake.collection.ingest import RESUMED_ENDINGS
 from cliplake.concurrency import together
 from cliplake.operators.combine import lookup
 from cliplake.ranking.digest import DigestTables
 from cliplake.settings import DEFAULTS, Settings
+from cliplake.sinks.delivery import Sender
 from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sinks.topics import Outbox
-from cliplake.sources.schemas import TABLES
-from cliplake.storage import materialize
+from cliplake.sources.catalog import outbox_messages
+from cliplake.sources.schemas import TABLES, strings
+from cliplake.storage import scratch_scope
+from cliplake.streaming.carryover import WaitingJob
 from cliplake.streaming.enrichment import CommentJob, MetadataJob, ThumbnailJob
-from cliplake.streaming.hit_job import HitJob
-from cliplake.streaming.intake import LandingJob
+from cliplake.streaming.intake import ForwardingJob, LandingJob
+
+_SEARCH = {
+    **TABLES["search_keywords"],
+    **strings("request_id", "sort_order", "result_type"),
+    "requested_at": "timestamp",
+}
 
 
 class Collector:
     """Keeps the topics and lake tables of all its runs in one ``folder``.
 
-    A hit whose responses the quota did not allow waits for a later run. Searches and hits are
-    always published to ``<folder>/outbox``, enriched rows only to a given ``outbox``.
+    Whatever the quota does not allow waits for a later run: searches that have not begun, the rest
+    of cut searches, and hits without their responses. Searches and hits are always published to
+    ``<folder>/outbox``, enriched rows only to a given ``outbox``. With a ``sender``, the hits of
+    ``forwarded_keyword`` are handed to it.
     """
 
     def __init__(
@@ -40,69 +51,110 @@ class Collector:
         *,
         outbox: Outbox | None = None,
         settings: Settings = DEFAULTS,
+        sender: Sender | None = None,
+        api_key: str | None = None,
+        forwarded_keyword: str = "1",
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._fetcher = fetcher
         self._settings = settings
+        self._searches = AppendTable(spark, f"{folder}/searches", _SEARCH)
+        self._events = AppendTable(spark, f"{folder}/events", TABLES["hit_events"], key="msg_key")
+        self._fed: str | None = None
+
         output = {"outbox": outbox, "settings": settings}
-        details, threads = (partial(fetcher.logged_pages, name) for name in ("detail", "comments"))
+        details, threads = (VideoRequests(fetcher, name) for name in ("detail", "comments"))
         self.store = ImageStore(spark, f"{folder}/images", settings=settings)
         self.landing = LandingJob(spark, f"{folder}/landing")
-        self.metadata = MetadataJob(spark, f"{folder}/metadata", details, **output)
-        self.comments = CommentJob(spark, f"{folder}/comments", threads, **output)
+        self.metadata = MetadataJob(spark, f"{folder}/metadata", details.pages, **output)
+        self.comments = CommentJob(spark, f"{folder}/comments", threads.pages, **output)
         self.thumbnails = ThumbnailJob(
             spark, f"{folder}/thumbnails", fetcher.images, self.store, sizes, **output
         )
+        self._free_jobs = [self.landing, self.thumbnails]
+        if sender:
+            self._free_jobs.append(
+                ForwardingJob(spark, f"{folder}/forwarding", sender, api_key, forwarded_keyword)
+            )
+        # The digest needs the metadata, so that has the first call on the quota.
+        self._quota_jobs = [
+            WaitingJob(spark, f"{job.folder}/waiting", requests, [job])
+            for job, requests in ((self.metadata, details), (self.comments, threads))
+        ]
 
     def run(self, keywords: DataFrame, keyword_id: int | None = None) -> None:
-        """Do this quota day's searches, then enrich all waiting hits as far as the quota goes."""
-        events = self._search(keywords, keyword_id)
-
-        def spend_quota() -> None:
-            self._feed(self.metadata, events, "detail")
-            self._feed(self.comments, events, "comments")
-
-        together(
-            self._spark,
-            spend_quota,
-            partial(self._feed, self.landing, events),
-            partial(self._feed, self.thumbnails, events),
+        """Start a search for each keyword that has none open, and :meth:`resume`."""
+        now = self._fetcher.clock()
+        planned = search.requests(keywords, now, keyword_id, self._settings)
+        new = (
+            planned.withColumns({"request_id": F.col("id"), "requested_at": F.lit(now)})
+            .join(self.open_searches(), "keyword_id", "anti")
+            .join(self._searches.read(), "request_id", "anti")
         )
+        self._searches.append(new, new_tag())
+        self.resume(keywords)
+
+    def resume(self, keywords: DataFrame) -> None:
+        """Carry on with the open searches and the waiting hits, as far as the quota goes.
+
+        Searches take turns page by page, the one that has waited longest first, so that long ones
+        cannot crowd out any keyword.
+        """
+        longest_wait = [F.coalesce("served_at", "requested_at"), "step"]
+        with scratch_scope(self._spark):
+            self._feed_last_events()
+            self._fetcher.collect("search", self._searches.read(), longest_wait)
+            self._publish_new_pages(keywords)
+            if not self._feed_last_events():
+                for job in self._quota_jobs:
+                    job.catch_up()
+
+    def open_searches(self) -> DataFrame:
+        """The searches that have not begun or were cut short by the quota."""
+        progress = self._fetcher.logs["search"].progress(self._searches.read())
+        return progress.where(F.col("ending").isin(*RESUMED_ENDINGS))
+
+    def is_finished(self) -> bool:
+        """Whether no search is open and no hit waits."""
+        waiting = [self.open_searches(), *[job.waiting() for job in self._quota_jobs]]
+        return all(rows.isEmpty() for rows in waiting)
 
     def digest_tables(self, ignored: DataFrame) -> DigestTables:
         """What was collected so far, ready for ranking."""
         parts = [self.metadata.table(name) for name in ("video_statistics", "video_topic_details")]
         return DigestTables(self.landing.landed(), *parts, ignored)
 
-    def _search(self, keywords: DataFrame, keyword_id: int | None) -> DataFrame:
-        """Search and publish; return the hits of all runs so far as ``hit_events``."""
-        todays = search.requests(keywords, self._fetcher.day_start(), settings=self._settings)
-        requests = search.for_keyword(todays, keyword_id).withColumnRenamed("id", "request_id")
-        self._fetcher.collect("search", requests)
-        logged = self._fetcher.logs["search"].pages(requests)
-        pages = lookup(logged, requests.select("request_id", "keyword_id"), "request_id")
+    def _publish_new_pages(self, keywords: DataFrame) -> None:
+        """Publish the searches that have grown, and store their new hits as one batch of events.
+
+        The batch is tagged like the last pages that it covers.
+        """
+        log, covered = self._fetcher.logs["search"], self._events.last_tag()
+        if log.table.last_tag() == covered:
+            return
+        grown = self._searches.read().join(log.table.read_after(covered), "request_id", "semi")
+        pages = lookup(log.pages(grown), grown.select("request_id", "keyword_id"), "request_id")
         pages = pages.withColumnRenamed("request_id", "search_id").select(*TABLES["search_pages"])
         outbox = search.publish_searches(keywords, pages, self._folder, settings=self._settings)
-        published = outbox.messages().where("topic = 'videos'")
-        return published.selectExpr(
-            "xxhash64(key, value) AS msg_no",
-            "key AS msg_key",
-            "value AS payload",
-            "timestamp_millis(timestamp) AS received_at",
-        )
 
-    def _feed(self, job: HitJob, events: DataFrame, endpoint: str | None = None) -> None:
-        """Give the job the events it has not had, once ``endpoint`` has answered for them.
+        (since,) = grown.agg(F.unix_millis(F.min("requested_at"))).first()
+        hits = outbox.messages().where((F.col("topic") == "videos") & (F.col("timestamp") >= since))
+        events = outbox_messages(hits).withColumn("received_at", F.lit(self._fetcher.clock()))
+        new = events.join(self._events.read_keys(events), "msg_key", "anti")
+        self._events.append(new, log.table.last_tag())
 
-        They pass through a stored queue, so that a batch which a stop interrupted can be finished.
-        """
-        queue = AppendTable(self._spark, f"{job.folder}/queue", TABLES["hit_events"])
-        for possibly_unfinished in queue.tags()[-1:]:
-            job.process(queue.read([possibly_unfinished]), possibly_unfinished)
-        ready = events.join(queue.read(), "msg_key", "anti")
-        if endpoint:
-            waiting = materialize(decode(ready), "waiting")
-            ready = self._fetcher.request_for(endpoint, waiting).where("settled")
-        tag = new_tag()
-        job.process(queue.append(ready, tag), tag)
+    def _feed_last_events(self) -> bool:
+        """Give every job the last batch, which a stop may have cut short, unless that is done."""
+        tag = self._events.last_tag()
+        if tag == self._fed:
+            return False
+        events = self._events.read([tag])
+
+        def in_turn() -> None:
+            for job in self._quota_jobs:
+                job.process(events, tag)
+
+        together(self._spark, in_turn, *[partial(j.process, events, tag) for j in self._free_jobs])
+        self._fed = tag
+        return True

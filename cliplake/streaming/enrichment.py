@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cliplake.collection import comments, metadata, thumbnails
 from cliplake.collection.metadata import DEFAULT_RULES, PartRule, table_name
 from cliplake.concurrency import together
-from cliplake.functions.identifiers import sha256
 from cliplake.lake.collected import standing
 from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.image_store import ImageStore
@@ -39,7 +38,7 @@ class EnrichmentJob(HitJob):
     ) -> None:
         super().__init__(spark, folder)
         self._outbox = outbox
-        self._tables = {
+        self.tables = {
             name: AppendTable(spark, f"{folder}/{name}", columns, ["ingest_date"])
             for name, columns in tables.items()
         }
@@ -47,10 +46,10 @@ class EnrichmentJob(HitJob):
 
     def table(self, name: str) -> DataFrame:
         """The rows of one of the job's tables so far."""
-        return standing(self._tables[name].read(), self.folder)
+        return standing(self.tables[name].read(), self.folder)
 
     def _write(self, name: str, rows: DataFrame, tag: str) -> None:
-        stored = self._tables[name].append(rows, tag)
+        stored = self.tables[name].append(rows, tag)
         if self._outbox:
             self._outbox.publish(table_messages(stored, name), f"{tag}.{name}")
 
@@ -149,12 +148,12 @@ class ThumbnailJob(EnrichmentJob):
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Store the images first, so that an index row never points at nothing."""
         wanted = thumbnails.wanted_images(hits, self._sizes, self._settings)
-        attempts = thumbnails.attempts(wanted, self._fetches(wanted))
-        with cached(attempts.withColumn("digest", sha256("content"))) as hashed:
+        fetches = self._fetches(wanted)
+        with cached(thumbnails.attempts(wanted, fetches)) as hashed:
             fetched = hashed.where("fetched")
             together(
                 self.spark,
-                lambda: self._store.add(fetched, tag),
+                lambda: self._store.add(fetched, fetches, tag),
                 lambda: self.rejects.append(thumbnails.rejects(hashed), tag),
             )
             index = thumbnails.index_rows(fetched, self._store.initial, self._settings)

@@ -34,13 +34,13 @@ class HitLedger:
         partition_by: Sequence[str] = (),
     ) -> None:
         columns = {**strings(*HIT_IDS), **columns, "msg_no": "bigint", "replaces": "bigint"}
-        self.table = AppendTable(spark, f"{job_folder}/{name}", columns, partition_by)
+        self.table = AppendTable(spark, f"{job_folder}/{name}", columns, partition_by, key="id")
         self._job_folder = job_folder
 
     def admit(self, hits: DataFrame, tag: str) -> DataFrame:
         """Record and return those of the distinct ``hits`` that are new or replace a message."""
         known = (
-            self.table.read()
+            self.table.read_keys(hits)
             .join(hits, "id", "semi")
             .groupBy("id")
             .agg(F.min("msg_no").alias("replaces"))
@@ -48,7 +48,7 @@ class HitLedger:
         wanted = hits.join(known, "id", "left").where("replaces IS NULL OR msg_no < replaces")
         taken = self.table.append(wanted, tag)
         replaced = taken.selectExpr("replaces AS msg_no").where("msg_no IS NOT NULL")
-        if self.table.tags() != [tag] and not replaced.isEmpty():
+        if self.table.version() > 1 and not replaced.isEmpty():
             replaced_messages(self.table.spark, self._job_folder).append(replaced, tag)
         return taken
 
@@ -58,13 +58,17 @@ class HitLedger:
 
 
 class HitJob(StreamJob):
-    """Decodes hit messages, quarantines the bad ones, and passes new hits to :meth:`enrich`."""
+    """Decodes hit messages, quarantines the bad ones, and passes new hits to :meth:`enrich`.
+
+    ``tables`` holds, by name, what the job adds to the lake.
+    """
 
     fields: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.ledger = self._ledger()
+        self.tables: dict[str, AppendTable] = {}
         self.bad_messages = AppendTable(spark, f"{folder}/quarantine/messages", BAD_MESSAGE_COLUMNS)
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -72,10 +76,14 @@ class HitJob(StreamJob):
         with cached(self._decode(batch)) as decoded:
             together(
                 self.spark,
-                lambda: self.enrich(self.ledger.admit(self._hits(decoded), tag), tag),
+                lambda: self.take(self._hits(decoded), tag),
                 lambda: self.bad_messages.append(decoded.where("fault IS NOT NULL"), tag),
             )
 
+    def take(self, hits: DataFrame, tag: str) -> None:
+        """Apply one batch of distinct, decoded hits."""
+        self.enrich(self.ledger.admit(hits, tag), tag)
+
     def enrich(self, hits: DataFrame, tag: str) -> None:
         """Write the job's output for hits that it has not seen; each row keeps its ``msg_no``."""
 

@@ -14,7 +14,7 @@ from cliplake.collection.hits import (
 )
 from cliplake.concurrency import together
 from cliplake.functions.times import utc_date
-from cliplake.operators.combine import known_keys, stack
+from cliplake.operators.combine import known_keys, narrowed, stack
 from cliplake.sinks.delivery import RECEIPT_COLUMNS, Sender, deliver
 from cliplake.sinks.tables import AppendTable
 from cliplake.sinks.topics import json_document
@@ -41,9 +41,8 @@ class ValidationJob(StreamJob):
         """Apply one batch of ``hit_events``."""
         with cached(decode(batch)) as decoded:
             taken = self.ledger.admit(first_deliveries(decoded, batch.columns), tag)
-            earlier = self.ledger.table.read([t for t in self.ledger.table.tags() if t != tag])
-            displaced = taken.selectExpr("replaces AS msg_no").dropna()
-            replaced = earlier.join(displaced, "msg_no", "semi")
+            displaced = taken.selectExpr("id", "replaces AS msg_no").dropna()
+            replaced = self.ledger.table.read_keys(displaced).join(displaced, "msg_no", "semi")
             others = stack([decoded.join(taken, "msg_no", "anti"), replaced])
             self.quarantine.append(others.fillna({"fault": "repeat"}), tag)
 
@@ -65,6 +64,7 @@ class LandingJob(HitJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None) -> None:
         super().__init__(spark, folder)
+        self.tables["videos"] = self.ledger.table
         self._history = self.ledger.table.read([]) if history is None else history
 
     def landed(self) -> DataFrame:
@@ -80,7 +80,8 @@ class LandingJob(HitJob):
 
     def _hits(self, decoded: DataFrame) -> DataFrame:
         hits = first_deliveries(decoded, [*HIT_FIELDS, "extra", "received_at"])
-        landed = known_keys(self._history, decoded.where("fault IS NULL"), "id")
+        usable = decoded.where("fault IS NULL")
+        landed = known_keys(narrowed(self._history, usable, "id"), usable, "id")
         return hits.join(landed, "id", "anti").withColumns(
             {"_timestamp": F.unix_millis("received_at"), "ingest_date": utc_date("received_at")}
         )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cliplake.storage import scratch_scope
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one ``folder``.
@@ -16,6 +20,8 @@ class StreamJob(ABC):
     replays the batch under the same tag and only the writes that had not finished happen again.
     """
 
+    CATCH_UP_SECONDS = 300
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -28,21 +34,39 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, tag: str) -> None:
         """Apply one prepared batch. It may also be called directly, with a table for a batch."""
 
+    def catch_up(self) -> None:
+        """Do what has become due without new input. An endless stream calls it regularly."""
+
     def run(
-        self, stream: DataFrame, every: str | None = None, checkpoint: str | None = None
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        checkpoint: str | None = None,
+        after_batch: Callable[[], object] = lambda: None,
     ) -> Self:
-        """Work off what the stream holds and return; with ``every="1 minute"``, keep going."""
+        """Work off what the stream holds and return; with ``every="1 minute"``, keep going.
+
+        ``after_batch`` can pass each batch's output on. It is repeated if the batch is replayed.
+        """
+        one_at_a_time = threading.Lock()
+
+        def step(work: Callable[[], None]) -> None:
+            with one_at_a_time, scratch_scope(self.spark):
+                work()
+                after_batch()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # The query id is kept in the checkpoint, so another checkpoint never reuses a tag.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.process(batch, f"{query_id}-{batch_id}")
+            step(lambda: self.process(batch, f"{query_id}-{batch_id}"))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(on_batch).trigger(**trigger)
         query = writer.start(checkpointLocation=checkpoint or f"{self.folder}/checkpoint")
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(self.CATCH_UP_SECONDS):
+                if every:
+                    step(self.catch_up)
         finally:
             query.stop()
         return self

@@ -108,7 +108,7 @@ class EnrichmentWatchJob(StreamJob):
         )
         days = {*self._hits.days(tag), *self._counts.days(tag)}
         nearby = F.col("ingest_date").isin({day + timedelta(n) for day in days for n in (-1, 0, 1)})
-        old_hits = self._hits.read([other for other in self._hits.tags() if other != tag])
+        old_hits = self._hits.read_besides(tag)
         changes = [
             self._pairs(new_hits, self._counts.read().where(nearby), "left"),
             self._pairs(old_hits.where(nearby), new_counts, "inner"),
@@ -118,7 +118,7 @@ class EnrichmentWatchJob(StreamJob):
     @staticmethod
     def _add_unseen(table: AppendTable, rows: DataFrame, tag: str) -> DataFrame:
         rows = rows.select(*table.columns).distinct()
-        if table.tags():
+        if table.version():
             days = [day for (day,) in rows.select("ingest_date").distinct().collect()]
             seen = table.read().where(F.col("ingest_date").isin(days))
             rows = lookup(rows, seen, list(table.columns), "anti")

@@ -86,6 +86,27 @@ class _Maker(random.Random):
             "search_keywords": [self.setting(str(n)) for n in (1, 2, 3, 4, 10, 11)],
             "hit_events": [self.message(n) for n in self.sample(range(-5, 1000), 170)],
             "stored_images": self.stored_images(),
+            **self.platform(),
+        }
+
+    def platform(self) -> dict[str, list[dict]]:
+        chains = [("search", n, self.chain(self.search_item)) for n in "123456789"]
+        counts = dict.fromkeys(["viewCount", "likeCount", "commentCount", "favoriteCount"], "1")
+        sound = {"statistics": counts, "topicDetails": {"topicCategories": [WIKI + "Law"]}}
+        chains += [("detail", v, [self.response([sound])]) for v in _VIDEOS[::3]]
+        chains += [("detail", v, [self.detail_page("")]) for v in _VIDEOS[1::3]]
+        chains += [("comments", v, self.chain(self.thread)) for v in _VIDEOS[::2]]
+        answers = {}
+        for endpoint, subject, pages in chains:
+            for page in pages:
+                asked = {"endpoint": endpoint, "subject": subject}
+                asked["page_token"] = page.get("page_token") or ""
+                answers.setdefault(tuple(asked.values()), asked | {"body": page["body"]})
+        image = {"image_url": "https://i.example/h", "status": 200, "content": b"placeholder"}
+        return {
+            "platform_keywords": [self.setting(n) for n in "1234567890"],
+            "platform_pages": [*answers.values()] * 2,
+            "platform_images": [image] * 2,
         }
 
     def mostly(self, usual, *odd):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import json
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -43,9 +43,13 @@ class Receiver(CallLog):
 
 @dataclass(frozen=True)
 class Web(CallLog):
-    """Takes the place of ``urlopen``. Each keyword finds ``viral`` and two videos of its own."""
+    """Takes the place of ``urlopen``. Each keyword finds ``viral`` and two videos of its own.
+
+    Chains have two pages, except for the keywords and videos in ``chain_pages``.
+    """
 
     out_of_quota: tuple[str, ...] = ()
+    chain_pages: dict[str, int] = field(default_factory=dict)
 
     def __call__(self, url: str, timeout: float) -> addinfourl:
         address = urlsplit(url)
@@ -56,7 +60,11 @@ class Web(CallLog):
         if endpoint.endswith(".jpg"):
             return addinfourl(io.BytesIO(b"picture"), {"Content-Type": "image/jpeg"}, url, 200)
         answer = {"search": _search, "videos": _details, "commentThreads": _threads}[endpoint]
-        return addinfourl(io.BytesIO(json.dumps(answer(query)).encode()), {}, url, 200)
+        page = answer(query)
+        if length := self.chain_pages.get(query.get("q") or query.get("videoId")):
+            following = int(query.get("pageToken", 0)) + 1
+            page["nextPageToken"] = str(following) if following < length else None
+        return addinfourl(io.BytesIO(json.dumps(page).encode()), {}, url, 200)
 
 
 def _search(query: dict) -> dict:

@@ -44,13 +44,14 @@ def test_a_query_is_saved_and_its_scratch_tables_are_removed(spark, tmp_path):
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("search --keyword-id 0", "outbox/messages/*/topic=videos"),
-        ("thumbnails --sizes mqdefault", "video_thumbnails/*/ingest_date=*"),
-        ("backlog --date 2024-01-31", "outbox/messages/*/topic=digest"),
+        ("search --keyword-id 0", "outbox/messages/*/*/topic=videos"),
+        ("thumbnails --sizes mqdefault", "video_thumbnails/*/*/ingest_date=*"),
+        ("backlog --date 2024-01-31", "outbox/messages/*/*/topic=digest"),
         ("backfill --first 2024-01-30 --top-n 3", "digests/run_date=2024-01-31"),
         ("compact --first 2024-01-30", "videos.parquet/ingest_date=2024-01-30"),
-        ("thin --before 2024-01-24", "video_statistics.parquet/_SUCCESS"),
-        ("purge", "video_comments.parquet/_SUCCESS"),
+        ("thin --before 2024-01-24", "video_statistics.parquet/ingest_date=2024-01-30"),
+        ("purge", "video_comments.parquet/ingest_date=2024-01-30"),
+        ("lake --namespace newsroom", "video_status/ingest_date=*"),
     ],
 )
 def test_a_job_writes_its_output(run, tmp_path, command, written):
@@ -89,11 +90,15 @@ def platform(tmp_path, monkeypatch) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    ("command", "fetched"), [("comments", "made up for the test"), ("thumbnails", "b'picture'")]
+    ("command", "table", "fetched"),
+    [
+        ("comments", "video_comments", "made up for the test"),
+        ("enrich", "comments/video_comments", "made up for the test"),
+        ("thumbnails", "images", "b'picture'"),
+    ],
 )
-def test_a_streaming_job_can_call_the_platform(run, platform, tmp_path, command, fetched):
+def test_a_streaming_job_can_call_the_platform(run, platform, tmp_path, command, table, fetched):
     run(command, *platform)
-    table = "video_comments" if command == "comments" else "images"
     assert fetched in stored_text(tmp_path / "out" / table)
 
 

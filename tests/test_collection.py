@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from contextlib import suppress
 from datetime import date, timedelta
-from functools import partial
 
-import pytest
-from pyspark.errors import StreamingQueryException
+import pyarrow.parquet as pq
 
+from cliplake.collection.fetching import Fetcher, Quota, VideoRequests
 from cliplake.collection.ingest import PageLog
-from cliplake.collection.fetching import Fetcher, Quota
 from cliplake.collection.search import publish_searches
+from cliplake.plans.collection import live_collection
 from cliplake.ranking.digest import digest
 from cliplake.ranking.window import PreviousDay
 from cliplake.sources.catalog import Catalog, Source, broker_messages
 from cliplake.sources.pages import LivePages, RecordedPages
 from cliplake.sources.platform import HttpPlatform
+from cliplake.streaming.carryover import WaitingJob
 from cliplake.streaming.collector import Collector
 from cliplake.streaming.enrichment import MetadataJob
+from cliplake.streaming.intake import LandingJob
 from tests.stand_ins import API_KEY, CallLog, Web
-from tests.support import NOON, frame, message, stored_text, tuples, write_tables
+from tests.support import DATA, NOON, frame, message, stored_text, tuples, write_rows, write_tables
 
 KEYWORDS = [
     {"keyword_id": "1", "keyword": "rain", "region_code": "DE", "max_results": 5},
@@ -104,6 +106,10 @@ def test_the_search_job_passes_keys_on_and_publishes_nothing_twice(spark, tmp_pa
         (search_id, "no_video_id", '{"id":{}}') for search_id in ("s1", "s2")
     ]
 
+    published = Catalog(spark, "", {"hit_events": Source(f"{tmp_path}/out/outbox", "outbox")})
+    landing = LandingJob(spark, f"{tmp_path}/landing").run(published.stream("hit_events"))
+    assert tuples(landing.landed().select("search_id", "video_id")) == [("s1", "v"), ("s2", "v")]
+
 
 def test_live_and_recorded_paging_agree_and_a_rerun_logs_nothing(spark, awkward, tmp_path):
     pages = Catalog(spark, str(awkward))["comment_pages"]
@@ -179,38 +185,74 @@ def test_only_web_addresses_are_downloaded(spark, tmp_path):
     ]
 
 
-def test_a_stream_that_runs_out_of_quota_loses_no_hit(spark, tmp_path):
-    events = [message(n, f"h{n}", video_id=video_id) for n, video_id in enumerate("abca")]
-    catalog = Catalog(spark, write_tables(tmp_path / "data", hit_events=events))
-    web = Web(tmp_path / "calls")
+def fetcher_at(spark, folder, now, quota: Quota, connections: int = 1, **answers) -> Fetcher:
+    url, web = "https://api.example", Web(folder / "calls", **answers)
+    platform = HttpPlatform(url, API_KEY, connections, opener=web, clock=lambda: now)
+    return Fetcher(spark, f"{folder}/out/raw", platform, quota, platform.clock)
+
+
+def test_one_long_chain_gets_all_the_calls_that_others_leave(spark, tmp_path):
+    fetcher = fetcher_at(spark, tmp_path, NOON, Quota(units=30), 8, chain_pages={"long": 20})
+    videos = [(name, name) for name in ("long", "a", "b", "c", "d", "e")]
+    requests = frame(spark, "request_id string, video_id string", videos)
+    fetcher.collect("comments", requests, order=[])
+    endings = {row.ending for row in fetcher.logs["comments"].progress(requests).collect()}
+    assert not endings & {"unanswered", "quota"}
+    assert (len(CallLog(tmp_path / "calls").calls()), fetcher.calls_left("comments")) == (30, 0)
+
+
+def test_a_stream_outlasts_its_quota_and_loses_no_hit(spark, tmp_path):
+    events = [message(n, f"h{n}", video_id=video_id) for n, video_id in enumerate("abcad")]
+    catalog = Catalog(spark, write_tables(tmp_path / "data", hit_events=events[:4]))
+
+    def jobs(now) -> tuple[WaitingJob, MetadataJob]:
+        requests = VideoRequests(fetcher_at(spark, tmp_path, now, Quota(units=2)), "detail")
+        job = MetadataJob(spark, f"{tmp_path}/out", requests.pages)
+        return WaitingJob(spark, f"{tmp_path}/out/waiting", requests, [job]), job
+
+    jobs(NOON)[0].run(catalog.stream("hit_events"))
+    write_rows(tmp_path / "data", "hit_events", events[4:])
+    waiting = jobs(NOON)[0].run(catalog.stream("hit_events")).waiting()
+    assert tuples(waiting.select("id")) == [("h2",), ("h4",)]
 
-    def run(now) -> MetadataJob:
-        platform = HttpPlatform("https://api.example/v3", API_KEY, 1, opener=web, clock=lambda: now)
-        fetcher = Fetcher(spark, f"{tmp_path}/raw", platform, Quota(units=2), platform.clock)
-        job = MetadataJob(spark, f"{tmp_path}/out", partial(fetcher.pages, "detail"))
-        return job.run(catalog.stream("hit_events"))
+    renewed, job = jobs(NOON + timedelta(days=1))
+    renewed.catch_up()
+    assert (renewed.waiting().count(), job.table("video_statistics").count()) == (0, 5)
+    assert sorted(query["id"] for _, query in CallLog(tmp_path / "calls").calls()) == list("abcd")
 
-    with pytest.raises(StreamingQueryException, match="renews at 2024-01-31 07:00"):
-        run(NOON)
-    assert run(NOON + timedelta(days=1)).table("video_statistics").count() == 4
-    assert sorted(query["id"] for _, query in web.calls()) == ["a", "b", "c"]
+
+def test_every_keyword_is_searched_and_cut_searches_go_on_the_next_day(spark, tmp_path):
+    settings = [{"keyword_id": str(n), "keyword": f"word{n}"} for n in range(48)]
+    keywords = Catalog(spark, write_tables(tmp_path, search_keywords=settings))["search_keywords"]
+    lengths = {setting["keyword"]: 10 for setting in settings}
+
+    def searched_on(day: int) -> list[tuple[str, str | None]]:
+        now = NOON + timedelta(day)
+        fetcher = fetcher_at(spark, tmp_path, now, Quota(), 8, chain_pages=lengths)
+        Collector(spark, f"{tmp_path}/out", fetcher).run(keywords)
+        calls = CallLog(tmp_path / "calls").calls()
+        return [(query["q"], query.get("pageToken")) for name, query in calls if name == "search"]
+
+    first = searched_on(0)
+    assert (len(first), {word for word, token in first if token is None}) == (50, set(lengths))
+    second = searched_on(1)[50:]
+    assert {word for word, _ in second} == set(lengths)
+    assert len(set(first + second)) == 100
 
 
 def test_collection_keeps_to_the_quota_and_catches_up_the_next_day(spark, tmp_path):
     catalog = Catalog(spark, write_tables(tmp_path / "data", search_keywords=KEYWORDS))
-    web = Web(tmp_path / "calls")
+    web, receiver = CallLog(tmp_path / "calls"), Receiver(tmp_path / "forwarded")
 
-    def run(now, quota: Quota) -> Collector:
-        platform = HttpPlatform("https://api.example/v3", API_KEY, 1, opener=web, clock=lambda: now)
-        fetcher = Fetcher(spark, f"{tmp_path}/out/raw", platform, quota, platform.clock)
-        collector = Collector(spark, f"{tmp_path}/out", fetcher)
-        collector.run(catalog["search_keywords"])
-        return collector
+    def collector_at(now) -> Collector:
+        fetcher = fetcher_at(spark, tmp_path, now, Quota(units=48, search=10, search_share=0.9))
+        return Collector(spark, f"{tmp_path}/out", fetcher, sender=receiver)
 
     def calls() -> Counter:
         return Counter(endpoint.rpartition(".")[2] for endpoint, _ in web.calls())
 
-    collector = run(NOON, Quota(units=48, search=10, search_share=0.9))
+    collector = collector_at(NOON)
+    collector.run(catalog["search_keywords"])
     assert calls() == {"search": 4, "videos": 5, "commentThreads": 3, "jpg": 5}
     search = {
         "q": "rain",
@@ -228,13 +270,56 @@ def test_collection_keeps_to_the_quota_and_catches_up_the_next_day(spark, tmp_pa
         (2, "rain-1", 8),
     ]
 
-    collector = run(NOON + timedelta(days=1), Quota(units=48, search_share=0))
+    collector = collector_at(NOON + timedelta(days=1))
+    collector.resume(catalog["search_keywords"])
+    assert collector.is_finished()
     assert calls() == {"search": 4, "videos": 5, "commentThreads": 10, "jpg": 5}
     assert collector.landing.landed().count() == 6
     assert collector.metadata.table("video_statistics").count() == 6
     assert collector.comments.table("video_comments").count() == 12
-    assert (
-        collector.thumbnails.table("video_thumbnails").count(),
-        collector.store.read().count(),
-    ) == (6, 1)
+    assert collector.thumbnails.table("video_thumbnails").count() == 6
+    assert collector.store.read().count() == 1
+    assert sorted(doc["video_id"] for doc, _ in receiver.calls()) == ["rain-1", "rain-2", "viral"]
     assert API_KEY not in stored_text(tmp_path / "out")
+
+    collector_at(NOON + timedelta(days=1, hours=1)).run(catalog["search_keywords"], keyword_id=2)
+    assert (calls()["search"], collector.landing.landed().count()) == (6, 9)
+
+
+def test_a_collection_on_the_recorded_platform_asks_what_one_client_would(spark, tmp_path):
+    data, quota = DATA / "sf0.01", Quota(units=9000)
+    recorded = pq.read_table(data / "platform_pages.parquet").to_pylist()
+    answers = {(row["endpoint"], row["subject"], row["page_token"]): row for row in recorded}
+
+    def chain(endpoint: str, subject: str) -> list[list]:
+        pages, token = {}, ""
+        while token not in pages:
+            answer, pages[token] = answers.get((endpoint, subject, token)), []
+            with suppress(TypeError, ValueError, KeyError):
+                body = json.loads(None if answer["error"] else answer["body"])
+                pages[token], token = body["items"] + [], body.get("nextPageToken") or ""
+        return list(pages.values())
+
+    keyword_ids = pq.read_table(data / "platform_keywords.parquet")["keyword_id"].to_pylist()
+    searched = [items for keyword_id in keyword_ids for items in chain("search", keyword_id)]
+    hits = Counter(
+        item["id"]["videoId"]
+        for items in searched
+        for item in items
+        if item["id"].get("videoId") and (item.get("snippet") or {}).get("thumbnails") is not None
+    )
+
+    digests = live_collection(spark, str(data), str(tmp_path), quota=quota)
+    fetcher = Fetcher(spark, f"{tmp_path}/raw", platform=None)
+    collector = Collector(spark, str(tmp_path), fetcher)
+    assert Counter(row.video_id for row in collector.landing.landed().collect()) == hits
+    assert fetcher.logs["search"].attempts().count() == len(searched)
+    comment_chains = fetcher.logs["comments"].attempts().groupBy("request_id").count()
+    for request_id, pages in tuples(comment_chains):
+        assert pages == len(chain("comments", request_id.partition("|")[2]))
+    spent = Counter()
+    for endpoint, log in fetcher.logs.items():
+        for moment, pages in tuples(log.attempts().groupBy("fetched_at").count()):
+            spent[moment] += pages * getattr(quota, endpoint)
+    assert max(spent.values()) <= quota.units
+    assert digests.select("run_date").distinct().count() == len(spent) > 1

@@ -111,7 +111,7 @@ def test_the_daily_job_sends_both_forms_once_and_counts_its_stages(lake, tmp_pat
     for _ in range(2):
         run = publish_digest(tables, f"{tmp_path}/out", DAY, 2, sender=receiver, api_key=API_KEY)
     stages = {"categorized": 4, "relevant": 3, "with_statistics": 3, "fetched": 4, "joined": 3}
-    assert run.counts == {**stages, "sent": 2}
+    assert run.counts() == {**stages, "sent": 2}
     assert tuples(run.receipts.select("video_id", "delivered")) == [("a", False), ("b", True)]
 
     published = {row.key: json.loads(row.value) for row in run.messages.collect()}
@@ -123,6 +123,15 @@ def test_the_daily_job_sends_both_forms_once_and_counts_its_stages(lake, tmp_pat
     assert labels.items() <= published["s|hit-b"].items()
 
 
+def test_a_rerun_after_a_late_row_reports_only_the_current_digest(lake, tmp_path):
+    receiver, first = Receiver(tmp_path / "calls"), landing("a", view_count="3")
+    for rows in ([first], [first, landing("a", DAY.start_ms + 1, view_count="4")]):
+        run = publish_digest(lake(*rows), f"{tmp_path}/out", DAY, sender=receiver)
+    (message,), (receipt,) = run.messages.collect(), run.receipts.collect()
+    assert [json.loads(text)["view_count"] for text in (message.value, receipt.document)] == [4, 4]
+    assert [document["view_count"] for document, _ in receiver.calls()] == [3, 4]
+
+
 def test_a_backfill_replaces_only_the_dates_it_is_given(lake, tmp_path):
     def days(video_id: str, *offsets: int) -> DigestTables:
         return lake(*[landing(video_id, DAY.start_ms + n * 86_400_000) for n in offsets])

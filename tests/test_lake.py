@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 
+from cliplake.functions.times import DAY_MS
+from cliplake.lake import upkeep
 from cliplake.lake.collected import GrownCatalog
 from cliplake.plans import images, lake
 from cliplake.plans.digest_sql import DAILY_DIGEST
@@ -14,9 +17,20 @@ from cliplake.plans.images_sql import IMAGE_STORE_MERGE
 from cliplake.plans.lake_sql import LAKE_TOPIC_REPLAY, SNAPSHOT_RETENTION
 from cliplake.ranking.digest import DIGEST_FIELDS, DigestTables, digest
 from cliplake.ranking.window import PreviousDay
+from cliplake.sinks.named_tables import NamedTable
 from cliplake.sources.catalog import Catalog, Source
+from cliplake.streaming.enrichment import MetadataJob
 from cliplake.streaming.intake import LandingJob
-from tests.support import assert_matches_sql, physical_plan, statement_of, tuples
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    frame,
+    message,
+    physical_plan,
+    statement_of,
+    tuples,
+    write_tables,
+)
 
 
 def test_a_compacted_lake_has_the_same_rows_and_is_read_by_day(spark, awkward, tmp_path):
@@ -50,7 +64,7 @@ def test_a_lake_can_consist_of_job_output_alone(spark, awkward, tmp_path):
 def test_thinning_out_twice_removes_nothing_more_and_never_overwrites(spark, awkward, tmp_path):
     lake.snapshot_retention(spark, str(awkward), str(tmp_path))
     assert_matches_sql(lake.snapshot_retention(spark, str(tmp_path)), SNAPSHOT_RETENTION, awkward)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(ValueError, match="is a source of this job"):
         lake.snapshot_retention(spark, str(tmp_path), str(tmp_path))
 
 
@@ -59,9 +73,73 @@ def test_a_purge_keeps_every_other_row_with_its_repeats(spark, awkward, tmp_path
     gone = [row.video_id for row in spark.read.parquet(f"{tmp_path}/gone_videos.parquet").collect()]
     assert gone
     for name, rows in Catalog(spark, str(awkward)).lake().items():
-        assert tuples(Catalog(spark, str(tmp_path))[name]) == tuples(
-            rows.where(~rows.video_id.isin(gone))
-        )
+        purged = Catalog(spark, str(tmp_path))[name].drop("ingest_date")
+        assert tuples(purged) == tuples(rows.where(~rows.video_id.isin(gone)))
+
+
+def test_upkeep_keeps_every_column_and_can_be_repeated(spark, tmp_path):
+    counts = dict.fromkeys(["viewCount", "likeCount", "commentCount", "favoriteCount"], "7")
+    body = json.dumps({"items": [{"statistics": counts | {"shareCount": 2}}]})
+    page = {"hit_id": "h", "video_id": "v", "fetched_at": NOON, "body": body}
+    data = write_tables(tmp_path / "data", hit_events=[message(1, "h")], detail_pages=[page])
+    catalog = Catalog(spark, data)
+    job = MetadataJob(spark, f"{tmp_path}/job", lambda hits: catalog["detail_pages"])
+    job.process(catalog["hit_events"], "only")
+    gone, name = upkeep.gone_videos(catalog["detail_pages"]), "video_statistics"
+
+    source = GrownCatalog(spark, data, job_folders=[job.folder])
+    for step, rewrite in enumerate(
+        [
+            lambda rows, out: upkeep.compact({name: rows}, out),
+            lambda rows, out: upkeep.thin_out(rows, NOON.replace(2025), f"{out}/{name}.parquet"),
+            lambda rows, out: upkeep.purge({name: rows}, gone, out),
+        ]
+    ):
+        for _ in range(2):
+            rewrite(source.whole(name), f"{tmp_path}/{step}")
+        source = Catalog(spark, f"{tmp_path}/{step}")
+        kept = source.whole(name).select("view_count_num", "extra")
+        assert tuples(kept) == [(7, '{"share_count":2}')]
+        assert (tmp_path / f"{step}/{name}.parquet/ingest_date=2024-01-30").is_dir()
+
+
+def test_a_changed_day_of_the_same_size_is_merged(spark, tmp_path):
+    def hit(video_id: str) -> dict:
+        return {"video_id": video_id, "id": video_id, "_timestamp": 1}
+
+    for run, videos in enumerate([[hit("a"), hit("a")], [hit("a"), hit("b")]]):
+        data = write_tables(tmp_path / str(run), videos=videos)
+        current = lake.current_video_upsert(spark, data, f"{tmp_path}/out")
+    assert tuples(current.select("video_id")) == [("a",), ("b",)]
+
+
+def test_a_named_table_changes_only_the_days_it_must_and_survives_a_stop(spark, tmp_path):
+    def table(**more: str) -> NamedTable:
+        columns = {"id": "string", "note": "string", "_timestamp": "bigint", **more}
+        return NamedTable(spark, "default", str(tmp_path), "notes", columns)
+
+    def rows(*listed: tuple):
+        return frame(spark, "id string, note string, _timestamp bigint, msg_no bigint", listed)
+
+    def stop(*arguments, **options) -> None:
+        raise KeyboardInterrupt
+
+    table().start_with(rows(("a", None, 0), ("a", None, 0), ("a", "x", 0), ("b", None, DAY_MS)))
+    untouched = set(tmp_path.glob("notes/ingest_date=1970-01-02/*"))
+    stopped = table()
+    stopped._insert = stop
+    with pytest.raises(KeyboardInterrupt):
+        stopped.remove_copies()
+
+    notes = table(added_later="string")
+    for _ in range(2):
+        notes.add(rows(("c", None, 2 * DAY_MS, 5), ("a", None, 0, 6)), "job")
+    notes.withdraw(frame(spark, "msg_no bigint", [(5,)]), "job")
+    expected = {("a", None, None), ("a", "x", None), ("b", None, None), ("a", None, "job")}
+    for read in (notes.read(), spark.read.parquet(f"{tmp_path}/notes")):
+        assert Counter(tuples(read.select("id", "note", "origin"))) == Counter(expected)
+    assert set(tmp_path.glob("notes/ingest_date=1970-01-02/*")) == untouched
+    assert "added_later" in notes.read().columns
 
 
 @pytest.mark.parametrize(

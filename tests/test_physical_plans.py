@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from cliplake.analytics import discussion
 from cliplake.plans import images, metadata, videos
 from cliplake.ranking.digest import DigestTables, digest
 from cliplake.ranking.window import PreviousDay
 from cliplake.sinks.tables import AppendTable
 from cliplake.sources.catalog import Catalog
-from tests.support import DATA, physical_plan
+from cliplake.storage import materialize
+from tests.support import DATA, configured, physical_plan
 
 TABLES = str(DATA / "sf0.001")
 
@@ -56,3 +58,33 @@ def test_image_bytes_are_not_shuffled_for_reports(spark):
 def test_a_report_reads_only_its_columns(spark):
     (scan,) = operators(physical_plan(videos.daily_view_series(spark, TABLES)), "Scan")
     assert "struct<video_id:string,created_at:string,view_count:string>" in scan
+
+
+def test_only_the_texts_of_copied_comments_are_shuffled(scattered, monkeypatch):
+    plans = []
+
+    def note_plan(rows, label: str):
+        plans.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(discussion, "materialize", note_plan)
+    copied = discussion.copied_texts(Catalog(scattered, str(DATA / "sf0.01"))["video_comments"])
+    shuffles = "".join(operators(plans[0], "Exchange"))
+    assert "digest#" in shuffles and "text" not in shuffles
+    assert "PushedFilters: [In(comment_id" in physical_plan(copied)
+
+
+def test_only_the_bytes_of_new_images_are_shuffled(scattered, monkeypatch):
+    plans, append = [], AppendTable.append
+
+    def note_plan(table: AppendTable, rows, tag: str):
+        plans.append(physical_plan(rows))
+        return append(table, rows, tag)
+
+    monkeypatch.setattr(AppendTable, "append", note_plan)
+    with configured(scattered, {"spark.sql.maxMetadataStringLength": "100000"}):
+        added = images.image_store_merge(scattered, TABLES).where("added").count()
+    (plan,) = plans
+    assert len([step for step in operators(plan, "Exchange") if "content#" in step]) == 1
+    (hits_read,) = re.findall(r"PushedFilters: \[In\(hit_id, \[(.*?)\].*\n.*content:binary", plan)
+    assert 0 < len(hits_read.split(",")) <= added

@@ -10,23 +10,25 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cliplake.concurrency import together
 from cliplake.operators.snapshots import greatest_of
 from cliplake.plans.hits import stream_forward
 from cliplake.sinks.delivery import HttpSender
 from cliplake.sinks.image_folder import read_image_files, write_image_files
 from cliplake.sinks.tables import AppendTable, DailyTable, UpsertTable
 from cliplake.sinks.topics import Outbox, as_messages
-from cliplake.storage import scratch_folder
+from cliplake.storage import discard, exists, materialize, scratch_folder, scratch_scope
 from tests.stand_ins import API_KEY, Receiver
 from tests.support import configured, frame, message, stored_text, tuples, write_tables
 
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def test_an_append_happens_once_per_tag_and_unfinished_ones_stay_hidden(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
     assert table.read().isEmpty()
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    with configured(spark, unmarked):
-        spark.range(7, 9).write.parquet(f"{tmp_path}/commit=00000000~first~crashed")
+    with configured(spark, UNMARKED):
+        spark.range(7, 9).write.parquet(f"{tmp_path}/epoch=0/commit=0000~first~crashed")
         table.append(spark.range(2), "first")
 
     assert tuples(table.append(spark.range(5), "first")) == [(0,), (1,)]
@@ -36,29 +38,62 @@ def test_an_append_happens_once_per_tag_and_unfinished_ones_stay_hidden(spark, t
         table.append(spark.range(1), "../elsewhere")
 
 
-def test_upserts_are_folded_into_snapshots(spark, tmp_path):
+@pytest.fixture
+def short_epochs(monkeypatch):
+    monkeypatch.setattr(AppendTable, "EPOCH_APPENDS", 2)
+    monkeypatch.setattr(AppendTable, "FAN_IN", 3)
+
+
+def test_the_files_of_a_table_stay_few_over_hundreds_of_appends(spark, tmp_path):
+    table, listed = AppendTable(spark, str(tmp_path), {"id": "bigint"}, key="id"), []
+    for n in range(200):
+        table.append(spark.range(n, n + 1, numPartitions=1), f"batch{n}")
+        if n % 16 == 15:
+            listed.append(len(table.read().inputFiles()))
+    assert max(listed) < AppendTable.EPOCH_APPENDS + AppendTable.FAN_IN
+
+    reopened = AppendTable(spark, str(tmp_path), {"id": "bigint"}, key="id")
+    assert sorted(tuples(reopened.read())) == [(n,) for n in range(200)]
+    assert reopened.tags() == [f"batch{n}" for n in range(200)]
+    assert tuples(reopened.read_keys(spark.range(7, 8))) == tuples(reopened.read(["batch7"]))
+    assert reopened.read_after("batch150").count() == 49
+
+
+def test_a_stop_during_a_merge_loses_and_doubles_nothing(spark, tmp_path, short_epochs):
+    def table() -> AppendTable:
+        return AppendTable(spark, str(tmp_path), {"id": "bigint", "half": "bigint"}, ["half"])
+
+    def stopping(after_copy: bool) -> AppendTable:
+        def write(rows, folder: str, **options) -> None:
+            if after_copy and "_merged" in folder:
+                return table()._write(rows, folder, **options)
+            rows.write.options(**UNMARKED).partitionBy("half").parquet(folder)
+            raise KeyboardInterrupt
+
+        stopped = table()
+        stopped._write = write
+        return stopped
+
+    for n in range(8):
+        row = spark.range(n, n + 1, numPartitions=1).selectExpr("id", "id % 2 AS half")
+        for after_copy in (False, True):
+            with pytest.raises(KeyboardInterrupt):
+                stopping(after_copy).append(row, f"batch{n}")
+        assert table().read().count() == n
+        for _ in range(2):
+            table().append(row, f"batch{n}")
+    assert tuples(table().read()) == [(n, n % 2) for n in range(8)]
+    assert sum("epochs=0to2" in file for file in table().read().inputFiles()) == 2
+
+
+def test_upserts_are_folded_as_they_are_merged(spark, tmp_path, short_epochs):
     columns = {"key": "string", "value": "int"}
-    table = UpsertTable(
-        spark, str(tmp_path), columns, lambda r: greatest_of(["key"], r), check_every=2
-    )
-    for n, row in enumerate([("a", 5), ("b", 1), ("a", 2), ("b", 3)]):
+    table = UpsertTable(spark, str(tmp_path), columns, lambda rows: greatest_of(["key"], rows))
+    for n, row in enumerate([("a", 5), ("a", 2), ("b", 1), ("b", 3)]):
         table.upsert(frame(spark, "key string, value int", [row]), f"batch{n}")
     table.upsert(frame(spark, "key string, value int", [("a", 99)]), "batch0")
     assert tuples(table.read()) == [("a", 5), ("b", 3)]
-    assert {path.split("~")[1] for path in table.read().inputFiles()} == {
-        "batch2.snapshot",
-        "batch3",
-    }
-
-
-def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = UpsertTable(
-        spark, str(tmp_path), {"id": "bigint"}, lambda r: r.distinct(), check_every=1
-    )
-    table.upsert(spark.range(50_000), "large")
-    table.upsert(spark.range(1), "small")
-    assert table.read().count() == 50_000
-    assert not list(tmp_path.glob("*.snapshot*"))
+    assert tuples(table.read_besides("batch3")) == [("a", 5), ("b", 1)]
 
 
 @pytest.mark.parametrize("new_days", [[2], []])
@@ -144,3 +179,16 @@ def test_scratch_space_on_a_cluster_must_be_shared():
     assert scratch_folder(shared, "x").startswith("hdfs://shared/cliplake-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")
+
+
+def test_only_scratch_tables_are_freed_and_only_when_asked(spark, tmp_path):
+    def files(rows) -> str:
+        return rows.inputFiles()[0]
+
+    spark.range(1).write.parquet(f"{tmp_path}/own")
+    own, kept = spark.read.parquet(f"{tmp_path}/own"), materialize(spark.range(1), "kept")
+    with scratch_scope(spark):
+        (passing,) = together(spark, lambda: materialize(spark.range(1), "passing"))
+    assert [exists(spark, files(rows)) for rows in (kept, passing)] == [True, False]
+    discard(own, kept)
+    assert [exists(spark, files(rows)) for rows in (own, kept)] == [True, False]

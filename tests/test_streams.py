@@ -19,11 +19,13 @@ from cliplake.sinks.image_store import ImageStore
 from cliplake.sinks.tables import AppendTable
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.catalog import Catalog, Source
+from cliplake.sources.recorded import RecordedResponses
 from cliplake.sources.schemas import TABLES
 from cliplake.streaming.enrichment import CommentJob, ThumbnailJob
 from cliplake.streaming.intake import LandingJob, ValidationJob
 from tests.support import (
     differences,
+    frame,
     message,
     sql_rows,
     statement_of,
@@ -42,6 +44,7 @@ STREAMED_TABLES = {
     "stream_comments": ["hit_events"],
     "stream_thumbnails": ["hit_events"],
     "backlog_to_digest": ["hit_events"],
+    "lake_catalog_tables": ["hit_events"],
     "stream_view_milestones": ["video_statistics"],
     "stream_comment_bursts": ["video_comments"],
     "current_comment_upsert": ["video_comments"],
@@ -74,6 +77,8 @@ def stops() -> Iterator[dict[str, int]]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", append_or_stop)
+        # So that the third batch already reads merged copies.
+        patch.setattr(AppendTable, "EPOCH_APPENDS", 2)
         yield allowed
 
 
@@ -149,12 +154,13 @@ def test_landing_keeps_undeclared_fields_and_a_replay_appends_nothing(spark, tmp
     job.run(catalog.stream("hit_events"), checkpoint=f"{tmp_path}/another-checkpoint")
     (landed,) = job.landed().collect()
     assert (landed.id, json.loads(landed.extra)) == ("new", {"sponsor_note": note})
-    assert len(list(tmp_path.glob("out/videos/*/ingest_date=2024-01-30"))) == 1
+    assert len(list(tmp_path.glob("out/videos/*/*/ingest_date=2024-01-30"))) == 1
 
 
 def test_nothing_that_the_comment_job_writes_holds_a_channel_id(spark, awkward, tmp_path):
     catalog, outbox = Catalog(spark, str(awkward)), Outbox(spark, f"{tmp_path}/outbox")
-    job = CommentJob(spark, str(tmp_path), catalog.recorded("comment_pages"), outbox=outbox)
+    pages = RecordedResponses(catalog, "comment_pages", str(tmp_path))
+    job = CommentJob(spark, str(tmp_path), pages, outbox=outbox)
     job.run(catalog.stream("hit_events"))
     assert "secret-channel" in stored_text(awkward)
     assert "secret-channel" not in stored_text(tmp_path)
@@ -174,7 +180,7 @@ def test_no_index_row_appears_before_its_image(spark, awkward, stops, tmp_path):
     catalog = Catalog(spark, str(awkward))
     as_files = Settings(store_root=f"{tmp_path}/files/", image_files=True)
     store = ImageStore(spark, f"{tmp_path}/images", settings=as_files)
-    fetches = catalog.recorded("image_fetches")
+    fetches = RecordedResponses(catalog, "image_fetches", str(tmp_path))
     job = ThumbnailJob(spark, str(tmp_path), fetches, store, ["mqdefault"], settings=as_files)
     stops[f"{tmp_path}/images"] = 0
     with pytest.raises(Stopped):
@@ -187,3 +193,23 @@ def test_no_index_row_appears_before_its_image(spark, awkward, stops, tmp_path):
     paths = {row.image_path for row in job.table("video_thumbnails").collect()}
     stored = [(as_files.store_root + row.object_key, row.content) for row in store.read().collect()]
     assert sorted((path, Path(path).read_bytes()) for path in paths) == sorted(stored)
+
+
+@pytest.mark.parametrize("history", [1, 20])
+def test_a_batch_reads_only_the_response_files_of_its_hits(spark, tmp_path, history):
+    data = tmp_path / "odd name 100%"
+
+    def record(*hit_ids: str) -> None:
+        write_rows(data, "detail_pages", [{"hit_id": hit_id, "body": "{}"} for hit_id in hit_ids])
+
+    def answered() -> tuple[list[str], int]:
+        responses = RecordedResponses(Catalog(spark, str(data)), "detail_pages", f"{tmp_path}/job")
+        pages = responses(frame(spark, "hit_id string", [("early",), ("late",)]))
+        return sorted(row.hit_id for row in pages.collect()), len(pages.inputFiles())
+
+    record("early", "beside")
+    for file in range(history):
+        record(*[f"other-{file}-{n}" for n in range(50)])
+    assert answered() == (["early"], 1)
+    record("late")
+    assert answered() == (["early", "late"], 2)
