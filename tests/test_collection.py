@@ -22,7 +22,7 @@ from cliplake.streaming.carryover import WaitingJob
 from cliplake.streaming.collector import Collector
 from cliplake.streaming.enrichment import MetadataJob
 from cliplake.streaming.intake import LandingJob
-from tests.stand_ins import API_KEY, CallLog, Web
+from tests.stand_ins import API_KEY, CallLog, Receiver, Web
 from tests.support import DATA, NOON, frame, message, stored_text, tuples, write_rows, write_tables
 
 KEYWORDS = [
