@@ -69,7 +69,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per text ``key``, the ``stretches`` of window starts whose anchor another text has."""
-    anchors = texts.select("key", "text").mapInArrow(
+    # Where a row goes depends on its batch, so a task that is run again must form the same batches.
+    in_order = texts.select("key", "text").sortWithinPartitions("key")
+    anchors = in_order.mapInArrow(
         partial(_anchor_rows, window), "name long, key binary, start int, end int, known boolean"
     )
     same_name = Window.partitionBy("name")
