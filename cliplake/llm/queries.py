@@ -132,7 +132,8 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     measured = _texts(spark, folder).withColumns(
         {"size": F.length(text_bytes()).cast("long") + 1, "text_crc32": F.crc32(text_bytes())}
     )
-    return assign_shards(measured, SHARDS).select(
-        *("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot"),
+    described = ["doc_id", "size", "text_crc32"]
+    return assign_shards(measured, SHARDS, described).select(
+        *(*described, F.lit("key").alias("law"), "shard", "slot"),
         SHARDS.expanded().shard_of(F.col("doc_id").cast("long")).alias("grown_shard"),
     )

@@ -14,10 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cliplake.llm.frames import exponential_draw, text_or_empty, unused_name
+from cliplake.llm.frames import exponential_draw, text_or_empty
+from cliplake.operators.combine import stack
+from cliplake.operators.sequences import Ordered
 from cliplake.session import shuffle_partitions
+from cliplake.storage import materialize
 
 _LEVELS = ("region", "rack", "number")
+_BLOCK = ["shard", "block"]
+_SMALL_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -76,35 +81,45 @@ class ShardTree:
         return node
 
 
-def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
+def assign_shards(docs: DataFrame, tree: ShardTree, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Add each document's ``shard``, which only ``doc_id`` and the tree decide, and its ``slot``.
 
     Slots count from 0 without gaps in each shard, in a repeatable shuffled order. A first pass
     counts blocks of that order, so a shard is numbered by many tasks and rows are shuffled once;
-    ``docs`` must give the same rows in both passes.
+    ``docs`` must give the same rows in both passes. Only the named ``columns`` are moved and kept.
 
-    Rows with the same id, or with none, share a shard but never a slot. The text may be null, and
-    columns named like a result are replaced. An empty table gives no rows.
+    Rows with the same id, or with none, share a shard but never a slot, and a row that is repeated
+    very often is still spread over tasks. The text may be null, and columns named like a result are
+    replaced. An empty table gives no rows.
     """
-    draw, block, offset = (unused_name(docs, name) for name in ("_draw", "_block", "_offset"))
-    block_bits = (8 * shuffle_partitions(docs.sparkSession) // len(tree.shards) + 1).bit_length()
-    placed = docs.drop("shard", "slot").withColumns(
-        {
-            "shard": tree.shard_of(F.col("doc_id").cast("long")),
-            draw: F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()),
-        }
+    tasks = shuffle_partitions(docs.sparkSession)
+    block_bits = (8 * tasks // len(tree.shards) + 1).bit_length()
+    doc_id = F.col("doc_id").cast("long")
+    placed = docs.drop("shard", "slot").select(
+        F.struct(*columns).alias("row"),
+        tree.shard_of(doc_id).alias("shard"),
+        F.xxhash64(doc_id, text_or_empty()).alias("draw"),
     )
-    placed = placed.withColumn(block, F.shiftright(draw, 64 - block_bits))
-
-    before = Window.partitionBy("shard").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("shard", block).agg(F.count("*").alias(offset))
-    offsets = offsets.withColumn(offset, F.coalesce(F.sum(offset).over(before), F.lit(0)))
-    place = F.row_number().over(Window.partitionBy("shard", block).orderBy(draw, "doc_id"))
-    # There are at most sixteen blocks per shuffle partition and two more per shard.
-    numbered = placed.withColumn("slot", place - 1).join(F.broadcast(offsets), ["shard", block])
-    numbered = numbered.withColumn("slot", F.col("slot") + F.col(offset))
-    kept = [f"`{name.replace('`', '``')}`" for name in docs.drop("shard", "slot").columns]
-    return numbered.select(*kept, "shard", "slot")
+    placed = placed.withColumn("block", F.shiftright("draw", 64 - block_bits))
+
+    # There are at most sixteen blocks per task and two more per shard, so they can be broadcast.
+    sizes = materialize(placed.groupBy(*_BLOCK).agg(F.count("*").alias("size")), "blocks")
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    fair_size = max(2 * (total or 0) // tasks, _SMALL_BLOCK)
+    reached = F.sum("size").over(Window.partitionBy("shard").orderBy("block"))
+    placed = placed.join(F.broadcast(sizes.withColumn("offset", reached - F.col("size"))), _BLOCK)
+
+    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("draw"))
+    numbered = placed.where(F.col("size") <= fair_size).withColumn("place", place)
+    if (largest or 0) > fair_size:
+        numbered = stack([numbered, _numbered_apart(placed.where(F.col("size") > fair_size))])
+    return numbered.selectExpr("row.*", "shard", "offset + place - 1 AS slot")
+
+
+def _numbered_apart(crowded: DataFrame) -> DataFrame:
+    """Number blocks that repeats of one row have swollen. Serial numbers tell those apart."""
+    serial = materialize(crowded.withColumn("serial", F.monotonically_increasing_id()), "repeats")
+    return Ordered.by(serial, _BLOCK, ["draw", "serial"]).numbered("place").rows
 
 
 def _branches(shards: Sequence[Shard], depth: int) -> Column:

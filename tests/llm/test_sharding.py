@@ -41,6 +41,7 @@ def test_an_expansion_takes_its_share_only_into_itself(spark):
 
 def test_slots_are_gapless_and_do_not_depend_on_the_partitioning(spark, scattered):
     rows = [(n, "same") for n in range(900)] + [(7, "same"), (None, None), (None, "x" * 10**6)] * 3
+    rows += [(None, None)] * 2000
     placed = tuples(assign_shards(documents(spark, rows), TREE).drop("text"))
     assert placed == tuples(assign_shards(documents(scattered, rows[::-1]), TREE).drop("text"))
     assert len(placed) == len(rows)
