@@ -35,7 +35,7 @@ class StreamJob(ABC):
         """Apply one prepared batch. It may also be called directly, with a table for a batch."""
 
     def catch_up(self) -> None:
-        """Do what has become due without new input. An endless stream calls it regularly."""
+        """Do what has become due without new input. It is called while no batch comes."""
 
     def run(
         self,
@@ -48,7 +48,7 @@ class StreamJob(ABC):
 
         ``after_batch`` can pass each batch's output on. It is repeated if the batch is replayed.
         """
-        one_at_a_time = threading.Lock()
+        one_at_a_time, had_batch = threading.Lock(), threading.Event()
 
         def step(work: Callable[[], None]) -> None:
             with one_at_a_time, scratch_scope(self.spark):
@@ -59,6 +59,7 @@ class StreamJob(ABC):
             # The query id is kept in the checkpoint, so another checkpoint never reuses a tag.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             step(lambda: self.process(batch, f"{query_id}-{batch_id}"))
+            had_batch.set()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -69,4 +70,6 @@ class StreamJob(ABC):
                     step(self.catch_up)
         finally:
             query.stop()
+        if not had_batch.is_set():
+            step(self.catch_up)
         return self

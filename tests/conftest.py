@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,9 @@ from cliplake.storage import clear_scratch
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_STARTED = pytest.StashKey[Future]()
+_SHARED_FIXTURES = {"spark", "scattered", "awkward"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -46,3 +51,33 @@ def scattered(spark: SparkSession) -> SparkSession:
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """A folder of small tables full of ties, repeats, nulls and junk."""
     return Path(write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request, tmp_path_factory) -> Iterator[None]:
+    """Start the Spark tests of a module marked ``side_by_side`` together.
+
+    Each is a long series of tiny jobs that leaves most cores idle. A test that needs other fixtures
+    than the shared ones and ``tmp_path`` runs in its turn as usual.
+    """
+    pool = ThreadPoolExecutor(4)
+    for item in request.session.items:
+        if item.module is not request.module or not item.get_closest_marker("side_by_side"):
+            continue
+        arguments = dict(item.callspec.params) if item.get_closest_marker("parametrize") else {}
+        needed = set(inspect.signature(item.obj).parameters) - set(arguments)
+        if needed & _SHARED_FIXTURES and needed <= _SHARED_FIXTURES | {"tmp_path"}:
+            arguments |= {name: request.getfixturevalue(name) for name in needed & _SHARED_FIXTURES}
+            if "tmp_path" in needed:
+                arguments["tmp_path"] = tmp_path_factory.mktemp("test")
+            item.stash[_STARTED] = pool.submit(item.obj, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that was started ahead, instead of calling it again."""
+    if started := pyfuncitem.stash.get(_STARTED, None):
+        started.result()
+        return True
+    return None

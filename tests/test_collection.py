@@ -8,6 +8,7 @@ from contextlib import suppress
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from cliplake.collection.fetching import Fetcher, Quota, VideoRequests
 from cliplake.collection.ingest import PageLog
@@ -25,6 +26,8 @@ from cliplake.streaming.intake import LandingJob
 from tests.stand_ins import API_KEY, CallLog, Receiver, Web
 from tests.support import DATA, NOON, frame, message, stored_text, tuples, write_rows, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 KEYWORDS = [
     {"keyword_id": "1", "keyword": "rain", "region_code": "DE", "max_results": 5},
     {"keyword_id": "2", "keyword": "rent"},
@@ -216,7 +219,7 @@ def test_a_stream_outlasts_its_quota_and_loses_no_hit(spark, tmp_path):
     assert tuples(waiting.select("id")) == [("h2",), ("h4",)]
 
     renewed, job = jobs(NOON + timedelta(days=1))
-    renewed.catch_up()
+    renewed.run(catalog.stream("hit_events"))
     assert (renewed.waiting().count(), job.table("video_statistics").count()) == (0, 5)
     assert sorted(query["id"] for _, query in CallLog(tmp_path / "calls").calls()) == list("abcd")
 

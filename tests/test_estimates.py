@@ -18,6 +18,8 @@ from cliplake.plans.videos_sql import READINGS
 from tests import brute_force
 from tests.support import DATA, assert_matches_sql, sql_rows, tuples, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 REALISTIC = str(DATA / "sf0.01")
 
 

@@ -32,6 +32,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_a_compacted_lake_has_the_same_rows_and_is_read_by_day(spark, awkward, tmp_path):
     lake.lake_compaction(spark, str(awkward), str(tmp_path))
