@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -18,6 +19,8 @@ from cliplake.llm.quality import (
 )
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def words_in_repeats(words: list[str], width: int) -> int:
     windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]

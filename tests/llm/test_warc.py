@@ -7,11 +7,14 @@ import hashlib
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cliplake.llm import warc
 from tests.support import NOON, frame, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 COLUMNS = "page_id bigint, url string, html string"
 
 
