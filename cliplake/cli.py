@@ -157,7 +157,8 @@ class Commands:
     @_command(*_JOB, *_PLATFORM, "--every", *_PUBLISH, "--sizes")
     def thumbnails(self) -> None:
         """Store and index the images of the streamed hits."""
-        out, recorded = self.args.out, self.catalog.recorded("image_fetches")
+        out = self.args.out
+        recorded = RecordedResponses(self.catalog, "image_fetches", out)
         fetches = self._fetcher().images if self.args.platform else recorded
         store = ImageStore(
             self.spark, f"{out}/images", self._optional("stored_images"), self.settings
