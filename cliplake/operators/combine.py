@@ -70,12 +70,18 @@ def narrowed(
 
     Up to ``FEW_ROWS`` keys become a filter of the scan, which then skips whatever the files'
     statistics and Bloom filters rule out. Up to ``max_rows``, 8 bytes per key are broadcast, which
-    spares the history its shuffle. A larger batch gets the history back as it is.
+    spares the history its shuffle. A larger batch gets the history back as it is, and so does any
+    batch while the history is small enough for Spark to broadcast it.
     """
-    size = batch.count()
-    if size > max_rows:
+    if _is_small(history) or (size := batch.count()) > max_rows:
         return history
     if size <= FEW_ROWS:
         return history.where(F.col(key).isin({value for (value,) in batch.select(key).collect()}))
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
     return history.join(hashes, F.xxhash64(key) == F.col("_hash"), "semi")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

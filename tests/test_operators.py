@@ -46,10 +46,13 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(scattered):
         assert tasks_with_hot_key(lookup(rows, totals, "key")) >= 6
 
 
-def test_a_history_is_narrowed_by_broadcast_only_for_a_small_batch(spark):
-    history, batch = spark.range(1000), spark.range(995, 1005)
-    assert rows_of(narrowed(history, batch, "id")) == {(n,) for n in range(995, 1000)}
+@pytest.mark.parametrize(("size", "means"), [(10, "Filter"), (2000, "BroadcastHashJoin")])
+def test_only_a_long_history_is_narrowed_and_only_for_a_small_batch(spark, size, means):
+    history, batch = spark.range(5_000_000), spark.range(5 - size, 5)
+    assert rows_of(narrowed(history, batch, "id")) == {(n,) for n in range(5)}
+    assert means in physical_plan(narrowed(history, batch, "id"))
     assert narrowed(history, batch, "id", max_rows=9) is history
+    assert narrowed(batch, batch, "id") is batch
 
 
 def test_a_small_batch_filters_the_history_before_its_shuffle(spark):
