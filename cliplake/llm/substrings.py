@@ -90,11 +90,11 @@ def _repeated_windows(texts: DataFrame, suspects: DataFrame, window: int) -> Dat
     firsts = texts.withColumn("place", place).where("place = 1").drop("place")
     windows = firsts.join(suspects, "key").mapInArrow(
         partial(_window_rows, window),
-        "name long, check long, key binary, doc long, start int, known boolean",
+        "name long, check long, key binary, doc long, starts array<int>, known boolean",
     )
     earlier = F.min("doc").over(Window.partitionBy("name", "check")) < F.col("doc")
     judged = windows.withColumn("known", F.col("known") | earlier)
-    return judged.where("known").select("key", "start")
+    return judged.where("known").select("key", F.explode("starts").alias("start"))
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +163,7 @@ def _anchor_rows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _window_rows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per suspect window; ``known`` if an earlier document of the batch has it."""
+    """A row per text and distinct suspect window; ``known`` if an earlier document here has it."""
     for batch in _small_batches(batches):
         digests, starts = [], []
         for text, stretches in zip(batch["text"], batch["stretches"]):
@@ -177,19 +177,24 @@ def _window_rows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         docs = batch["doc"].to_numpy()[rows]
 
         order = np.lexsort((docs, checks, names))
-        leaders, group = _groups(names[order], checks[order])
-        known = np.empty(len(order), bool)
-        known[order] = docs[order[leaders]][group] < docs[order]
-        yield pa.record_batch(
+        distinct, _ = _groups(names[order], checks[order], rows[order])
+        occurrences = pa.ListArray.from_arrays(
+            np.append(distinct, len(order)), np.concatenate(starts)[order].astype(np.int32)
+        )
+        firsts = order[distinct]
+        leaders, group = _groups(names[firsts], checks[firsts])
+        known = docs[firsts[leaders]][group] < docs[firsts]
+        by_name = pa.record_batch(
             {
-                "name": _scattered(names, known),
-                "check": checks.view(np.int64),
-                "key": batch["key"].take(rows),
-                "doc": docs,
-                "start": np.concatenate(starts).astype(np.int32),
+                "name": _scattered(names[firsts], known),
+                "check": checks[firsts].view(np.int64),
+                "key": batch["key"].take(rows[firsts]),
+                "doc": docs[firsts],
+                "starts": occurrences,
                 "known": known,
             }
         )
+        yield by_name.take(np.argsort(firsts))
 
 
 def _cut(
