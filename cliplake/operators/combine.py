@@ -65,15 +65,21 @@ def known_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def narrowed(
     history: DataFrame, batch: DataFrame, key: str, max_rows: int = SMALL_BATCH_ROWS
+) -> DataFrame:
+    """Like :func:`sifted`, but a history small enough for Spark to broadcast stays as it is."""
+    return history if _is_small(history) else sifted(history, batch, key, max_rows)
+
+
+def sifted(
+    history: DataFrame, batch: DataFrame, key: str, max_rows: int = SMALL_BATCH_ROWS
 ) -> DataFrame:
     """``history`` without most of the rows that a join to ``batch`` on ``key`` would drop.
 
     Up to ``FEW_ROWS`` keys become a filter of the scan, which then skips whatever the files'
     statistics and Bloom filters rule out. Up to ``max_rows``, 8 bytes per key are broadcast, which
-    spares the history its shuffle. A larger batch gets the history back as it is, and so does any
-    batch while the history is small enough for Spark to broadcast it.
+    spares the history its shuffle. A larger batch gets the history back as it is.
     """
-    if _is_small(history) or (size := batch.count()) > max_rows:
+    if (size := batch.count()) > max_rows:
         return history
     if size <= FEW_ROWS:
         return history.where(F.col(key).isin({value for (value,) in batch.select(key).collect()}))

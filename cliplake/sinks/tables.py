@@ -18,7 +18,7 @@ from itertools import groupby, takewhile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.operators.combine import narrowed, stack
+from cliplake.operators.combine import sifted, stack
 from cliplake.sources.schemas import ddl
 from cliplake.storage import exists, partition_values, size_in_bytes
 
@@ -118,7 +118,7 @@ class AppendTable:
     def read_keys(self, batch: DataFrame) -> DataFrame:
         """At least the rows whose ``key`` occurs in ``batch``, and for a small batch few others."""
         folders = self._folders()
-        return narrowed(self._scan(folders), batch, self.key) if folders else self._scan([])
+        return sifted(self._scan(folders), batch, self.key) if folders else self._scan([])
 
     def stored_columns(self) -> dict[str, str]:
         """``columns``, and any others that the table's writer put into its files."""
