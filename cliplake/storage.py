@@ -22,8 +22,13 @@ _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
+def _java_class(spark: SparkSession, name: str) -> Any:
+    """A class by its whole name, which takes one call into the JVM instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -60,10 +65,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``path``, in order."""
     file_system, pattern = _resolve(spark, f"{path}/{column}=*")
-    apache = spark._jvm.org.apache
-    folders = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    statuses = file_system.globStatus(pattern)
+    folders = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     # As one text, the listing takes one call into the JVM instead of several per folder.
-    listing = apache.commons.lang3.ArrayUtils.toString(folders)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(folders)
     return sorted(re.findall(rf"/{column}=([\w.~-]+)[,}}]", listing))
 
 
