@@ -6,11 +6,13 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
 
+_BUFFER_BYTES = 2**16
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a qualified path as Spark spells it."""
@@ -23,10 +25,20 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 def whole_file(
     file_system: fs.FileSystem, path: str, headers: Mapping[str, str] | None = None
 ) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name first, so that a lost task leaves no half file at ``path``."""
+    """Write under a hidden name first, so that a lost task leaves no half file at ``path``.
+
+    If the block fails, the hidden file is removed and ``path`` stays as it was.
+    """
     parent = posixpath.dirname(path)
     file_system.create_dir(parent)
     unfinished = f"{parent}/_{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished, compression=None, metadata=headers) as stream:
-        yield stream
+    try:
+        with file_system.open_output_stream(
+            unfinished, compression=None, buffer_size=_BUFFER_BYTES, metadata=headers
+        ) as stream:
+            yield stream
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, path)
