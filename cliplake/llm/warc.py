@@ -5,7 +5,8 @@ read from its start. The normaliser inflates it once and rewrites every record a
 its own. The result is still one valid ``.warc.gz``, and with the sidecar index of offsets any task
 can fetch any record with a single ranged read.
 
-Tasks stream the files on any file system that Arrow supports, holding one record at a time.
+Tasks stream the files on any file system that Arrow supports. The normaliser holds a header and one
+megabyte of its block at a time, however long a record is or claims to be.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -51,6 +52,14 @@ _READ_BYTES = 2**20
 _BATCH_BYTES = 2**23
 
 
+class _DamagedArchive(Exception):
+    """A source that cannot be read beyond its first ``records`` records."""
+
+    def __init__(self, reason: str, records: int) -> None:
+        super().__init__(reason)
+        self.records = records
+
+
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000
 ) -> None:
@@ -104,6 +113,19 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     return materialize(_map_rows(files.select("path"), rewrite, columns), "archives")
 
 
+def normalise_file(source: str, target: str, level: int = 4) -> dict:
+    """What a task of :func:`normalise_archives` does with one file. Both paths have a scheme."""
+    stem = re.sub(r"(\.warc|\.txt)?\.gz\Z", "", posixpath.basename(source))
+    archive = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
+    rewrite = partial(_rewrite, source, f"{target}/{archive}", level)
+    try:
+        records, error = rewrite(), None
+    except _DamagedArchive as damage:
+        # Part of the damaged record may have been written, so start again and stop before it.
+        records, error = rewrite(damage.records), str(damage)
+    return {"source": source, "archive": archive, "records": records, "error": error}
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a normalised folder, with each ``archive`` as a whole path.
 
@@ -223,51 +245,61 @@ def _map_rows(
 
 
 def _normalise_files(target: str, level: int, files: Iterable[dict]) -> Iterator[dict]:
-    file_system, folder = locate(target)
-    for source in (file["path"] for file in files):
-        stem = re.sub(r"(\.warc|\.txt)?\.gz\Z", "", posixpath.basename(source))
-        archive = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
-        report = {"source": source, "archive": archive, "records": 0, "error": None}
-        source_system, source_path = locate(source)
-        # The archive is finished before its index, so an index never points at a missing file.
-        with (
-            source_system.open_input_stream(source_path, compression=None) as compressed,
-            whole_file(file_system, f"{folder}/{archive}.idx") as index,
-            whole_file(file_system, f"{folder}/{archive}") as members,
-        ):
-            try:
-                for fields, record in _records(gzip.GzipFile(fileobj=compressed, mode="rb")):
-                    member = zlib.compress(record, level, _GZIP_MEMBER)
-                    entry = {"archive": archive, "offset": members.tell(), "length": len(member)}
-                    entry |= {column: fields.get(name) for column, name in _INDEXED_FIELDS.items()}
-                    members.write(member)
-                    index.write(f"{json.dumps(entry)}\n".encode())
-                    report["records"] += 1
-            except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
-                report["error"] = str(damage)
-        yield report
-
-
-def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's header fields and bytes. Only ``Content-Length`` says where a block ends."""
+    return (normalise_file(file["path"], target, level) for file in files)
+
+
+def _rewrite(source: str, archive: str, level: int, records: int | None = None) -> int:
+    """Copy all records, or so many, into an archive and its index, and return their number."""
+    (source_system, source_path), (file_system, path) = locate(source), locate(archive)
+    name, written = posixpath.basename(path), 0
+    # The archive is finished before its index, so an index never points at a missing file.
+    with (
+        source_system.open_input_stream(source_path, compression=None) as compressed,
+        gzip.GzipFile(fileobj=compressed, mode="rb") as inflated,
+        whole_file(file_system, f"{path}.idx") as index,
+        whole_file(file_system, path) as members,
+    ):
+        try:
+            for fields, pieces in islice(_records(inflated), records):
+                offset, member = members.tell(), zlib.compressobj(level, wbits=_GZIP_MEMBER)
+                members.writelines(map(member.compress, pieces))
+                members.write(member.flush())
+                entry = {"archive": name, "offset": offset, "length": members.tell() - offset}
+                entry |= {column: fields.get(field) for column, field in _INDEXED_FIELDS.items()}
+                index.write(f"{json.dumps(entry)}\n".encode())
+                written += 1
+        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
+            raise _DamagedArchive(str(damage), written) from damage
+    return written
+
+
+def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
+    """Each record's header fields, and its bytes in pieces that must be taken before the next."""
     while line := stream.readline(_READ_BYTES):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"A record cannot start with {line[:40]!r}")
-        parts = [line]
-        while parts[-1].strip(b"\r\n"):
-            parts.append(stream.readline(_READ_BYTES))
-        fields = _fields(b"".join(parts))
+        lines = [line]
+        while lines[-1].strip(b"\r\n"):
+            lines.append(stream.readline(_READ_BYTES))
+        if not lines[-1]:
+            raise EOFError("The file ends within a header")
+        fields = _fields(header := b"".join(lines))
         if not fields.get("content-length", "").isdigit():
             raise ValueError("A record has no valid Content-Length")
-        missing = int(fields["content-length"])
-        while missing and parts[-1]:
-            parts.append(stream.read(min(missing, _READ_BYTES)))
-            missing -= len(parts[-1])
-        if not parts[-1]:
+        yield fields, _pieces(header, stream, int(fields["content-length"]))
+
+
+def _pieces(header: bytes, stream: BinaryIO, missing: int) -> Iterator[bytes]:
+    """A record's bytes. Only its stated length says where the block ends."""
+    yield header
+    while missing:
+        if not (piece := stream.read(min(missing, _READ_BYTES))):
             raise EOFError("The file ends within a record")
-        yield fields, b"".join([*parts, b"\r\n\r\n"])
+        missing -= len(piece)
+        yield piece
+    yield b"\r\n\r\n"
 
 
 def _fields(header: bytes) -> dict[str, str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -85,3 +86,23 @@ def test_each_record_becomes_a_member_and_damage_is_reported(spark, tmp_path):
     members = [archive.read_bytes()[entry["offset"] :][: entry["length"]] for entry in index]
     assert [gzip.decompress(member) for member in members] == records
     assert b"".join(members) == archive.read_bytes()
+
+
+@pytest.mark.parametrize("overstated", [False, True])
+def test_a_huge_record_is_streamed_and_left_out_if_it_is_cut(tmp_path, overstated):
+    first, huge = record("warcinfo", b"software: x"), record("resource", bytes(2**26))
+    # The overstated length is a deliberate corruption, made up for this test.
+    stored = huge.replace(b"LENGTH: ", b"LENGTH: 999") if overstated else huge
+    (tmp_path / "huge.gz").write_bytes(gzip.compress(first + stored, 1))
+
+    tracemalloc.start()
+    try:
+        report = warc.normalise_file(f"file:{tmp_path}/huge.gz", f"file:{tmp_path}/out")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(huge) / 4
+    assert (report["records"], bool(report["error"])) == (1 if overstated else 2, overstated)
+    archive, index = sorted((tmp_path / "out").iterdir())
+    assert gzip.decompress(archive.read_bytes()) == (first if overstated else first + huge)
+    assert len(index.read_text().splitlines()) == report["records"]
