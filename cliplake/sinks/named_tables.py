@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.functions.times import landing_day
-from cliplake.operators.combine import stack
+from cliplake.operators.combine import SMALL_BATCH_ROWS, stack
 from cliplake.sinks.tables import blank_row
 from cliplake.sources.schemas import ddl
-from cliplake.storage import exists, journaled, make_folder, partition_values, qualified
+from cliplake.storage import cached, exists, journaled, make_folder, partition_values, qualified
 
 _DAY = "ingest_date"
 _IDENTITY = ["origin", "id", "msg_no"]
+_CODEC = "zstd"
+# Tasks that hold more days than this on average would write too many small files.
+_DAYS_PER_TASK = 32
 
 
 class NamedTable:
@@ -39,8 +43,8 @@ class NamedTable:
             quoted = self.path.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
                 f"""CREATE TABLE {self.name} ({ddl(data)}, {_DAY} date) USING parquet
-                OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_DAY})
-                LOCATION '{quoted}'"""
+                OPTIONS (partitionOverwriteMode 'dynamic', compression '{_CODEC}')
+                PARTITIONED BY ({_DAY}) LOCATION '{quoted}'"""
             )
         if partition_values(spark, self.path, _DAY):
             spark.catalog.recoverPartitions(self.name)
@@ -73,7 +77,7 @@ class NamedTable:
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill a new table with existing rows."""
-        self.once("start", lambda: self._insert(_dated(rows), overwrite=True))
+        self.once("start", lambda: self._insert(_gathered(_dated(rows)), overwrite=True))
 
     def add(self, rows: DataFrame, origin: str) -> None:
         """Append a job's rows that the table lacks, as told by ``id`` and ``msg_no``.
@@ -84,7 +88,11 @@ class NamedTable:
         if days := _days_of(rows):
             present = self.read().where(F.col(_DAY).isin(days) & (F.col("origin") == origin))
             known = present.select(F.struct(*_IDENTITY).alias("_known"))
-            self._insert(rows.join(known, F.struct(*_IDENTITY) == known["_known"], "anti"))
+            if known.isEmpty():
+                self._insert(_gathered(rows))
+            else:
+                lacking = rows.join(known, F.struct(*_IDENTITY) == known["_known"], "anti")
+                self._insert(lacking.hint("rebalance", _DAY))
 
     def withdraw(self, keys: DataFrame, origin: str) -> None:
         """Take out a job's rows that match ``keys`` in its columns, replacing only their days."""
@@ -93,18 +101,28 @@ class NamedTable:
         self._rewrite(_days_of(affected), lambda rows: rows.join(keys, keys.columns, "anti"))
 
     def remove_copies(self) -> None:
-        """Make starting rows that are equal in all columns one, replacing only their days."""
+        """Make starting rows that are equal in all columns one, replacing only their days.
 
-        def without_copies(rows: DataFrame) -> DataFrame:
-            given = F.isnull("origin")
+        Only rows whose hash occurs twice are shuffled and compared, so a collision loses nothing.
+        A day with more such hashes than can be broadcast has all its starting rows compared.
+        """
+        given, content = F.isnull("origin"), F.xxhash64(*[f"`{name}`" for name in self.columns])
+
+        def compare_all(rows: DataFrame) -> DataFrame:
             return stack([rows.where(given).distinct(), rows.where(~given)])
 
+        def compare_matching(hashes: DataFrame, rows: DataFrame) -> DataFrame:
+            part = partial(rows.join, F.broadcast(hashes), given & (content == F.col("_content")))
+            return stack([part("semi").distinct(), part("anti")])
+
         def rewrite() -> None:
-            # Hashes find the days without shuffling the rows; a collision only costs a rewrite.
-            given = self.read().where("origin IS NULL")
-            hashed = given.select(_DAY, F.xxhash64("*").alias("content"))
-            repeated = hashed.groupBy(_DAY, "content").count().where("count > 1")
-            self._rewrite(_days_of(repeated), without_copies)
+            hashed = self.read().where(given).select(_DAY, content.alias("_content"))
+            with cached(hashed.groupBy(_DAY, "_content").count().where("count > 1")) as repeated:
+                counts = dict(repeated.groupBy(_DAY).count().collect())
+                for days in _runs(counts, SMALL_BATCH_ROWS):
+                    hashes = repeated.where(F.col(_DAY).isin(days)).select("_content")
+                    fits = counts[days[0]] <= SMALL_BATCH_ROWS
+                    self._rewrite(days, partial(compare_matching, hashes) if fits else compare_all)
 
         self.once("copies", rewrite)
 
@@ -113,7 +131,7 @@ class NamedTable:
         return stack([nothing, rows]).selectExpr(*[f"`{name}`" for name in self.columns])
 
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
-        self._aligned(rows).hint("rebalance", _DAY).write.insertInto(self.name, overwrite)
+        self._aligned(rows).write.insertInto(self.name, overwrite)
 
     def _rewrite(self, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Store the days' new content before replacing any, so that a stop can lose no row."""
@@ -121,7 +139,7 @@ class NamedTable:
             content = change(self.read().where(F.col(_DAY).isin(days)))
             listing = self.spark.range(1).select(F.explode(F.lit(days)).alias(_DAY))
             entry = stack([content.withColumn("_is_row", F.lit(True)), listing])
-            with journaled(entry, self._journal) as name:
+            with journaled(entry, self._journal, compression=_CODEC) as name:
                 self._apply(name)
 
     def _apply(self, name: str) -> None:
@@ -143,3 +161,23 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 def _days_of(rows: DataFrame) -> list[date]:
     return [day for (day,) in rows.select(_DAY).distinct().collect()]
+
+
+def _gathered(stored: DataFrame) -> DataFrame:
+    """Rows to be written by day. They are shuffled only if their tasks hold many days each."""
+    tasks = stored.select(F.spark_partition_id().alias("task"), _DAY).groupBy("task")
+    (days,) = tasks.agg(F.size(F.collect_set(_DAY)).alias("days")).agg(F.avg("days")).first()
+    return stored.hint("rebalance", _DAY) if (days or 0) > _DAYS_PER_TASK else stored
+
+
+def _runs(counts: Mapping[date, int], limit: int) -> Iterator[list[date]]:
+    """The days in runs whose counts add up to ``limit`` at most. A day above it stands alone."""
+    run, total = [], 0
+    for day in sorted(counts, key=str):
+        if run and total + counts[day] > limit:
+            yield run
+            run, total = [], 0
+        run.append(day)
+        total += counts[day]
+    if run:
+        yield run

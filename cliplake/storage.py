@@ -156,14 +156,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def journaled(rows: DataFrame, journal: str) -> Iterator[str]:
+def journaled(rows: DataFrame, journal: str, **options: str) -> Iterator[str]:
     """Write ``rows`` to a new folder ``entry=NAME`` in ``journal``, and give that name.
 
     The folder is removed if the block ends well, and otherwise stays for a later run to finish.
     """
     name = f"e{uuid.uuid4().hex}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(f"{journal}/entry={name}")
+    writer.options(**options).parquet(f"{journal}/entry={name}")
     yield name
     _remove_scratch(rows.sparkSession, f"{journal}/entry={name}")
 
