@@ -1,21 +1,24 @@
 """Discover the narratives within each topic from titles, descriptions and comments.
 
 Every word of every text is counted and weighted, and spherical k-means groups the videos of all
-topics at once. Vectors and centroids are kept whole, as rows of term and weight, so neither a viral
-video nor a large topic ever meets in one task.
+topics at once. Vectors and centroids are kept whole. A large topic is spread over many tasks, and
+so are a viral video's comments, which meet only as one weight per distinct word.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cliplake.functions.text import ascii_lower, or_none, terms
 from cliplake.lake.current import current_comments
-from cliplake.operators.combine import lookup, stack
-from cliplake.operators.sequences import top_per_group
+from cliplake.models.clustering import cluster
+from cliplake.operators.combine import SMALL_BATCH_ROWS, lookup, stack
+from cliplake.operators.sequences import Ordered, top_per_group
 from cliplake.operators.snapshots import newest
-from cliplake.storage import discard, materialize, materialize_and_measure
+from cliplake.storage import discard, materialize
 
 THEMES_PER_TOPIC = 6
 UNASSIGNED = 0
@@ -36,44 +39,61 @@ def discover_themes(
     closest to it. Videos that share no word with any theme are counted under ``theme_no`` 0.
     The passes go on until no video changes its theme.
     """
+    if themes < 1:
+        raise ValueError(f"A topic needs at least one theme: {themes}")
     language = ascii_lower(F.substring_index("relevance_language", "-", 1))
     current = newest(videos, ["video_id"], ["topic", "relevance_language", "title", "description"])
     described = current.withColumns({"topic": or_none("topic"), "language": or_none(language)})
     described = materialize(described.select(*_VIDEO, "language", "title", "description"), "videos")
 
-    vectors = materialize(_video_vectors(described, comments), "vectors")
-    members, moved = materialize(_seeds(vectors, themes), "members"), True
-    while moved:
-        before = members
-        nearest = _nearest(vectors, members, _centroids(vectors, members, themes), themes)
-        members, found = materialize_and_measure(nearest, "members", moved=F.count_if("moved"))
-        moved = found["moved"]
-        discard(before)
-    return _describe(described.join(members, _VIDEO, "left"), _centroids(vectors, members, themes))
+    uses = materialize(_uses(described, comments), "terms")
+    ranked = Ordered.by(
+        materialize(_salience(uses, described), "salience"),
+        [],
+        [F.desc("prominence"), F.desc("term"), "topic"],
+    )
+    numbered = ranked.numbered("term_no").rows.withColumn("term_no", F.col("term_no") - 1)
+    vocabulary = materialize(numbered, "vocabulary")
+    sizes = vocabulary.groupBy("topic").agg(
+        F.sum("observed").alias("entries"), F.count("*").alias("terms")
+    )
+    members, centroids = cluster(
+        _weighted(uses, vocabulary), sizes, partial(_seeds, vocabulary, themes), themes
+    )
+    discard(uses)
+    named = lookup(centroids, vocabulary.select("term_no", "term"), "term_no")
+    return _describe(lookup(described, members, "video_id", "left"), named)
 
 
 def _total(name: str) -> Column:
     return F.sum(name).alias(name)
 
 
-def _video_vectors(described: DataFrame, comments: DataFrame) -> DataFrame:
-    """``topic, video_id, term, weight``, with each term's ``prominence`` in the topic."""
-    own = described.selectExpr("video_id", "concat_ws(' ', title, description) text", "1D uses")
+def _uses(described: DataFrame, comments: DataFrame) -> DataFrame:
+    """How often each video, with its topic and language, ``uses`` each ``term``."""
+    video = [*_VIDEO, "language"]
+    own = described.selectExpr(*video, "concat_ws(' ', title, description) text", "1D uses")
     said = current_comments(comments, ["video_id", "text_display"]).selectExpr(
         "video_id", "text_display text", f"{_COMMENT_WEIGHT}D uses"
     )
-    uses = (
-        stack([own, said])
-        .select("video_id", F.explode(terms("text")).alias("term"), "uses")
-        .groupBy("video_id", "term")
+    return (
+        stack([own, lookup(said, described.select(*video), "video_id")])
+        .select(*video, F.explode(terms("text")).alias("term"), "uses")
+        .groupBy(*video, "term")
         .agg(_total("uses"))
     )
-    uses = materialize(lookup(uses, described.select(*_VIDEO, "language"), "video_id"), "terms")
-    weighted = lookup(uses, materialize(_salience(uses, described), "salience"), ["topic", "term"])
-    weighted = weighted.selectExpr(*_VIDEO, "term", "prominence", "log1p(uses) * salience weight")
-    lengths = weighted.groupBy("video_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    scaled = lookup(weighted, lengths, "video_id").withColumn("weight", F.expr("weight / length"))
-    return scaled.drop("length")
+
+
+def _weighted(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``topic, video_id, term_no, weight``. Only uses of the least prominent terms are shuffled."""
+    key = ["topic", "term"]
+    known = vocabulary.select(*key, "term_no", "salience")
+    leading = F.broadcast(known.where(F.col("term_no") < SMALL_BATCH_ROWS))
+    others = known.where(F.col("term_no") >= SMALL_BATCH_ROWS)
+    parts = [uses.join(leading, key)]
+    if not others.isEmpty():
+        parts.append(lookup(uses.join(leading, key, "anti"), others, key))
+    return stack(parts).selectExpr(*_VIDEO, "term_no", "log1p(uses) * salience weight")
 
 
 def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
@@ -99,6 +119,7 @@ def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
         .selectExpr(
             "topic",
             "term",
+            "observed",
             """round(rarity * (1 + greatest(observed - expected, 0) / sqrt(expected))
                      * observed / (observed + 3), 9) salience""",
             "observed * salience prominence",
@@ -107,60 +128,19 @@ def _salience(uses: DataFrame, described: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(vectors: DataFrame, themes: int) -> DataFrame:
-    """Start from the largest groups of videos that share their most prominent term.
+def _seeds(vocabulary: DataFrame, themes: int, groups: DataFrame) -> DataFrame:
+    """Start from the largest ``groups`` of videos that share their most prominent term.
 
     A term that mostly accompanies a more prominent one gets few videos, so the seeds differ.
     """
-    anchored = vectors.groupBy(*_VIDEO).agg(F.expr("max(struct(prominence, term)).term AS term"))
-    groups = anchored.groupBy("topic", "term").count()
-    largest = top_per_group(groups, ["topic"], [F.desc("count"), "term"], themes)
-    return lookup(anchored, largest, ["topic", "term"]).selectExpr(*_VIDEO, "place AS theme_no")
-
-
-def _per_theme(expression: str, themes: int) -> Column:
-    """An array of the expression for each theme, with ``{at}`` as the theme's place from 0."""
-    return F.expr(f"array({', '.join(expression.format(at=at) for at in range(themes))})")
-
-
-def _centroids(vectors: DataFrame, members: DataFrame, themes: int) -> DataFrame:
-    """Per topic and term, its ``weights`` summed over the videos of each theme."""
-    assigned = lookup(vectors, members.select("video_id", "theme_no"), "video_id")
-    sums = _per_theme("sum(if(theme_no = {at} + 1, weight, 0))", themes)
-    return assigned.groupBy("topic", "term").agg(sums.alias("weights"))
-
-
-def _nearest(
-    vectors: DataFrame, members: DataFrame, centroids: DataFrame, themes: int
-) -> DataFrame:
-    """Each video's closest ``theme_no``, its ``cosine`` to it, and whether it ``moved`` there.
-
-    A video leaves its theme only for a closer one, so the passes must end. Rounding keeps the order
-    of summation out of ties.
-    """
-    lengths = centroids.groupBy("topic").agg(
-        _per_theme("sqrt(sum(pow(weights[{at}], 2)))", themes).alias("lengths")
-    )
-    products = (
-        lookup(vectors, centroids, ["topic", "term"])
-        .groupBy(*_VIDEO)
-        .agg(_per_theme("sum(weight * weights[{at}])", themes).alias("products"))
-        .join(members.selectExpr(*_VIDEO, "theme_no AS before"), _VIDEO, "left")
-    )
-    option = """struct(round(try_divide(products[{at}], lengths[{at}]), 9) AS cosine,
-                       before <=> {at} + 1 AS stays, {at} + 1 AS theme_no)"""
-    return (
-        lookup(products, lengths, "topic")
-        .withColumn("best", F.array_max(_per_theme(option, themes)))
-        .selectExpr(*_VIDEO, "best.theme_no", "best.cosine", "NOT best.stays AS moved")
-    )
+    named = lookup(groups, vocabulary.select("term_no", "term"), "term_no")
+    largest = top_per_group(named, ["topic"], [F.desc("count"), "term"], themes)
+    return largest.selectExpr("topic", "term_no", "place AS theme_no")
 
 
 def _describe(members: DataFrame, centroids: DataFrame) -> DataFrame:
     in_order = F.expr("array_join(sort_array(collect_list(struct(place, term))).term, ', ')")
-    weights = centroids.selectExpr("topic", "term", "posexplode(weights) AS (at, weight)")
-    weights = weights.where("weight > 0").withColumn("theme_no", F.col("at") + 1)
-    labels = top_per_group(weights, _THEME, [F.round("weight", 9).desc(), "term"], _LABEL_TERMS)
+    labels = top_per_group(centroids, _THEME, [F.round("weight", 9).desc(), "term"], _LABEL_TERMS)
     labels = labels.groupBy(*_THEME).agg(in_order.alias("top_terms"))
     summaries = (
         members.fillna({"theme_no": UNASSIGNED})
