@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.functions.times import landing_day
@@ -17,6 +17,7 @@ from cliplake.storage import cached, exists, journaled, make_folder, partition_v
 
 _DAY = "ingest_date"
 _IDENTITY = ["origin", "id", "msg_no"]
+_ROW_KEY = ["id", "created_at", "_timestamp"]
 _CODEC = "zstd"
 # Tasks that hold more days than this on average would write too many small files.
 _DAYS_PER_TASK = 32
@@ -79,17 +80,19 @@ class NamedTable:
         """Fill a new table with existing rows."""
         self.once("start", lambda: self._insert(_gathered(_dated(rows)), overwrite=True))
 
-    def add(self, rows: DataFrame, origin: str) -> None:
+    def add(self, rows: DataFrame, origin: str, days: list[date | None] | None = None) -> None:
         """Append a job's rows that the table lacks, as told by ``id`` and ``msg_no``.
 
-        Only the days of these rows are read for that.
+        Only the days of these rows are read for that. Naming ``days``, which must include them all,
+        spares the rows a scan.
         """
         rows = self._aligned(_dated(rows).withColumn("origin", F.lit(origin)))
-        if days := _days_of(rows):
+        days = _days_of(rows) if days is None else days
+        if days:
             present = self.read().where(F.col(_DAY).isin(days) & (F.col("origin") == origin))
             known = present.select(F.struct(*_IDENTITY).alias("_known"))
             if known.isEmpty():
-                self._insert(_gathered(rows))
+                self._insert(_gathered(rows) if len(days) > _DAYS_PER_TASK else rows)
             else:
                 lacking = rows.join(known, F.struct(*_IDENTITY) == known["_known"], "anti")
                 self._insert(lacking.hint("rebalance", _DAY))
@@ -97,30 +100,32 @@ class NamedTable:
     def withdraw(self, keys: DataFrame, origin: str) -> None:
         """Take out a job's rows that match ``keys`` in its columns, replacing only their days."""
         keys = keys.withColumn("origin", F.lit(origin))
-        affected = self.read().join(keys, keys.columns, "semi")
-        self._rewrite(_days_of(affected), lambda rows: rows.join(keys, keys.columns, "anti"))
+        days = _days_of(self.read().join(keys, keys.columns, "semi"))
+        self._rewrite(days, lambda rows: rows.join(keys, keys.columns, "anti"), may_empty=True)
 
     def remove_copies(self) -> None:
         """Make starting rows that are equal in all columns one, replacing only their days.
 
-        Only rows whose hash occurs twice are shuffled and compared, so a collision loses nothing.
-        A day with more such hashes than can be broadcast has all its starting rows compared.
+        The search reads just each row's id and times. Rows whose hash of these occurs twice are
+        shuffled and compared in full, so a collision loses nothing. A day with more such hashes
+        than can be broadcast has all its starting rows compared.
         """
-        given, content = F.isnull("origin"), F.xxhash64(*[f"`{name}`" for name in self.columns])
+        given = F.isnull("origin")
+        row_hash = F.xxhash64(*[name for name in _ROW_KEY if name in self.columns])
 
         def compare_all(rows: DataFrame) -> DataFrame:
             return stack([rows.where(given).distinct(), rows.where(~given)])
 
         def compare_matching(hashes: DataFrame, rows: DataFrame) -> DataFrame:
-            part = partial(rows.join, F.broadcast(hashes), given & (content == F.col("_content")))
+            part = partial(rows.join, F.broadcast(hashes), given & (row_hash == F.col("_hash")))
             return stack([part("semi").distinct(), part("anti")])
 
         def rewrite() -> None:
-            hashed = self.read().where(given).select(_DAY, content.alias("_content"))
-            with cached(hashed.groupBy(_DAY, "_content").count().where("count > 1")) as repeated:
+            hashed = self.read().where(given).select(_DAY, row_hash.alias("_hash"))
+            with cached(hashed.groupBy(_DAY, "_hash").count().where("count > 1")) as repeated:
                 counts = dict(repeated.groupBy(_DAY).count().collect())
                 for days in _runs(counts, SMALL_BATCH_ROWS):
-                    hashes = repeated.where(F.col(_DAY).isin(days)).select("_content")
+                    hashes = repeated.where(_among(days)).select("_hash")
                     fits = counts[days[0]] <= SMALL_BATCH_ROWS
                     self._rewrite(days, partial(compare_matching, hashes) if fits else compare_all)
 
@@ -133,18 +138,27 @@ class NamedTable:
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         self._aligned(rows).write.insertInto(self.name, overwrite)
 
-    def _rewrite(self, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the days' new content before replacing any, so that a stop can lose no row."""
+    def _rewrite(
+        self, days: list[date], change: Callable[[DataFrame], DataFrame], may_empty: bool = False
+    ) -> None:
+        """Store the days' new content before replacing any, so that a stop can lose no row.
+
+        If the change ``may_empty`` a day, the days are listed too, to find those left without rows.
+        """
         if days:
-            content = change(self.read().where(F.col(_DAY).isin(days)))
-            listing = self.spark.range(1).select(F.explode(F.lit(days)).alias(_DAY))
-            entry = stack([content.withColumn("_is_row", F.lit(True)), listing])
+            entry = change(self.read().where(_among(days)))
+            if may_empty:
+                listing = self.spark.range(1).select(F.explode(F.lit(days)).alias(_DAY))
+                entry = stack([entry.withColumn("_is_row", F.lit(True)), listing])
             with journaled(entry, self._journal, compression=_CODEC) as name:
                 self._apply(name)
 
     def _apply(self, name: str) -> None:
         def replace_days() -> None:
             entry = self.spark.read.parquet(f"{self._journal}/entry={name}")
+            if "_is_row" not in entry.columns:
+                self._insert(entry, overwrite=True)
+                return
             self._insert(entry.where("_is_row"), overwrite=True)
             filled = entry.groupBy(_DAY).agg(F.count("_is_row").alias("rows"))
             nulls = ", ".join(["NULL"] * (len(self.columns) - 1))
@@ -159,6 +173,11 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_DAY, landing_day())
 
 
+def _among(days: Sequence[date | None]) -> Column:
+    listed = F.col(_DAY).isin(days)
+    return (listed | F.isnull(_DAY)) if None in days else listed
+
+
 def _days_of(rows: DataFrame) -> list[date]:
     return [day for (day,) in rows.select(_DAY).distinct().collect()]
 

@@ -23,6 +23,7 @@ from cliplake.sources.schemas import ddl
 from cliplake.storage import exists, partition_values, size_in_bytes
 
 _FIT_FILTERS = "parquet.bloom.filter.adaptive.enabled"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_tag() -> str:
@@ -130,6 +131,11 @@ class AppendTable:
         """The days that an append wrote to, in a table that is divided by a date."""
         return _days_in(self.spark, self._folder_of(tag), self.partition_by[0])
 
+    def nullable_days(self, tag: str) -> list[date | None]:
+        """Like :meth:`days`, for a table whose rows may have no date."""
+        names = partition_values(self.spark, self._folder_of(tag), self.partition_by[0])
+        return [None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names]
+
     def _folded(self, rows: DataFrame) -> DataFrame:
         return rows
 

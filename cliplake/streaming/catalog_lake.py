@@ -126,8 +126,12 @@ class CatalogLake:
             versioned = rows.withColumn("msg_no", F.xxhash64(F.to_json(F.struct("*"))))
             with staged(versioned, "results") as current:
                 stored = table.read().where("origin = 'search'").select("id", "msg_no")
-                changed = stored.join(current, "id", "semi").join(current, ["id", "msg_no"], "anti")
-                table.withdraw(changed, "search")
+                compared = (
+                    stored.join(current.selectExpr("id", "msg_no AS version"), "id")
+                    .groupBy("id", "msg_no")
+                    .agg(F.expr("bool_or(msg_no <=> version) AS is_current"))
+                )
+                table.withdraw(compared.where("NOT is_current").drop("is_current"), "search")
                 table.add(current, "search")
 
         pages = self._inputs["search_pages"].dropDuplicates(["search_id", "page_no"])
@@ -148,7 +152,7 @@ class CatalogLake:
             for tag in pending(table, replaced, step := f"{origin}-replaced"):
                 table.once(f"{step}/{tag}", partial(table.withdraw, replaced.read([tag]), origin))
             for tag in pending(table, written, origin):
-                rows = standing(written.read([tag]), job.folder)
-                table.once(f"{origin}/{tag}", partial(table.add, rows, origin))
+                rows, days = standing(written.read([tag]), job.folder), written.nullable_days(tag)
+                table.once(f"{origin}/{tag}", partial(table.add, rows, origin, days))
 
         together(job.spark, *[partial(publish, self.tables[n], t) for n, t in job.tables.items()])

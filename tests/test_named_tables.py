@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from cliplake.functions.times import DAY_MS
+from cliplake.functions.times import DAY_MS, landing_day
 from cliplake.sinks import named_tables
 from cliplake.sinks.named_tables import NamedTable
+from cliplake.sinks.tables import AppendTable
+from cliplake.sources.catalog import Catalog
 from cliplake.storage import write_table
-from tests.support import frame, physical_plan, tuples
+from cliplake.streaming.catalog_lake import CatalogLake
+from tests.support import NOON, counting, frame, physical_plan, tuples, write_rows, write_tables
 
 COLUMNS = {"id": "string", "note": "string", "_timestamp": "bigint"}
 
@@ -67,3 +72,57 @@ def test_a_long_unordered_history_gets_one_file_a_day(spark, tmp_path):
     table = NamedTable(spark, "default", str(tmp_path), "history", COLUMNS)
     table.start_with(write_table(rows, f"{tmp_path}/source"))
     assert (len(table.read_files().inputFiles()), table.read().count()) == (40, 800)
+
+
+def test_copies_are_sought_by_key_and_the_journal_is_read_only_to_insert(
+    spark, tmp_path, monkeypatch
+):
+    alike = [("a", "x", 0), ("a", None, 0), (None, "a", 0), (None, None, 0), ("a", "x", None)]
+    table = NamedTable(spark, "default", str(tmp_path), "sought", COLUMNS)
+    table.start_with(notes(spark, *alike * 2))
+    plans, collect = [], type(table.read()).collect
+
+    def note_plan(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(table.read()), "collect", note_plan)
+    table.remove_copies()
+    assert Counter(tuples(table.read_files().select(*COLUMNS))) == Counter(alike)
+    (search,) = plans
+    assert "ReadSchema: struct<id:string,_timestamp:bigint,origin:string>" in search
+
+
+@pytest.mark.parametrize(("known", "passes"), [({}, 2), ({"days": [date(1970, 1, 1)]}, 1)])
+def test_added_rows_are_scanned_for_their_days_once_at_most(spark, tmp_path, known, passes):
+    table = NamedTable(spark, "default", str(tmp_path), f"passes_{passes}", COLUMNS)
+    rows, reads = counting(notes(spark, ("a", "x", 0, 1), ("b", "y", 0, 2)))
+    table.add(rows, "job", **known)
+    assert (table.read().count(), reads.value) == (2, 2 * passes)
+
+
+def test_odd_batches_are_added_whole_by_the_days_of_their_folders(spark, tmp_path):
+    columns = COLUMNS | {"msg_no": "bigint", "ingest_date": "date"}
+    written = AppendTable(spark, f"{tmp_path}/job", columns, ["ingest_date"])
+    table = NamedTable(spark, "default", str(tmp_path), "odd_batches", COLUMNS)
+    batches = {"empty": [], "undated": [("a", "x", None)], "repeated": [(None, None, DAY_MS)] * 2}
+    for tag, rows in batches.items():
+        stored = written.append(notes(spark, *rows).select("*", landing_day()), tag)
+        table.add(stored, "job", written.nullable_days(tag))
+    assert Counter(tuples(table.read().select(*COLUMNS))) == Counter(sum(batches.values(), []))
+
+
+def test_a_further_page_replaces_only_the_summary_of_its_search(spark, tmp_path):
+    def page(search_id: str, page_no: int) -> dict:
+        items = [{"id": {"videoId": f"v{page_no}"}, "snippet": {"thumbnails": {}}}]
+        position = {"search_id": search_id, "keyword_id": "1", "page_no": page_no}
+        return position | {"fetched_at": NOON, "body": json.dumps({"items": items})}
+
+    keywords, data = [{"keyword_id": "1", "keyword": "rain"}], tmp_path / "data"
+    write_tables(data, search_keywords=keywords, search_pages=[page("s", 1), page("t", 1)] * 2)
+    lake = CatalogLake(Catalog(spark, str(data)), "grown_searches", f"{tmp_path}/lake")
+    lake._add_searches()
+    write_rows(data, "search_pages", [page("s", 2)])
+    lake._add_searches()
+    assert tuples(lake.tables["searches"].read().select("id", "pages")) == [("s", 2), ("t", 1)]
+    assert lake.tables["videos"].read_files().count() == 3
