@@ -184,12 +184,16 @@ class HitRequests:
         return latest and latest.astimezone(UTC)
 
     def settle(self, hits: DataFrame) -> DataFrame:
-        """Request as far as the quota goes, and mark the hits whose requests are ``settled``."""
-        not_yet = hits.where(quota_date("received_at") > quota_date(F.lit(self._clock())))
-        (held_up_from,) = not_yet.agg(F.min("msg_no")).first()
-        due = hits if held_up_from is None else hits.where(F.col("msg_no") < held_up_from)
-        requests = _requests_of(due)
-        self._log.collect_in_rounds(requests, self._source, self.calls_left, self._resumed)
+        """Request for distinct hits as far as the quota goes; mark those that are ``settled``."""
+        not_yet = quota_date("received_at") > quota_date(F.lit(self._clock()))
+        place = F.col("msg_no")
+        first, held_up_from = hits.agg(F.min(place), F.min(F.when(not_yet, place))).first()
+        if held_up_from is not None and held_up_from == first:
+            return hits.withColumn("settled", F.lit(False))
+        due = F.lit(True) if held_up_from is None else place < held_up_from
+        requests = _requests_of(hits.where(due))
+        if self._log.collect_in_rounds(requests, self._source, self.calls_left, self._resumed):
+            return hits.withColumn("settled", due).fillna({"settled": False})
         progress = self._log.progress(requests).groupBy(F.col("hit_id").alias("id"))
         settled = progress.agg(F.bool_and(~F.col("ending").isin(*self._resumed)).alias("settled"))
         return hits.join(settled, "id", "left").fillna({"settled": False})

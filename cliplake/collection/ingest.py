@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.collection.responses import is_quota_error, with_item_count
@@ -43,9 +43,15 @@ class PageLog:
         onward = unfinished.selectExpr(
             *requests.columns, "resume_token AS page_token", "int(pages + 1) AS step", "served_at"
         )
-        with staged(onward, "requests") as waiting:
-            if waiting.isEmpty():
+        chains = Observation()
+        begun = F.expr("count_if(step > 1 OR served_at IS NOT NULL) AS begun")
+        counted = onward.observe(chains, F.count("*").alias("open"), begun)
+        with staged(counted, "requests") as waiting:
+            if not chains.get["open"]:
                 return self.table.read([])
+            # Only a chain that is continued can run into pages that are logged already.
+            if not chains.get["begun"]:
+                return self.table.append(source(waiting), new_tag())
             with staged(source(waiting), "pages") as fetched:
                 return self.table.append(self._without_repeats(fetched), new_tag())
 
@@ -55,15 +61,20 @@ class PageLog:
         source: Callable[[DataFrame, int], DataFrame],
         calls_left: Callable[[], int],
         resume: Sequence[str] = RESUMED_ENDINGS,
-    ) -> None:
+    ) -> bool:
         """Collect until no chain is open or no call is left; ``source`` is told how many are.
 
         Nobody knows a chain's length in advance, so each round deals out what the last one spared.
+        Returns true if a round found no chain open; otherwise :meth:`progress` tells if any is.
         """
         while calls := calls_left():
+            before = self.table.last_tag()
             logged = self.collect(requests, lambda waiting: source(waiting, calls), resume)
+            if self.table.last_tag() == before:
+                return True
             if logged.where("next_token != ''").isEmpty():
-                return
+                break
+        return False
 
     def calls_since(self, start: datetime) -> DataFrame:
         """The ``error`` of every call that was made from ``start`` on, null if it had none."""

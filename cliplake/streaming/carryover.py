@@ -19,7 +19,7 @@ from cliplake.settings import DEFAULTS, Settings
 from cliplake.sinks.tables import AppendTable, new_tag
 from cliplake.sinks.topics import Outbox
 from cliplake.sources.schemas import strings
-from cliplake.storage import staged
+from cliplake.storage import cached
 from cliplake.streaming.enrichment import CommentJob, EnrichmentJob, MetadataJob
 from cliplake.streaming.hit_job import HitJob
 
@@ -63,7 +63,7 @@ class WaitingJob(HitJob):
         last_arrival = self.ledger.table.last_tag()
         if last_arrival is None or not self._requests.calls_left():
             return
-        with staged(self.waiting(), "waiting") as waiting:
+        with cached(self.waiting()) as waiting:
             if last_arrival != self._last_arrival_served() or not waiting.isEmpty():
                 self._rounds.append(self._requests.settle(waiting), f"{last_arrival}.{new_tag()}")
         self._hand_over()
@@ -72,8 +72,12 @@ class WaitingJob(HitJob):
         """The hits whose responses are not all in."""
         last = self._rounds.last_tag()
         left_over = self._rounds.read([last] if last else []).where("NOT settled")
-        arrived = self.ledger.table.read_after(self._last_arrival_served())
         others = [name for name in _HIT if name not in ("id", "msg_no")]
+        served = self._last_arrival_served()
+        # A round holds each hit once, so only new arrivals can repeat one.
+        if served == self.ledger.table.last_tag():
+            return left_over.select("id", "msg_no", *others)
+        arrived = self.ledger.table.read_after(served)
         return oldest(stack([left_over, arrived]), ["id"], others, order=["msg_no"])
 
     def _last_arrival_served(self) -> str | None:
@@ -83,9 +87,10 @@ class WaitingJob(HitJob):
     def _hand_over(self) -> None:
         tag = self._rounds.last_tag()
         if tag != self._handed_over:
-            settled = self._rounds.read([tag]).where("settled").select(*_HIT)
-            if not settled.isEmpty():
-                together(self.spark, *[partial(job.take, settled, tag) for job in self._jobs])
+            with cached(self._rounds.read([tag]).where("settled").select(*_HIT)) as settled:
+                # Counting fills the cache before the jobs share it.
+                if settled.count():
+                    together(self.spark, *[partial(job.take, settled, tag) for job in self._jobs])
             self._handed_over = tag
 
 
