Fill a batch's caches once in stream_metadata

Symptom: stream_metadata read and decoded its messages nearly twice and scanned the batch's hits six times.
Evidence: At ten times sf0.1 the event log shows 63,722 message rows read for 36,413 messages, and each of the seven writes starting its own stage to fill the same empty cache.
Fix: One write now fills a shared cache before the others start, and the narrow rows of new hits are cached while they are enriched. The other hit jobs share the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 466 -> 417 s, shuffle 0.21 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 5.73 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 109 -> 69 MB; at 6 GB of input CPU 1077 -> 987 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 56.36 -> 32.06 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 415 -> 461 s, shuffle 0.21 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 5.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 109 -> 69 MB.

@@ -31,3 +31,12 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
             for action in actions
         ]
     return [future.result() for future in running]
+
+
+def after_first(spark: SparkSession, first: Callable[[], T], *others: Callable[[], T]) -> list[T]:
+    """Run one action alone and then the others :func:`together`, for actions that share a cache.
+
+    Actions that all find the cache empty each start to fill it, and so read and compute the same
+    partitions on several executors.
+    """
+    return together(spark, first) + together(spark, *others)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.collection.hits import HIT_IDS, decode, first_deliveries
-from cliplake.concurrency import together
+from cliplake.concurrency import after_first
 from cliplake.lake.collected import replaced_messages, standing
 from cliplake.sinks.tables import AppendTable
 from cliplake.sources.schemas import TABLES, strings
@@ -74,10 +74,10 @@ class HitJob(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch of ``hit_events``."""
         with cached(self._decode(batch)) as decoded:
-            together(
+            after_first(
                 self.spark,
-                lambda: self.take(self._hits(decoded), tag),
                 lambda: self.bad_messages.append(decoded.where("fault IS NOT NULL"), tag),
+                lambda: self.take(self._hits(decoded), tag),
             )
 
     def take(self, hits: DataFrame, tag: str) -> None:
